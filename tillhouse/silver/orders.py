@@ -100,11 +100,13 @@ def clean_orders(bronze: DataFrame, as_of: date, latest_items_only: bool = False
 
 
 def _sum_items(total_type: str, amount: Callable[[Column], Column]) -> Column:
+    # Adding two decimals of full width would cost a decimal place, so one digit is left free.
+    running = total_type.replace("38", "37")
     return F.aggregate(
         "_items",
-        F.lit(0).cast(total_type),
-        lambda total, item: F.try_add(total, amount(item).try_cast(total_type)).cast(total_type),
-    )
+        F.lit(0).cast(running),
+        lambda total, item: F.try_add(total, amount(item).try_cast(running)).try_cast(running),
+    ).cast(total_type)
 
 
 def _profit() -> Column:

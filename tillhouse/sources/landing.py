@@ -21,11 +21,15 @@ LANDING_SCHEMA = (
 DOCUMENT_KEY = ["source_file", "row_num"]
 
 
+def landing_path(source_dir: str, feed: Feed) -> str:
+    return f"{source_dir}/{feed.table}.parquet"
+
+
 def read_landing(
     spark: SparkSession, source_dir: str, feed: Feed, landed_before: datetime | None = None
 ) -> DataFrame:
     """The log of a feed, optionally only the rows that landed before a given time."""
-    rows = spark.read.schema(LANDING_SCHEMA).parquet(f"{source_dir}/{feed.table}.parquet")
+    rows = spark.read.schema(LANDING_SCHEMA).parquet(landing_path(source_dir, feed))
     if landed_before is None:
         return rows
     return rows.where(F.col("file_last_modified") < time_literal(landed_before))
@@ -38,7 +42,7 @@ def stream_landing(
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{source_dir}/{feed.table}.parquet")
+    return reader.parquet(landing_path(source_dir, feed))
 
 
 def current_documents(landing: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ class Folder:
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def depth(self) -> int:
+        """How many folders down from the root of its file system this one is."""
+        return self._fs.makeQualified(self._root).depth()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(pattern)]

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.storage.tables import Table, column_types
 
+MOST_APPENDS = 32
+
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], **notes: object) -> None:
     """Insert rows, replacing stored rows of the same key, in one commit.
@@ -25,6 +27,20 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], **notes: object)
     table.replace_partitions(rows.unionByName(unchanged), partitions, **notes)
 
 
+def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose key the table lacks, under the same conditions as :func:`upsert`.
+
+    Nothing is rewritten, except that a partition made of many small appends is folded into one.
+    """
+    if not table.exists():
+        table.replace(rows)
+        return
+    missing = rows.join(table.read(table.partitions_of(rows)), list(keys), "left_anti")
+    folders = table.last_commit().folders
+    scattered = [name for name in folders if len(folders[name]) >= MOST_APPENDS]
+    table.replace_partitions(table.read(scattered).unionByName(missing), scattered)
+
+
 def sync_columns(table: Table, model: StructType) -> None:
     """Give a stored table the columns of its model.
 
