@@ -6,6 +6,8 @@ import pytest
 
 from tests.hostile_feeds import hostile_logs
 from tests.support import write_logs
+from tillhouse.plans.refresh import warehouse_build
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 
 
@@ -48,3 +50,11 @@ def empty_feeds(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["generated_feeds", "hostile_feeds", "empty_feeds"])
 def any_feeds(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def built(spark, any_feeds) -> Warehouse:
+    """A complete warehouse over each set of feeds."""
+    warehouse = Warehouse(spark, any_feeds)
+    warehouse_build(spark, any_feeds, warehouse.target_dir)
+    return warehouse

@@ -8,14 +8,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.feeds import FEEDS
+from tillhouse.storage.tables import Table
 
 LOG_SCHEMA = pa.schema(
     {
@@ -43,6 +48,13 @@ def write_logs(folder: Path, **logs: Sequence[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, data: Sequence[Sequence], schema: str) -> DataFrame:
+    """Rows as a DataFrame, handed over as Arrow so that no Python worker has to start."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in data], columns)
+    return spark.createDataFrame(table, schema)
+
+
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     with duckdb.connect(config={"threads": 4}) as connection:
         for feed in FEEDS:
@@ -85,6 +97,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def outage_before_commit(table_name: str) -> Iterator[None]:
+    """The block must die when it has written that table's files but not yet committed them."""
+    write_files = Table._write_files
+
+    def write_and_die(table: Table, data: DataFrame) -> dict:
+        written = write_files(table, data)
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError("simulated outage")
+        return written
+
+    with mock.patch.object(Table, "_write_files", write_and_die):
+        with pytest.raises(Exception, match="simulated outage"):
+            yield
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     result.collect()

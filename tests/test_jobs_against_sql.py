@@ -1,4 +1,4 @@
-"""Every job whose rows can be stated exactly, against its SQL statement."""
+"""Every model and job whose rows can be stated exactly, against its SQL statement."""
 
 from __future__ import annotations
 
@@ -8,27 +8,15 @@ import pytest
 
 from tests.support import assert_same_table, rows, run_sql
 from tillhouse.analytics import baskets, campaigns, customers, operations, sales, stock
-from tillhouse.crosscheck import standalone_sql
-from tillhouse.plans import loads, models, refresh
+from tillhouse.bronze.documents import AUDIT_COLUMNS
+from tillhouse.crosscheck import library_queries, standalone_sql
+from tillhouse.plans import loads, models
+from tillhouse.plans.refresh import run_log
 from tillhouse.quality import fields, freshness, monitors, reconciliation, records
 
-JOBS = [
-    models.silver_customers,
-    models.silver_employees,
-    models.silver_stores,
-    models.silver_suppliers,
-    models.silver_products,
-    models.silver_campaigns,
-    models.silver_orders,
-    models.silver_order_items,
-    models.silver_products_history,
-    models.silver_inventory,
-    models.dim_products,
-    models.dim_stores,
-    models.dim_suppliers,
-    models.dim_campaigns,
-    models.fact_inventory,
-    models.fact_marketing_performance,
+TABLES = [name for name in library_queries() if name.startswith(("silver_", "dim_", "fact_"))]
+
+JOBS_ON_STORED_TABLES = [
     models.rpt_customer_engagement,
     models.rpt_sales_impact,
     models.rpt_roi_by_campaign_type,
@@ -40,22 +28,12 @@ JOBS = [
     models.rpt_supply_timeliness,
     models.quality_tests_silver,
     models.quality_tests_gold,
-    loads.bronze_load,
-    loads.snapshot_histories,
-    loads.products_history_incremental,
-    loads.products_history_schema_sync,
-    loads.order_items_incremental_merge,
-    loads.inventory_fact_backfill,
-    refresh.warehouse_build,
-    freshness.source_freshness,
     records.bad_input_quarantine,
     fields.text_standardization,
     fields.contact_validation,
     fields.cast_failure_audit,
     reconciliation.order_totals_reconciliation,
     reconciliation.orphan_references,
-    monitors.feed_schema_drift,
-    monitors.feed_volume_anomalies,
     sales.completed_sales_daily,
     sales.sales_rollup,
     sales.top_products_per_store,
@@ -71,7 +49,6 @@ JOBS = [
     customers.order_purchase_flags,
     customers.customer_rfm_quartiles,
     customers.customer_cohort_retention,
-    customers.orders_customer_as_of,
     customers.customer_identity_clusters,
     campaigns.campaign_customer_metrics,
     campaigns.campaign_roi_reconciliation,
@@ -79,10 +56,47 @@ JOBS = [
     baskets.frequent_product_sets,
 ]
 
+JOBS_ON_FEEDS = [
+    models.silver_customers,
+    models.silver_products_history,
+    models.rpt_roi_by_campaign_type,
+    models.rpt_supply_timeliness,
+    loads.bronze_load,
+    loads.snapshot_histories,
+    loads.products_history_incremental,
+    loads.products_history_schema_sync,
+    loads.order_items_incremental_merge,
+    loads.inventory_fact_backfill,
+    freshness.source_freshness,
+    monitors.feed_schema_drift,
+    monitors.feed_volume_anomalies,
+    customers.orders_customer_as_of,
+]
+
+
+def stated(source_dir: str, name: str):
+    return run_sql(source_dir, standalone_sql(name))
+
+
+def test_run_log_has_the_size_of_every_model(spark, built):
+    sizes = run_log(spark, built.target_dir).read().select("layer", "model", "row_count")
+    assert_same_table(sizes, stated(built.source_dir, "warehouse_build"))
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_stored_table(built, name):
+    assert_same_table(built.table(name).read().drop(*AUDIT_COLUMNS), stated(built.source_dir, name))
+
+
+@pytest.mark.parametrize("job", JOBS_ON_STORED_TABLES)
+def test_job_on_a_built_warehouse(spark, built, job):
+    result = job(spark, built.source_dir, built.target_dir)
+    assert_same_table(result, stated(built.source_dir, job.__name__))
+
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, any_feeds, job):
-    assert_same_table(job(spark, any_feeds), run_sql(any_feeds, standalone_sql(job.__name__)))
+@pytest.mark.parametrize("job", JOBS_ON_FEEDS)
+def test_job_straight_from_the_feeds(spark, hostile_feeds, job):
+    assert_same_table(job(spark, hostile_feeds), stated(hostile_feeds, job.__name__))
 
 
 @pytest.mark.parametrize(
@@ -92,9 +106,9 @@ def test_job_matches_its_sql(spark, any_feeds, job):
         (records.snapshot_current_state, "latest_raw_records", "feed <> 'orders'"),
     ],
 )
-def test_payloads_match_as_json(spark, any_feeds, job, query, condition):
+def test_payloads_match_as_json(spark, built, job, query, condition):
     def parsed(result):
         return [(*row[:-1], json.loads(row[-1])) for row in rows(result)]
 
-    expected = run_sql(any_feeds, f"FROM ({standalone_sql(query)}) WHERE {condition}")
-    assert parsed(job(spark, any_feeds)) == parsed(expected)
+    expected = run_sql(built.source_dir, f"FROM ({standalone_sql(query)}) WHERE {condition}")
+    assert parsed(job(spark, built.source_dir, built.target_dir)) == parsed(expected)

@@ -72,7 +72,7 @@ class Warehouse:
         """Store the named tables and publish the named reports as views of the session.
 
         Each starts as soon as its named inputs are done. If one fails, those that don't depend on
-        it still finish, and then the error is raised.
+        it still finish, and then the error is raised. A table never goes back to an earlier run.
         """
         if unknown := set(names) - set(self.models):
             raise KeyError(f"Unknown models: {sorted(unknown)}")
@@ -96,7 +96,11 @@ class Warehouse:
         inputs = [self.read(name) for name in model.inputs]
         if model.layer == REPORT:
             model.derive(*inputs).createOrReplaceTempView(model.name)
-        elif model.load:
-            model.load(self.table(model.name, **notes), *inputs)
+            return
+        table = self.table(model.name, **notes)
+        if (last_run := table.last_commit().notes.get("run_id", "")) > self.run.id:
+            raise ValueError(f"{self.run.id} cannot follow {last_run}, which wrote {model.name}")
+        if model.load:
+            model.load(table, *inputs)
         else:
-            self.table(model.name, **notes).replace(model.derive(*inputs))
+            table.replace(model.derive(*inputs))

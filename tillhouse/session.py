@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A refresh compiles far more than the 100 generated classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs more than planning the wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state grows with the customers and products, so it belongs on disk.

@@ -64,6 +64,9 @@ class Table:
     def exists(self) -> bool:
         return self.last_commit().version > 0
 
+    def partitions(self) -> set[str]:
+        return set(self.last_commit().folders)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or some partitions. Later commits don't affect the result."""
         commit = self.last_commit()

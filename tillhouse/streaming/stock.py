@@ -50,7 +50,7 @@ class LowStockAlerts:
         with cached(batch) as changed:
             touched = self.readings.partitions_of(changed)
             upsert(self.readings, changed, _READING_KEY)
-        months = set(self.readings.last_commit().folders)
+        months = self.readings.partitions()
         affected = {month for month in months if touched and month >= min(touched)}
         earlier = self.readings.read(months - affected)
         context = latest_per_key(earlier, ["product_id"], ["snapshot_date"])
