@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_partition, time_literal
+from tillhouse.functions.keys import hash_first
 from tillhouse.functions.parsing import date_in_name
 from tillhouse.schedule import Run
 from tillhouse.sources.landing import DOCUMENT_KEY
@@ -58,7 +59,7 @@ def _stamped(landing: DataFrame, run: Run) -> DataFrame:
 def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per document. ``file_date`` is stored so that filters on it reach the scan."""
     return (
-        deliveries.groupBy(*DOCUMENT_KEY)
+        deliveries.groupBy(*hash_first(*DOCUMENT_KEY))
         .agg(
             F.max("file_last_modified").alias("file_last_modified"),
             F.min("first_landed_at").alias("first_landed_at"),
@@ -66,5 +67,5 @@ def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
             F.max("loaded_at").alias("loaded_at"),
             F.max_by("batch_id", "loaded_at").alias("batch_id"),
         )
-        .withColumn("file_date", date_in_name("source_file"))
+        .select(*deliveries.columns, date_in_name("source_file").alias("file_date"))
     )

@@ -47,9 +47,7 @@ def discounted(amount: Column, rate: Column) -> Column:
     Spark rounds a product of wide decimals to six places. The whole units lose nothing by that,
     and the fraction is narrow enough to be multiplied exactly, so the two are taken apart.
     """
+    amount, exact = amount.try_cast("decimal(30,8)"), "decimal(36,14)"
     units = F.floor(amount)
-    fraction = (amount % 1 + 1) % 1
-    exact = "decimal(36,14)"
-    return (
-        F.try_multiply(units, 1 - rate).try_cast(exact) + fraction.cast("decimal(8,8)") * (1 - rate)
-    ).try_cast(exact)
+    fraction = (amount - units).cast("decimal(8,8)")
+    return (F.try_multiply(units, 1 - rate).try_cast(exact) + fraction * (1 - rate)).try_cast(exact)

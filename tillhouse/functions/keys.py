@@ -1,4 +1,4 @@
-"""Keys of dimensions and facts."""
+"""Keys of dimensions and facts, and keys to group by."""
 
 from __future__ import annotations
 
@@ -18,3 +18,12 @@ def surrogate_key(*parts: Column) -> Column:
 def date_key(day: Column | str) -> Column:
     """A day as the integer ``YYYYMMDD``."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def hash_first(*keys: Column | str) -> list[Column | str]:
+    """The same grouping, but much faster to sort by.
+
+    Spark sorts by the first eight bytes of the first key, and reads the rows only to break ties.
+    Ids and file names all start alike, whereas their hashes differ at once.
+    """
+    return [F.xxhash64(*keys).alias("_key_hash"), *keys]

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_folder
 
+_ROWS_PER_TASK = 50_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -40,10 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the actions inside the block. A lost partition is computed again."""
+    """Compute rows once for the actions inside the block. A lost partition is computed again.
+
+    Spark doesn't merge the small partitions of a cache, so that is done here. Otherwise every
+    batch of a stream would write as many files as the session has shuffle partitions.
+    """
     rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.coalesce(rows.count() // _ROWS_PER_TASK + 1)
     finally:
         rows.unpersist()

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import hash_first
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[Column | str], precedence: Sequence[Column | str]
@@ -17,7 +19,8 @@ def latest_per_key(
     map task therefore sends one row per key, and a hot key reaches its reducer already reduced.
     Unlike ``max_by`` over a struct, unused columns are still pruned.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, precedence))
+    per_key = Window.partitionBy(*hash_first(*keys))
+    newest_first = per_key.orderBy(*map(F.desc_nulls_last, precedence))
     return (
         rows.withColumn("_recency", F.row_number().over(newest_first))
         .where(F.col("_recency") == 1)

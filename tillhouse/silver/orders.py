@@ -16,6 +16,7 @@ from tillhouse.functions.arithmetic import (
     or_zero,
     percentage,
 )
+from tillhouse.functions.keys import hash_first
 from tillhouse.silver.entities import entity_key
 from tillhouse.silver.order_items import item_value
 from tillhouse.sources.feeds import ITEM_FIELDS, ORDERS, raw
@@ -24,6 +25,13 @@ from tillhouse.sources.records import FILE_ORDER, read_records
 
 _EXACT_TOTAL = "decimal(38,8)"
 
+
+def _net_amount(item: Column) -> Column:
+    """An item's amount after its discount. All but absurd amounts fit the cheap, narrow product."""
+    amount, rate = extended_amount(item.quantity, item.unit_price), item.discount_amount
+    return F.coalesce(amount.try_cast("decimal(18,2)") * (1 - rate), discounted(amount, rate))
+
+
 # The type of each total, and what an item adds to it.
 _ITEM_TOTALS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "total_items": ("bigint", lambda item: item.product_id.isNotNull()),
@@ -31,12 +39,7 @@ _ITEM_TOTALS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "total_amount": (MONEY_TOTAL, lambda item: extended_amount(item.quantity, item.unit_price)),
     "total_cost": (MONEY_TOTAL, lambda item: extended_amount(item.quantity, item.cost_price)),
     "total_discount": ("decimal(38,6)", lambda item: item.discount_amount),
-    "line_revenue": (
-        _EXACT_TOTAL,
-        lambda item: discounted(
-            extended_amount(item.quantity, item.unit_price), item.discount_amount
-        ),
-    ),
+    "line_revenue": (_EXACT_TOTAL, _net_amount),
 }
 
 
@@ -66,17 +69,20 @@ def clean_orders(bronze: DataFrame, as_of: date, latest_items_only: bool = False
     id have no totals.
     """
     records = with_item_totals(read_records(bronze, ORDERS)).withColumns(
-        {"order_id": ORDERS.value("order_id"), "precedence": record_precedence()}
+        {
+            "order_id": ORDERS.value("order_id"),
+            "precedence": record_precedence(),
+            "record": F.col("record").dropFields("order_id", "order_items"),
+        }
     )
     order_id = F.col("order_id")
-    header = F.col("record").dropFields("order_items").alias("record")
 
     def order_total(name: str) -> Column:
         total = F.max_by(name, "precedence") if latest_items_only else F.try_sum(name)
         return F.when(order_id.isNull(), 0).otherwise(total).alias(name)
 
-    latest = records.groupBy(*entity_key(order_id)).agg(
-        F.max_by(F.struct(header, *DOCUMENT_KEY, *AUDIT_COLUMNS), "precedence").alias("latest"),
+    latest = records.groupBy(*hash_first(*entity_key(order_id))).agg(
+        F.max_by(F.struct("record", *DOCUMENT_KEY, *AUDIT_COLUMNS), "precedence").alias("latest"),
         *map(order_total, _ITEM_TOTALS),
     )
     orders = latest.select("order_id", "latest.*", *_ITEM_TOTALS).select(
