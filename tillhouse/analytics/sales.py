@@ -18,6 +18,8 @@ from tillhouse.silver.order_items import daily_sales, is_sold, item_revenue
 # A product is in a class if the products before it hold less than this percentage of the revenue.
 _ABC_LIMITS = {"A": 80, "B": 95}
 _ROLLING_DAYS = (7, 28)
+# What each column adds to the level of a subtotal that sums over it.
+_LEVELS = {"region": 4, "category": 2, "month": 1}
 
 
 def sold_items(warehouse: Warehouse) -> DataFrame:
@@ -37,19 +39,29 @@ def sales_rollup(spark: SparkSession, source_dir: str, target_dir: str | None =
     """Units, revenue, margin and orders by region, category and month, with every subtotal.
 
     ``total_level`` adds 4 where region is summed over, 2 for category and 1 for month.
+
+    A cube with a distinct count would shuffle every item eight times. Instead the few items of an
+    order are brought together once, after which its cells are found without a further shuffle.
     """
     warehouse = Warehouse(spark, source_dir, target_dir)
     regions = warehouse.read("silver_stores").select("store_id", "region")
     categories = warehouse.read("silver_products").select("product_id", "category")
     items = lookup(lookup(sold_items(warehouse), regions, ["store_id"]), categories, ["product_id"])
     margin = extended_amount("quantity", F.col("unit_price") - F.col("cost_price"))
-    totals = items.cube("region", "category", "month").agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        *_units_and_revenue(),
-        sum_money(margin).alias("gross_margin"),
-        F.count_distinct("order_id").alias("order_count"),
+    level = F.col("total_level")
+    kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _LEVELS.items()}
+    sums = [F.try_sum(name).alias(name) for name in ("units", "revenue", "gross_margin")]
+    return (
+        items.repartition("order_id")
+        .groupBy("order_id", *_LEVELS)
+        .agg(*_units_and_revenue(), sum_money(margin).alias("gross_margin"))
+        .withColumn("total_level", F.explode(F.lit(list(range(2 ** len(_LEVELS))))))
+        .withColumns(kept)
+        .groupBy("order_id", level, *_LEVELS)
+        .agg(*sums)
+        .groupBy(level, *_LEVELS)
+        .agg(*sums, F.count("order_id").alias("order_count"))
     )
-    return totals.select("total_level", *(name for name in totals.columns if name != "total_level"))
 
 
 def top_products_per_store(

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word starts after ASCII white space or punctuation, but not after an apostrophe, '=' or '`'.
-_WORD_START = r"(?<=[\s\p{Punct}&&[^'=`]])"
+# Character classes are spelled out, which Java matches by table lookup and far faster than ranges.
+_ALPHANUMERIC = string.ascii_letters + string.digits
+# ASCII white space and punctuation end a word, except for the apostrophe, '=' and '`'.
+_WORD_ENDS = re.escape(re.sub("['=`]", "", string.whitespace + string.punctuation))
+_WORD = rf"(?!\z)[^{_WORD_ENDS}]*+[{_WORD_ENDS}]*+"
 
 # Punctuation that survives cleaning in people's names and in category-like labels.
 NAME_MARKS = "'-"
@@ -20,8 +26,7 @@ def blank_to_null(text: Column) -> Column:
 
 def keep_marks(text: Column, marks: str) -> Column:
     """Remove everything but ASCII letters, digits, spaces and the given punctuation."""
-    escaped = "".join(f"\\{mark}" for mark in marks)
-    return F.regexp_replace(text, f"[^A-Za-z0-9 {escaped}]", "")
+    return F.regexp_replace(text, f"[^{_ALPHANUMERIC} {re.escape(marks)}]", "")
 
 
 def title_case(text: Column, marks: str | None = None) -> Column:
@@ -31,13 +36,13 @@ def title_case(text: Column, marks: str | None = None) -> Column:
     first, as by :func:`keep_marks`.
     """
     text = F.trim(text) if marks is None else keep_marks(F.trim(text), marks)
-    words = F.split(F.lower(text), _WORD_START)
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
     return F.array_join(F.transform(words, _capitalise), "")
 
 
 def pascal_case(text: Column) -> Column:
     """Capitalise every word and keep only letters and digits: ``kids' toys`` is ``KidsToys``."""
-    return F.regexp_replace(title_case(text), "[^A-Za-z0-9]", "")
+    return F.regexp_replace(title_case(text), f"[^{_ALPHANUMERIC}]", "")
 
 
 def upper_case(text: Column) -> Column:

@@ -2,58 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import is_true, or_zero
 from tillhouse.functions.dates import days_between
-from tillhouse.operators.frames import materialize, union_all, union_labelled
+from tillhouse.operators.frames import union_labelled
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.landing import delivered_documents, read_landing
-from tillhouse.sources.records import read_payloads, record_count, with_document
-
-# How many levels of nesting one pass over the data unpacks. Deeper values take further passes.
-_LEVELS_PER_PASS = 2
-# What the JSON text of each type starts with. Anything else is a number.
-_TYPE_BY_START = {
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-    "{": "object",
-    "[": "array",
+from tillhouse.sources.records import record_count, with_document
+
+_JSON_TYPES = {
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+    dict: "object",
+    list: "array",
 }
 
 
 def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every JSON path and value type in the feeds, how often it came, and when first and last."""
-    records = {
-        feed.name: read_payloads(delivered_documents(read_landing(spark, source_dir, feed)), feed)
-        for feed in FEEDS
-    }
-    return profile_paths(union_labelled("feed", records))
-
-
-def profile_paths(records: DataFrame) -> DataFrame:
-    """Count the values inside the ``payload`` objects by feed, path and type, to any depth."""
-    nodes = records.select(
-        "feed",
-        F.lit(1).alias("value_count"),
-        F.col("file_last_modified").alias("first_seen"),
-        F.col("file_last_modified").alias("last_seen"),
-        F.explode(_members(F.col("payload"))).alias("path", "value"),
-    ).withColumn("json_type", _json_type(F.col("value")))
-    passes = []
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _unpack(nodes)
-        unopened = F.when(F.col("json_type").isin("object", "array"), F.to_json("value"))
-        counted = materialize(_count_values(nodes, unopened.alias("unopened")))
-        passes.append(counted.where(F.col("unopened").isNull()))
-        deeper = counted.dropna(subset=["unopened"])
-        if deeper.isEmpty():
-            return _count_values(union_all(passes))
-        nodes = deeper.withColumn("value", F.parse_json("unopened"))
+    """Every JSON path and value type in the feeds, how often it came, and when first and last.
+
+    Paths join keys with ``.`` and mark list elements with ``[]``, as in ``order_items[].quantity``.
+    """
+    logs = {feed.name: delivered_documents(read_landing(spark, source_dir, feed)) for feed in FEEDS}
+    return (
+        _value_counts(union_labelled("feed", logs))
+        .groupBy("feed", "path", "json_type")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.min("landed_at").alias("first_seen"),
+            F.max("landed_at").alias("last_seen"),
+        )
+    )
 
 
 def feed_volume_anomalies(
@@ -99,42 +87,49 @@ def _with_quiet_days(busy_days: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(nodes: DataFrame) -> DataFrame:
-    """Add the children of every node that still has its value; the node itself gives that up."""
-    path, value, json_type = F.col("path"), F.col("value"), F.col("json_type")
-
-    def node(name: Column, content: Column) -> Column:
-        return F.struct(name.alias("path"), content.alias("value"))
-
-    members = F.transform(
-        F.map_entries(_members(value)),
-        lambda member: node(F.concat_ws(".", path, member.key), member.value),
-    )
-    elements = F.transform(
-        F.try_variant_get(value, "$", "array<variant>"),
-        lambda element: node(F.concat(path, F.lit("[]")), element),
-    )
-    children = F.when(json_type == "object", members).when(json_type == "array", elements)
-    itself = F.array(node(path, F.lit(None).cast("variant")))
-    family = F.coalesce(F.concat(itself, children), itself)
-    return nodes.select(
-        "feed", "value_count", "first_seen", "last_seen", "json_type", F.inline(family)
-    ).withColumn("json_type", F.when(value.isNull(), json_type).otherwise(_json_type(value)))
-
-
-def _members(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def _json_type(value: Column) -> Column:
-    by_start = F.create_map(*(F.lit(text) for entry in _TYPE_BY_START.items() for text in entry))
-    start = F.substring(F.to_json(value), 1, 1)
-    return F.coalesce(F.try_element_at(by_start, start), F.lit("number"))
-
-
-def _count_values(nodes: DataFrame, *more_keys: Column) -> DataFrame:
-    return nodes.groupBy("feed", "path", "json_type", *more_keys).agg(
-        F.sum("value_count").alias("value_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
+def _value_counts(documents: DataFrame) -> DataFrame:
+    """Per document, the number of values inside its records by path and type.
+
+    This is the one step that runs in Python. Built-in functions cannot recurse: they would need a
+    pass per level of nesting and a row per value. The helpers are nested so that they travel with
+    the task and the workers need not have this package.
+    """
+    root_keys = {feed.name: feed.table for feed in FEEDS}
+
+    def count_values(text: str | None, root_key: str) -> Counter:
+        try:
+            # int rejects NaN and Infinity, which are not JSON.
+            records = json.loads(text, parse_int=float, parse_constant=int)[root_key]
+            objects = [record for record in records if type(record) is dict]
+        except (ValueError, TypeError, KeyError, RecursionError):
+            return Counter()
+        pending = [entry for record in objects for entry in record.items()]
+        for path, value in pending:
+            if type(value) is dict:
+                pending += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif type(value) is list:
+                pending += [(f"{path}[]", element) for element in value]
+        return Counter([(path, type(value)) for path, value in pending])
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(batch["feed"].to_pylist(), batch["raw_data"].to_pylist())
+            found = [
+                (row, path.encode(errors="replace"), _JSON_TYPES[value_type], count)
+                for row, (feed, text) in enumerate(texts)
+                for (path, value_type), count in count_values(text, root_keys[feed]).items()
+            ]
+            if found:
+                rows, paths, json_types, counts = map(pa.array, zip(*found))
+                yield pa.record_batch(
+                    {
+                        "feed": batch["feed"].take(rows),
+                        "landed_at": batch["file_last_modified"].take(rows),
+                        "path": paths.cast(pa.string()),
+                        "json_type": json_types,
+                        "values": counts,
+                    }
+                )
+
+    schema = "feed string, landed_at timestamp_ntz, path string, json_type string, values bigint"
+    return documents.mapInArrow(count_batches, schema)
