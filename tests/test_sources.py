@@ -38,6 +38,15 @@ def test_every_field_is_text_and_odd_elements_keep_their_place(spark):
     ]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    record = r'{"size" : 10.50, "name": 1E3, "color": "\"size\": 2.0", "dimensions": {"size": 5}}'
+    documents = frame(spark, [(f'{{"products_data": [{record}]}}',)], "raw_data string")
+    texts = read_records(documents, PRODUCTS).select("record.*")
+    assert rows(texts, "size", "name", "color", "dimensions") == [
+        ("10.50", "1E3", '"size": 2.0', '{"size":5}')
+    ]
+
+
 def test_lines_keep_their_order_in_a_file_of_many_blocks(spark, tmp_path):
     lines = ["" if n % 7 == 0 else f"line {n % 50}" for n in range(3000)]
     write_file(tmp_path, "stores/big.json", "\n".join(lines) + "\n")

@@ -32,7 +32,9 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
     prior = literal_rows(examples.sparkSession, [{"label": 0.0}, {"label": 1.0}])
     labelled = examples.select(*features, F.col(outcome).cast("double").alias("label"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
-    regression = LogisticRegression(regParam=1e-4, standardization=False, maxIter=40, tol=1e-5)
+    # A fixed penalty on the summed loss: it tames rare categories, and fades as examples grow.
+    penalty = 2 / (examples.count() + 2)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(
         labelled.unionByName(prior, allowMissingColumns=True)
     )

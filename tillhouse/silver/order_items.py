@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.bronze.documents import AUDIT_COLUMNS
 from tillhouse.functions.arithmetic import extended_amount, or_zero
 from tillhouse.functions.keys import surrogate_key
-from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.feeds import ITEM_FIELDS, ORDERS, raw
 from tillhouse.sources.landing import DOCUMENT_KEY
@@ -41,9 +40,8 @@ def item_versions(bronze: DataFrame) -> DataFrame:
     orders = read_records(bronze, ORDERS, [*header, "order_items"]).select(
         *FILE_ORDER,
         *AUDIT_COLUMNS,
-        *ORDERS.values("order_id", "customer_id", "store_id"),
+        *ORDERS.values("order_id", "order_status", "customer_id", "store_id"),
         ORDERS.value("order_date").cast("date").alias("order_date"),
-        blank_to_null(raw("order_status")).alias("order_status"),
         "record",
     )
     items = orders.select("*", F.posexplode(raw("order_items")).alias("index", "item"))

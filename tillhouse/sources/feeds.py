@@ -15,13 +15,17 @@ from tillhouse.functions.text import blank_to_null
 
 @dataclass(frozen=True)
 class Kind:
-    """How the text of a field becomes a value."""
+    """How the text of a field becomes a value.
+
+    ``verbatim`` says that a JSON number must keep its spelling, as the size ``10.50`` should.
+    """
 
     name: str
     read: Callable[[Column], Column]
+    verbatim: bool = False
 
 
-TEXT = Kind("text", lambda text: text)
+TEXT = Kind("text", lambda text: text, verbatim=True)
 ID = Kind("id", blank_to_null)
 NUMBER = Kind("number", parsing.read_number)
 RATIO = Kind("number", partial(parsing.read_number, scale=4))
@@ -30,10 +34,10 @@ WHOLE = Kind("whole", parsing.read_whole)
 MONEY = Kind("money", parsing.read_money)
 TIME = Kind("time", parsing.read_time)
 DATE = Kind("date", parsing.read_date)
-FLAG = Kind("flag", parsing.read_flag)
-EMAIL = Kind("email", parsing.read_email)
-PHONE = Kind("phone", parsing.read_phone)
-POSTAL = Kind("postal", parsing.read_postal_code)
+FLAG = Kind("flag", parsing.read_flag, verbatim=True)
+EMAIL = Kind("email", parsing.read_email, verbatim=True)
+PHONE = Kind("phone", parsing.read_phone, verbatim=True)
+POSTAL = Kind("postal", parsing.read_postal_code, verbatim=True)
 
 
 def raw(path: str) -> Column:
@@ -81,7 +85,7 @@ ORDERS = Feed(
         "employee_id": ID,
         "campaign_id": ID,
         "order_date": TIME,
-        "order_status": TEXT,
+        "order_status": ID,
         "shipping_date": DATE,
         "delivery_date": DATE,
         "estimated_delivery_date": DATE,

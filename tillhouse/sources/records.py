@@ -17,6 +17,8 @@ from tillhouse.sources.feeds import Feed
 FILE_ORDER = ["source_file", "row_num", "position"]
 
 _END_MARK = "end of document"
+# A variant drops trailing zeros and exponents. Where spelling matters, such numbers are quoted first.
+_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d++(?<=0))"
 
 
 def with_document(documents: DataFrame) -> DataFrame:
@@ -52,6 +54,9 @@ def read_records(
     ``fields`` only. It is null where the element is not an object.
     """
     paths = [path for path in feed.fields if fields is None or _top_key(path) in fields]
+    if keys := [path.rpartition(".")[2] for path in paths if feed.fields[path].verbatim]:
+        member = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_RESPELLED_NUMBER})'
+        documents = documents.withColumn("raw_data", F.regexp_replace("raw_data", member, '$1"$2"'))
     return _explode_root(documents, root_array(feed, _text_struct(paths)), "record")
 
 

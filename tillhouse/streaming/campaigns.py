@@ -46,15 +46,18 @@ class CampaignDailyOrders:
                 *ORDERS.values(*ids),
                 ORDERS.value("order_date").cast("date").alias("order_date"),
             )
-            .dropna(subset=["order_id"])
-            .join(campaigns.select("campaign_id", "start_date", "end_date"), "campaign_id")
-            .where(in_campaign_window())
-            .drop("start_date", "end_date")
+            .dropna(subset=["order_id", *_CELL])
             .withColumn("days_to_land", F.datediff(F.to_date("file_last_modified"), "order_date"))
         )
-        return start_batches(records, self._apply_batch, self._folder, interval)
+        windows = campaigns.select("campaign_id", "start_date", "end_date")
 
-    def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+            running = lookup(batch, windows, ["campaign_id"], "inner").where(in_campaign_window())
+            self._count(running.select(*batch.columns))
+
+        return start_batches(records, apply_batch, self._folder, interval)
+
+    def _count(self, batch: DataFrame) -> None:
         timely = F.col("days_to_land") <= self._grace_days
         timely_orders = F.count_distinct(F.when(timely, F.col("order_id")))
         with cached(batch.dropDuplicates(ARRIVAL_ORDER)) as records:

@@ -11,7 +11,7 @@ from tillhouse.operators.frames import cached
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.silver.order_items import is_sold
 from tillhouse.silver.orders import with_item_totals
-from tillhouse.sources.feeds import ORDERS, raw
+from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.records import read_records
 from tillhouse.storage.merge import insert_missing
 from tillhouse.storage.tables import Table
@@ -37,7 +37,7 @@ class HourlyStoreSales:
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         fields = ["order_id", "store_id", "order_date", "order_status", "order_items"]
-        sold_at = F.when(is_sold(F.trim(raw("order_status"))), ORDERS.value("order_date"))
+        sold_at = F.when(is_sold(ORDERS.value("order_status")), ORDERS.value("order_date"))
         entries = with_item_totals(read_records(orders, ORDERS, fields)).select(
             *ORDERS.values("order_id", "store_id"),
             arrival().alias("arrival"),
