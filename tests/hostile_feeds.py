@@ -14,7 +14,7 @@ from tests.support import delivery
 from tillhouse.sources.feeds import FEEDS, Feed
 
 JUNK = [None, "", "  ", "N/A", True, 7, [], [1, "x"], {"a": 1}, "1\t", " 5"]
-DAYS = [date(2024, 3, 20) + timedelta(days) for days in (0, 13, 14, 50, 80, 103, 104, 105, 150, 192)]
+DAYS = [date(2024, 3, 20) + timedelta(n) for n in (0, 13, 14, 50, 80, 103, 104, 105, 150, 192)]
 TIMES = ["", "", "T04:59:59", " 05:00:00", "T12:00:00.250Z", "T21:59:59-05:00", "T24:00:00"]
 NUMBERS = [0, 1, 2, 3, 5, 8, -1, 12.5, "2.5", "-2.5", " 4 ", "+1", "1e1", ".5", "0.005", "1e30"]
 BY_KIND = {
@@ -41,7 +41,7 @@ BY_FIELD = {
     "weight": ["1.5 kg", "0.125KG", "1-2 kg", "light", 2],
     "technical_specs": [{"z": 1, "a": {"y": [1], "b": None}}, "model_no=X-1; ±3%"],
     "target_audience": ["students", "STUDENTS*", "families"],
-    "birth_date": ["2007-01-01", "2006-12-31", "1989-05-05", "1988-05-05", "1969-01-01", "1968-12-31"],
+    "birth_date": [f"{2024 - age}-12-31" for age in (17, 18, 35, 36, 55, 56)],
     "start_date": ["0001-01-01", *map(str, DAYS[:7])],
     "end_date": ["9999-12-31", *map(str, DAYS[4:])],
 }

@@ -34,7 +34,7 @@ def test_quantiles_are_amounts_at_nearly_the_right_rank(spark, built):
         amounts["store", store].append(amount)
         amounts["all", None].append(amount)
     result = rows(sketches.approx_order_value_quantiles(spark, built.source_dir, built.target_dir))
-    assert {row[:2]: row[2] for row in result} == {key: len(group) for key, group in amounts.items()}
+    assert {row[:2]: row[2] for row in result} == {key: len(amounts[key]) for key in amounts}
     for scope, store, n, *estimates in result:
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
             first, last = max(math.floor((q - 0.005) * n), 1), math.ceil((q + 0.005) * n)
@@ -67,7 +67,8 @@ def test_mined_sets_equal_brute_force_however_baskets_are_thinned(spark, long_ba
         for members, count in counts.items()
         if len(members) > 1 and count >= 5
     }
-    mined = mine_product_sets(frame(spark, items, "order_id string, product_id string"), 5, long_basket)
+    sold = frame(spark, items, "order_id string, product_id string")
+    mined = mine_product_sets(sold, least_baskets=5, long_basket=long_basket)
     assert {tuple(filter(None, row[:3])): row[3:] for row in rows(mined)} == expected
 
 
@@ -96,7 +97,7 @@ def test_lift_compares_buyers_with_customers_like_them(spark):
     campaigns = frame(spark, windows, "campaign_id string, start_date date, end_date date")
     tiers = [(name, "GOLD") for name in regulars + [f"dormant{n}" for n in range(5)]]
     customers = frame(spark, tiers, "customer_id string, loyalty_tier string")
-    measures = ["matched_sales", "incremental_sales", "incremental_sales_floor"]
+    measures = ["matched_sales", "incremental_sales_ceiling", "incremental_sales"]
     assert rows(estimate_lift(orders, campaigns, customers), "campaign_id", *measures) == [
         ("ALONE", 0, None, None),
         ("RELABELS", 100, 50, 0),

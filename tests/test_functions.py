@@ -16,7 +16,7 @@ from tillhouse.functions import arithmetic, dates, keys, parsing, text
 READINGS = {
     "number": (
         parsing.read_number,
-        {"1.005": Decimal("1.01"), " -1.005 ": Decimal("-1.01"), "+.5": Decimal("0.5"), "2e3": 2000},
+        {"1.005": Decimal("1.01"), " -1.005 ": Decimal("-1.01"), "+.5": 0.5, "2e3": 2000},
         ["$5", "1,000", "NaN", "5\t", "5\n", "٣", "1e16", "1e-999999999", "1 2", "."],
     ),
     "whole": (
@@ -105,7 +105,8 @@ def test_surrogate_key_marks_nulls(spark):
         return keys.surrogate_key(value, F.lit(date(2024, 7, 1)))
 
     texts = ["P1-2024-07-01", f"{keys.NULL_KEY_PART}-2024-07-01"]
-    assert evaluate(spark, key, ["P1", None]) == [hashlib.md5(t.encode()).hexdigest() for t in texts]
+    digests = [hashlib.md5(joined.encode()).hexdigest() for joined in texts]
+    assert evaluate(spark, key, ["P1", None]) == digests
 
 
 def test_hours_ignore_the_session_time_zone(spark):

@@ -39,6 +39,8 @@ JOBS_ON_STORED_TABLES = [
     sales.top_products_per_store,
     sales.product_abc_classes,
     sales.store_sales_rolling,
+    sales.calendar_sales_profile,
+    sales.product_return_rates,
     sales.order_items_price_as_of,
     operations.order_timing_profile,
     operations.store_monthly_scorecard,
@@ -46,6 +48,7 @@ JOBS_ON_STORED_TABLES = [
     stock.product_price_periods,
     stock.daily_stock_filled,
     stock.low_stock_episodes,
+    stock.product_reorder_plan,
     customers.order_purchase_flags,
     customers.customer_rfm_quartiles,
     customers.customer_cohort_retention,

@@ -62,7 +62,8 @@ def test_later_orders_do_not_leak_into_repurchase_scores(spark, hostile_feeds):
         run(repurchase.customer_repurchase_model, warehouse).sort_values("customer_id")
         for warehouse in (everything, past)
     )
-    assert np.allclose(with_future.repurchase_probability, without.repurchase_probability, atol=1e-3)
+    score = "repurchase_probability"
+    assert np.allclose(with_future[score], without[score], atol=1e-3)
 
 
 def test_forecast_beats_repeating_the_last_week(large):
@@ -128,7 +129,8 @@ def test_offers_beat_best_sellers(large):
 def test_heavy_buyers_get_all_that_is_left(spark):
     owned = {"everything": range(40), "almost": range(38), "little": range(1)}
     purchases = [(customer, f"p{n}") for customer, products in owned.items() for n in products]
-    offers = recommendations.recommend(frame(spark, purchases, "customer_id string, product_id string"))
+    bought = frame(spark, purchases, "customer_id string, product_id string")
+    offers = recommendations.recommend(bought)
     assert rows(offers, "customer_id", "offer_rank") == [
         *(("almost", rank) for rank in (1, 2)),
         *(("little", rank) for rank in range(1, 6)),

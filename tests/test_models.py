@@ -55,7 +55,8 @@ def test_inventory_infers_purchases_and_gaps(spark, tmp_path):
         order("SOLD", "2024-05-02", 4, store_id="S", order_status="COMPLETED"),
         order("RETURNED", "2024-05-09", 5, store_id="S", order_status="Returned"),
     )
-    inventory = models.silver_inventory(spark, write_logs(tmp_path, products=snapshots, orders=orders))
+    source = write_logs(tmp_path, products=snapshots, orders=orders)
+    inventory = models.silver_inventory(spark, source)
     measures = ["purchased_quantity", "stock_turnover_ratio", "snapshot_gap_days"]
     assert rows(inventory, "inventory_date", *measures) == [
         (None, -1, 0.0, None),
@@ -66,7 +67,8 @@ def test_inventory_infers_purchases_and_gaps(spark, tmp_path):
 
 
 def test_marketing_fact_tells_new_from_returning_customers(spark, tmp_path):
-    campaign = {"campaign_id": "C", "start_date": "2024-09-25", "end_date": "9999-12-31", "budget": 20}
+    window = {"start_date": "2024-09-25", "end_date": "9999-12-31"}
+    campaign = {"campaign_id": "C", "budget": 20, **window}
     orders = one_file(
         "orders",
         order("1", "2024-01-01", customer_id="OLD"),

@@ -97,8 +97,8 @@ def test_as_of_takes_the_same_day_but_no_later_one(spark):
         [("a", may[2], 20), ("a", may[5], 50), ("a", None, 0), (None, may[1], 0)],
         "key string, since date, price int",
     )
-    asked = [("a", may[1]), ("a", may[2]), ("a", may[4]), ("a", may[9]), ("a", None), (None, may[9])]
-    events = frame(spark, [(n, *event) for n, event in enumerate(asked)], "n int, key string, day date")
+    asked = [(n, "a", may[n]) for n in (1, 2, 4, 9)] + [(10, "a", None), (11, None, may[9])]
+    events = frame(spark, asked, "n int, key string, day date")
     found = rows(lookup_as_of(events, versions, "key", "day", "since"), "n", "price")
     assert [price for _, price in found] == [None, 20, 20, 50, None, None]
 

@@ -97,7 +97,8 @@ def test_a_late_snapshot_needs_a_full_refresh(spark, tmp_path):
     source, name = write_logs(tmp_path, products=log), "silver_products_history"
     warehouse = replay_runs(spark, source, None, [FIRST_RUN, LATEST_RUN, LATEST_RUN], [name])
     assert rows(warehouse.read(name), "source_file") == [("2024-05-10",), ("2024-07-05",)]
-    replay_runs(spark, source, warehouse.target_dir, [replace(LATEST_RUN, full_refresh=True)], [name])
+    full_refresh = replace(LATEST_RUN, full_refresh=True)
+    replay_runs(spark, source, warehouse.target_dir, [full_refresh], [name])
     assert warehouse.read(name).count() == 3
 
 

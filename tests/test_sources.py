@@ -22,7 +22,8 @@ def write_file(root, name: str, text: str, modified: int = 1_700_000_000) -> Non
 def test_only_json_that_is_valid_as_a_whole_is_readable(spark):
     valid = ['{"a": 1}', " [] \n", "null", '"text"', '{"a": 1, "a": 2}']
     invalid = [None, "", " ", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", "[NaN]", "[1,]", "[01]"]
-    documents = with_document(frame(spark, [(text,) for text in valid + invalid], "raw_data string"))
+    texts = frame(spark, [(text,) for text in valid + invalid], "raw_data string")
+    documents = with_document(texts)
     readable = documents.where(documents.document.isNotNull()).select("raw_data")
     assert rows(readable) == sorted((text,) for text in valid)
 
@@ -30,7 +31,8 @@ def test_only_json_that_is_valid_as_a_whole_is_readable(spark):
 def test_every_field_is_text_and_odd_elements_keep_their_place(spark):
     elements = [{"name": True, "size": 12}, None, [1], {"name": {"z": 1, "a": [None]}, "Size": 1}]
     documents = frame(spark, [(json.dumps({"products_data": elements}),)], "raw_data string")
-    assert rows(read_records(documents, PRODUCTS).select("position", "record.name", "record.size")) == [
+    records = read_records(documents, PRODUCTS)
+    assert rows(records.select("position", "record.name", "record.size")) == [
         (1, "true", "12"),
         (2, None, None),
         (3, None, None),
@@ -69,7 +71,8 @@ def test_broken_lines_and_odd_names_are_read(spark, tmp_path):
 
 def test_landing_logs_each_delivery_once(spark, tmp_path):
     raw, source = tmp_path / "raw", str(tmp_path / "landing")
-    for text, modified in [("{\n}", 1_700_000_000), ("{\n}", 1_700_000_000), ("[\n]", 1_700_000_500)]:
+    first, corrected = ("{\n}", 1_700_000_000), ("[\n]", 1_700_000_500)
+    for text, modified in (first, first, corrected):
         write_file(raw, "stores/a.json", text, modified)
         land_raw_files(spark, str(raw), source, STORES, whole_files=True)
     log = read_landing(spark, source, STORES)

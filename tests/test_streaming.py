@@ -62,12 +62,12 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, tmp_path, play):
 
 
 def test_a_late_record_with_an_older_date_changes_no_customer(spark, tmp_path, play):
-    def customer(key: str, name: str, modified: str | None, landed: str) -> dict:
-        record = {"customer_id": key, "first_name": name, "last_modified_date": modified}
-        return delivery("customers", [record], f"{name}.json", landed)
+    def customers(file: str, landed: str, *versions: tuple) -> list[dict]:
+        fields = ("customer_id", "first_name", "last_modified_date")
+        return [delivery("customers", [dict(zip(fields, v)) for v in versions], file, landed)]
 
-    first = [customer("A", "kept", "2024-05-02", "2024-05-03"), customer("B", "z", None, "2024-05-03")]
-    second = [customer("A", "old", "2024-05-01", "2024-06-01"), customer("B", "b", None, "2024-06-01")]
+    first = customers("z.json", "2024-05-03", ("A", "kept", "2024-05-02"), ("B", "z", None))
+    second = customers("a.json", "2024-06-01", ("A", "old", "2024-05-01"), ("B", "b", None))
     job = CurrentCustomers(spark, str(tmp_path))
     play(job.start, [CUSTOMERS], [{"customers": first}, {"customers": second}], "contacts")
     assert rows(job.contacts.read(), "customer_id", "full_name") == [("A", "Kept"), ("B", "B")]

@@ -5,9 +5,9 @@ week and who are like them: same loyalty tier, and about as many orders in the w
 is coarsened exact matching. It needs only sums per stratum, never pairs of customers.
 
 The feeds show who bought through a campaign, but not who saw it and declined. So the effect can
-only be bracketed. ``incremental_sales`` supposes that the buyers would otherwise have spent what
-similar customers spend on average, non-buyers included. ``incremental_sales_floor`` supposes that
-all of them would have bought anyway, and compares them with similar customers who did.
+only be bracketed. ``incremental_sales`` compares the buyers with similar customers who bought too,
+so a campaign that merely labels purchases earns nothing. ``incremental_sales_ceiling`` compares
+them with all similar customers, and so also credits the campaign with the visit itself.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _STRATUM = ["week", "tier", "activity"]
 def campaign_incremental_lift(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Per campaign with known buyers: its influenced sales, and the part it is estimated to cause."""
+    """Per campaign with known buyers: its influenced sales, and how much of them it caused."""
     warehouse = Warehouse(spark, source_dir, target_dir)
     campaigns, customers = warehouse.read("silver_campaigns"), warehouse.read("silver_customers")
     return estimate_lift(customer_orders(warehouse), campaigns, customers)
@@ -59,11 +59,12 @@ def estimate_lift(orders: DataFrame, campaigns: DataFrame, customers: DataFrame)
     buyers = lookup(purchases.dropna(subset=["campaign_id"]), weeks, ["customer_id", "week"])
     matched = lookup(buyers, _baselines(weeks, tiers), _STRATUM)
     has_peers = F.col("buyer_baseline").isNotNull()
+    # Campaigns that reached a buyer in the same week share the credit by their orders.
+    share = F.col("orders") / F.col("campaign_orders")
 
     def excess_over(baseline: str) -> Column:
         # A buyer's whole spend counts, so purchases that only moved into the campaign cancel out.
-        # Campaigns that reached a buyer in the same week share the excess by their orders.
-        excess = (F.col("spend") - F.col(baseline)) * F.col("orders") / F.col("campaign_orders")
+        excess = (F.col("spend") - F.col(baseline)) * share
         return F.sum(F.when(has_peers, excess)).try_cast(MONEY_TOTAL)
 
     matched_sales = or_zero(sum_money(F.when(has_peers, F.col("sales"))))
@@ -71,9 +72,9 @@ def estimate_lift(orders: DataFrame, campaigns: DataFrame, customers: DataFrame)
         F.count_distinct("customer_id").alias("buyers"),
         sum_money("sales").alias("influenced_sales"),
         matched_sales.alias("matched_sales"),
-        excess_over("customer_baseline").alias("incremental_sales"),
-        excess_over("buyer_baseline").alias("incremental_sales_floor"),
-        percentage(excess_over("customer_baseline"), matched_sales).alias("incremental_percentage"),
+        excess_over("buyer_baseline").alias("incremental_sales"),
+        percentage(excess_over("buyer_baseline"), matched_sales).alias("incremental_percentage"),
+        excess_over("customer_baseline").alias("incremental_sales_ceiling"),
     )
 
 

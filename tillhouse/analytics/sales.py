@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import extended_amount, or_zero, percentage, sum_money
+from tillhouse.functions.arithmetic import extended_amount, or_zero, percentage, ratio, sum_money
 from tillhouse.functions.dates import days_between, start_of_month
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup, lookup_as_of
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans.warehouse import Warehouse
@@ -45,8 +46,8 @@ def sales_rollup(spark: SparkSession, source_dir: str, target_dir: str | None =
     """
     warehouse = Warehouse(spark, source_dir, target_dir)
     regions = warehouse.read("silver_stores").select("store_id", "region")
-    categories = warehouse.read("silver_products").select("product_id", "category")
-    items = lookup(lookup(sold_items(warehouse), regions, ["store_id"]), categories, ["product_id"])
+    items = lookup(sold_items(warehouse), regions, ["store_id"])
+    items = lookup(items, _categories(warehouse), ["product_id"])
     margin = extended_amount("quantity", F.col("unit_price") - F.col("cost_price"))
     level = F.col("total_level")
     kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _LEVELS.items()}
@@ -142,6 +143,59 @@ def store_sales_rolling(
     return days.withColumns(sums).where(day >= calendar.first_day)
 
 
+def calendar_sales_profile(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """What a day sells by season, weekday and holiday, for planning staff and campaigns.
+
+    Every day of the calendar counts, also one without sales.
+    """
+    warehouse = Warehouse(spark, source_dir, target_dir)
+    daily = (
+        sold_items(warehouse)
+        .groupBy(F.col("order_date").alias("full_date"))
+        .agg(*_units_and_revenue())
+    )
+    return (
+        warehouse.read("dim_date")
+        .join(daily, "full_date", "left")
+        .fillna(0)
+        .groupBy("season", "day_of_week", "day_name", "holiday_flag")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.try_sum("units").alias("units"),
+            sum_money("revenue").alias("revenue"),
+            ratio(sum_money("revenue"), F.count("*")).alias("average_daily_revenue"),
+        )
+    )
+
+
+def product_return_rates(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """How much of each product that reached customers came back, beside its category's rate."""
+    warehouse = Warehouse(spark, source_dir, target_dir)
+    returned = F.lower("order_status") == "returned"
+    products = materialize(
+        warehouse.read("silver_order_items")
+        .where((is_sold() | returned) & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.try_sum("quantity").alias("shipped_units"),
+            or_zero(F.try_sum(F.when(returned, F.col("quantity")))).alias("returned_units"),
+            or_zero(sum_money(F.when(returned, item_revenue()))).alias("returned_revenue"),
+        )
+        .join(_categories(warehouse), "product_id", "left")
+    )
+    category_rate = percentage(F.try_sum("returned_units"), F.try_sum("shipped_units"))
+    categories = products.groupBy("category").agg(category_rate.alias("category_return_percentage"))
+    return lookup(products, categories, ["category"]).select(
+        *products.columns,
+        percentage(F.col("returned_units"), F.col("shipped_units")).alias("return_percentage"),
+        "category_return_percentage",
+    )
+
+
 def order_items_price_as_of(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
@@ -161,5 +215,9 @@ def order_items_price_as_of(
     )
 
 
+def _categories(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read("silver_products").select("product_id", "category")
+
+
 def _units_and_revenue() -> list[Column]:
     return [F.try_sum("quantity").alias("units"), sum_money("revenue").alias("revenue")]

@@ -7,7 +7,8 @@ WITH cohorts AS (
     GROUP BY customer_id
 )
 SELECT
-    cohort_month, date_diff('month', cohort_month, order_date)::INTEGER AS months_since, cohort_size,
+    cohort_month, date_diff('month', cohort_month, order_date)::INTEGER AS months_since,
+    cohort_size,
     count(DISTINCT customer_id) AS active_customers,
     100 * active_customers / cohort_size AS retention_percentage,
     sum(total_amount) AS sales_amount

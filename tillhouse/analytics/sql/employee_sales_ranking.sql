@@ -1,6 +1,7 @@
 SELECT
     *,
-    if(store_id IS NULL, NULL, rank() OVER (team ORDER BY sales_amount DESC))::INTEGER AS store_rank,
+    if(store_id IS NULL, NULL, rank() OVER (team ORDER BY sales_amount DESC))::INTEGER
+        AS store_rank,
     if(
         store_id IS NOT NULL AND sum(sales_amount) OVER team > 0,
         100 * sales_amount::DOUBLE / sum(sales_amount) OVER team,

@@ -1,5 +1,6 @@
 WITH baskets AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS n, count(DISTINCT order_id) OVER () AS total
+    SELECT
+        *, count(*) OVER (PARTITION BY product_id) AS n, count(DISTINCT order_id) OVER () AS total
     FROM (SELECT DISTINCT order_id, product_id FROM sold_items)
     WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 ),

@@ -7,13 +7,16 @@ however much the product sells.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import extended_amount, or_zero
+from tillhouse.functions.arithmetic import extended_amount, or_zero, ratio
 from tillhouse.functions.dates import days_between
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.schedule import LATEST_RUN
 from tillhouse.silver.order_items import is_sold
 
 
@@ -89,6 +92,45 @@ def low_stock_episodes(
     )
 
 
+def product_reorder_plan(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date = LATEST_RUN.day,
+    demand_days: int = 28,
+    cover_days: int = 14,
+) -> DataFrame:
+    """How long each product's stock will last, and how much to order from its supplier.
+
+    The order keeps the last known stock at or above the reorder level for ``cover_days``, if the
+    product goes on selling as in the ``demand_days`` before ``as_of``.
+    """
+    warehouse = Warehouse(spark, source_dir, target_dir)
+    known = _readings(warehouse).dropna(subset=["stock_quantity"]).where(F.col("day") <= as_of)
+    recent_sales = (
+        warehouse.read("silver_order_items")
+        .where(is_sold() & F.datediff(F.lit(as_of), "order_date").between(1, demand_days))
+        .groupBy("product_id")
+        .agg(F.try_sum("quantity").alias("sold"))
+    )
+    stock, sold = F.col("stock_quantity"), F.greatest("sold", F.lit(0)).cast("double")
+    shortfall = sold * cover_days / demand_days + or_zero("reorder_level") - stock
+    return (
+        latest_per_key(known, ["product_id"], ["day"])
+        .join(recent_sales, "product_id", "left")
+        .select(
+            "product_id",
+            "supplier_id",
+            F.col("day").alias("stock_date"),
+            stock,
+            "reorder_level",
+            (sold / demand_days).alias("daily_demand"),
+            ratio(F.greatest(stock, F.lit(0)), sold / demand_days).alias("days_of_cover"),
+            F.ceil(F.greatest(shortfall, F.lit(0))).alias("order_quantity"),
+        )
+    )
+
+
 def _readings(warehouse: Warehouse) -> DataFrame:
     history = warehouse.read("silver_products_history")
     dated = history.withColumnRenamed("source_snapshot_date", "day")

@@ -103,7 +103,7 @@ def _parser() -> ArgumentParser:
 
     build, restate = command("build", _build), command("restate", _restate)
     build.add_argument("models", nargs="+")
-    restate.add_argument("month", type=lambda text: date.fromisoformat(f"{text}-01"), help="YYYY-MM")
+    restate.add_argument("month", type=_month, help="YYYY-MM")
     for with_run in (command("refresh", _refresh), build, restate):
         _add_run_options(with_run)
 
@@ -120,6 +120,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _add_run_options(parser: ArgumentParser) -> None:
     moment, day, default = datetime.fromisoformat, date.fromisoformat, REPORTING_CALENDAR
     parser.add_argument("--at", required=True, type=moment, help="the time of the run")

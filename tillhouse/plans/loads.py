@@ -161,7 +161,7 @@ def restate_inventory_month(stored: Warehouse, corrected: Warehouse, month: date
 
     The month is picked before stores multiply the snapshots, and no other month's files change.
     """
-    inventory, *dimensions = map(corrected.read, corrected.models["fact_inventory"].inputs)
+    inventory, *dimensions = corrected.read_all(corrected.models["fact_inventory"].inputs).values()
     first_day = F.lit(month.replace(day=1))
     in_month = inventory.where(F.col("inventory_date").between(first_day, F.last_day(first_day)))
     rows = inventory_fact(in_month, *dimensions).dropna(subset=["date_key"])

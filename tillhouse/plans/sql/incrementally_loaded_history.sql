@@ -12,4 +12,5 @@ two_runs AS (
 FROM two_runs
 UNION ALL
 SELECT *, TIMESTAMP '2024-10-01' FROM silver_products_history
-WHERE source_snapshot_date > (SELECT coalesce(max(source_snapshot_date), '1900-01-01') FROM two_runs)
+WHERE source_snapshot_date
+    > (SELECT coalesce(max(source_snapshot_date), '1900-01-01') FROM two_runs)

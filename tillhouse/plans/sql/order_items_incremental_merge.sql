@@ -14,7 +14,8 @@ SELECT
     run_at, order_item_key, change_type, order_id, item_number, order_status, product_id, quantity,
     source_file
 FROM (
-    SELECT *, 'insert' AS change_type FROM changed ANTI JOIN before_run USING (run_at, order_item_key)
+    SELECT *, 'insert' AS change_type
+    FROM changed ANTI JOIN before_run USING (run_at, order_item_key)
     UNION ALL SELECT *, 'update' FROM changed SEMI JOIN before_run USING (run_at, order_item_key)
     UNION ALL SELECT *, 'delete' FROM before_run ANTI JOIN after_run USING (run_at, order_item_key)
 )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +54,20 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a model or of a landing table."""
-        if feed := _LANDING_TABLES.get(name):
-            return read_landing(self.spark, self.source_dir, feed, self.run.landed_before)
-        table = self.table(name)
-        if table.exists():
-            return table.read()
-        model = self.models[name]
-        return model.derive(*map(self.read, model.inputs))
+        return self.read_all([name])[name]
+
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Like :meth:`read` for each name. An input that they share is planned only once."""
+
+        @cache
+        def rows(name: str) -> DataFrame:
+            if feed := _LANDING_TABLES.get(name):
+                return read_landing(self.spark, self.source_dir, feed, self.run.landed_before)
+            model = self.models[name]
+            table = Table(self.spark, self.path(model.layer, name))
+            return table.read() if table.exists() else model.derive(*map(rows, model.inputs))
+
+        return {name: rows(name) for name in names}
 
     def bronze(self, feed: Feed) -> DataFrame:
         return self.read(f"bronze_{feed.name}")
@@ -93,7 +102,7 @@ class Warehouse:
             future.result()
 
     def _build(self, model: Model, notes: dict) -> None:
-        inputs = [self.read(name) for name in model.inputs]
+        inputs = self.read_all(model.inputs).values()
         if model.layer == REPORT:
             model.derive(*inputs).createOrReplaceTempView(model.name)
             return

@@ -66,15 +66,14 @@ def orphan_references(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """The ids that silver rows refer to but that were never delivered, and if only case differs."""
-    warehouse = Warehouse(spark, source_dir, target_dir)
+    parents = {f"silver_{feed.name}": feed for feed in MASTER_FEEDS}
+    tables = Warehouse(spark, source_dir, target_dir).read_all([*parents, *FOREIGN_IDS])
     ids = {
-        feed.name: warehouse.read(f"silver_{feed.name}").select(F.col(feed.id_field).alias("id"))
-        for feed in MASTER_FEEDS
+        feed.name: tables[model].select(F.col(feed.id_field).alias("id"))
+        for model, feed in parents.items()
     }
     known = materialize(union_labelled("feed", ids))
-    mentions = {
-        model: _mentions(warehouse.read(model), columns) for model, columns in FOREIGN_IDS.items()
-    }
+    mentions = {model: _mentions(tables[model], columns) for model, columns in FOREIGN_IDS.items()}
     orphans = (
         union_labelled("model", mentions)
         .groupBy("model", "column_name", "feed", "id")

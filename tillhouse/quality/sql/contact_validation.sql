@@ -2,9 +2,11 @@ WITH contacts AS (
     SELECT
         feed, entity_id, field,
         CASE
-            WHEN field <> 'postal' THEN if(feed = 'suppliers', rec -> 'contact_information', rec) ->> field
+            WHEN field <> 'postal'
+                THEN if(feed = 'suppliers', rec -> 'contact_information', rec) ->> field
             WHEN feed = 'customers' THEN rec ->> '$.address.zip_code'
-            WHEN feed = 'suppliers' THEN string_split(rec ->> '$.contact_information.address', ',')[4]
+            WHEN feed = 'suppliers'
+                THEN string_split(rec ->> '$.contact_information.address', ',')[4]
             ELSE coalesce(
                 rec ->> '$.address.zip_code', rec ->> '$.address.postal_code',
                 rec ->> 'zip_code', rec ->> 'postal_code'

@@ -3,7 +3,8 @@ WITH mentions(model, column_name, feed, missing_id) AS (
     UNION ALL SELECT 'silver_orders', 'store_id', 'stores', store_id FROM silver_orders
     UNION ALL SELECT 'silver_orders', 'employee_id', 'employees', employee_id FROM silver_orders
     UNION ALL SELECT 'silver_orders', 'campaign_id', 'campaigns', campaign_id FROM silver_orders
-    UNION ALL SELECT 'silver_order_items', 'product_id', 'products', product_id FROM silver_order_items
+    UNION ALL SELECT 'silver_order_items', 'product_id', 'products', product_id
+        FROM silver_order_items
     UNION ALL SELECT 'silver_products', 'supplier_id', 'suppliers', supplier_id FROM silver_products
     UNION ALL SELECT 'silver_employees', 'store_id', 'stores', store_id FROM silver_employees
 )

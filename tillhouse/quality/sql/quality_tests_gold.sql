@@ -66,9 +66,11 @@ FROM (
         ('fact_inventory', 'supplier_key', 'relationships', (SELECT count(supplier_key)
             FROM fact_inventory ANTI JOIN dim_suppliers USING (supplier_key))),
         ('fact_marketing_performance', 'marketing_performance_key', 'not_null',
-            (SELECT count(*) FROM fact_marketing_performance WHERE marketing_performance_key IS NULL)),
+            (SELECT count(*) FROM fact_marketing_performance
+                WHERE marketing_performance_key IS NULL)),
         ('fact_marketing_performance', 'marketing_performance_key', 'unique', (SELECT count(v) FROM
-            (SELECT marketing_performance_key AS v FROM fact_marketing_performance GROUP BY v HAVING count(*) > 1))),
+            (SELECT marketing_performance_key AS v FROM fact_marketing_performance
+                GROUP BY v HAVING count(*) > 1))),
         ('fact_marketing_performance', 'campaign_key', 'not_null',
             (SELECT count(*) FROM fact_marketing_performance WHERE campaign_key IS NULL)),
         ('fact_marketing_performance', 'campaign_key', 'relationships', (SELECT count(campaign_key)

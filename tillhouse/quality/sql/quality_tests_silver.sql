@@ -40,7 +40,8 @@ FROM (
         ('silver_products_history', 'product_history_key', 'not_null',
             (SELECT count(*) FROM silver_products_history WHERE product_history_key IS NULL)),
         ('silver_products_history', 'product_history_key', 'unique', (SELECT count(v) FROM
-            (SELECT product_history_key AS v FROM silver_products_history GROUP BY v HAVING count(*) > 1))),
+            (SELECT product_history_key AS v FROM silver_products_history
+                GROUP BY v HAVING count(*) > 1))),
         ('silver_products_history', 'product_id', 'not_null',
             (SELECT count(*) FROM silver_products_history WHERE product_id IS NULL)),
         ('silver_products_history', 'source_snapshot_date', 'not_null',

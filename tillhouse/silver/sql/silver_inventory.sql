@@ -2,8 +2,8 @@ WITH series AS (
     SELECT
         h.*, store_id,
         lag(stock_quantity) OVER pair AS beginning_stock,
-        if(row_number() OVER pair = 1, 0, source_snapshot_date - lag(source_snapshot_date) OVER pair)
-            AS gap
+        lag(source_snapshot_date) OVER pair AS previous_date,
+        if(row_number() OVER pair = 1, 0, source_snapshot_date - previous_date) AS gap
     FROM silver_products_history AS h
     JOIN (SELECT DISTINCT product_id, store_id FROM silver_order_items) USING (product_id)
     WHERE store_id IS NOT NULL

@@ -19,7 +19,8 @@ SELECT
     coalesce({{money rec ->> 'current_sales'}}, 0) AS current_sales,
     coalesce({{whole rec ->> 'employee_count'}}, 0) AS employee_count,
     {{time rec ->> 'last_modified_date'}} AS last_modified_date,
-    if(size_sq_ft > 10000, 'Large', if(size_sq_ft >= 5000, 'Medium', 'Small')) AS store_size_category,
+    if(size_sq_ft > 10000, 'Large', if(size_sq_ft >= 5000, 'Medium', 'Small'))
+        AS store_size_category,
     if(opening_date <= '2024-10-01', 2024 - year(opening_date), NULL)::INTEGER AS store_age_years,
     if(sales_target > 0, 100 * current_sales::DOUBLE / sales_target, NULL)
         AS sales_target_achievement_percentage,

@@ -19,7 +19,8 @@ states AS (
     FULL JOIN latest_raw_records AS c USING (feed, entity_id)
     WHERE feed <> 'orders'
 )
-SELECT unnest(a), TIMESTAMP '2024-06-01' AS opened_at, coalesce(closed_by_b, closed_by_c) AS valid_to
+SELECT
+    unnest(a), TIMESTAMP '2024-06-01' AS opened_at, coalesce(closed_by_b, closed_by_c) AS valid_to
 FROM states WHERE a.entity_id IS NOT NULL
 UNION ALL SELECT unnest(b), TIMESTAMP '2024-08-01', closed_by_c FROM states WHERE b_opens
 UNION ALL SELECT unnest(c), TIMESTAMP '2024-10-01', NULL FROM states WHERE c_opens

@@ -17,7 +17,7 @@ from tillhouse.sources.feeds import Feed
 FILE_ORDER = ["source_file", "row_num", "position"]
 
 _END_MARK = "end of document"
-# A variant drops trailing zeros and exponents. Where spelling matters, such numbers are quoted first.
+# A variant drops trailing zeros and exponents. Where spelling matters, these are quoted first.
 _RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d++(?<=0))"
 
 

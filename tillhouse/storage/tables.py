@@ -18,6 +18,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.storage.files import Folder
@@ -78,15 +79,14 @@ class Table:
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
+        schema = StructType.fromJson(commit.schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._no_rows(schema)
 
     def read_or_empty(
         self, schema: StructType, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Like :meth:`read`, but a table that doesn't exist yet is empty and has ``schema``."""
-        if self.exists():
-            return self.read(partitions)
-        return self.spark.read.schema(schema).parquet().limit(0)
+        return self.read(partitions) if self.exists() else self._no_rows(schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
@@ -114,12 +114,16 @@ class Table:
         used = {folder.split("/")[1] for folders in listed for folder in folders}
         return [f"{self.path}/data/{n}" for n in self._folder.names("data/*") if n not in used]
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = self.spark.range(1).select(F.lit(None).cast(schema).alias("row"))
+        return nulls.select("row.*").limit(0)
+
     def _write(self, rows: DataFrame, replaced: Collection[str] | None, notes: dict) -> None:
         previous = self.last_commit()
         folders = {}
         if replaced is not None and previous.version:
             _require_same_columns(StructType.fromJson(previous.schema), rows.schema)
-            folders = {name: kept for name, kept in previous.folders.items() if name not in replaced}
+            folders = {name: old for name, old in previous.folders.items() if name not in replaced}
         for name, folder in self._write_files(rows).items():
             folders[name] = [*folders.get(name, []), folder]
         commit = Commit(
