@@ -60,8 +60,7 @@ JOBS_ON_STORED_TABLES = [
 ]
 
 JOBS_ON_FEEDS = [
-    models.silver_customers,
-    models.silver_products_history,
+    *(getattr(models, name) for name in TABLES if name != "dim_date"),
     models.rpt_roi_by_campaign_type,
     models.rpt_supply_timeliness,
     loads.bronze_load,

@@ -127,7 +127,7 @@ def test_offers_beat_best_sellers(large):
 
 
 def test_heavy_buyers_get_all_that_is_left(spark):
-    owned = {"everything": range(40), "almost": range(38), "little": range(1)}
+    owned = {"everything": range(2001), "almost": range(1999), "little": range(1)}
     purchases = [(customer, f"p{n}") for customer, products in owned.items() for n in products]
     bought = frame(spark, purchases, "customer_id string, product_id string")
     offers = recommendations.recommend(bought)

@@ -20,12 +20,26 @@ from tillhouse.crosscheck import standalone_sql
 from tillhouse.plans.loads import replay_runs, restate_inventory_month
 from tillhouse.plans.refresh import run_log, warehouse_refresh_runs
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.schedule import FIRST_RUN, LATEST_RUN, PREVIOUS_RUN, SCHEDULED_RUNS
+from tillhouse.schedule import FIRST_RUN, LATEST_RUN, PREVIOUS_RUN, SCHEDULED_RUNS, Run
 from tillhouse.silver.order_item_load import OrderItemLoad
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.landing import read_landing
 
 
+def stated_after(run: Run, source_dir: str, name: str):
+    """A query's rows after a scheduled run, when the histories hold what earlier runs loaded."""
+    on_histories = {
+        "silver_products_history": f"FROM loaded WHERE loaded_at <= '{run.at}'",
+        "sizes": "FROM warehouse_build WHERE layer <> 'snapshot' UNION ALL "
+        "SELECT 'snapshot', 'snapshot_' || feed, count(*) "
+        f"FROM versions WHERE opened_at <= '{run.at}' GROUP BY feed",
+    }
+    query = standalone_sql(name, on_histories, run.landed_before and f"'{run.landed_before}'")
+    loaded, versions = map(standalone_sql, ("incrementally_loaded_history", "entity_versions"))
+    histories = f"loaded AS ({loaded}), versions AS ({versions})"
+    return run_sql(source_dir, f"WITH {histories} FROM ({query})")
+
+
 def test_scheduled_runs_survive_an_outage(spark, hostile_feeds, tmp_path):
     target = str(tmp_path)
     warehouse = Warehouse(spark, hostile_feeds, target)
@@ -43,16 +57,11 @@ def test_scheduled_runs_survive_an_outage(spark, hostile_feeds, tmp_path):
     assert rows(resumed, "run_id", "model") == [(LATEST_RUN.id, "fact_inventory")]
     assert warehouse.read("gold_tests").count() == 3 * 40
 
-    first_sizes = standalone_sql("warehouse_build", landed_before="'2024-06-01'")
-    first_log = log.where("month(run_at) = 6").drop("run_at")
-    assert_same_table(first_log, run_sql(hostile_feeds, first_sizes))
-    history = {"silver_products_history": "FROM loaded"}
-    on_loaded_history = (
-        f"WITH loaded AS ({standalone_sql('incrementally_loaded_history')}) "
-        f"FROM ({standalone_sql('rpt_inventory_valuation', history)})"
-    )
-    report = spark.table("rpt_inventory_valuation")
-    assert_same_table(report, run_sql(hostile_feeds, on_loaded_history))
+    for run in SCHEDULED_RUNS:
+        sizes = log.where(f"run_at = '{run.at}'").drop("run_at")
+        assert_same_table(sizes, stated_after(run, hostile_feeds, "sizes"))
+    report = "rpt_inventory_valuation"
+    assert_same_table(spark.table(report), stated_after(LATEST_RUN, hostile_feeds, report))
 
 
 def test_history_of_an_entity_that_changes_vanishes_and_returns(spark, tmp_path):

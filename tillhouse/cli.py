@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -9,7 +10,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.catalog import REPORT
+from tillhouse.plans.catalog import AUDIT, REPORT
 from tillhouse.plans.loads import restate_inventory_month
 from tillhouse.plans.refresh import publish_reports, refresh
 from tillhouse.plans.warehouse import Warehouse
@@ -24,6 +25,8 @@ _SHOWN_ROWS = 50
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     options.command(SparkSession.getActiveSession() or build_session(), options)
 
 
@@ -35,7 +38,11 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Build or refresh all models. Repeat the command to resume a run that stopped."""
-    refresh(_warehouse(spark, options, options.target)).show(_SHOWN_ROWS, truncate=False)
+    warehouse = _warehouse(spark, options, options.target)
+    _deliver(refresh(warehouse))
+    for name, model in warehouse.models.items():
+        if model.layer == AUDIT:
+            _deliver(warehouse.table(name).read([warehouse.run.id]).where("status <> 'pass'"))
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
@@ -78,7 +85,7 @@ def _warehouse(spark: SparkSession, options: Namespace, target: str | None) -> W
     return Warehouse(spark, options.source, target, run, calendar)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:

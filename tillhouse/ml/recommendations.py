@@ -22,9 +22,11 @@ from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import shuffle_width
 
 # Products are hashed into this many slots, which bounds a customer's vector and the centres.
 _PRODUCT_SLOTS = 2**16
+_POSITIONS_PER_BLOCK = 1000
 
 
 def product_recommendations(
@@ -47,11 +49,9 @@ def recommend(purchases: DataFrame, offers: int = 5, tastes: int = 32) -> DataFr
     owned = materialize(purchases.select("customer_id", "product_id").dropna().distinct())
     customers = _taste_groups(owned, tastes)
     ranking = _rank_products(lookup(owned, customers, ["customer_id"]), tastes)
-    places = F.sequence(F.lit(1), F.col("products_owned") + offers)
-    shortlists = customers.select("customer_id", "taste", F.explode(places).alias("position"))
     best_first = Window.partitionBy("customer_id").orderBy("position")
     return (
-        lookup(shortlists, ranking, ["taste", "position"], "inner")
+        lookup(_shortlists(customers, offers), ranking, ["taste", "position"], "inner")
         .join(owned, ["customer_id", "product_id"], "left_anti")
         .withColumn("offer_rank", F.row_number().over(best_first))
         .where(F.col("offer_rank") <= offers)
@@ -74,6 +74,18 @@ def _taste_groups(owned: DataFrame, tastes: int) -> DataFrame:
     return materialize(grouped.select("customer_id", "products_owned", "taste"))
 
 
+def _shortlists(customers: DataFrame, offers: int) -> DataFrame:
+    """The ranking positions to look at per customer. A heavy buyer's are spread over many tasks."""
+    first, last = F.col("first"), F.col("products_owned") + offers
+    firsts = F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_BLOCK))
+    block = F.sequence(first, F.least(first + _POSITIONS_PER_BLOCK - 1, last))
+    return (
+        customers.withColumn("first", F.explode(firsts))
+        .repartition(shuffle_width(customers.sparkSession), "customer_id", "first")
+        .select("customer_id", "taste", F.explode(block).alias("position"))
+    )
+
+
 def _rank_products(owned: DataFrame, tastes: int) -> DataFrame:
     """Every product's score and position in every taste group."""
     everywhere = F.col("all_buyers")

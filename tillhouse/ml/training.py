@@ -50,7 +50,7 @@ def store_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     path, folder = _model_folder(warehouse, name)
     version = uuid.uuid4().hex
     model.save(f"{path}/{version}")
-    folder.publish_text(f"{len(folder.names('*.txt')) + 1:012d}.txt", version)
+    folder.publish_next(version)
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

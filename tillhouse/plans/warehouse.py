@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
@@ -19,6 +21,8 @@ from tillhouse.storage.tables import Table
 
 _LANDING_TABLES = {feed.table: feed for feed in FEEDS}
 
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The models over the landing logs in ``source_dir``, stored under ``target_dir``.
@@ -91,7 +95,10 @@ class Warehouse:
             for name in model.inputs:
                 if name in started:
                     started[name].result()
+            self.spark.sparkContext.setJobDescription(f"{self.run.id}: {model.name}")
+            began = time.monotonic()
             self._build(model, notes)
+            _log.info("%s built %s in %.1f s", self.run.id, model.name, time.monotonic() - began)
 
         with ThreadPoolExecutor(max(len(names), 1)) as pool:
             for name, model in self.models.items():

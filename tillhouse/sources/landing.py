@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
+from tillhouse.functions.keys import hash_first
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.feeds import Feed
 
@@ -19,6 +20,7 @@ LANDING_SCHEMA = (
     "source_file string, row_num bigint, file_last_modified timestamp_ntz, raw_data string"
 )
 DOCUMENT_KEY = ["source_file", "row_num"]
+DELIVERY_KEY = [*DOCUMENT_KEY, "file_last_modified"]
 
 
 def landing_path(source_dir: str, feed: Feed) -> str:
@@ -52,4 +54,5 @@ def current_documents(landing: DataFrame) -> DataFrame:
 
 def delivered_documents(landing: DataFrame) -> DataFrame:
     """Every delivery of every document, superseded ones too, each counted once."""
-    return landing.dropDuplicates([*DOCUMENT_KEY, "file_last_modified"])
+    copies = landing.groupBy(*hash_first(*DELIVERY_KEY))
+    return copies.agg(F.first("raw_data").alias("raw_data")).select(*DELIVERY_KEY, "raw_data")

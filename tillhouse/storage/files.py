@@ -47,5 +47,11 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by someone else")
 
+    def publish_next(self, text: str) -> int:
+        """Add a numbered text file after the last one, and return its number."""
+        number = int((self.last_name("*.txt") or "0").removesuffix(".txt")) + 1
+        self.publish_text(f"{number:012d}.txt", text)
+        return number
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path_class(self._root, pattern)) or []
