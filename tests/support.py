@@ -87,14 +87,16 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key) for key in values}
+    previous = spark.conf.getAll
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
+        for key in values:
+            spark.conf.unset(key)
+            if key in previous:
+                spark.conf.set(key, previous[key])
 
 
 @contextmanager

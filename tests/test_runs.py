@@ -88,15 +88,16 @@ def test_history_of_an_entity_that_changes_vanishes_and_returns(spark, tmp_path)
         replay_runs(spark, source, warehouse.target_dir, [FIRST_RUN], ["snapshot_stores"])
 
 
-def test_loading_only_new_files_leaves_other_months_alone(spark, tmp_path):
-    log = [delivery("stores", [], f"{day}.json", day) for day in ("2024-05-01", "2024-07-01")]
+def test_loading_only_new_files_rewrites_nothing(spark, tmp_path):
+    landings = {"2024-05-01.json": "2024-05-02", "2024-05-30.json": "2024-06-10"}
+    log = [delivery("stores", [], *file) for file in landings.items()]
     source = write_logs(tmp_path, stores=log)
     warehouse = replay_runs(spark, source, None, [FIRST_RUN], ["bronze_stores"])
     table = warehouse.table("bronze_stores")
-    may_files = table.read(["2024-05"]).inputFiles()
+    first_files = set(table.read().inputFiles())
     later = replace(LATEST_RUN, only_new=True)
     replay_runs(spark, source, warehouse.target_dir, [later], ["bronze_stores"])
-    assert table.read(["2024-05"]).inputFiles() == may_files
+    assert first_files < set(table.read().inputFiles())
     assert rows(table.read(), "loaded_at") == [(FIRST_RUN.at,), (LATEST_RUN.at,)]
 
 
@@ -139,6 +140,17 @@ def test_item_merge_logs_each_change_once_wherever_it_stops(spark, tmp_path, fai
     assert_same_table(load.items.read().drop(*AUDIT_COLUMNS), rebuilt)
 
 
+def test_item_merge_resumed_after_a_further_delivery_drops_what_that_withdrew(spark, tmp_path):
+    sent = delivery("orders", [{"order_id": "O", "order_items": [{}]}], "a.json", "2024-05-01")
+    source = write_logs(tmp_path, orders=[sent, delivery("orders", [], "a.json", "2024-09-01")])
+    load = OrderItemLoad(spark, str(tmp_path))
+    with outage_before_commit("versions"):
+        load.merge(read_landing(spark, source, ORDERS, FIRST_RUN.at), FIRST_RUN)
+    load.merge(read_landing(spark, source, ORDERS), LATEST_RUN)
+    assert rows(load.changes.read(), "change_type") == [("delete",), ("insert",)]
+    assert load.items.read().isEmpty()
+
+
 def test_restating_a_month_may_empty_it_and_rewrites_no_other(spark, hostile_feeds, empty_feeds):
     stored = Warehouse(spark, hostile_feeds)
     stored.build("fact_inventory")

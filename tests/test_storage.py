@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import frame, outage_before_commit, rows
+from tests.support import frame, outage_before_commit, rows, settings
 from tillhouse.session import scratch_folder
 from tillhouse.storage import merge
 from tillhouse.storage.files import Folder
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import GRAIN_SETTING, Table
 
 SCHEMA = "shelf string, id int, stock int"
 INITIAL = [("a", 1, 10), ("a", 2, 20), ("b", 3, 30)]
@@ -60,6 +61,15 @@ def test_inserts_skip_known_keys_and_fold_small_appends(spark, table, monkeypatc
     assert len(table.last_commit().folders["a"]) <= 2
 
 
+def test_a_table_keeps_the_grain_it_was_created_with(spark, tmp_path):
+    daily = Table(spark, str(tmp_path), F.col("day"))
+    with settings(spark, {GRAIN_SETTING: "day"}):
+        daily.replace(frame(spark, [(date(2024, 5, 1), 1), (None, 1)], "day date, stock int"))
+    merge.upsert(daily, frame(spark, [(date(2024, 5, 1), 2)], "day date, stock int"), ["day"])
+    assert daily.partitions() == {"2024-05-01", "undated"}
+    assert rows(daily.read()) == [(None, 1), (date(2024, 5, 1), 2)]
+
+
 def test_a_partial_write_cannot_change_the_schema(table):
     with pytest.raises(ValueError, match="stock"):
         table.append(table.read().drop("stock"))

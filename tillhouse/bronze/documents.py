@@ -1,7 +1,7 @@
 """Bronze tables: whole raw documents, upserted by file and row.
 
-A table is partitioned by the month in the file's name. That follows from the key, so a delivery
-rewrites only the months of its own files, which are mostly the latest.
+A table is partitioned by the date in the file's name, which follows from the key. New documents are
+appended, and only a partition in which a stored document is delivered again is rewritten.
 """
 
 from __future__ import annotations
@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_partition, time_literal
+from tillhouse.functions.dates import time_literal
 from tillhouse.functions.keys import hash_first
 from tillhouse.functions.parsing import date_in_name
 from tillhouse.schedule import Run
 from tillhouse.sources.landing import DOCUMENT_KEY
+from tillhouse.storage.merge import scattered_partitions
 from tillhouse.storage.tables import Table
 
 AUDIT_COLUMNS = ["loaded_at", "batch_id"]
 
 
-def file_month() -> Column:
-    """The partition of a row that came from ``source_file``."""
-    return month_partition(date_in_name("source_file"))
+def file_date() -> Column:
+    """The date in the name of the file that a row came from."""
+    return date_in_name("source_file")
 
 
 def bronze_documents(landing: DataFrame, run: Run) -> DataFrame:
@@ -41,9 +42,11 @@ def upsert_documents(table: Table, landing: DataFrame, run: Run) -> None:
         return
     if run.only_new and (newest := table.read().agg(F.max("file_last_modified")).first()[0]):
         landing = landing.where(F.col("file_last_modified") > time_literal(newest))
-    months = table.partitions_of(landing)
-    stored = table.read(months).drop("file_date")
-    table.replace_partitions(_latest_deliveries(stored.unionByName(_stamped(landing, run))), months)
+    keys = landing.select(*DOCUMENT_KEY)
+    seen_again = table.read_around(keys).join(keys.distinct(), DOCUMENT_KEY, "left_semi")
+    rewritten = [*table.partitions_of(seen_again), *scattered_partitions(table)]
+    deliveries = table.read(rewritten).drop("file_date").unionByName(_stamped(landing, run))
+    table.replace_partitions(_latest_deliveries(deliveries), rewritten)
 
 
 def _stamped(landing: DataFrame, run: Run) -> DataFrame:
@@ -67,5 +70,5 @@ def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
             F.max("loaded_at").alias("loaded_at"),
             F.max_by("batch_id", "loaded_at").alias("batch_id"),
         )
-        .select(*deliveries.columns, date_in_name("source_file").alias("file_date"))
+        .select(*deliveries.columns, file_date().alias("file_date"))
     )

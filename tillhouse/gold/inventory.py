@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import UNDATED
 from tillhouse.gold.dimensions import members
+from tillhouse.storage.tables import UNDATED
 
 _MEASURES = [
     "beginning_stock",

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.frames import in_full_tasks, literal_rows
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.storage.files import Folder
 
@@ -31,13 +31,12 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
     """
     prior = literal_rows(examples.sparkSession, [{"label": 0.0}, {"label": 1.0}])
     labelled = examples.select(*features, F.col(outcome).cast("double").alias("label"))
+    training = labelled.unionByName(prior, allowMissingColumns=True)
+    count = training.count()
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
     # A fixed penalty on the summed loss: it tames rare categories, and fades as examples grow.
-    penalty = 2 / (examples.count() + 2)
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(
-        labelled.unionByName(prior, allowMissingColumns=True)
-    )
+    regression = LogisticRegression(regParam=2 / count, standardization=False, maxIter=40, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(in_full_tasks(training, count))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -40,6 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_full_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Merge the partitions of ``count`` rows where they are too small to be worth a task each."""
+    return rows.coalesce(count // _ROWS_PER_TASK + 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the actions inside the block. A lost partition is computed again.
@@ -49,6 +54,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     rows.persist()
     try:
-        yield rows.coalesce(rows.count() // _ROWS_PER_TASK + 1)
+        yield in_full_tasks(rows, rows.count())
     finally:
         rows.unpersist()

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.documents import bronze_documents, file_month, upsert_documents
+from tillhouse.bronze.documents import bronze_documents, file_date, upsert_documents
 from tillhouse.functions.dates import time_literal
 from tillhouse.gold import dimensions
 from tillhouse.gold.inventory import fact_month, inventory_fact
@@ -24,7 +24,7 @@ from tillhouse.silver.employees import clean_employees
 from tillhouse.silver.inventory import derive_inventory
 from tillhouse.silver.order_items import clean_order_items
 from tillhouse.silver.orders import clean_orders
-from tillhouse.silver.product_history_load import load_product_history, snapshot_month
+from tillhouse.silver.product_history_load import load_product_history
 from tillhouse.silver.products import clean_product_history, clean_products
 from tillhouse.silver.stores import clean_stores
 from tillhouse.silver.suppliers import clean_suppliers
@@ -76,7 +76,7 @@ def _raw(run: Run) -> Iterator[Model]:
             partial(bronze_documents, run=run),
             [feed.table],
             load=partial(upsert_documents, run=run),
-            partition_by=file_month,
+            partition_by=file_date,
         )
     for feed in MASTER_FEEDS:
         yield Model(
@@ -105,7 +105,7 @@ def _silver(run: Run) -> list[Model]:
             clean_product_history,
             ["bronze_products"],
             load=partial(load_product_history, full_refresh=run.full_refresh),
-            partition_by=snapshot_month,
+            partition_by=partial(F.col, "source_snapshot_date"),
         ),
         silver(
             "silver_inventory", derive_inventory, ["silver_products_history", "silver_order_items"]

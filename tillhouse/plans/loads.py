@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.bronze.documents import AUDIT_COLUMNS
 from tillhouse.functions.arithmetic import sum_money
-from tillhouse.functions.dates import month_name
 from tillhouse.gold.inventory import inventory_fact
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans.catalog import SILVER
@@ -165,4 +164,4 @@ def restate_inventory_month(stored: Warehouse, corrected: Warehouse, month: date
     first_day = F.lit(month.replace(day=1))
     in_month = inventory.where(F.col("inventory_date").between(first_day, F.last_day(first_day)))
     rows = inventory_fact(in_month, *dimensions).dropna(subset=["date_key"])
-    stored.table("fact_inventory").replace_partitions(rows, [month_name(month)])
+    stored.table("fact_inventory").replace_partitions(rows, [f"{month:%Y-%m}"])

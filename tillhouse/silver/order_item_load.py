@@ -6,13 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.bronze.documents import AUDIT_COLUMNS, bronze_documents, file_month
+from tillhouse.bronze.documents import AUDIT_COLUMNS, bronze_documents, file_date
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.schedule import Run
-from tillhouse.silver.order_items import ITEM_GRAIN, item_versions, winning_items
+from tillhouse.silver.order_items import item_versions, winning_items
 from tillhouse.sources.landing import DOCUMENT_KEY
 from tillhouse.storage.tables import Table
 
@@ -27,61 +28,92 @@ class OrderItemLoad:
     ``versions`` has the items of all current documents, the losing ones too: when a new delivery
     withdraws a record, its items fall back to an older one without any JSON being read again.
 
-    A merge commits to the log, then applies the log to the items, and last moves the landing mark
-    that is kept with the versions. Wherever it stops, the next merge first applies what is logged,
-    and then finds only the differences that remain. So no change is lost or logged twice.
+    A merge first commits its changes to the log, together with the landing time that they reach.
+    The other two tables then follow the log. So a merge that stops is either not logged at all, or
+    is completed by the next one, and no change is lost or logged twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.items = Table(spark, f"{folder}/items", file_month())
+        self.items = Table(spark, f"{folder}/items", file_date())
         self.changes = Table(spark, f"{folder}/changes", F.col("entry"))
-        self.versions = Table(spark, f"{folder}/versions", file_month())
+        self.versions = Table(spark, f"{folder}/versions", file_date())
 
     def merge(self, landing: DataFrame, run: Run) -> None:
         """Take in the rows of the order log that landed since the last merge."""
-        self._apply_log()
-        landed_at = F.col("file_last_modified")
-        if mark := self.versions.last_commit().notes.get("landed_through"):
-            landing = landing.where(landed_at > time_literal(datetime.fromisoformat(mark)))
-        newest, months = landing.agg(F.max(landed_at), F.collect_set(file_month())).first()
+        logged, stored = _mark(self.changes), _mark(self.versions)
+        if stored < logged:
+            unfinished = _landed_between(landing, stored, logged)
+            self._follow_log(unfinished, item_versions(bronze_documents(unfinished, run)))
+        newest = _landed_between(landing, logged).agg(F.max("file_last_modified")).first()[0]
         if newest is None:
             return
-
-        arrived = materialize(item_versions(bronze_documents(landing, run)))
-        redelivered = landing.select(*DOCUMENT_KEY).distinct()
-        nearby = self.versions.read_or_empty(arrived.schema, months)
-        withdrawn = nearby.join(redelivered, DOCUMENT_KEY, "left_semi")
-        affected = arrived.unionByName(withdrawn).select(*ITEM_GRAIN).distinct()
-
-        def of_affected(rows: DataFrame) -> DataFrame:
-            return lookup(rows, affected, ITEM_GRAIN, "left_semi", match_nulls=True)
-
-        def with_arrived(stored: DataFrame) -> DataFrame:
-            return arrived.unionByName(stored.join(redelivered, DOCUMENT_KEY, "left_anti"))
-
-        rivals = of_affected(self.versions.read_or_empty(arrived.schema))
-        after = winning_items(with_arrived(rivals))
-        before = of_affected(self.items.read_or_empty(after.schema))
+        delivered = _landed_between(landing, logged, newest)
+        arrived = materialize(item_versions(bronze_documents(delivered, run)))
         entry = self.changes.last_commit().version + 1
-        stamps = {"entry": F.lit(entry), "run_at": time_literal(run.at)}
-        self.changes.append(_differences(before, after).withColumns(stamps))
-        self._apply_log()
-        self.versions.replace_partitions(
-            with_arrived(nearby), months, landed_through=newest.isoformat()
+        changes = self._find_changes(delivered, arrived).withColumns(
+            {"entry": F.lit(entry), "run_at": time_literal(run.at)}
         )
-
-    def _apply_log(self) -> None:
-        """Bring the items up to the last log entry, rewriting only the months that it touches."""
+        self.changes.append(changes, landed_through=newest.isoformat())
+        self._follow_log(delivered, arrived)
+
+    def _find_changes(self, delivered: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Pick the winners anew for the orders that the delivered documents hold or held."""
+        nearby = self.versions.read_or_empty(arrived.schema, self.versions.partitions_of(delivered))
+        withdrawn = nearby.join(_documents(delivered), DOCUMENT_KEY, "left_semi")
+        orders = materialize(arrived.unionByName(withdrawn).select("order_id").distinct())
+        rivals = _without(_of_orders(self.versions, orders, arrived.schema), delivered)
+        after = winning_items(arrived.unionByName(rivals))
+        return _differences(_of_orders(self.items, orders, after.schema), after)
+
+    def _follow_log(self, delivered: DataFrame, arrived: DataFrame) -> None:
+        self._update_items()
+        touched = self.versions.partitions_of(delivered)
+        kept = _without(self.versions.read_or_empty(arrived.schema, touched), delivered)
+        mark = _mark(self.changes).isoformat()
+        self.versions.replace_partitions(arrived.unionByName(kept), touched, landed_through=mark)
+
+    def _update_items(self) -> None:
+        """Bring the items up to the last log entry, rewriting only what it touches."""
         entry = self.changes.last_commit().version
         if entry == self.items.last_commit().notes.get("entry", 0):
             return
         changes = self.changes.read([str(entry)])
         written = changes.where(F.col("change_type") != "delete").drop(*_LOG_COLUMNS)
         files = F.explode(F.array_compact(F.array("source_file", "previous_file")))
-        months = self.items.partitions_of(changes.select(files.alias("source_file")))
-        stored = self.items.read_or_empty(written.schema, months)
+        touched = self.items.partitions_of(changes.select(files.alias("source_file")))
+        stored = self.items.read_or_empty(written.schema, touched)
         unchanged = stored.join(changes.select(_KEY), _KEY, "left_anti")
-        self.items.replace_partitions(written.unionByName(unchanged), months, entry=entry)
+        self.items.replace_partitions(written.unionByName(unchanged), touched, entry=entry)
+
+
+def _mark(table: Table) -> datetime:
+    """The landing time up to which a table has taken in the order log."""
+    mark = table.last_commit().notes.get("landed_through")
+    return datetime.fromisoformat(mark) if mark else datetime.min
+
+
+def _landed_between(log: DataFrame, after: datetime, through: datetime = datetime.max) -> DataFrame:
+    landed_at = F.col("file_last_modified")
+    return log.where((landed_at > time_literal(after)) & (landed_at <= time_literal(through)))
+
+
+def _documents(delivered: DataFrame) -> DataFrame:
+    return delivered.select(*DOCUMENT_KEY).distinct()
+
+
+def _without(versions: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The versions whose document was not delivered again."""
+    return versions.join(_documents(delivered), DOCUMENT_KEY, "left_anti")
+
+
+def _of_orders(table: Table, orders: DataFrame, schema: StructType) -> DataFrame:
+    """The stored rows of some orders. Only the ids are read in partitions that hold none."""
+
+    def matching(partitions: list[str] | None) -> DataFrame:
+        stored = table.read_or_empty(schema, partitions)
+        return lookup(stored, orders, ["order_id"], "left_semi", match_nulls=True)
+
+    return matching(table.partitions_of(matching(None)))
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

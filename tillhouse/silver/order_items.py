@@ -16,7 +16,7 @@ from tillhouse.sources.records import FILE_ORDER, read_records
 # The order statuses in which goods count as sold.
 SOLD_STATUSES = ("completed", "delivered")
 
-ITEM_GRAIN = ["order_id", "item_number"]
+_GRAIN = ["order_id", "item_number"]
 
 
 def is_sold(status: Column | str = "order_status") -> Column:
@@ -56,10 +56,10 @@ def item_versions(bronze: DataFrame) -> DataFrame:
 
 def winning_items(versions: DataFrame) -> DataFrame:
     """Per order and item number, the version with the latest order date, then the last filed."""
-    winners = latest_per_key(versions, ITEM_GRAIN, ["order_date", *FILE_ORDER])
+    winners = latest_per_key(versions, _GRAIN, ["order_date", *FILE_ORDER])
     return winners.select(
-        surrogate_key(*map(F.col, ITEM_GRAIN)).alias("order_item_key"),
-        *ITEM_GRAIN,
+        surrogate_key(*map(F.col, _GRAIN)).alias("order_item_key"),
+        *_GRAIN,
         *DOCUMENT_KEY,
         "order_date",
         "order_status",

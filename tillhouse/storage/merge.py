@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.storage.tables import Table, column_types
 
-MOST_APPENDS = 32
+MOST_APPENDS = 100
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], **notes: object) -> None:
@@ -28,17 +28,23 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], **notes: object)
 
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, under the same conditions as :func:`upsert`.
+    """Append the rows whose key the table lacks, under the same conditions as :func:`upsert`."""
+    if table.exists():
+        rows = rows.join(table.read_around(rows), list(keys), "left_anti").select(*rows.columns)
+    append_compactly(table, rows)
 
-    Nothing is rewritten, except that a partition made of many small appends is folded into one.
-    """
-    if not table.exists():
-        table.replace(rows)
-        return
-    missing = rows.join(table.read(table.partitions_of(rows)), list(keys), "left_anti")
+
+def append_compactly(table: Table, rows: DataFrame, **notes: object) -> None:
+    """Append rows, and in the same commit fold the scattered partitions into one folder each."""
+    scattered = scattered_partitions(table)
+    folded = table.read_or_empty(rows.schema, scattered)
+    table.replace_partitions(rows.unionByName(folded), scattered, **notes)
+
+
+def scattered_partitions(table: Table) -> list[str]:
+    """The partitions made of so many small appends that reading them is getting slow."""
     folders = table.last_commit().folders
-    scattered = [name for name in folders if len(folders[name]) >= MOST_APPENDS]
-    table.replace_partitions(table.read(scattered).unionByName(missing), scattered)
+    return [name for name in folders if len(folders[name]) >= MOST_APPENDS]
 
 
 def sync_columns(table: Table, model: StructType) -> None:

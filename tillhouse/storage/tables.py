@@ -19,10 +19,15 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tillhouse.storage.files import Folder
 
+UNDATED = "undated"
+# Whether a new table that is partitioned by a date gets a partition per "month" or per "day".
+GRAIN_SETTING = "spark.tillhouse.partitionGrain"
+
+_NAME_LENGTHS = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
 _PARTITION = "_partition"
 _WHOLE = "all"
 
@@ -35,13 +40,15 @@ class Commit:
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    grain: str | None = None
 
 
 class Table:
     """A stored table.
 
-    ``partition_by`` computes the short name of a row's partition, such as its month. Partitions
-    are the unit of rewriting. ``notes`` are recorded with each commit made through this object.
+    Partitions are the unit of rewriting. ``partition_by`` gives a row's partition as a short name,
+    or as a date, which the table cuts to the grain that it was created with. ``notes`` are recorded
+    with each commit made through this object.
     """
 
     def __init__(
@@ -88,11 +95,15 @@ class Table:
         """Like :meth:`read`, but a table that doesn't exist yet is empty and has ``schema``."""
         return self.read(partitions) if self.exists() else self._no_rows(schema)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The partitions that these rows belong to."""
+        return self.read(self.partitions_of(rows))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
         if self._partition_by is None:
             return [_WHOLE]
-        names = rows.select(self._partition_by.cast("string")).distinct()
+        names = rows.select(self._partition_name(rows)).distinct()
         return [name for (name,) in names.collect()]
 
     def replace(self, rows: DataFrame, **notes: object) -> None:
@@ -114,6 +125,15 @@ class Table:
         used = {folder.split("/")[1] for folders in listed for folder in folders}
         return [f"{self.path}/data/{n}" for n in self._folder.names("data/*") if n not in used]
 
+    def _grain(self) -> str:
+        return self.last_commit().grain or self.spark.conf.get(GRAIN_SETTING, "month")
+
+    def _partition_name(self, rows: DataFrame) -> Column:
+        name = self._partition_by.cast("string")
+        if rows.select(self._partition_by).schema[0].dataType != DateType():
+            return name
+        return F.coalesce(F.substring(name, 1, _NAME_LENGTHS[self._grain()]), F.lit(UNDATED))
+
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = self.spark.range(1).select(F.lit(None).cast(schema).alias("row"))
         return nulls.select("row.*").limit(0)
@@ -131,6 +151,7 @@ class Table:
             rows.schema.jsonValue(),
             folders,
             {**previous.notes, **self._notes, **notes},
+            self._grain(),
         )
         self._folder.publish_text(f"commits/{commit.version:012d}.json", json.dumps(asdict(commit)))
 
@@ -140,7 +161,7 @@ class Table:
         if self._partition_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {_WHOLE: folder}
-        labelled = rows.withColumn(_PARTITION, self._partition_by)
+        labelled = rows.withColumn(_PARTITION, self._partition_name(rows))
         labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         written = self._folder.names(f"{folder}/{_PARTITION}=*")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in written}

@@ -1,8 +1,8 @@
 """Tables kept current from the landing logs as streams.
 
 Files land weeks late and are corrected later still, and none of that may be lost, so no stream
-here has a watermark. State that is bounded by the master data lives in Spark's state store. State
-that grows with the orders lives in tables partitioned by month, of which a batch reads and writes
-only the months it touches. Every result is the same however the rows are batched or ordered, and
-replaying a batch after a stop changes nothing.
+here has a watermark. What is looked up by id lives in Spark's state store, one small row per id.
+What is looked up by date lives in tables, of which a batch reads and writes only the partitions
+it touches. Every result is the same however the rows are batched or ordered, and replaying a batch
+after a stop changes nothing.
 """

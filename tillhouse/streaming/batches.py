@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.records import FILE_ORDER
+from tillhouse.storage.tables import Table
 
 # These columns identify a delivered record, and order it among all others.
 ARRIVAL_ORDER = ["file_last_modified", *FILE_ORDER]
@@ -18,6 +19,11 @@ def arrival() -> Column:
     return F.struct(*ARRIVAL_ORDER)
 
 
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether a table committed this batch before a stop. Only the last batch is ever replayed."""
+    return table.last_commit().notes.get("batch") == batch_id
+
+
 def start_batches(
     rows: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],

@@ -7,10 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.bronze.documents import file_month, upsert_documents
+from tillhouse.bronze.documents import file_date, upsert_documents
 from tillhouse.schedule import Run
 from tillhouse.storage.tables import Table
-from tillhouse.streaming.batches import start_batches
+from tillhouse.streaming.batches import has_batch, start_batches
 
 
 def start_bronze_upsert(
@@ -19,8 +19,8 @@ def start_bronze_upsert(
     """Upsert a feed's documents as they land. An older delivery never replaces a newer one."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = Table(batch.sparkSession, table_path, file_month(), {"batch": batch_id})
-        if table.last_commit().notes.get("batch") != batch_id:
+        table = Table(batch.sparkSession, table_path, file_date(), {"batch": batch_id})
+        if not has_batch(table, batch_id):
             upsert_documents(table, batch, Run(datetime.now(UTC).replace(tzinfo=None)))
 
     return start_batches(landing, apply_batch, table_path, interval)

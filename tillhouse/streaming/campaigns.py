@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import month_partition
 from tillhouse.gold.marketing import in_campaign_window
-from tillhouse.operators.frames import cached
+from tillhouse.operators.frames import cached, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.records import read_records
@@ -29,10 +28,10 @@ class CampaignDailyOrders:
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 14) -> None:
         self._folder = folder
         self._grace_days = grace_days
-        month = month_partition(F.col("order_date"))
-        self.timely_records = Table(spark, f"{folder}/timely_records", month)
-        self.late_records = Table(spark, f"{folder}/late_records", month)
-        self.counts = Table(spark, f"{folder}/counts", month)
+        day = F.col("order_date")
+        self.timely_records = Table(spark, f"{folder}/timely_records", day)
+        self.late_records = Table(spark, f"{folder}/late_records", day)
+        self.counts = Table(spark, f"{folder}/counts", day)
 
     def start(
         self, orders: DataFrame, campaigns: DataFrame, interval: str | None = None
@@ -61,10 +60,10 @@ class CampaignDailyOrders:
         timely = F.col("days_to_land") <= self._grace_days
         timely_orders = F.count_distinct(F.when(timely, F.col("order_id")))
         with cached(batch.dropDuplicates(ARRIVAL_ORDER)) as records:
-            months = self.counts.partitions_of(records)
             insert_missing(self.timely_records, records.where(timely), ARRIVAL_ORDER)
             insert_missing(self.late_records, records.where(~timely), ARRIVAL_ORDER)
-            nearby = self.timely_records.read(months).unionByName(self.late_records.read(months))
+            both = (self.timely_records, self.late_records)
+            nearby = union_all(table.read_around(records) for table in both)
             touched = lookup(nearby, records.select(*_CELL).distinct(), _CELL, "left_semi")
             recount = touched.groupBy(*_CELL).agg(
                 timely_orders.alias("order_count"),

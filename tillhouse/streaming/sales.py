@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import month_partition, start_of_hour
+from tillhouse.functions.dates import start_of_hour
 from tillhouse.operators.frames import cached
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.silver.order_items import is_sold
 from tillhouse.silver.orders import with_item_totals
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.records import read_records
-from tillhouse.storage.merge import insert_missing
+from tillhouse.storage.merge import append_compactly
 from tillhouse.storage.tables import Table
-from tillhouse.streaming.batches import arrival, start_batches
+from tillhouse.streaming.batches import arrival, has_batch, start_batches
 
 _CELL = ["store_id", "hour_start"]
 _MEASURES = ["order_count", "units", "revenue"]
@@ -24,52 +24,68 @@ _MEASURES = ["order_count", "units", "revenue"]
 class HourlyStoreSales:
     """Keeps ``totals``: orders, units and revenue per store and hour.
 
-    An order counts by the record of it that arrived last. ``ledger`` remembers what each order
-    has contributed, so that a later record can move the sale or take it back. The totals are then
-    corrected by the difference, and no hour is ever summed again from its orders.
+    An order counts by the record of it that arrived last. ``ledger`` logs what each order has
+    contributed, so that a later record can move the sale or take it back. The totals are corrected
+    by the difference, and no hour is ever summed again from its orders. The stream's state knows
+    which orders were sent more than once and when, so only those days of the ledger are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        landed_at = F.col("arrival.file_last_modified")
-        self.ledger = Table(spark, f"{folder}/ledger", month_partition(landed_at))
-        self.totals = Table(spark, f"{folder}/totals", month_partition(F.col("hour_start")))
+        self.ledger = Table(spark, f"{folder}/ledger", F.col("landed_on"))
+        self.totals = Table(spark, f"{folder}/totals", F.col("hour_start").cast("date"))
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         fields = ["order_id", "store_id", "order_date", "order_status", "order_items"]
+        landed_on = F.col("file_last_modified").cast("date")
         sold_at = F.when(is_sold(ORDERS.value("order_status")), ORDERS.value("order_date"))
-        entries = with_item_totals(read_records(orders, ORDERS, fields)).select(
-            *ORDERS.values("order_id", "store_id"),
-            arrival().alias("arrival"),
+        entry = F.struct(
+            landed_on.alias("landed_on"),
+            *ORDERS.values("store_id"),
             start_of_hour(sold_at).alias("hour_start"),
             F.lit(1).cast("bigint").alias("order_count"),
             F.col("total_quantity").alias("units"),
             F.col("total_amount").alias("revenue"),
         )
-        identified = entries.dropna(subset=["order_id"])
-        return start_batches(identified, self._apply_batch, self._folder, interval)
+        latest = (
+            with_item_totals(read_records(orders, ORDERS, fields))
+            .withColumns({"order_id": ORDERS.value("order_id"), "entry": entry})
+            .dropna(subset=["order_id"])
+            .groupBy("order_id")
+            .agg(
+                F.max_by("entry", arrival()).alias("entry"),
+                F.count("*").alias("times_sent"),
+                F.collect_set(landed_on).alias("landing_days"),
+            )
+        )
+        return start_batches(latest, self._apply_batch, self._folder, interval)
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The totals go first, as their correction needs the ledger from before the batch."""
-        with cached(_last_arrived(batch)) as arrived:
-            if self.totals.last_commit().notes.get("batch") != batch_id:
-                self._correct_totals(arrived, batch_id)
-            insert_missing(self.ledger, arrived, ["arrival"])
-
-    def _correct_totals(self, arrived: DataFrame, batch_id: int) -> None:
-        ledger = self.ledger.read_or_empty(arrived.schema)
-        before = _last_arrived(ledger.join(arrived, "order_id", "left_semi"))
-        after = _last_arrived(before.unionByName(arrived))
-        taken_back = before.withColumns({name: -F.col(name) for name in _MEASURES})
-        with cached(_sum_cells(after.unionByName(taken_back).dropna(subset=_CELL))) as changes:
-            months = self.totals.partitions_of(changes)
-            stored = self.totals.read_or_empty(changes.schema, months)
-            totals = _sum_cells(stored.unionByName(changes)).where(F.col("order_count") > 0)
-            self.totals.replace_partitions(totals, months, batch=batch_id)
+        with cached(batch) as changed:
+            entries = changed.select("order_id", "entry.*", F.lit(batch_id).alias("batch"))
+            if not has_batch(self.totals, batch_id):
+                corrections = entries
+                if self.ledger.exists():
+                    corrections = entries.unionByName(self._reversals(changed))
+                self._add_to_totals(corrections.dropna(subset=_CELL), batch_id)
+            if not has_batch(self.ledger, batch_id):
+                append_compactly(self.ledger, entries, batch=batch_id)
 
+    def _reversals(self, changed: DataFrame) -> DataFrame:
+        """Entries that cancel what the changed orders have contributed so far."""
+        resent = changed.where(F.col("times_sent") > 1)
+        days = resent.select(F.explode("landing_days").alias("landed_on"))
+        logged = self.ledger.read_around(days).join(resent, "order_id", "left_semi")
+        current = latest_per_key(logged, ["order_id"], ["batch"])
+        return current.withColumns({name: -F.col(name) for name in _MEASURES})
 
-def _last_arrived(entries: DataFrame) -> DataFrame:
-    return latest_per_key(entries, ["order_id"], ["arrival"])
+    def _add_to_totals(self, corrections: DataFrame, batch_id: int) -> None:
+        with cached(_sum_cells(corrections)) as changes:
+            touched = self.totals.partitions_of(changes)
+            stored = self.totals.read_or_empty(changes.schema, touched)
+            totals = _sum_cells(stored.unionByName(changes)).where(F.col("order_count") > 0)
+            self.totals.replace_partitions(totals, touched, batch=batch_id)
 
 
 def _sum_cells(rows: DataFrame) -> DataFrame:

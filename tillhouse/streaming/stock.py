@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.arithmetic import is_true
-from tillhouse.functions.dates import month_partition
 from tillhouse.functions.parsing import date_in_name
 from tillhouse.operators.frames import cached
 from tillhouse.operators.latest import latest_per_key
@@ -27,14 +26,14 @@ class LowStockAlerts:
     """Keeps ``alerts``: the snapshots at which a product fell below its reorder level.
 
     A late or corrected snapshot may add, move or withdraw alerts, but only from its own date on.
-    The earlier months of ``readings`` contribute just each product's last one.
+    The earlier partitions of ``readings`` contribute just each product's last one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        month = month_partition(F.col("snapshot_date"))
-        self.readings = Table(spark, f"{folder}/readings", month)
-        self.alerts = Table(spark, f"{folder}/alerts", month)
+        day = F.col("snapshot_date")
+        self.readings = Table(spark, f"{folder}/readings", day)
+        self.alerts = Table(spark, f"{folder}/alerts", day)
 
     def start(self, products: DataFrame, interval: str | None = None) -> StreamingQuery:
         readings = (
@@ -50,9 +49,9 @@ class LowStockAlerts:
         with cached(batch) as changed:
             touched = self.readings.partitions_of(changed)
             upsert(self.readings, changed, _READING_KEY)
-        months = self.readings.partitions()
-        affected = {month for month in months if touched and month >= min(touched)}
-        earlier = self.readings.read(months - affected)
+        periods = self.readings.partitions()
+        affected = {period for period in periods if touched and period >= min(touched)}
+        earlier = self.readings.read(periods - affected)
         context = latest_per_key(earlier, ["product_id"], ["snapshot_date"])
         self.alerts.replace_partitions(_falls(context, self.readings.read(affected)), affected)
 
@@ -66,10 +65,10 @@ class OutOfStockOrders:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        month = month_partition(F.col("order_date"))
-        self.order_lines = Table(spark, f"{folder}/order_lines", month)
-        self.stock_outs = Table(spark, f"{folder}/stock_outs", month)
-        self.matches = Table(spark, f"{folder}/matches", month)
+        day = F.col("order_date")
+        self.order_lines = Table(spark, f"{folder}/order_lines", day)
+        self.stock_outs = Table(spark, f"{folder}/stock_outs", day)
+        self.matches = Table(spark, f"{folder}/matches", day)
 
     def start(
         self, orders: DataFrame, products: DataFrame, interval: str | None = None
@@ -93,12 +92,11 @@ class OutOfStockOrders:
 
     def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.distinct()) as both:
-            months = self.matches.partitions_of(both)
             lines, stock_outs = both.drop("snapshot_date").dropna(), both.drop("order_id").dropna()
             insert_missing(self.order_lines, lines, lines.columns)
             insert_missing(self.stock_outs, stock_outs, stock_outs.columns)
-            found = lines.join(self.stock_outs.read(months), _PRODUCT_DAY).unionByName(
-                self.order_lines.read(months).join(stock_outs, _PRODUCT_DAY)
+            found = lines.join(self.stock_outs.read_around(lines), _PRODUCT_DAY).unionByName(
+                self.order_lines.read_around(stock_outs).join(stock_outs, _PRODUCT_DAY)
             )
             with cached(found.select(*both.columns).distinct()) as matches:
                 insert_missing(self.matches, matches, matches.columns)
