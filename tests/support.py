@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 from unittest import mock
 
@@ -121,6 +122,14 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_distributed(result: DataFrame) -> None:
+    """No join compares all pairs of rows, and only partial aggregates are sent to a single task."""
+    steps = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    for step, source in pairwise(steps):
+        assert "CartesianProduct" not in step and "NestedLoopJoin" not in step, step
+        assert "Exchange SinglePartition" not in step or "partial_" in source, source
+
+
 def _agree(ours: pa.ChunkedArray, theirs: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_floating(ours.type):
         tolerance = pc.multiply(pc.add(pc.abs(theirs), 1), 1e-9)

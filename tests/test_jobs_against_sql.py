@@ -6,12 +6,13 @@ import json
 
 import pytest
 
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_distributed, assert_same_table, rows, run_sql
 from tillhouse.analytics import baskets, campaigns, customers, operations, sales, stock
 from tillhouse.bronze.documents import AUDIT_COLUMNS
 from tillhouse.crosscheck import library_queries, standalone_sql
 from tillhouse.plans import loads, models
 from tillhouse.plans.refresh import run_log
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import fields, freshness, monitors, reconciliation, records
 
 TABLES = [name for name in library_queries() if name.startswith(("silver_", "dim_", "fact_"))]
@@ -90,9 +91,15 @@ def test_stored_table(built, name):
     assert_same_table(built.table(name).read().drop(*AUDIT_COLUMNS), stated(built.source_dir, name))
 
 
+@pytest.mark.parametrize("name", TABLES)
+def test_table_is_derived_without_a_bottleneck(spark, hostile_feeds, name):
+    assert_distributed(Warehouse(spark, hostile_feeds).read(name))
+
+
 @pytest.mark.parametrize("job", JOBS_ON_STORED_TABLES)
 def test_job_on_a_built_warehouse(spark, built, job):
     result = job(spark, built.source_dir, built.target_dir)
+    assert_distributed(result)
     assert_same_table(result, stated(built.source_dir, job.__name__))
 
 

@@ -12,10 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import in_full_tasks, literal_rows
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.storage.files import Folder
 
+# Every pass of the fit starts a task per partition, so smaller partitions than this are merged.
+_TASK_ROWS = 50_000
+
 
 def damped(value: Column | str) -> Column:
     """``ln(1 + value)``, so that a few huge values don't dominate. Null and negatives give 0."""
@@ -36,7 +39,7 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
     # A fixed penalty on the summed loss: it tames rare categories, and fades as examples grow.
     regression = LogisticRegression(regParam=2 / count, standardization=False, maxIter=40, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(in_full_tasks(training, count))
+    return Pipeline(stages=[hasher, regression]).fit(training.coalesce(count // _TASK_ROWS + 1))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_folder
 
-_ROWS_PER_TASK = 50_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -29,31 +26,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> D
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared scratch folder and read them back, by default in their own session.
 
     This computes them once for several readers, cuts their lineage, survives the loss of any
     executor, and tells the optimizer their true size.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def in_full_tasks(rows: DataFrame, count: int) -> DataFrame:
-    """Merge the partitions of ``count`` rows where they are too small to be worth a task each."""
-    return rows.coalesce(count // _ROWS_PER_TASK + 1)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the actions inside the block. A lost partition is computed again.
-
-    Spark doesn't merge the small partitions of a cache, so that is done here. Otherwise every
-    batch of a stream would write as many files as the session has shuffle partitions.
-    """
-    rows.persist()
-    try:
-        yield in_full_tasks(rows, rows.count())
-    finally:
-        rows.unpersist()
+    return spark.read.schema(rows.schema).parquet(path)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.frames import materialize
 from tillhouse.sources.records import FILE_ORDER
 from tillhouse.storage.tables import Table
 
@@ -19,6 +20,15 @@ def arrival() -> Column:
     return F.struct(*ARRIVAL_ORDER)
 
 
+def settle(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Store rows of a batch that are read more than once, and go on with them in ``spark``.
+
+    A cache would not do: where it is lost or missed, the stream's stateful step runs again. And a
+    stateful stream's own session has adaptive execution switched off.
+    """
+    return materialize(rows.hint("rebalance"), spark)
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether a table committed this batch before a stop. Only the last batch is ever replayed."""
     return table.last_commit().notes.get("batch") == batch_id

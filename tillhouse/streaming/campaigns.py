@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.gold.marketing import in_campaign_window
-from tillhouse.operators.frames import cached, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.records import read_records
 from tillhouse.storage.merge import insert_missing, upsert
 from tillhouse.storage.tables import Table
-from tillhouse.streaming.batches import ARRIVAL_ORDER, start_batches
+from tillhouse.streaming.batches import ARRIVAL_ORDER, settle, start_batches
 
 _CELL = ["campaign_id", "order_date"]
 
@@ -26,7 +26,7 @@ class CampaignDailyOrders:
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 14) -> None:
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         self._grace_days = grace_days
         day = F.col("order_date")
         self.timely_records = Table(spark, f"{folder}/timely_records", day)
@@ -59,16 +59,16 @@ class CampaignDailyOrders:
     def _count(self, batch: DataFrame) -> None:
         timely = F.col("days_to_land") <= self._grace_days
         timely_orders = F.count_distinct(F.when(timely, F.col("order_id")))
-        with cached(batch.dropDuplicates(ARRIVAL_ORDER)) as records:
-            insert_missing(self.timely_records, records.where(timely), ARRIVAL_ORDER)
-            insert_missing(self.late_records, records.where(~timely), ARRIVAL_ORDER)
-            both = (self.timely_records, self.late_records)
-            nearby = union_all(table.read_around(records) for table in both)
-            touched = lookup(nearby, records.select(*_CELL).distinct(), _CELL, "left_semi")
-            recount = touched.groupBy(*_CELL).agg(
-                timely_orders.alias("order_count"),
-                F.count_distinct(F.when(timely, F.col("customer_id"))).alias("customer_count"),
-                (F.count_distinct("order_id") - timely_orders).alias("late_order_count"),
-            )
-            with cached(recount) as counts:
-                upsert(self.counts, counts, _CELL)
+        records = settle(self._spark, batch.dropDuplicates(ARRIVAL_ORDER))
+        insert_missing(self.timely_records, records.where(timely), ARRIVAL_ORDER)
+        insert_missing(self.late_records, records.where(~timely), ARRIVAL_ORDER)
+        both = (self.timely_records, self.late_records)
+        nearby = union_all(table.read_around(records) for table in both)
+        touched = lookup(nearby, records.select(*_CELL).distinct(), _CELL, "left_semi")
+        recount = touched.groupBy(*_CELL).agg(
+            timely_orders.alias("order_count"),
+            F.count_distinct(F.when(timely, F.col("customer_id"))).alias("customer_count"),
+            (F.count_distinct("order_id") - timely_orders).alias("late_order_count"),
+        )
+        counts = settle(self._spark, recount)
+        upsert(self.counts, counts, _CELL)

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.text import upper_case
-from tillhouse.operators.frames import cached
 from tillhouse.silver.entities import person_names
 from tillhouse.sources.feeds import CUSTOMERS, raw
 from tillhouse.sources.records import read_records
 from tillhouse.storage.merge import upsert
 from tillhouse.storage.tables import Table
-from tillhouse.streaming.batches import arrival, start_batches
+from tillhouse.streaming.batches import arrival, settle, start_batches
 
 _CONTACT_FIELDS = [
     "customer_id",
@@ -35,7 +34,7 @@ class CurrentCustomers:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
         self.contacts = Table(spark, f"{folder}/contacts", bucket)
 
@@ -61,5 +60,5 @@ class CurrentCustomers:
         return start_batches(contacts, self._apply_batch, self._folder, interval)
 
     def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
-            upsert(self.contacts, changed, ["customer_id"])
+        changed = settle(self._spark, batch)
+        upsert(self.contacts, changed, ["customer_id"])

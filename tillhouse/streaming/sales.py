@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import start_of_hour
-from tillhouse.operators.frames import cached
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.silver.order_items import is_sold
 from tillhouse.silver.orders import with_item_totals
@@ -15,7 +14,7 @@ from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.records import read_records
 from tillhouse.storage.merge import append_compactly
 from tillhouse.storage.tables import Table
-from tillhouse.streaming.batches import arrival, has_batch, start_batches
+from tillhouse.streaming.batches import arrival, has_batch, settle, start_batches
 
 _CELL = ["store_id", "hour_start"]
 _MEASURES = ["order_count", "units", "revenue"]
@@ -31,7 +30,7 @@ class HourlyStoreSales:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         self.ledger = Table(spark, f"{folder}/ledger", F.col("landed_on"))
         self.totals = Table(spark, f"{folder}/totals", F.col("hour_start").cast("date"))
 
@@ -62,15 +61,15 @@ class HourlyStoreSales:
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The totals go first, as their correction needs the ledger from before the batch."""
-        with cached(batch) as changed:
-            entries = changed.select("order_id", "entry.*", F.lit(batch_id).alias("batch"))
-            if not has_batch(self.totals, batch_id):
-                corrections = entries
-                if self.ledger.exists():
-                    corrections = entries.unionByName(self._reversals(changed))
-                self._add_to_totals(corrections.dropna(subset=_CELL), batch_id)
-            if not has_batch(self.ledger, batch_id):
-                append_compactly(self.ledger, entries, batch=batch_id)
+        changed = settle(self._spark, batch)
+        entries = changed.select("order_id", "entry.*", F.lit(batch_id).alias("batch"))
+        if not has_batch(self.totals, batch_id):
+            corrections = entries
+            if self.ledger.exists():
+                corrections = entries.unionByName(self._reversals(changed))
+            self._add_to_totals(corrections.dropna(subset=_CELL), batch_id)
+        if not has_batch(self.ledger, batch_id):
+            append_compactly(self.ledger, entries, batch=batch_id)
 
     def _reversals(self, changed: DataFrame) -> DataFrame:
         """Entries that cancel what the changed orders have contributed so far."""
@@ -81,11 +80,11 @@ class HourlyStoreSales:
         return current.withColumns({name: -F.col(name) for name in _MEASURES})
 
     def _add_to_totals(self, corrections: DataFrame, batch_id: int) -> None:
-        with cached(_sum_cells(corrections)) as changes:
-            touched = self.totals.partitions_of(changes)
-            stored = self.totals.read_or_empty(changes.schema, touched)
-            totals = _sum_cells(stored.unionByName(changes)).where(F.col("order_count") > 0)
-            self.totals.replace_partitions(totals, touched, batch=batch_id)
+        changes = settle(self._spark, _sum_cells(corrections))
+        touched = self.totals.partitions_of(changes)
+        stored = self.totals.read_or_empty(changes.schema, touched)
+        totals = _sum_cells(stored.unionByName(changes)).where(F.col("order_count") > 0)
+        self.totals.replace_partitions(totals, touched, batch=batch_id)
 
 
 def _sum_cells(rows: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.arithmetic import is_true
 from tillhouse.functions.parsing import date_in_name
-from tillhouse.operators.frames import cached
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.silver.order_items import item_value
 from tillhouse.sources.feeds import ORDERS, PRODUCTS, raw
 from tillhouse.sources.records import read_records
 from tillhouse.storage.merge import insert_missing, upsert
 from tillhouse.storage.tables import Table
-from tillhouse.streaming.batches import arrival, start_batches
+from tillhouse.streaming.batches import arrival, settle, start_batches
 
 _READING_KEY = ["product_id", "snapshot_date"]
 _READING = ["stock_quantity", "reorder_level", "supplier_id"]
@@ -30,7 +29,7 @@ class LowStockAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         day = F.col("snapshot_date")
         self.readings = Table(spark, f"{folder}/readings", day)
         self.alerts = Table(spark, f"{folder}/alerts", day)
@@ -46,9 +45,9 @@ class LowStockAlerts:
         return start_batches(readings, self._apply_batch, self._folder, interval)
 
     def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
-            touched = self.readings.partitions_of(changed)
-            upsert(self.readings, changed, _READING_KEY)
+        changed = settle(self._spark, batch)
+        touched = self.readings.partitions_of(changed)
+        upsert(self.readings, changed, _READING_KEY)
         periods = self.readings.partitions()
         affected = {period for period in periods if touched and period >= min(touched)}
         earlier = self.readings.read(periods - affected)
@@ -64,7 +63,7 @@ class OutOfStockOrders:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         day = F.col("order_date")
         self.order_lines = Table(spark, f"{folder}/order_lines", day)
         self.stock_outs = Table(spark, f"{folder}/stock_outs", day)
@@ -91,15 +90,15 @@ class OutOfStockOrders:
         return start_batches(both, self._apply_batch, self._folder, interval)
 
     def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as both:
-            lines, stock_outs = both.drop("snapshot_date").dropna(), both.drop("order_id").dropna()
-            insert_missing(self.order_lines, lines, lines.columns)
-            insert_missing(self.stock_outs, stock_outs, stock_outs.columns)
-            found = lines.join(self.stock_outs.read_around(lines), _PRODUCT_DAY).unionByName(
-                self.order_lines.read_around(stock_outs).join(stock_outs, _PRODUCT_DAY)
-            )
-            with cached(found.select(*both.columns).distinct()) as matches:
-                insert_missing(self.matches, matches, matches.columns)
+        both = settle(self._spark, batch.distinct())
+        lines, stock_outs = both.drop("snapshot_date").dropna(), both.drop("order_id").dropna()
+        insert_missing(self.order_lines, lines, lines.columns)
+        insert_missing(self.stock_outs, stock_outs, stock_outs.columns)
+        found = lines.join(self.stock_outs.read_around(lines), _PRODUCT_DAY).unionByName(
+            self.order_lines.read_around(stock_outs).join(stock_outs, _PRODUCT_DAY)
+        )
+        matches = settle(self._spark, found.select(*both.columns).distinct())
+        insert_missing(self.matches, matches, matches.columns)
 
 
 def _stock_reports(products: DataFrame) -> DataFrame:
