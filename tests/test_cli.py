@@ -31,9 +31,10 @@ def test_from_raw_files_to_reports(spark, tmp_path):
     main(["stream", "hourly_store_sales", *folders])
     query = "SELECT product_id, inventory_value FROM rpt_inventory_valuation"
     main(["sql", query, *folders, "--output", f"{tmp_path}/value"])
-    main(["job", "analytics.sales.completed_sales_daily", *folders, "--output", f"{tmp_path}/sold"])
+    forecast = ["ml.demand.product_demand_forecast", "--set", "cut_off", "2024-07-08"]
+    main(["job", *forecast, "--set", "weeks", "1", *folders, "--output", f"{tmp_path}/demand"])
 
     assert rows(spark.read.parquet(f"{tmp_path}/value")) == [("P", 24)]
-    assert rows(spark.read.parquet(f"{tmp_path}/sold"), "sold_quantity") == [(2,)]
+    assert rows(spark.read.parquet(f"{tmp_path}/demand"), "forecast_units") == [(2,)]
     live = Table(spark, f"{tmp_path}/warehouse/live/hourly_store_sales/totals")
     assert rows(live.read(), "revenue") == [(10,)]

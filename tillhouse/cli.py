@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from inspect import signature
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +71,11 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 def _job(spark: SparkSession, options: Namespace) -> None:
     """Run an analysis, an audit or a model, such as analytics.sales.sales_rollup."""
     job = resolve_name(f"tillhouse.{options.name}")
-    target = {"target_dir": options.target} if options.target else {}
-    _deliver(job(spark, options.source, **target), options.output)
+    arguments = {"target_dir": options.target} if options.target else {}
+    for name, text in options.set:
+        takes_date = isinstance(signature(job).parameters[name].default, date)
+        arguments[name] = date.fromisoformat(text) if takes_date else json.loads(text)
+    _deliver(job(spark, options.source, **arguments), options.output)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -118,6 +123,14 @@ def _parser() -> ArgumentParser:
     sql.add_argument("query")
     job.add_argument("name")
     job.add_argument("--target", help="a warehouse whose stored tables the job should use")
+    job.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a date or number for the job, such as: cut_off 2024-07-01",
+    )
     for with_result in (sql, job):
         with_result.add_argument("--output", help="new Parquet folder; without it, print some rows")
 

@@ -1,7 +1,8 @@
 """Jobs that build a single model and return its rows.
 
 Each takes the folder of the landing logs and, optionally, of a warehouse. Inputs that this
-warehouse has stored are read from it, and the others are derived from the feeds.
+warehouse has stored are read from it, and the others are derived from the feeds. They build as
+the default latest run; for another, pass :func:`build_model` a warehouse with that run.
 """
 
 from __future__ import annotations

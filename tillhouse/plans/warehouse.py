@@ -69,7 +69,10 @@ class Warehouse:
                 return read_landing(self.spark, self.source_dir, feed, self.run.landed_before)
             model = self.models[name]
             table = Table(self.spark, self.path(model.layer, name))
-            return table.read() if table.exists() else model.derive(*map(rows, model.inputs))
+            if table.exists():
+                return table.read()
+            _log.info("%s is not stored, so it is derived from its inputs", name)
+            return model.derive(*map(rows, model.inputs))
 
         return {name: rows(name) for name in names}
 

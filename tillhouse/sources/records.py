@@ -17,7 +17,7 @@ from tillhouse.sources.feeds import Feed
 FILE_ORDER = ["source_file", "row_num", "position"]
 
 _END_MARK = "end of document"
-# A variant drops trailing zeros and exponents. Where spelling matters, these are quoted first.
+# A JSON number with an exponent or a trailing zero, neither of which a variant keeps.
 _RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d++(?<=0))"
 
 
@@ -55,8 +55,7 @@ def read_records(
     """
     paths = [path for path in feed.fields if fields is None or _top_key(path) in fields]
     if keys := [path.rpartition(".")[2] for path in paths if feed.fields[path].verbatim]:
-        member = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_RESPELLED_NUMBER})'
-        documents = documents.withColumn("raw_data", F.regexp_replace("raw_data", member, '$1"$2"'))
+        documents = documents.withColumn("raw_data", _quote_numbers(keys))
     return _explode_root(documents, root_array(feed, _text_struct(paths)), "record")
 
 
@@ -84,6 +83,16 @@ def _explode_root(documents: DataFrame, elements: Column, name: str) -> DataFram
     )
 
 
+def _quote_numbers(keys: Sequence[str]) -> Column:
+    """``raw_data`` with quotes around the numbers under these keys that a variant would respell.
+
+    The search starts from colons and looks at the key last, which is twice as fast as the reverse.
+    """
+    after_key = rf'(?<="(?:{"|".join(keys)})"\s{{0,16}}:)'
+    member = rf":(?=\s*+{_RESPELLED_NUMBER}){after_key}\s*+({_RESPELLED_NUMBER})"
+    return F.regexp_replace("raw_data", member, ':"$1"')
+
+
 def _top_key(path: str) -> str:
     return path.partition(".")[0].removesuffix("[]")
 
