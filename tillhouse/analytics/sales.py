@@ -101,7 +101,12 @@ def product_abc_classes(
     ranked = with_position(revenues, [F.desc("revenue"), "product_id"], accumulate="revenue")
     through, total = F.col("running_total"), F.col("group_total")
     before = through - F.col("revenue")
-    classes = [F.when(before * 100 < total * limit, name) for name, limit in _ABC_LIMITS.items()]
+
+    def is_below(limit: int) -> Column:
+        exactly = F.try_multiply(before, F.lit(100)) < F.try_multiply(total, F.lit(limit))
+        return F.coalesce(exactly, percentage(before, total) < limit)
+
+    classes = [F.when(is_below(limit), name) for name, limit in _ABC_LIMITS.items()]
     return ranked.select(
         "product_id",
         "revenue",

@@ -38,14 +38,14 @@ def with_position(
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_group", "_range")
-        .agg(F.count("*").alias("rows"), F.sum(amount).alias("amount"))
+        .agg(F.count("*").alias("rows"), F.try_sum(amount).alias("amount"))
         .select(
             "_group",
             "_range",
             F.coalesce(F.sum("rows").over(earlier_ranges), F.lit(0)).alias("position"),
             F.sum("rows").over(whole_group).alias("group_size"),
-            F.coalesce(F.sum("amount").over(earlier_ranges), F.lit(0)).alias("running_total"),
-            F.sum("amount").over(whole_group).alias("group_total"),
+            F.coalesce(F.try_sum("amount").over(earlier_ranges), F.lit(0)).alias("running_total"),
+            F.try_sum("amount").over(whole_group).alias("group_total"),
         )
     )
     in_range = (
@@ -56,7 +56,7 @@ def with_position(
     numbered = ranged.join(offsets, ["_group", "_range"]).withColumns(
         {
             "position": F.col("position") + F.row_number().over(in_range),
-            "running_total": F.col("running_total") + F.sum(amount).over(in_range),
+            "running_total": F.try_add("running_total", F.try_sum(amount).over(in_range)),
         }
     )
     unused = [] if accumulate else ["running_total", "group_total"]
