@@ -31,10 +31,17 @@ def test_from_raw_files_to_reports(spark, tmp_path):
     main(["stream", "hourly_store_sales", *folders])
     query = "SELECT product_id, inventory_value FROM rpt_inventory_valuation"
     main(["sql", query, *folders, "--output", f"{tmp_path}/value"])
-    forecast = ["ml.demand.product_demand_forecast", "--set", "cut_off", "2024-07-08"]
+    forecast = ["product_demand_forecast", "--set", "cut_off", "2024-07-08"]
     main(["job", *forecast, "--set", "weeks", "1", *folders, "--output", f"{tmp_path}/demand"])
 
     assert rows(spark.read.parquet(f"{tmp_path}/value")) == [("P", 24)]
     assert rows(spark.read.parquet(f"{tmp_path}/demand"), "forecast_units") == [(2,)]
     live = Table(spark, f"{tmp_path}/warehouse/live/hourly_store_sales/totals")
     assert rows(live.read(), "revenue") == [(10,)]
+
+
+def test_jobs_are_listed_with_their_purpose(capsys):
+    main(["list"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert {"warehouse_build", "silver_orders", "delivery_delay_model"} < set(purposes)
+    assert "subtotal" in purposes["sales_rollup"]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import string
 from datetime import date, datetime
 from decimal import Decimal, localcontext
 from functools import partial
@@ -88,6 +90,19 @@ def test_spellings_keep_null_and_empty(spark, spell, raw, standard):
     assert evaluate(spark, spell, [raw, None, ""]) == [standard, None, ""]
 
 
+def test_title_case_equals_the_rule_applied_character_by_character(spark):
+    def by_hand(raw: str) -> str:
+        word_ends = set(string.whitespace + string.punctuation) - set("'=`")
+        lowered = raw.strip(" ").lower()
+        pairs = zip(" " + lowered, lowered)
+        return "".join(char.upper() if before in word_ends else char for before, char in pairs)
+
+    chance = random.Random(2)
+    alphabet = string.printable + "éÉßǆİıΣσДд中😀\u00a0\u2028" * 3
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(3000)]
+    assert evaluate(spark, text.title_case, texts) == [by_hand(raw) for raw in texts]
+
+
 def test_discounts_keep_every_digit(spark):
     cases = [
         (Decimal("123456789012345.67890123"), Decimal("0.333333")),

@@ -7,11 +7,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from inspect import signature
-from pkgutil import resolve_name
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tillhouse
 from tillhouse.plans.catalog import AUDIT, REPORT
 from tillhouse.plans.loads import restate_inventory_month
 from tillhouse.plans.refresh import publish_reports, refresh
@@ -27,6 +29,9 @@ _SHOWN_ROWS = 50
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    if options.command is _list:
+        _list()
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     options.command(SparkSession.getActiveSession() or build_session(), options)
@@ -68,9 +73,15 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(spark.sql(options.query), options.output)
 
 
+def _list() -> None:
+    """List the jobs and what each is for."""
+    for name, job in _jobs().items():
+        print(f"{name:33}{job.__doc__.splitlines()[0]}")
+
+
 def _job(spark: SparkSession, options: Namespace) -> None:
-    """Run an analysis, an audit or a model, such as analytics.sales.sales_rollup."""
-    job = resolve_name(f"tillhouse.{options.name}")
+    """Run an analysis, an audit or a model, such as sales_rollup."""
+    job = _jobs()[options.name]
     arguments = {"target_dir": options.target} if options.target else {}
     for name, text in options.set:
         takes_date = isinstance(signature(job).parameters[name].default, date)
@@ -84,6 +95,18 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     await_streams(STREAMS[options.name](warehouse, options.interval))
 
 
+def _jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The functions that need no more than a session and the folder of the landing logs."""
+    jobs = {}
+    for module in walk_packages(tillhouse.__path__, "tillhouse."):
+        for name, function in getmembers(import_module(module.name), isfunction):
+            parameters = signature(function).parameters.values()
+            required = [each.name for each in parameters if each.default is each.empty]
+            if function.__module__ == module.name and required == ["spark", "source_dir"]:
+                jobs[name] = function
+    return jobs
+
+
 def _warehouse(spark: SparkSession, options: Namespace, target: str | None) -> Warehouse:
     run = Run(options.at, options.landed_before, options.only_new, options.full_refresh)
     calendar = Calendar(*options.calendar, tuple(options.holidays))
@@ -109,6 +132,8 @@ def _parser() -> ArgumentParser:
             added.add_argument("--target", required=True, help="folder of the warehouse")
         return added
 
+    commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
+
     land = command("land", _land, needs_target=False)
     land.add_argument("--raw", required=True, help="folder with one folder of files per feed")
     land.add_argument("--whole-files", action="store_true", help="a file is one document")
@@ -121,7 +146,7 @@ def _parser() -> ArgumentParser:
 
     sql, job = command("sql", _sql), command("job", _job, needs_target=False)
     sql.add_argument("query")
-    job.add_argument("name")
+    job.add_argument("name", choices=_jobs(), metavar="name", help="see the list command")
     job.add_argument("--target", help="a warehouse whose stored tables the job should use")
     job.add_argument(
         "--set",
