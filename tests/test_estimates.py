@@ -106,6 +106,25 @@ def test_lift_compares_buyers_with_customers_like_them(spark):
     ]
 
 
+def test_lift_tells_a_real_effect_from_a_placebo(spark):
+    chance, day = random.Random(4), date(2024, 5, 8)
+    effects = {None: 0, "PLACEBO": 0, "REAL": 30}
+    tags = chance.choices(list(effects), k=3000)
+    orders = frame(
+        spark,
+        [(str(n), tag, day, chance.randrange(200) + effects[tag]) for n, tag in enumerate(tags)],
+        "customer_id string, campaign_id string, order_date date, total_amount int",
+    )
+    windows = [(name, day, day) for name in effects]
+    campaigns = frame(spark, windows, "campaign_id string, start_date date, end_date date")
+    customers = frame(spark, [], "customer_id string, loyalty_tier string")
+    lift = estimate_lift(orders, campaigns, customers)
+    estimates = rows(lift, "campaign_id", "buyers", "incremental_sales", "standard_error")
+    assert len(estimates) == 2
+    for name, buyers, estimate, error in estimates:
+        assert abs(estimate - effects[name] * buyers) < 3 * error < 15 * buyers
+
+
 def test_lift_accounts_for_all_influenced_sales_of_known_buyers(spark, built):
     influenced = (
         "SELECT campaign_id, count(DISTINCT customer_id), sum(total_amount) "

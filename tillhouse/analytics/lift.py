@@ -39,7 +39,8 @@ def estimate_lift(orders: DataFrame, campaigns: DataFrame, customers: DataFrame)
     """Estimate each campaign's effect from orders that have a customer and a date.
 
     ``matched_sales`` are the influenced sales of the buyers for whom there were similar customers
-    to compare with. The estimates cover those, and are null if there are none.
+    to compare with. The estimates cover those, and are null if there are none. ``standard_error``
+    is a rough one for ``incremental_sales``, from how much those similar customers differ.
     """
     windows = campaigns.select("campaign_id", "start_date", "end_date")
     purchases = materialize(
@@ -67,12 +68,14 @@ def estimate_lift(orders: DataFrame, campaigns: DataFrame, customers: DataFrame)
         excess = (F.col("spend") - F.col(baseline)) * share
         return F.sum(F.when(has_peers, excess)).try_cast(MONEY_TOTAL)
 
+    variance = F.sum(share * share * F.col("buyer_variance"))
     matched_sales = or_zero(sum_money(F.when(has_peers, F.col("sales"))))
     return matched.groupBy("campaign_id").agg(
         F.count_distinct("customer_id").alias("buyers"),
         sum_money("sales").alias("influenced_sales"),
         matched_sales.alias("matched_sales"),
         excess_over("buyer_baseline").alias("incremental_sales"),
+        F.sqrt(variance).alias("standard_error"),
         percentage(excess_over("buyer_baseline"), matched_sales).alias("incremental_percentage"),
         excess_over("customer_baseline").alias("incremental_sales_ceiling"),
     )
@@ -106,11 +109,15 @@ def _baselines(weeks: DataFrame, tiers: DataFrame) -> DataFrame:
         F.count_if(reached).alias("reached"),
         F.count(peer_spend).alias("peer_buyers"),
         sum_money(peer_spend).alias("peer_spend"),
+        F.var_samp(peer_spend).alias("peer_variance"),
     )
     all_active = F.sum("active").over(Window.partitionBy("week", "tier"))
     size = F.when(is_dormant, F.col("count") - all_active).otherwise(F.col("active"))
+    # A buyer's own spend varies, and all the stratum's buyers share the error of its baseline.
+    variance = F.col("peer_variance") * (1 + ratio(F.col("reached"), F.col("peer_buyers")))
     return strata.join(tiers.groupBy("tier").count(), "tier").select(
         *_STRATUM,
         ratio(F.col("peer_spend"), size - F.col("reached")).alias("customer_baseline"),
         ratio(F.col("peer_spend"), F.col("peer_buyers")).alias("buyer_baseline"),
+        variance.alias("buyer_variance"),
     )

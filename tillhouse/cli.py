@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 import tillhouse
 from tillhouse.plans.catalog import AUDIT, REPORT
 from tillhouse.plans.loads import restate_inventory_month
-from tillhouse.plans.refresh import publish_reports, refresh
+from tillhouse.plans.refresh import refresh
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schedule import REPORTING_CALENDAR, Calendar, Run
 from tillhouse.session import build_session
@@ -67,9 +67,12 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     """Query the tables and reports of a built warehouse by their names."""
     warehouse = Warehouse(spark, options.source, options.target)
     for name, model in warehouse.models.items():
-        if model.layer != REPORT:
+        if name not in options.query.lower():
+            continue
+        if model.layer == REPORT:
+            warehouse.build(name)
+        else:
             warehouse.table(name).read().createOrReplaceTempView(name)
-    publish_reports(warehouse)
     _deliver(spark.sql(options.query), options.output)
 
 

@@ -41,6 +41,17 @@ def sum_money(amount: Column | str) -> Column:
     return F.try_sum(amount).cast(MONEY_TOTAL)
 
 
+def sum_decimals(numbers: Column, scale: int) -> Column:
+    """The exact sum of an array of decimals, which is 0 if the array is empty."""
+    # Adding two decimals of full width would cost a decimal place, so one digit is left free.
+    running = f"decimal(37,{scale})"
+    return F.aggregate(
+        numbers,
+        F.lit(0).cast(running),
+        lambda total, number: (total + number.try_cast(running)).try_cast(running),
+    ).cast(f"decimal(38,{scale})")
+
+
 def discounted(amount: Column, rate: Column) -> Column:
     """``amount * (1 - rate)`` with every digit, for amounts of 8 places and rates of 6.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.bronze.documents import AUDIT_COLUMNS
 from tillhouse.functions.arithmetic import (
-    MONEY_TOTAL,
     discounted,
     extended_amount,
     or_zero,
     percentage,
+    sum_decimals,
 )
 from tillhouse.functions.keys import hash_first
 from tillhouse.silver.entities import entity_key
@@ -23,37 +22,20 @@ from tillhouse.sources.feeds import ITEM_FIELDS, ORDERS, raw
 from tillhouse.sources.landing import DOCUMENT_KEY
 from tillhouse.sources.records import FILE_ORDER, read_records
 
-_EXACT_TOTAL = "decimal(38,8)"
-
-
-def _net_amount(item: Column) -> Column:
-    """An item's amount after its discount. All but absurd amounts fit the cheap, narrow product."""
-    amount, rate = extended_amount(item.quantity, item.unit_price), item.discount_amount
-    return F.coalesce(amount.try_cast("decimal(18,2)") * (1 - rate), discounted(amount, rate))
-
-
-# The type of each total, and what an item adds to it.
-_ITEM_TOTALS: dict[str, tuple[str, Callable[[Column], Column]]] = {
-    "total_items": ("bigint", lambda item: item.product_id.isNotNull()),
-    "total_quantity": ("bigint", lambda item: item.quantity),
-    "total_amount": (MONEY_TOTAL, lambda item: extended_amount(item.quantity, item.unit_price)),
-    "total_cost": (MONEY_TOTAL, lambda item: extended_amount(item.quantity, item.cost_price)),
-    "total_discount": ("decimal(38,6)", lambda item: item.discount_amount),
-    "line_revenue": (_EXACT_TOTAL, _net_amount),
-}
-
 
 def with_item_totals(records: DataFrame) -> DataFrame:
     """Add the totals of each order record's own items; they are 0 without items.
 
-    The items are summed inside their row, so they are never exploded or shuffled.
+    The items are summed inside their row, so they are never exploded or shuffled. Each field is
+    read into a list of its own, so a job that needs one total doesn't parse the others' fields.
     """
-    items = F.transform(
-        F.coalesce(raw("order_items"), F.array()),
-        lambda item: F.struct(*(item_value(item, field).alias(field) for field in ITEM_FIELDS)),
-    )
-    totals = {name: _sum_items(*total) for name, total in _ITEM_TOTALS.items()}
-    return records.withColumn("_items", items).withColumns(totals).drop("_items")
+
+    def values(field: str) -> Column:
+        items = F.coalesce(raw("order_items"), F.array())
+        return F.transform(items, lambda item: item_value(item, field))
+
+    lists = {field: values(field) for field in ITEM_FIELDS}
+    return records.withColumns(lists).withColumns(_item_totals()).drop(*lists)
 
 
 def record_precedence() -> Column:
@@ -68,7 +50,10 @@ def clean_orders(bronze: DataFrame, as_of: date, latest_items_only: bool = False
     twice. With ``latest_items_only`` they cover the winning record alone. Records without an order
     id have no totals.
     """
-    records = with_item_totals(read_records(bronze, ORDERS)).withColumns(
+    as_sent = read_records(bronze, ORDERS)
+    summed = with_item_totals(as_sent)
+    totals = [name for name in summed.columns if name not in as_sent.columns]
+    records = summed.withColumns(
         {
             "order_id": ORDERS.value("order_id"),
             "precedence": record_precedence(),
@@ -83,9 +68,9 @@ def clean_orders(bronze: DataFrame, as_of: date, latest_items_only: bool = False
 
     latest = records.groupBy(*hash_first(*entity_key(order_id))).agg(
         F.max_by(F.struct("record", *DOCUMENT_KEY, *AUDIT_COLUMNS), "precedence").alias("latest"),
-        *map(order_total, _ITEM_TOTALS),
+        *map(order_total, totals),
     )
-    orders = latest.select("order_id", "latest.*", *_ITEM_TOTALS).select(
+    orders = latest.select("order_id", "latest.*", *totals).select(
         "order_id",
         *DOCUMENT_KEY,
         *ORDERS.values("customer_id", "store_id", "employee_id", "campaign_id"),
@@ -95,7 +80,7 @@ def clean_orders(bronze: DataFrame, as_of: date, latest_items_only: bool = False
         or_zero(ORDERS.value("discount_amount")).alias("order_discount_amount"),
         or_zero(ORDERS.value("shipping_cost")).alias("shipping_cost"),
         or_zero(ORDERS.value("tax_amount")).alias("tax_amount"),
-        *_ITEM_TOTALS,
+        *totals,
         F.col("total_cost").alias("line_cost"),
         *AUDIT_COLUMNS,
     )
@@ -105,20 +90,27 @@ def clean_orders(bronze: DataFrame, as_of: date, latest_items_only: bool = False
     )
 
 
-def _sum_items(total_type: str, amount: Callable[[Column], Column]) -> Column:
-    # Adding two decimals of full width would cost a decimal place, so one digit is left free.
-    running = total_type.replace("38", "37")
-    return F.aggregate(
-        "_items",
-        F.lit(0).cast(running),
-        lambda total, item: F.try_add(total, amount(item).try_cast(running)).try_cast(running),
-    ).cast(total_type)
+def _item_totals() -> dict[str, Column]:
+    amounts = F.zip_with("quantity", "unit_price", extended_amount)
+    return {
+        "total_items": F.array_size(F.array_compact("product_id")).cast("bigint"),
+        "total_quantity": F.aggregate("quantity", F.lit(0).cast("bigint"), F.try_add),
+        "total_amount": sum_decimals(amounts, 2),
+        "total_cost": sum_decimals(F.zip_with("quantity", "cost_price", extended_amount), 2),
+        "total_discount": sum_decimals(F.col("discount_amount"), 6),
+        "line_revenue": sum_decimals(F.zip_with(amounts, "discount_amount", _net_amount), 8),
+    }
+
+
+def _net_amount(amount: Column, rate: Column) -> Column:
+    """An item's amount after its discount. All but absurd amounts fit the cheap, narrow product."""
+    return F.coalesce(amount.try_cast("decimal(18,2)") * (1 - rate), discounted(amount, rate))
 
 
 def _profit() -> Column:
     revenue = discounted(F.col("line_revenue"), F.col("order_discount_amount"))
     costs = F.try_add("line_cost", F.col("shipping_cost") + F.col("tax_amount"))
-    return (revenue - costs.try_cast("decimal(24,2)")).cast(_EXACT_TOTAL)
+    return (revenue - costs.try_cast("decimal(24,2)")).cast("decimal(38,8)")
 
 
 def _timing(as_of: date) -> dict[str, Column]:
