@@ -9,12 +9,15 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.hostile_feeds import hostile_logs
 from tests.support import delivery, frame, outage_before_commit, rows, write_logs
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, STORES
 from tillhouse.sources.landing import stream_landing
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.bronze import start_bronze_upsert
 from tillhouse.streaming.campaigns import CampaignDailyOrders
+from tillhouse.streaming.catalog import LIVE, await_streams, start_stream
 from tillhouse.streaming.customers import CurrentCustomers
 from tillhouse.streaming.sales import HourlyStoreSales
 from tillhouse.streaming.stock import LowStockAlerts, OutOfStockOrders
@@ -138,3 +141,27 @@ def test_either_side_of_a_stock_out_may_come_first(spark, tmp_path, play):
         ("2024-04-10", date(2024, 4, 10)),
         ("2024-06-01", date(2024, 5, 31)),
     ]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("current_customers", "contacts"),
+        ("hourly_store_sales", "totals"),
+        ("campaign_daily_orders", "counts"),
+        ("low_stock_alerts", "alerts"),
+        ("out_of_stock_orders", "matches"),
+    ],
+)
+def test_scattered_batches_give_the_same_as_a_single_one(spark, tmp_path, name, table):
+    logs = hostile_logs(seed=5)
+    for part in range(3):
+        write_logs(tmp_path, **{feed: log[part::3] for feed, log in logs.items()})
+    at_once, in_steps = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
+    await_streams(start_stream(at_once, name))
+    [query] = start_stream(in_steps, name, interval="10 milliseconds", files_per_batch=1)
+    query.processAllAvailable()
+    query.stop()
+    one, three = (Table(spark, each.path(LIVE, f"{name}/{table}")) for each in (at_once, in_steps))
+    assert three.last_commit().version == 3
+    assert rows(three.read()) == rows(one.read()) != []

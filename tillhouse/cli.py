@@ -22,7 +22,7 @@ from tillhouse.schedule import REPORTING_CALENDAR, Calendar, Run
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.raw_files import land_raw_files
-from tillhouse.streaming.catalog import STREAMS, await_streams
+from tillhouse.streaming.catalog import STREAMS, await_streams, start_stream
 
 _SHOWN_ROWS = 50
 
@@ -95,7 +95,7 @@ def _job(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the landing logs."""
     warehouse = Warehouse(spark, options.source, options.target)
-    await_streams(STREAMS[options.name](warehouse, options.interval))
+    await_streams(start_stream(warehouse, options.name, options.interval, options.files_per_batch))
 
 
 def _jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -165,6 +165,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     return parser
 
 

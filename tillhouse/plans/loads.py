@@ -15,12 +15,12 @@ from tillhouse.operators.frames import union_labelled
 from tillhouse.plans.catalog import SILVER
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schedule import LATEST_RUN, PREVIOUS_RUN, SCHEDULED_RUNS, Run
-from tillhouse.session import scratch_folder
 from tillhouse.silver.order_item_load import OrderItemLoad
 from tillhouse.silver.product_history_load import load_product_history
 from tillhouse.sources.feeds import FEEDS, MASTER_FEEDS, ORDERS, PRODUCTS
 from tillhouse.sources.landing import DOCUMENT_KEY, read_landing
 from tillhouse.sources.records import record_count, with_document
+from tillhouse.storage.tables import Table
 
 _HISTORY = "silver_products_history"
 _HISTORY_GRAIN = ("product_history_key", "product_id", "source_snapshot_date")
@@ -104,8 +104,12 @@ def products_history_schema_sync(
     target_dir: str | None = None,
     columns_by_run: Mapping[Run, Sequence[str]] = STOCK_HISTORY_COLUMNS,
 ) -> DataFrame:
-    """Load the product history while its columns change between runs; the table follows them."""
-    table = Warehouse(spark, source_dir, target_dir).table(_HISTORY)
+    """Load a slim product history whose columns change between runs; the table follows them.
+
+    It is a table of its own, so the full history that the inventory rests on keeps its columns.
+    """
+    path = Warehouse(spark, source_dir, target_dir).path(SILVER, "stock_history")
+    table = Table(spark, path, F.col("source_snapshot_date"))
     for run, columns in columns_by_run.items():
         load_product_history(table, Warehouse(spark, source_dir, run=run).bronze(PRODUCTS), columns)
     return table.read()
@@ -118,8 +122,8 @@ def order_items_incremental_merge(
     runs: Sequence[Run] = SCHEDULED_RUNS,
 ) -> DataFrame:
     """Merge newly landed orders into the stored items, run by run, and return the change log."""
-    target_dir = target_dir or scratch_folder(spark, "warehouse")
-    load = OrderItemLoad(spark, f"{target_dir}/{SILVER}/merged_order_items")
+    folder = Warehouse(spark, source_dir, target_dir).path(SILVER, "merged_order_items")
+    load = OrderItemLoad(spark, folder)
     for run in runs:
         load.merge(read_landing(spark, source_dir, ORDERS, run.landed_before), run)
     item = ["order_id", "item_number", "order_status", "product_id", "quantity", "source_file"]

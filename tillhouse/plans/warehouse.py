@@ -50,10 +50,9 @@ class Warehouse:
         return f"{self.target_dir}/{layer}/{name}"
 
     def table(self, name: str, **notes: object) -> Table:
-        """The table of a model. Commits through it record this run and ``notes``."""
+        """The table of a model. Commits through it record ``notes``."""
         model = self.models[name]
         partition_by = model.partition_by() if model.partition_by else None
-        notes = {"run_id": self.run.id, **notes}
         return Table(self.spark, self.path(model.layer, name), partition_by, notes)
 
     def read(self, name: str) -> DataFrame:
@@ -116,7 +115,7 @@ class Warehouse:
         if model.layer == REPORT:
             model.derive(*inputs).createOrReplaceTempView(model.name)
             return
-        table = self.table(model.name, **notes)
+        table = self.table(model.name, run_id=self.run.id, **notes)
         if (last_run := table.last_commit().notes.get("run_id", "")) > self.run.id:
             raise ValueError(f"{self.run.id} cannot follow {last_run}, which wrote {model.name}")
         if model.load:

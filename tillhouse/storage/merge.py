@@ -13,18 +13,18 @@ from tillhouse.storage.tables import Table, column_types
 MOST_APPENDS = 100
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], **notes: object) -> None:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert rows, replacing stored rows of the same key, in one commit.
 
     Only the partitions that the rows fall into are rewritten, so a row's partition must follow
     from its key. ``rows`` has one row per non-null key and is read more than once.
     """
     if not table.exists():
-        table.replace(rows, **notes)
+        table.replace(rows)
         return
     partitions = table.partitions_of(rows)
     unchanged = table.read(partitions).join(rows.select(*keys), list(keys), "left_anti")
-    table.replace_partitions(rows.unionByName(unchanged), partitions, **notes)
+    table.replace_partitions(rows.unionByName(unchanged), partitions)
 
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

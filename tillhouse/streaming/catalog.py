@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.plans.catalog import BRONZE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.landing import stream_landing
@@ -17,41 +19,31 @@ from tillhouse.streaming.stock import LowStockAlerts, OutOfStockOrders
 
 LIVE = "live"
 
-# Starts a stream's queries, given the warehouse and the interval between batches.
-Starter = Callable[[Warehouse, str | None], list[StreamingQuery]]
-
-
-def _bronze(warehouse: Warehouse, interval: str | None) -> list[StreamingQuery]:
-    return [
-        start_bronze_upsert(
-            stream_landing(warehouse.spark, warehouse.source_dir, feed),
-            warehouse.table(f"bronze_{feed.name}").path,
-            interval,
-        )
-        for feed in FEEDS
-    ]
-
+# Per live table: the class that keeps it, the feeds that it streams, and the models that it reads.
+LIVE_TABLES = {
+    "current_customers": (CurrentCustomers, [CUSTOMERS], []),
+    "hourly_store_sales": (HourlyStoreSales, [ORDERS], []),
+    "campaign_daily_orders": (CampaignDailyOrders, [ORDERS], ["silver_campaigns"]),
+    "low_stock_alerts": (LowStockAlerts, [PRODUCTS], []),
+    "out_of_stock_orders": (OutOfStockOrders, [ORDERS, PRODUCTS], []),
+}
+STREAMS = (BRONZE, *LIVE_TABLES)
 
-def _live_table(
-    name: str, job: type, feeds: Sequence[Feed], models: Sequence[str] = ()
-) -> dict[str, Starter]:
-    def start(warehouse: Warehouse, interval: str | None) -> list[StreamingQuery]:
-        spark = warehouse.spark
-        streams = [stream_landing(spark, warehouse.source_dir, feed) for feed in feeds]
-        tables = [warehouse.reusable(model, "*") for model in models]
-        return [job(spark, warehouse.path(LIVE, name)).start(*streams, *tables, interval)]
 
-    return {name: start}
+def start_stream(
+    warehouse: Warehouse, name: str, interval: str | None = None, files_per_batch: int | None = None
+) -> list[StreamingQuery]:
+    """Start one of ``STREAMS``: the query of a live table, or for bronze one query per feed."""
 
+    def landing(feed: Feed) -> DataFrame:
+        return stream_landing(warehouse.spark, warehouse.source_dir, feed, files_per_batch)
 
-STREAMS: dict[str, Starter] = {
-    "bronze": _bronze,
-    **_live_table("current_customers", CurrentCustomers, [CUSTOMERS]),
-    **_live_table("hourly_store_sales", HourlyStoreSales, [ORDERS]),
-    **_live_table("campaign_daily_orders", CampaignDailyOrders, [ORDERS], ["silver_campaigns"]),
-    **_live_table("low_stock_alerts", LowStockAlerts, [PRODUCTS]),
-    **_live_table("out_of_stock_orders", OutOfStockOrders, [ORDERS, PRODUCTS]),
-}
+    if name == BRONZE:
+        paths = {feed: warehouse.table(f"bronze_{feed.name}").path for feed in FEEDS}
+        return [start_bronze_upsert(landing(feed), paths[feed], interval) for feed in FEEDS]
+    keeper, feeds, models = LIVE_TABLES[name]
+    inputs = [*map(landing, feeds), *(warehouse.reusable(model, "*") for model in models)]
+    return [keeper(warehouse.spark, warehouse.path(LIVE, name)).start(*inputs, interval)]
 
 
 def await_streams(queries: Sequence[StreamingQuery]) -> None:

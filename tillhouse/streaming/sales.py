@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import start_of_hour
+from tillhouse.functions.keys import hash_first
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.silver.order_items import is_sold
 from tillhouse.silver.orders import with_item_totals
@@ -50,12 +51,13 @@ class HourlyStoreSales:
             with_item_totals(read_records(orders, ORDERS, fields))
             .withColumns({"order_id": ORDERS.value("order_id"), "entry": entry})
             .dropna(subset=["order_id"])
-            .groupBy("order_id")
+            .groupBy(*hash_first("order_id"))
             .agg(
                 F.max_by("entry", arrival()).alias("entry"),
                 F.count("*").alias("times_sent"),
                 F.collect_set(landed_on).alias("landing_days"),
             )
+            .select("order_id", "entry", "times_sent", "landing_days")
         )
         return start_batches(latest, self._apply_batch, self._folder, interval)
 
