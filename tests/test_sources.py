@@ -80,3 +80,12 @@ def test_landing_logs_each_delivery_once(spark, tmp_path):
     assert rows(current_documents(log), "source_file", "row_num", "raw_data") == [
         ("stores/a.json", 1, "[\n]")
     ]
+
+
+def test_landing_only_new_files_keeps_those_of_the_same_second(spark, tmp_path):
+    raw, source = tmp_path / "raw", str(tmp_path / "landing")
+    for name, seconds in {"first": 0, "same_time": 0, "older": -1, "newer": 1}.items():
+        write_file(raw, f"stores/{name}", "{}", 1_700_000_000 + seconds)
+        land_raw_files(spark, str(raw), source, STORES, only_new=True)
+    logged = rows(read_landing(spark, source, STORES), "source_file")
+    assert logged == [("stores/first",), ("stores/newer",), ("stores/same_time",)]

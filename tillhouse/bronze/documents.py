@@ -13,7 +13,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.functions.keys import hash_first
 from tillhouse.functions.parsing import date_in_name
 from tillhouse.schedule import Run
-from tillhouse.sources.landing import DOCUMENT_KEY
+from tillhouse.sources.landing import DOCUMENT_KEY, newest_landing
 from tillhouse.storage.merge import scattered_partitions
 from tillhouse.storage.tables import Table
 
@@ -40,7 +40,7 @@ def upsert_documents(table: Table, landing: DataFrame, run: Run) -> None:
     if not table.exists():
         table.replace(bronze_documents(landing, run))
         return
-    if run.only_new and (newest := table.read().agg(F.max("file_last_modified")).first()[0]):
+    if run.only_new and (newest := newest_landing(table.read())):
         landing = landing.where(F.col("file_last_modified") > time_literal(newest))
     keys = landing.select(*DOCUMENT_KEY)
     seen_again = table.read_around(keys).join(keys.distinct(), DOCUMENT_KEY, "left_semi")

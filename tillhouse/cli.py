@@ -40,7 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Add the new JSON files of every feed to the landing logs."""
     for feed in FEEDS:
-        land_raw_files(spark, options.raw, options.source, feed, options.whole_files)
+        land_raw_files(
+            spark, options.raw, options.source, feed, options.whole_files, options.only_new
+        )
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -140,6 +142,7 @@ def _parser() -> ArgumentParser:
     land = command("land", _land, needs_target=False)
     land.add_argument("--raw", required=True, help="folder with one folder of files per feed")
     land.add_argument("--whole-files", action="store_true", help="a file is one document")
+    land.add_argument("--only-new", action="store_true", help="skip files older than the log")
 
     build, restate = command("build", _build), command("restate", _restate)
     build.add_argument("models", nargs="+")

@@ -14,7 +14,7 @@ from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.schedule import Run
 from tillhouse.silver.order_items import item_versions, winning_items
-from tillhouse.sources.landing import DOCUMENT_KEY
+from tillhouse.sources.landing import DOCUMENT_KEY, newest_landing
 from tillhouse.storage.tables import Table
 
 _KEY = "order_item_key"
@@ -44,7 +44,7 @@ class OrderItemLoad:
         if stored < logged:
             unfinished = _landed_between(landing, stored, logged)
             self._follow_log(unfinished, item_versions(bronze_documents(unfinished, run)))
-        newest = _landed_between(landing, logged).agg(F.max("file_last_modified")).first()[0]
+        newest = newest_landing(_landed_between(landing, logged))
         if newest is None:
             return
         delivered = _landed_between(landing, logged, newest)
