@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 from tests.support import delivery, frame, rows, write_logs
+from tillhouse.analytics.sales import product_abc_classes
 from tillhouse.gold.dimensions import date_dimension
 from tillhouse.plans import models
 from tillhouse.plans.warehouse import Warehouse
@@ -44,6 +45,12 @@ def test_absurd_numbers_spoil_only_their_own_order(spark, tmp_path):
     ]
 
 
+def test_abc_classes_survive_an_absurd_revenue(spark, tmp_path):
+    sold = order("O", "2024-05-01", 9 * 10**18, "9" * 16, order_status="Completed")
+    source = write_logs(tmp_path, orders=one_file("orders", sold))
+    assert rows(product_abc_classes(spark, source), "product_id", "abc_class") == [("P", "A")]
+
+
 def test_inventory_infers_purchases_and_gaps(spark, tmp_path):
     stocks = {"2024-05-01": 10, "2024-05-02": 6, "2024-05-09": 1, "undated": None}
     snapshots = [

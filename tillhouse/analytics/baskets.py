@@ -19,6 +19,7 @@ from tillhouse.analytics.sales import sold_items
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import shuffle_width
 
 
 def frequent_product_sets(
@@ -53,7 +54,9 @@ def mine_product_sets(items: DataFrame, least_baskets: int, long_basket: int = 6
     frequent = lookup(contents, products, ["product_id"], "inner")
     rare_when_long = F.col("long_support").between(1, least_baskets - 1)
     is_taken_out = F.col("is_long") & rare_when_long
-    any_taken_out = not products.where(rare_when_long).isEmpty()
+    any_taken_out, any_left_long = products.agg(
+        F.bool_or(rare_when_long), F.bool_or(F.col("long_support") >= least_baskets)
+    ).first()
 
     def frequent_sets(occurrences: DataFrame) -> DataFrame:
         counts = _count_sets(occurrences)
@@ -63,6 +66,8 @@ def mine_product_sets(items: DataFrame, least_baskets: int, long_basket: int = 6
         return counts.where(F.col("basket_count") >= least_baskets)
 
     firsts = _take_next(materialize(_rarest_first(frequent.where(~is_taken_out))))
+    if any_left_long:
+        firsts = _spread_long(firsts, long_basket)
     pairs = materialize(frequent_sets(_take_next(firsts)))
     partners = pairs.groupBy(F.col("members")[0].alias("last")).agg(
         F.collect_list(F.col("members")[1]).alias("partners")
@@ -86,6 +91,13 @@ def _rarest_first(contents: DataFrame) -> DataFrame:
     )
 
 
+def _spread_long(sets: DataFrame, long_basket: int) -> DataFrame:
+    """Share out the sets with a long rest, so that no single task works through a long basket."""
+    is_long = F.array_size("rest") > long_basket
+    spread = sets.where(is_long).repartition(shuffle_width(sets.sparkSession), "last")
+    return sets.where(~is_long).unionByName(spread)
+
+
 def _take_next(sets: DataFrame) -> DataFrame:
     """Extend each set by each product of its rest; what follows that product is the new rest."""
     return sets.select("*", F.posexplode("rest").alias("index", "next")).select(
