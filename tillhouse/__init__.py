@@ -1,3 +1,10 @@
 """Tillhouse: a retail lakehouse on PySpark, from raw JSON feeds to reports and models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python that runs in tasks travels with the job, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

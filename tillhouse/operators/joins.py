@@ -7,6 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import materialize
+from tillhouse.session import prepare_session
+
+BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 32
+
+
+def stored_for_join(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Store the smaller side of a join, and mark it for broadcast if its measured size allows.
+
+    The size is that of the uncompressed rows. A larger table is joined by a shuffle, in which
+    adaptive execution splits the hot keys of the other side.
+    """
+    prepare_session(table.sparkSession)
+    stored = materialize(table)
+    size = stored.count() * _ROW_OVERHEAD_BYTES
+    if 0 < size <= broadcast_bytes:
+        size += stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if size <= broadcast_bytes else stored.hint("merge")
+
 
 def lookup(
     rows: DataFrame,
@@ -23,6 +43,7 @@ def lookup(
 
     With ``match_nulls``, a null key matches a null key.
     """
+    prepare_session(rows.sparkSession)
     table = table.hint("rebalance")
     if not match_nulls:
         return rows.join(table, list(keys), how)

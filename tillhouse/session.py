@@ -15,13 +15,21 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# What the jobs rely on. These are the only settings ever changed in a caller's own session.
+REQUIRED_SETTINGS = {
+    # Hot join keys are split across tasks, even where that costs one more shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A JSON object that gives a key twice is still valid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 SESSION_DEFAULTS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # A refresh compiles far more than the 100 generated classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -47,6 +55,13 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply ``REQUIRED_SETTINGS`` to a session that did not come from ``build_session``."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -56,7 +71,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     with _scratch_lock:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not root:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
             root = context.getCheckpointDir()

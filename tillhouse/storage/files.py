@@ -15,6 +15,10 @@ class Folder:
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
+
     def depth(self) -> int:
         """How many folders down from the root of its file system this one is."""
         return self._fs.makeQualified(self._root).depth()
