@@ -18,7 +18,7 @@ from tillhouse.operators.ranking import tile, with_position
 from tillhouse.plans.loads import replay_runs
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schedule import LATEST_RUN, SCHEDULED_RUNS, Run
-from tillhouse.sources.records import payload_text
+from tillhouse.sources.records import payload_text, with_document
 
 
 def customer_orders(warehouse: Warehouse) -> DataFrame:
@@ -117,13 +117,12 @@ def orders_customer_as_of(
         "opened_at",
         "valid_from",
         "valid_to",
-        upper_case(payload_text("loyalty_tier")).alias("loyalty_tier"),
-        upper_case(payload_text("address.state")).alias("state"),
+        upper_case(payload_text("loyalty_tier", "document")).alias("loyalty_tier"),
+        upper_case(payload_text("address.state", "document")).alias("state"),
     )
     # A run opens at most one version per customer, so each list is bounded by the runs.
     versions = (
-        warehouse.read("snapshot_customers")
-        .withColumn("payload", F.try_parse_json("payload"))
+        with_document(warehouse.read("snapshot_customers"), "payload")
         .groupBy(F.col("entity_id").alias("customer_id"))
         .agg(F.collect_list(version).alias("versions"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,13 +18,16 @@ from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.landing import delivered_documents, read_landing
 from tillhouse.sources.records import record_count, with_document
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# In valid JSON: the key, if any, and the first sign of a value, or a closing bracket.
+_MEMBER = re.compile(rf'[\s,]*+(?:({_STRING})\s*+:\s*+)?(?=(\S))(?:{_STRING}|[-+.\w]++|.)')
 _JSON_TYPES = {
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-    dict: "object",
-    list: "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "{": "object",
+    "[": "array",
 }
 
 
@@ -33,13 +37,15 @@ def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     Paths join keys with ``.`` and mark list elements with ``[]``, as in ``order_items[].quantity``.
     """
     logs = {feed.name: delivered_documents(read_landing(spark, source_dir, feed)) for feed in FEEDS}
+    checked = with_document(union_labelled("feed", logs))
+    valid_text = F.when(F.col("document").isNotNull(), F.col("raw_data")).alias("raw_data")
     return (
-        _value_counts(union_labelled("feed", logs))
+        _value_counts(checked.select("feed", "file_last_modified", valid_text))
         .groupBy("feed", "path", "json_type")
         .agg(
             F.sum("values").alias("value_count"),
-            F.min("landed_at").alias("first_seen"),
-            F.max("landed_at").alias("last_seen"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
     )
 
@@ -88,48 +94,56 @@ def _with_quiet_days(busy_days: DataFrame) -> DataFrame:
 
 
 def _value_counts(documents: DataFrame) -> DataFrame:
-    """Per document, the number of values inside its records by path and type.
+    """Per batch of valid documents, the number of values inside their records by path and type.
 
-    This is the one step that runs in Python. Built-in functions cannot recurse: they would need a
-    pass per level of nesting and a row per value. The helpers are nested so that they travel with
-    the task and the workers need not have this package.
+    This runs in Python. Built-in functions cannot recurse: they would need a pass per level of
+    nesting and a row per value.
     """
     root_keys = {feed.name: feed.table for feed in FEEDS}
-
-    def count_values(text: str | None, root_key: str) -> Counter:
-        try:
-            # int rejects NaN and Infinity, which are not JSON.
-            records = json.loads(text, parse_int=float, parse_constant=int)[root_key]
-            objects = [record for record in records if type(record) is dict]
-        except (ValueError, TypeError, KeyError, RecursionError):
-            return Counter()
-        pending = [entry for record in objects for entry in record.items()]
-        for path, value in pending:
-            if type(value) is dict:
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif type(value) is list:
-                pending += [(f"{path}[]", element) for element in value]
-        return Counter([(path, type(value)) for path, value in pending])
+    keys = ["feed", "path", "json_type"]
+    measures = [("values", "sum"), ("landed_at", "min"), ("landed_at", "max")]
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(batch["feed"].to_pylist(), batch["raw_data"].to_pylist())
+            texts = zip(batch["feed"].to_pylist(), batch["raw_data"])
             found = [
-                (row, path.encode(errors="replace"), _JSON_TYPES[value_type], count)
+                (row, _unescaped(path), _JSON_TYPES.get(sign, "number"), count)
                 for row, (feed, text) in enumerate(texts)
-                for (path, value_type), count in count_values(text, root_keys[feed]).items()
+                for (path, sign), count in Counter(_values(text.as_py(), root_keys[feed])).items()
             ]
             if found:
-                rows, paths, json_types, counts = map(pa.array, zip(*found))
-                yield pa.record_batch(
-                    {
-                        "feed": batch["feed"].take(rows),
-                        "landed_at": batch["file_last_modified"].take(rows),
-                        "path": paths.cast(pa.string()),
-                        "json_type": json_types,
-                        "values": counts,
-                    }
-                )
-
-    schema = "feed string, landed_at timestamp_ntz, path string, json_type string, values bigint"
+                rows, *columns = map(pa.array, zip(*found))
+                feeds, times = (batch[name].take(rows) for name in ("feed", "file_last_modified"))
+                table = pa.table([feeds, *columns, times], [*keys, "values", "landed_at"])
+                summed = table.group_by(keys, use_threads=False).aggregate(measures)
+                yield from summed.rename_columns([*keys, "values", "first", "last"]).to_batches()
+
+    counts = "values bigint, first timestamp_ntz, last timestamp_ntz"
+    schema = f"feed string, path string, json_type string, {counts}"
     return documents.mapInArrow(count_batches, schema)
+
+
+def _values(text: str | None, root_key: str) -> Iterator[tuple[str, str]]:
+    """The path and first sign of each value inside the records, at any depth.
+
+    The stack holds what each open container puts before its members' keys, or None if they don't
+    count.
+    """
+    prefixes: list[str | None] = [None]
+    in_root_array = False
+    for key, sign in _MEMBER.findall((text or "").rstrip()):
+        if sign in "]}":
+            prefixes.pop()
+        elif (prefix := prefixes[-1]) is not None:
+            path = prefix + key[1:-1]
+            yield path, sign
+            if sign in "[{":
+                prefixes.append(path + ("." if sign == "{" else "[]"))
+        elif sign in "[{":
+            if len(prefixes) == 2:
+                in_root_array = sign == "[" and _unescaped(key[1:-1]) == root_key
+            prefixes.append("" if len(prefixes) == 3 and in_root_array and sign == "{" else None)
+
+
+def _unescaped(keys: str) -> str:
+    return json.loads(f'"{keys}"').encode(errors="replace").decode() if "\\" in keys else keys

@@ -17,6 +17,7 @@ from tillhouse.sources.landing import DOCUMENT_KEY
 from tillhouse.sources.records import (
     FILE_ORDER,
     field_count,
+    payload_json,
     payload_text,
     read_payloads,
     root_array,
@@ -35,7 +36,7 @@ def feed_records_flatten(
             *FILE_ORDER,
             blank_to_null(payload_text(feed.id_field)).alias("entity_id"),
             field_count("payload").alias("field_count"),
-            F.to_json("payload").alias("payload"),
+            payload_json().alias("payload"),
         )
         for feed in FEEDS
     }
@@ -89,6 +90,6 @@ def screen_input(documents: DataFrame, feed: Feed) -> DataFrame:
             *DOCUMENT_KEY,
             F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
             F.coalesce("fault", record_fault).alias("reason"),
-            F.coalesce("text", F.to_json("payload")).alias("raw_text"),
+            F.coalesce("text", payload_json()).alias("raw_text"),
         )
     )

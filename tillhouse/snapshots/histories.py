@@ -12,7 +12,7 @@ from tillhouse.functions.parsing import read_time
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.schedule import Run
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.records import FILE_ORDER, payload_text, read_payloads
+from tillhouse.sources.records import FILE_ORDER, payload_json, payload_text, read_payloads
 from tillhouse.storage.tables import Table
 
 _OPEN = "open"
@@ -39,7 +39,7 @@ def current_state(bronze: DataFrame, feed: Feed) -> DataFrame:
         "entity_id",
         "updated_at",
         *FILE_ORDER,
-        F.to_json("payload").alias("payload"),
+        payload_json().alias("payload"),
         *AUDIT_COLUMNS,
     )
 

@@ -8,31 +8,26 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import prepare_session
 from tillhouse.sources.feeds import Feed
+from tillhouse.sources.json_text import as_written, parse_framed, unframe
 
 FILE_ORDER = ["source_file", "row_num", "position"]
 
-_END_MARK = "end of document"
-# A JSON number with an exponent or a trailing zero, neither of which a variant keeps.
-_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d++(?<=0))"
 
+def with_document(documents: DataFrame, text: str = "raw_data") -> DataFrame:
+    """Add ``document``: the text as a variant, null unless all of it is valid JSON.
 
-def with_document(documents: DataFrame) -> DataFrame:
-    """Add ``document``: ``raw_data`` as a variant, null unless all of it is valid JSON."""
-    # Without this, one repeated key would make all the records of its document unreadable.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores what follows the first value. Inside a list it has to read on to the mark.
-    framed = F.try_parse_json(F.concat(F.lit("["), "raw_data", F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
-    return (
-        documents.withColumn("_framed", framed)
-        .withColumn("document", F.when(whole, F.try_variant_get("_framed", "$[0]", "variant")))
-        .drop("_framed")
-    )
+    Read text from it through this module, which gives numbers their spelling back.
+    """
+    prepare_session(documents.sparkSession)
+    framed = documents.withColumn("document", _parsed(text))
+    return framed.withColumn("document", unframe(F.col("document")))
 
 
 def root_array(feed: Feed, element_type: str = "variant") -> Column:
@@ -53,10 +48,9 @@ def read_records(
     ``record`` is a struct of the feed's declared fields, all as text, or of the top-level
     ``fields`` only. It is null where the element is not an object.
     """
-    paths = [path for path in feed.fields if fields is None or _top_key(path) in fields]
-    if keys := [path.rpartition(".")[2] for path in paths if feed.fields[path].verbatim]:
-        documents = documents.withColumn("raw_data", _quote_numbers(keys))
-    return _explode_root(documents, root_array(feed, _text_struct(paths)), "record")
+    paths = tuple(path for path in feed.fields if fields is None or _top_key(path) in fields)
+    records = _explode_root(documents, root_array(feed, _text_struct(paths)), "record")
+    return records.withColumn("record", _restored_record(paths))
 
 
 def read_payloads(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -66,7 +60,12 @@ def read_payloads(documents: DataFrame, feed: Feed) -> DataFrame:
 
 def payload_text(path: str, payload: Column | str = "payload") -> Column:
     """The text of a field of a variant; null if the path leads nowhere."""
-    return F.try_variant_get(payload, f"$.{path}", "string")
+    return as_written(F.try_variant_get(payload, f"$.{path}", "string"))
+
+
+def payload_json(payload: Column | str = "payload") -> Column:
+    """A variant, or a map of variants, as compact JSON text."""
+    return as_written(F.to_json(payload))
 
 
 def field_count(payload: Column | str) -> Column:
@@ -83,28 +82,47 @@ def _explode_root(documents: DataFrame, elements: Column, name: str) -> DataFram
     )
 
 
-def _quote_numbers(keys: Sequence[str]) -> Column:
-    """``raw_data`` with quotes around the numbers under these keys that a variant would respell.
+@cache
+def _parsed(text: str) -> Column:
+    return parse_framed(F.col(text))
 
-    The search starts from colons and looks at the key last, which is twice as fast as the reverse.
-    """
-    after_key = rf'(?<="(?:{"|".join(keys)})"\s{{0,16}}:)'
-    member = rf":(?=\s*+{_RESPELLED_NUMBER}){after_key}\s*+({_RESPELLED_NUMBER})"
-    return F.regexp_replace("raw_data", member, ':"$1"')
+
+@cache
+def _restored_record(paths: tuple[str, ...]) -> Column:
+    return _restored(F.col("record"), paths)
+
+
+def _restored(value: Column, paths: Sequence[str]) -> Column:
+    """A text, or a struct of the given paths, with every number as it was written."""
+    if not paths:
+        return as_written(value)
+
+    def member(key: str, inner: Sequence[str]) -> Column:
+        if key.endswith("[]"):
+            return F.transform(value[_top_key(key)], lambda element: _restored(element, inner))
+        return _restored(value[key], inner)
+
+    members = [member(key, inner).alias(_top_key(key)) for key, inner in _children(paths).items()]
+    return F.when(value.isNotNull(), F.struct(*members))
 
 
 def _top_key(path: str) -> str:
     return path.partition(".")[0].removesuffix("[]")
 
 
-def _text_struct(paths: Iterable[str]) -> str:
-    """The struct type that holds the given paths as text."""
+def _children(paths: Iterable[str]) -> dict[str, list[str]]:
+    """The first key of each path, with the rest of the paths below it."""
     children = defaultdict(list)
     for path in paths:
         key, _, rest = path.partition(".")
         children[key] += [rest] if rest else []
+    return children
+
+
+def _text_struct(paths: Iterable[str]) -> str:
+    """The struct type that holds the given paths as text."""
     fields = []
-    for key, inner in children.items():
+    for key, inner in _children(paths).items():
         element = _text_struct(inner) if inner else "string"
         is_list = key.endswith("[]")
         fields.append(f"{_top_key(key)}:array<{element}>" if is_list else f"{key}:{element}")
