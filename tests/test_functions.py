@@ -19,7 +19,7 @@ READINGS = {
     "number": (
         parsing.read_number,
         {"1.005": Decimal("1.01"), " -1.005 ": Decimal("-1.01"), "+.5": 0.5, "2e3": 2000},
-        ["$5", "1,000", "NaN", "5\t", "5\n", "٣", "1e16", "1e-999999999", "1 2", "."],
+        ["$5", "1,000", "NaN", "5\t", "5\n", "٣", "1e16", "1e999999999", "1 2", "."],
     ),
     "whole": (
         parsing.read_whole,
@@ -129,3 +129,39 @@ def test_hours_ignore_the_session_time_zone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         hours = evaluate(spark, dates.start_of_hour, [skipped_in_new_york], "timestamp_ntz")
     assert hours == [datetime(2024, 3, 10, 2)]
+
+
+def test_an_exponent_of_any_length_is_read(spark):
+    cases = {
+        "1e-10000": 0,
+        "1e-999999999": 0,
+        " -7.5E-99999999999999999999 ": 0,
+        "0e10000": 0,
+        "-0.00e+99999999999999": 0,
+        "5e-000000000000001": Decimal("0.5"),
+        "1" + "0" * 12_000 + "e-12000": 1,
+        "0." + "0" * 12_000 + "25e12001": Decimal("2.5"),
+        "1e10000": None,
+        "1e2147483647": None,
+        "1e99999999999999999999": None,
+        "0e5e5": None,
+    }
+    assert evaluate(spark, parsing.read_number, list(cases)) == list(cases.values())
+
+
+def test_net_amounts_are_exact_up_to_the_limit_of_their_type(spark):
+    chance = random.Random(1)
+
+    def number(digits: int, places: int) -> Decimal:
+        return Decimal(f"{chance.randint(-(10**digits) + 1, 10**digits - 1)}e-{places}")
+
+    cases = [
+        (number(digits, 8), chance.choice([number(6, 6), Decimal("0.5")]), number(digits - 7, 2))
+        for digits in (9, 20, 27, 31, 37, 38)
+        for _ in range(150)
+    ]
+    amounts = frame(spark, cases, "amount decimal(38,8), rate decimal(18,6), costs decimal(38,2)")
+    results = amounts.select(arithmetic.net_amount(*map(F.col, amounts.columns))).collect()
+    with localcontext(prec=60, rounding="ROUND_HALF_UP"):
+        exact = [(a * (1 - rate) - costs).quantize(Decimal("1e-8")) for a, rate, costs in cases]
+        assert [result for (result,) in results] == [n if abs(n) < 10**30 else None for n in exact]

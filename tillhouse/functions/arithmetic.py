@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import bind
+
 MONEY_TOTAL = "decimal(38,2)"
 
 
@@ -41,24 +43,52 @@ def sum_money(amount: Column | str) -> Column:
     return F.try_sum(amount).cast(MONEY_TOTAL)
 
 
+def add_exactly(one: Column, other: Column, scale: int) -> Column:
+    """A sum with all 38 digits.
+
+    Spark gives up a decimal place when it adds two decimals of full width. So it adds narrower ones
+    where they fit, and otherwise whole numbers, which have no place to lose.
+    """
+
+    def shifted(number: Column, places: int, result: str) -> Column:
+        return F.concat(number.try_cast("string"), F.lit(f"e{places}")).try_cast(result)
+
+    narrow = f"decimal(37,{scale})"
+    units = F.try_add(*(shifted(number, scale, "decimal(38,0)") for number in (one, other)))
+    wide = shifted(units, -scale, f"decimal(38,{scale})")
+    return F.coalesce(one.try_cast(narrow) + other.try_cast(narrow), wide)
+
+
 def sum_decimals(numbers: Column, scale: int) -> Column:
     """The exact sum of an array of decimals, which is 0 if the array is empty."""
-    # Adding two decimals of full width would cost a decimal place, so one digit is left free.
-    running = f"decimal(37,{scale})"
-    return F.aggregate(
-        numbers,
-        F.lit(0).cast(running),
-        lambda total, number: (total + number.try_cast(running)).try_cast(running),
-    ).cast(f"decimal(38,{scale})")
+    zero = F.lit(0).cast(f"decimal(38,{scale})")
+    return F.aggregate(numbers, zero, lambda total, number: add_exactly(total, number, scale))
 
 
 def discounted(amount: Column, rate: Column) -> Column:
     """``amount * (1 - rate)`` with every digit, for amounts of 8 places and rates of 6.
 
     Spark rounds a product of wide decimals to six places. The whole units lose nothing by that,
-    and the fraction is narrow enough to be multiplied exactly, so the two are taken apart.
+    and the fraction is narrow enough to be multiplied exactly, so the two are taken apart. Its 14
+    places leave the result 22 whole digits.
     """
-    amount, exact = amount.try_cast("decimal(30,8)"), "decimal(36,14)"
-    units = F.floor(amount)
-    fraction = (amount - units).cast("decimal(8,8)")
-    return (F.try_multiply(units, 1 - rate).try_cast(exact) + fraction * (1 - rate)).try_cast(exact)
+    coarse, fine = _discounted_parts(amount, rate)
+    return (coarse.try_cast("decimal(36,14)") + fine).try_cast("decimal(36,14)")
+
+
+def net_amount(amount: Column, rate: Column, costs: Column) -> Column:
+    """``amount * (1 - rate) - costs``, rounded once to 8 places, up to the 1e30 of its type."""
+    coarse, fine = _discounted_parts(amount, rate)
+
+    def with_fraction(whole: Column) -> Column:
+        # Rounding depends on the sign, so the fraction joins a part that has the sign of the whole.
+        low = F.greatest(F.least(whole, F.lit(10**18)), F.lit(-(10**18))).cast("decimal(25,6)")
+        rounded = (low.cast("decimal(33,14)") + fine).cast("decimal(28,8)")
+        return add_exactly(whole - low, rounded, 8)
+
+    return bind(F.try_subtract(coarse, costs), with_fraction)
+
+
+def _discounted_parts(amount: Column, rate: Column) -> tuple[Column, Column]:
+    fraction = F.pmod(amount, F.lit(1)).cast("decimal(8,8)")
+    return F.try_multiply(F.floor(amount), 1 - rate), fraction * (1 - rate)

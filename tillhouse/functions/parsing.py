@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted forms. Exponents are limited because rounding 1e-999999999 would never finish.
-_NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?)"
+# The accepted forms. A zero is read without its exponent, and any other number with an exponent of
+# ten digits is too large, unless it vanishes.
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_ZERO = r"[+-]?(?:0++\.?0*+|\.0++)(?=[eE])"
+_NUMBER = rf"({_ZERO}|{_MANTISSA}(?:[eE][+-]?0*\d{{1,9}})?+(?![eE]))(?:[eE][+-]?\d++)?"
+_NEGATIVE_EXPONENT = rf"{_MANTISSA}[eE]-(\d++)"
+_MOST_PLACES = 38
 _TIME = r"((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d:\d\d)?"
 _EMAIL = r"([a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,})"
 _POSTAL_CODE = r"(\d{5}(?:-\d{4})?)"
@@ -19,7 +24,11 @@ _TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 
 def read_number(text: Column, scale: int = 2, precision: int = 18) -> Column:
     """A decimal, rounded half away from zero; null if it is too large for its type."""
-    return _matching(text, _NUMBER).try_cast(f"decimal({precision},{scale})")
+    # Rounding 1e-999999999 would never finish, so the exponent decides before the cast.
+    shift = _matching(text, _NEGATIVE_EXPONENT).try_cast("double")
+    vanishes = text.contains("-") & (shift > F.length(text) + _MOST_PLACES)
+    number = F.when(vanishes, "0").otherwise(_matching(text, _NUMBER))
+    return number.try_cast(f"decimal({precision},{scale})")
 
 
 def read_whole(text: Column) -> Column:

@@ -11,6 +11,7 @@ from tillhouse.bronze.documents import AUDIT_COLUMNS
 from tillhouse.functions.arithmetic import (
     discounted,
     extended_amount,
+    net_amount,
     or_zero,
     percentage,
     sum_decimals,
@@ -104,13 +105,15 @@ def _item_totals() -> dict[str, Column]:
 
 def _net_amount(amount: Column, rate: Column) -> Column:
     """An item's amount after its discount. All but absurd amounts fit the cheap, narrow product."""
-    return F.coalesce(amount.try_cast("decimal(18,2)") * (1 - rate), discounted(amount, rate))
+    narrow = amount.try_cast("decimal(18,2)") * (1 - rate)
+    return F.coalesce(narrow, net_amount(amount, rate, F.lit(0)))
 
 
 def _profit() -> Column:
-    revenue = discounted(F.col("line_revenue"), F.col("order_discount_amount"))
+    revenue, rate = F.col("line_revenue"), F.col("order_discount_amount")
     costs = F.try_add("line_cost", F.col("shipping_cost") + F.col("tax_amount"))
-    return (revenue - costs.try_cast("decimal(24,2)")).cast("decimal(38,8)")
+    narrow = (discounted(revenue, rate) - costs.try_cast("decimal(24,2)")).cast("decimal(38,8)")
+    return F.coalesce(narrow, net_amount(revenue, rate, costs))
 
 
 def _timing(as_of: date) -> dict[str, Column]:
