@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from pathlib import Path
 from unittest import mock
 
@@ -122,12 +123,60 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def assert_distributed(result: DataFrame) -> None:
-    """No join compares all pairs of rows, and only partial aggregates are sent to a single task."""
-    steps = result._jdf.queryExecution().executedPlan().toString().splitlines()
-    for step, source in pairwise(steps):
-        assert "CartesianProduct" not in step and "NestedLoopJoin" not in step, step
-        assert "Exchange SinglePartition" not in step or "partial_" in source, source
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of every action and write that it ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return _elements(store.executionsList().reverseIterator())
+
+    last = next((execution.executionId() for execution in newest_first()), -1)
+    with settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        yield plans
+    ran = takewhile(lambda execution: execution.executionId() > last, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in ran]
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the ``rows_read``, ``rows_written`` and ``shuffled_bytes`` of its tasks."""
+    context, work = spark.sparkContext, Counter()
+
+    def newest_first() -> Iterator:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(spark._jvm.double, 0)
+        stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, [])
+        return _elements(stages.iterator())
+
+    last = next((stage.stageId() for stage in newest_first()), -1)
+    yield work
+    for stage in takewhile(lambda stage: stage.stageId() > last, newest_first()):
+        work["rows_read"] += stage.inputRecords()
+        work["rows_written"] += stage.outputRecords()
+        work["shuffled_bytes"] += stage.shuffleWriteBytes()
+
+
+@contextmanager
+def only_distributed_steps(spark: SparkSession) -> Iterator[None]:
+    """Checks every plan that the block runs, those of intermediate writes too.
+
+    No join compares all pairs of rows, and only partial aggregates are sent to a single task.
+    """
+    with executed_plans(spark) as plans:
+        yield
+    assert plans
+    for plan in plans:
+        for step, source in pairwise(plan.splitlines()):
+            assert "CartesianProduct" not in step and "NestedLoopJoin" not in step, step
+            gathers = "Exchange SinglePartition" in step and "ReusedExchange" not in step
+            assert not gathers or "partial_" in source, source
+
+
+def _elements(iterator) -> Iterator:
+    while iterator.hasNext():
+        yield iterator.next()
 
 
 def _agree(ours: pa.ChunkedArray, theirs: pa.ChunkedArray) -> pa.ChunkedArray:
