@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from tests.support import rows
 from tillhouse.cli import main
 from tillhouse.storage.tables import Table
@@ -39,6 +41,14 @@ def test_from_raw_files_to_reports(spark, tmp_path):
     live = Table(spark, f"{tmp_path}/warehouse/live/hourly_store_sales/totals")
     assert rows(live.read(), "revenue") == [(10,)]
 
+    # Five feeds have sent nothing, which fails the freshness stage and no silver test.
+    main(["gate", *folders, "--at", "2024-10-03", "--fail-on", "silver_tests"])
+    with pytest.raises(SystemExit) as stop:
+        main(["refresh", *folders, "--at", "2024-10-03", "--fail-on", "freshness"])
+    verdicts = Table(spark, f"{tmp_path}/warehouse/audit/gate_verdicts").read()
+    assert stop.value.code == 1
+    assert rows(verdicts.where("stage = 'freshness'"), "failed", "exit_status") == [(5, 1)]
+
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["list"])

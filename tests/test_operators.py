@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan, frame, rows, settings
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup, lookup_as_of
+from tillhouse.operators.joins import lookup, lookup_as_of, stored_for_join
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import tile, with_position, with_rank
 
@@ -83,6 +83,19 @@ def test_lookup_splits_a_hot_key(spark, hot_key, match_nulls):
         assert "skew=true" in executed_plan(joined.agg(F.count_if(joined.value > joined.least)))
 
 
+def test_lookup_splits_a_hot_key_that_is_then_grouped_in_a_callers_own_session(spark, hot_key):
+    with settings(spark, {**LIKE_A_CLUSTER, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        joined = lookup(hot_key, hot_key.groupBy("key").agg(F.min("value").alias("least")), ["key"])
+        assert "skew=true" in executed_plan(joined.groupBy("key").max("value", "least"))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (1000, "skew=true")])
+def test_a_stored_side_is_broadcast_only_within_its_limit(spark, hot_key, limit, join):
+    least = stored_for_join(hot_key.groupBy("key").agg(F.min("value").alias("least")), limit)
+    with settings(spark, LIKE_A_CLUSTER):
+        assert join in executed_plan(hot_key.join(least, "key").groupBy().max("value", "least"))
+
+
 def test_lookup_matches_nulls_only_on_request(spark):
     keys = frame(spark, [(None,), ("a",)], "key string")
     table = frame(spark, [(None, 1), ("a", 2)], "key string, value int")

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import random
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from tests.support import (
     assert_same_table,
     delivery,
+    measured_work,
     outage_before_commit,
     rows,
     run_sql,
+    settings,
     write_logs,
 )
+from tillhouse.bronze import documents
 from tillhouse.bronze.documents import AUDIT_COLUMNS
 from tillhouse.crosscheck import standalone_sql
 from tillhouse.plans.loads import replay_runs, restate_inventory_month
@@ -23,7 +30,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schedule import FIRST_RUN, LATEST_RUN, PREVIOUS_RUN, SCHEDULED_RUNS, Run
 from tillhouse.silver.order_item_load import OrderItemLoad
 from tillhouse.sources.feeds import ORDERS
-from tillhouse.sources.landing import read_landing
+from tillhouse.sources.receipts import LandingLog
 
 
 def stated_after(run: Run, source_dir: str, name: str):
@@ -112,7 +119,7 @@ def test_a_late_snapshot_needs_a_full_refresh(spark, tmp_path):
     assert warehouse.read(name).count() == 3
 
 
-@pytest.mark.parametrize("failing_table", ["changes", "items", "versions"])
+@pytest.mark.parametrize("failing_table", ["changes", "items", "versions", "documents"])
 def test_item_merge_logs_each_change_once_wherever_it_stops(spark, tmp_path, failing_table):
     def orders(file: str, landed: str, *quantities: int) -> dict:
         record = {"order_id": "O", "order_items": [{"quantity": n} for n in quantities]}
@@ -124,8 +131,8 @@ def test_item_merge_logs_each_change_once_wherever_it_stops(spark, tmp_path, fai
         orders("2024-05-01.json", "2024-09-02"),
     ]
     source = write_logs(tmp_path, orders=log)
-    load, landing = OrderItemLoad(spark, str(tmp_path)), read_landing(spark, source, ORDERS)
-    load.merge(read_landing(spark, source, ORDERS, FIRST_RUN.at), FIRST_RUN)
+    load, landing = OrderItemLoad(spark, str(tmp_path)), LandingLog(spark, source, ORDERS)
+    load.merge(landing, FIRST_RUN)
     with outage_before_commit(failing_table):
         load.merge(landing, LATEST_RUN)
     for _ in range(2):
@@ -145,8 +152,8 @@ def test_item_merge_resumed_after_a_further_delivery_drops_what_that_withdrew(sp
     source = write_logs(tmp_path, orders=[sent, delivery("orders", [], "a.json", "2024-09-01")])
     load = OrderItemLoad(spark, str(tmp_path))
     with outage_before_commit("versions"):
-        load.merge(read_landing(spark, source, ORDERS, FIRST_RUN.at), FIRST_RUN)
-    load.merge(read_landing(spark, source, ORDERS), LATEST_RUN)
+        load.merge(LandingLog(spark, source, ORDERS), FIRST_RUN)
+    load.merge(LandingLog(spark, source, ORDERS), LATEST_RUN)
     assert rows(load.changes.read(), "change_type") == [("delete",), ("insert",)]
     assert load.items.read().isEmpty()
 
@@ -158,3 +165,85 @@ def test_restating_a_month_may_empty_it_and_rewrites_no_other(spark, hostile_fee
     restate_inventory_month(stored, Warehouse(spark, empty_feeds), date(2024, 7, 15))
     del folders["2024-07"]
     assert stored.table("fact_inventory").last_commit().folders == folders
+
+
+def order_file(name: str, landed: str, *order_ids: str, row: int = 1) -> dict:
+    records = [{"order_id": order_id, "order_items": [{"quantity": 1}]} for order_id in order_ids]
+    return delivery("orders", records, name, landed, row)
+
+
+def test_files_of_any_landing_time_are_taken_once_and_never_opened_again(spark, tmp_path):
+    source = write_logs(tmp_path / "log", orders=[order_file("a", "2024-05-02", "first")])
+    load, log = OrderItemLoad(spark, f"{tmp_path}/items"), LandingLog(spark, source, ORDERS)
+
+    def take_new_files(day: int) -> Warehouse:
+        run = Run(datetime(2024, 10, day), only_new=True)
+        load.merge(log, run)
+        return replay_runs(spark, source, f"{tmp_path}/warehouse", [run], ["bronze_orders"])
+
+    take_new_files(1)
+    # The consumed file is garbled in place, so opening it again would fail the run.
+    [consumed] = Path(source, "orders_data.parquet").iterdir()
+    before = consumed.stat()
+    consumed.write_bytes(bytes(before.st_size))
+    os.utime(consumed, ns=(before.st_atime_ns, before.st_mtime_ns))
+    days = {"older": "2024-05-01", "same_time": "2024-05-02", "newer": "2024-05-03"}
+    late = [order_file(name, day, name) for name, day in days.items()]
+    write_logs(tmp_path / "log", orders=[*late, order_file("a", "2024-04-01", "superseded")])
+    take_new_files(2)
+    bronze = take_new_files(3).read("bronze_orders")
+
+    stamps = [(name, datetime(2024, 10, 2)) for name in sorted(days)]
+    assert rows(bronze, "source_file", "loaded_at") == [("a", datetime(2024, 10, 2)), *stamps]
+    logged = rows(load.changes.read(), "order_id", "run_at")
+    assert logged == [("first", datetime(2024, 10, 1)), *stamps]
+    assert rows(load.items.read(), "order_id") == [(name,) for name, _ in logged]
+
+
+def test_a_small_item_merge_costs_the_same_after_ten_times_the_history(spark, tmp_path):
+    costs = []
+    for files in (600, 6000):
+        folder = tmp_path / str(files)
+        history = [order_file("old", "2024-05-01", f"A{n}", f"B{n}", row=n) for n in range(files)]
+        log = LandingLog(spark, write_logs(folder, orders=history), ORDERS)
+        load = OrderItemLoad(spark, str(folder))
+        load.merge(log, Run(FIRST_RUN.at))
+        withdrawal = order_file("old", "2024-09-01", row=2)
+        batch = [order_file("new", "2024-09-01", "A1", "NEW"), withdrawal]
+        write_logs(folder, orders=batch)
+        with measured_work(spark) as work:
+            load.merge(log, LATEST_RUN)
+        assert Counter(rows(load.changes.read(["2"]), "change_type")) == {
+            ("insert",): 1,
+            ("delete",): 2,
+        }
+        costs.append(work)
+    assert costs[1]["rows_read"] <= 1.5 * costs[0]["rows_read"]
+    assert costs[1]["rows_written"] == costs[0]["rows_written"] < 50
+
+
+def test_bronze_shuffles_only_repeated_documents_and_writes_few_files(spark, tmp_path, monkeypatch):
+    chance, text_bytes = random.Random(1), 4000
+    log = [
+        delivery("orders", chance.randbytes(text_bytes // 2).hex(), f"2024-0{n % 7 + 1}-01", day, n)
+        for day, count in (("2024-08-01", 1000), ("2024-09-01", 20))
+        for n in range(count)
+    ]
+    source = write_logs(tmp_path, orders=log + log[:10])
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    def loaded_twice():
+        with settings(spark, many_tasks):
+            warehouse = replay_runs(spark, source, None, [LATEST_RUN] * 2, ["bronze_orders"])
+        return warehouse.read("bronze_orders")
+
+    with measured_work(spark) as work:
+        split = loaded_twice()
+    assert work["shuffled_bytes"] < 0.2 * len(log) * text_bytes
+    monkeypatch.setattr(documents, "MOST_REPEATED_KEYS", 5)
+    merged_whole = loaded_twice()
+    assert rows(split) == rows(merged_whole) and split.count() == 1000
+    assert len(split.inputFiles()) <= 14 and len(merged_whole.inputFiles()) == 7

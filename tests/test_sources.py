@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import json
 import os
-
-from tests.support import frame, rows, settings
+import random
+
+import pytest
+
+from tests.support import delivery, frame, measured_work, rows, write_logs
+from tillhouse.plans.models import silver_orders, silver_products_history
+from tillhouse.quality.monitors import feed_schema_drift
+from tillhouse.quality.records import (
+    bad_input_quarantine,
+    feed_records_flatten,
+    snapshot_current_state,
+)
+from tillhouse.sources import raw_values
 from tillhouse.sources.feeds import PRODUCTS, STORES
 from tillhouse.sources.landing import current_documents, read_landing
 from tillhouse.sources.raw_files import inspect_raw_files, land_raw_files, read_raw_files
+from tillhouse.sources.raw_values import CONTEXT_BYTES, LINES, VALUES
 from tillhouse.sources.records import read_records, with_document
 
+DEEP = '{"a\\"]":[1.50,' * 600 + "null" + "]}" * 600
+
 
 def write_file(root, name: str, text: str, modified: int = 1_700_000_000) -> None:
     path = root / name
@@ -22,6 +38,9 @@ def write_file(root, name: str, text: str, modified: int = 1_700_000_000) -> Non
 def test_only_json_that_is_valid_as_a_whole_is_readable(spark):
     valid = ['{"a": 1}', " [] \n", "null", '"text"', '{"a": 1, "a": 2}']
     invalid = [None, "", " ", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", "[NaN]", "[1,]", "[01]"]
+    valid += [DEEP, "[" * 50_000 + "]" * 50_000, "9" * 1100, "[-0, 1E400]"]
+    invalid += [DEEP[:-1], DEEP.replace("null", "nul"), DEEP.replace("null", "1 2"), DEEP + ",1"]
+    invalid += ["{1.50: 2}", "[01.50]", "[1.50.0]", "[1e]", "[.50]", '1], "other": [2']
     texts = frame(spark, [(text,) for text in valid + invalid], "raw_data string")
     documents = with_document(texts)
     readable = documents.where(documents.document.isNotNull()).select("raw_data")
@@ -49,13 +68,107 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     ]
 
 
+def test_every_number_is_read_as_written_alone_and_inside_objects(spark):
+    chance = random.Random(1)
+    wholes = ["0", "7", "10", "123456789012345678", "9" * 19, "9" * 45]
+    fractions = ["", "", ".0", ".5", ".50", ".000001", ".0000001", ".123456", "." + "3" * 40]
+    exponents = ["", "", "", "e3", "E+03", "e-400"]
+    parts = (["", "-"], wholes, fractions, exponents)
+    numbers = sorted({"".join(map(chance.choice, parts)) for _ in range(900)})
+    record = '{"product_id"%s: N, "dimensions": {"weight": N, "size": "N", "all": [N, {"x": N}]}}'
+    records = ",".join(record.replace("N", number) % (" " * 18) for number in numbers)
+    documents = frame(spark, [(f'{{"products_data": [{records}]}}',)], "raw_data string")
+    texts = read_records(documents, PRODUCTS).select("record.product_id", "record.dimensions")
+    rendered = '{"all":[N,{"x":N}],"size":"N","weight":N}'
+    assert rows(texts) == [(number, rendered.replace("N", number)) for number in numbers]
+
+
+def test_ids_that_differ_only_in_spelling_stay_apart(spark, tmp_path):
+    def log(feed: str, record: str) -> list[dict]:
+        records = ",".join(record.replace("ID", number) for number in ("1.10", "1.1"))
+        return [delivery(feed, f'{{"{feed}_data": [{records}]}}', "2024-05-01", "2024-05-01")]
+
+    orders = log("orders", '{"order_id": ID, "order_items": [{"quantity":2.0, "unit_price":1e1}]}')
+    products = log("products", '{"product_id": ID, "dimensions": {"w": 1.50, "h": 10.0}}')
+    source, ids = write_logs(tmp_path, orders=orders, products=products), ["1.1", "1.10"]
+    assert rows(silver_orders(spark, source), "order_id", "total_amount") == [(n, 20) for n in ids]
+    history = rows(silver_products_history(spark, source), "product_id", "dimensions")
+    assert history == [(number, '{"h":10.0,"w":1.50}') for number in ids]
+    for job in (feed_records_flatten, snapshot_current_state):
+        assert rows(job(spark, source).where("feed = 'products'"), "entity_id", "payload") == [
+            (n, f'{{"dimensions":{{"h":10.0,"w":1.50}},"product_id":{n}}}') for n in ids
+        ]
+
+
+def test_a_very_deep_field_or_long_number_costs_no_record_in_any_job(spark, tmp_path):
+    records = [f'{{"extra":{DEEP},"store_id":"A"}}', f'{{"n":{"9" * 1100},"store_id":"B"}}']
+    text = f'{{"stores_data": [{", ".join(records)}]}}'
+    log = [delivery("stores", *file, "2024-05-01") for file in [(text, "a"), (text[:-1], "b")]]
+    source = write_logs(tmp_path, stores=log)
+    flattened = rows(feed_records_flatten(spark, source), "entity_id", "payload")
+    assert flattened == list(zip("AB", records))
+    assert rows(bad_input_quarantine(spark, source), "source_file") == [("b",)]
+    drift = feed_schema_drift(spark, source).where("json_type <> 'number'")
+    counts = dict(rows(drift, "path", "value_count"))
+    assert (counts["store_id"], counts["extra" + '.a"][]' * 600]) == (2, 1)
+
+
 def test_lines_keep_their_order_in_a_file_of_many_blocks(spark, tmp_path):
     lines = ["" if n % 7 == 0 else f"line {n % 50}" for n in range(3000)]
     write_file(tmp_path, "stores/big.json", "\n".join(lines) + "\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
-        read = read_raw_files(spark, str(tmp_path))
-        assert read.rdd.getNumPartitions() > 10
+    with measured_work(spark) as work:
+        read = read_raw_files(spark, str(tmp_path), split_bytes=1024)
         assert rows(read, "row_num", "raw_data") == list(enumerate(lines, 1))
+    assert read.rdd.getNumPartitions() > 1
+    assert 10 < work["rows_written"] < 30
+
+
+MIXED_VALUES = [
+    ('{"a": "} {\\"b\\": [", "c": "} {"}', "\n"),
+    ('{\n  "a": [\n    {\n      "b": 1\n    },\n{"b": 2}\n  ]\n}', "\r\n\n"),
+    ('{"a": 1}', ""),
+    ('{"a": 1}', " "),
+    ("{}", " "),
+    ('[{"a": 1}, {"a": "é"}]', " "),
+    ("12", " "),
+    ('"text {"', "\n"),
+    ('{"cut": "in a str', "\n"),
+    ('{"cut": [1,', "\n"),
+    ('{"whole": true}', "\n"),
+    ("not JSON at all", "\n"),
+    ('{"long": "' + "x" * 700 + '"}', "\n"),
+    ('{\n  "cut":', ""),
+]
+ODD_LINES = [("a", "\r\n"), ("", "\n"), ("b" * 600, "\r"), ("c", "\r\n"), ("", "\r"), ("end", "")]
+
+
+@pytest.mark.parametrize(("layout", "parts"), [(VALUES, MIXED_VALUES), (LINES, ODD_LINES)])
+@pytest.mark.parametrize("step", [1, 7, 300, 10_000])
+def test_ranges_yield_each_document_once_wherever_they_fall(monkeypatch, layout, parts, step):
+    monkeypatch.setattr(raw_values, "_READ_BYTES", 97)
+    data, found = ("\ufeff" + "".join(map("".join, parts))).encode(), []
+    for start in range(0, len(data), step):
+        offset = max(start - CONTEXT_BYTES, 0)
+        found += layout.read(io.BytesIO(data[offset:]), offset, start, start + step)
+    assert [text.decode() for text in found] == [text for text, _ in parts]
+
+
+def test_one_landing_takes_all_layouts_and_every_name_but_markers(spark, tmp_path):
+    raw, source, documents = tmp_path / "raw", str(tmp_path / "log"), [{"a": [1]}, {"a": "} {"}]
+    layouts = {"lines.json": ("\n", None), "_pretty.json": ("\n", 2), "_in/run.json": (" ", None)}
+    for name, (gap, indent) in layouts.items():
+        text = gap.join(json.dumps(document, indent=indent) for document in documents)
+        write_file(raw, f"stores/{name}", text)
+    (raw / "stores/packed.json.gz").write_bytes(gzip.compress(text.encode()))
+    for marker in ("_SUCCESS", ".lines.json.crc", "_temporary/0/part.json"):
+        write_file(raw, f"stores/{marker}", "{}")
+    land_raw_files(spark, str(raw), source, STORES)
+    logged = rows(read_landing(spark, source, STORES), "source_file", "row_num", "raw_data")
+    assert [(name, number, json.loads(text)) for name, number, text in logged] == [
+        (f"stores/{name}", *numbered)
+        for name in sorted([*layouts, "packed.json.gz"])
+        for numbered in enumerate(documents, 1)
+    ]
 
 
 def test_broken_lines_and_odd_names_are_read(spark, tmp_path):
@@ -74,7 +187,7 @@ def test_landing_logs_each_delivery_once(spark, tmp_path):
     first, corrected = ("{\n}", 1_700_000_000), ("[\n]", 1_700_000_500)
     for text, modified in (first, first, corrected):
         write_file(raw, "stores/a.json", text, modified)
-        land_raw_files(spark, str(raw), source, STORES, whole_files=True)
+        land_raw_files(spark, str(raw), source, STORES)
     log = read_landing(spark, source, STORES)
     assert log.count() == 2
     assert rows(current_documents(log), "source_file", "row_num", "raw_data") == [
@@ -82,10 +195,13 @@ def test_landing_logs_each_delivery_once(spark, tmp_path):
     ]
 
 
-def test_landing_only_new_files_keeps_those_of_the_same_second(spark, tmp_path):
+def test_landing_only_new_files_takes_each_once_whatever_its_time(spark, tmp_path):
     raw, source = tmp_path / "raw", str(tmp_path / "landing")
     for name, seconds in {"first": 0, "same_time": 0, "older": -1, "newer": 1}.items():
         write_file(raw, f"stores/{name}", "{}", 1_700_000_000 + seconds)
         land_raw_files(spark, str(raw), source, STORES, only_new=True)
+    # A second document would show if the logged file were opened again.
+    write_file(raw, "stores/first", "{} {}")
+    land_raw_files(spark, str(raw), source, STORES, only_new=True)
     logged = rows(read_landing(spark, source, STORES), "source_file")
-    assert logged == [("stores/first",), ("stores/newer",), ("stores/same_time",)]
+    assert logged == [(f"stores/{name}",) for name in ("first", "newer", "older", "same_time")]

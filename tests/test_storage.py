@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from tests.support import frame, outage_before_commit, rows, settings
 from tillhouse.session import scratch_folder
 from tillhouse.storage import merge
 from tillhouse.storage.files import Folder
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.tables import GRAIN_SETTING, Table
 
 SCHEMA = "shelf string, id int, stock int"
@@ -94,8 +96,41 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "step")).is_relative_to(shared)
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_scratch(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_the_last_commit_is_found_without_listing_them(spark, table, monkeypatch):
+    first = Path(table.path, "commits/000000000001.json")
+    monkeypatch.setattr(Folder, "_glob", None)
+    for version in range(2, 40):
+        text = first.read_text().replace('"version": 1', f'"version": {version}')
+        first.with_stem(f"{version:012d}").write_text(text)
+        assert Table(spark, table.path).last_commit().version == version
+    assert table.last_commit().version == 39
+
+
+def test_shuffled_rows_are_written_as_one_file_per_partition(spark, tmp_path):
+    shelves = Table(spark, str(tmp_path), F.col("id") % 7)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shelves.replace(spark.range(1000).repartition(32, "id"))
+    assert len(shelves.read().inputFiles()) == 7
+
+
+def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MOST_APPENDS", 2)
+    keyed, chance, expected = KeyedTable(spark, str(tmp_path), ["id"]), random.Random(1), {}
+    schema, keys = "id int, stock int", [None, *range(600)]
+    for step, size in enumerate([500, 5, 5, 5, 5, 300, 5]):
+        changed = dict.fromkeys(chance.sample(keys, size) + keys[step % 2 : 3 : 2], step)
+        removed = dict.fromkeys(chance.sample(keys, 5) + keys[:3], 0)
+        keyed.put(*(frame(spark, list(part.items()), schema) for part in (changed, removed)))
+        expected = {key: value for key, value in expected.items() if key not in removed} | changed
+        assert rows(keyed.read()) == [(key, expected[key]) for key in keys if key in expected]
+    assert set(keyed.last_commit().folders) == {"settled", "recent"}
+    for wanted in (keys[:9], keys[::2], []):
+        found = keyed.find(frame(spark, [(key,) for key in wanted], "id int"), keyed.read().schema)
+        assert rows(found) == [(key, expected[key]) for key in wanted if key in expected]

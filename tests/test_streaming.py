@@ -6,18 +6,19 @@ The names and contacts are made up.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from tests.hostile_feeds import hostile_logs
-from tests.support import delivery, frame, outage_before_commit, rows, write_logs
+from tests.support import delivery, frame, measured_work, outage_before_commit, rows, write_logs
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.schedule import LATEST_RUN
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, STORES
 from tillhouse.sources.landing import stream_landing
-from tillhouse.storage.tables import Table
 from tillhouse.streaming.bronze import start_bronze_upsert
 from tillhouse.streaming.campaigns import CampaignDailyOrders
-from tillhouse.streaming.catalog import LIVE, await_streams, start_stream
+from tillhouse.streaming.catalog import LIVE, LIVE_TABLES, await_streams, start_stream
 from tillhouse.streaming.customers import CurrentCustomers
 from tillhouse.streaming.sales import HourlyStoreSales
 from tillhouse.streaming.stock import LowStockAlerts, OutOfStockOrders
@@ -55,13 +56,17 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, tmp_path, play):
     old = delivery("stores", "old", "a.json", "2024-05-01")
     new = delivery("stores", None, "a.json", "2024-06-01")
     dropped_later = delivery("stores", "second row", "a.json", "2024-05-01", row=2)
-    path = str(tmp_path / "bronze")
+    warehouse, stream_time = Warehouse(spark, f"{tmp_path}/inbox"), datetime(2030, 1, 1)
+    table = warehouse.table("bronze_stores")
     batches = [{"stores": [new, new]}, {"stores": [old, dropped_later]}]
-    play(lambda landing: start_bronze_upsert(landing, path), [STORES], batches, "bronze")
-    assert rows(Table(spark, path).read(), "row_num", "raw_data", "first_landed_at") == [
-        (1, None, datetime(2024, 5, 1)),
-        (2, "second row", datetime(2024, 5, 1)),
+    start = partial(start_bronze_upsert, table=table, clock=lambda: stream_time)
+    play(start, [STORES], batches, "bronze_stores")
+    assert rows(table.read(), "row_num", "raw_data", "first_landed_at", "loaded_at") == [
+        (1, None, datetime(2024, 5, 1), stream_time),
+        (2, "second row", datetime(2024, 5, 1), stream_time),
     ]
+    warehouse.build("bronze_stores")
+    assert rows(table.read(), "loaded_at", "batch_id") == [(LATEST_RUN.at, LATEST_RUN.id)] * 2
 
 
 def test_a_late_record_with_an_older_date_changes_no_customer(spark, tmp_path, play):
@@ -91,7 +96,8 @@ def test_sales_are_moved_and_taken_back_exactly_once(spark, tmp_path, play, fail
     corrections = orders("2024-06-09", sale("MOVED", 12), sale("RETURNED", 11, "Returned"))
     stale = orders("2024-05-02", sale("STAYS", 15))
     job = HourlyStoreSales(spark, str(tmp_path))
-    batches = [{"orders": [first]}, {"orders": [corrections, stale, first]}]
+    moved_once = orders("2024-05-20", sale("MOVED", 17))
+    batches = [{"orders": files} for files in ([first], [moved_once], [corrections, stale, first])]
     play(job.start, [ORDERS], batches, failing_table)
     assert rows(job.totals.read()) == [
         ("S", datetime(2024, 5, 1, 11), 1, 2, 10),
@@ -162,6 +168,38 @@ def test_scattered_batches_give_the_same_as_a_single_one(spark, tmp_path, name,
     [query] = start_stream(in_steps, name, interval="10 milliseconds", files_per_batch=1)
     query.processAllAvailable()
     query.stop()
-    one, three = (Table(spark, each.path(LIVE, f"{name}/{table}")) for each in (at_once, in_steps))
+    keepers = [LIVE_TABLES[name][0](spark, each.path(LIVE, name)) for each in (at_once, in_steps)]
+    one, three = (getattr(keeper, table) for keeper in keepers)
     assert three.last_commit().version == 3
     assert rows(three.read()) == rows(one.read()) != []
+
+
+def activity(month: int, day: int, entities: int) -> dict[str, list[dict]]:
+    """A day's customers, orders and stock readings. Only the products recur in every month."""
+    today = f"{2022 + month // 12}-{month % 12 + 1:02}-{day:02}"
+    sale = {"store_id": "S", "order_date": today, "order_status": "Completed"}
+    records = {
+        "customers": [{"customer_id": f"{month}-{n}"} for n in range(entities)],
+        "orders": [{"order_id": f"{month}-{n}", **sale} for n in range(entities)],
+        "products": [
+            {"product_id": n, "stock_quantity": n % 2 * day, "reorder_level": 5}
+            for n in range(entities)
+        ],
+    }
+    return {feed: [delivery(feed, listed, today, today)] for feed, listed in records.items()}
+
+
+@pytest.mark.parametrize("name", ["current_customers", "hourly_store_sales", "low_stock_alerts"])
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, name):
+    costs = []
+    for months in (2, 20):
+        folder = tmp_path / str(months)
+        warehouse = Warehouse(spark, str(folder))
+        for month in range(months):
+            write_logs(folder, **activity(month, 1, entities=100))
+        await_streams(start_stream(warehouse, name))
+        write_logs(folder, **activity(months - 1, 9, entities=10))
+        with measured_work(spark) as work:
+            await_streams(start_stream(warehouse, name))
+        costs.append((work["rows_read"], work["rows_written"]))
+    assert costs[0] == costs[1] > (0, 0)

@@ -1,24 +1,32 @@
 """Bronze tables: whole raw documents, upserted by file and row.
 
 A table is partitioned by the date in the file's name, which follows from the key. New documents are
-appended, and only a partition in which a stored document is delivered again is rewritten.
+appended, and only a partition in which a stored document is delivered again is rewritten. Most
+documents come once. They are found from the key columns, and their text is never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arithmetic import is_true
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.keys import hash_first
 from tillhouse.functions.parsing import date_in_name
 from tillhouse.schedule import Run
-from tillhouse.sources.landing import DOCUMENT_KEY, newest_landing
+from tillhouse.sources.landing import DOCUMENT_KEY
+from tillhouse.sources.receipts import LandingLog, file_receipt, read_receipt
 from tillhouse.storage.merge import scattered_partitions
 from tillhouse.storage.tables import Table
 
 AUDIT_COLUMNS = ["loaded_at", "batch_id"]
 
+# The hashes of up to this many repeated keys are broadcast. With more, all documents are merged.
+MOST_REPEATED_KEYS = 4_000_000
+
 
 def file_date() -> Column:
     """The date in the name of the file that a row came from."""
@@ -26,27 +34,62 @@ def file_date() -> Column:
 
 
 def bronze_documents(landing: DataFrame, run: Run) -> DataFrame:
-    """What an empty bronze table holds after ``run`` has loaded these rows."""
-    return _latest_deliveries(_stamped(landing, run))
+    """What an empty bronze table holds after ``run`` has loaded these rows.
+
+    A log with fewer splits than there are cores is merged whole, as that shuffle is also what
+    shares out the parsing.
+    """
+    deliveries = _stamped(landing, run)
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    is_narrow = landing.rdd.getNumPartitions() < cores
+    return _merged(deliveries) if is_narrow else _latest_deliveries(deliveries, _merged)
+
+
+def load_bronze(
+    table: Table, log: LandingLog, run: Run, screen: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge a feed's log into its bronze table, passing the rows through ``screen``.
+
+    With ``run.only_new``, just the rows that no earlier run has taken are read, whatever their
+    landing times. A run then costs what has arrived rather than the whole log.
+    """
+    earlier = read_receipt(table) if run.only_new else {}
+    receipt = log.receipt(run.landed_before, earlier)
+    landing = screen(log.rows_between(earlier, receipt))
+    upsert_documents(table, landing, run, **file_receipt(table, receipt))
 
 
-def upsert_documents(table: Table, landing: DataFrame, run: Run) -> None:
+def upsert_documents(table: Table, landing: DataFrame, run: Run, **notes: object) -> None:
     """Merge landed rows into a bronze table. Per document the latest delivery wins.
 
-    Every document that the run sees gets its stamps, and documents that it doesn't see stay. With
-    ``run.only_new``, rows that landed no later than the newest stored one are skipped, so that a
-    run costs what has arrived rather than the whole log.
+    Every document that the run sees gets its stamps, and documents that it doesn't see stay.
     """
-    if not table.exists():
-        table.replace(bronze_documents(landing, run))
-        return
-    if run.only_new and (newest := newest_landing(table.read())):
-        landing = landing.where(F.col("file_last_modified") > time_literal(newest))
-    keys = landing.select(*DOCUMENT_KEY)
-    seen_again = table.read_around(keys).join(keys.distinct(), DOCUMENT_KEY, "left_semi")
-    rewritten = [*table.partitions_of(seen_again), *scattered_partitions(table)]
-    deliveries = table.read(rewritten).drop("file_date").unionByName(_stamped(landing, run))
-    table.replace_partitions(_latest_deliveries(deliveries), rewritten)
+    deliveries, rewritten = _stamped(landing, run), []
+    if table.exists():
+        rewritten, needed = _overlap(table, landing)
+        stored = table.read(needed).drop("file_date").withColumn("is_landing", F.lit(False))
+        deliveries = deliveries.unionByName(stored)
+    documents = _latest_deliveries(deliveries, lambda rows: table.gathered(_merged(rows)))
+    table.replace_partitions(documents, rewritten, **notes)
+
+
+def _overlap(table: Table, landing: DataFrame) -> tuple[list[str], list[str]]:
+    """The partitions to rewrite, and those of them that hold something the landed rows lack."""
+    landed = landing.groupBy(*DOCUMENT_KEY).agg(
+        F.min("file_last_modified").alias("first"), F.max("file_last_modified").alias("last")
+    )
+    first, last = F.col("first"), F.col("last")
+    is_covered = (first <= F.col("first_landed_at")) & (last >= F.col("file_last_modified"))
+    stored = table.read_around(landing)
+    seen_again = (
+        stored.join(landed, DOCUMENT_KEY, "left")
+        .groupBy(table.partition_name(stored))
+        .agg(F.bool_and(is_true(is_covered)), F.count(first).alias("seen"))
+        .where(F.col("seen") > 0)
+    )
+    covered = {name: is_covered for name, is_covered, _ in seen_again.collect()}
+    rewritten = [*covered, *scattered_partitions(table)]
+    return rewritten, [name for name in rewritten if not covered.get(name)]
 
 
 def _stamped(landing: DataFrame, run: Run) -> DataFrame:
@@ -55,20 +98,40 @@ def _stamped(landing: DataFrame, run: Run) -> DataFrame:
             "first_landed_at": F.col("file_last_modified"),
             "loaded_at": time_literal(run.at),
             "batch_id": F.lit(run.id),
+            "is_landing": F.lit(True),
         }
     )
 
 
-def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per document. ``file_date`` is stored so that filters on it reach the scan."""
-    return (
-        deliveries.groupBy(*hash_first(*DOCUMENT_KEY))
-        .agg(
-            F.max("file_last_modified").alias("file_last_modified"),
-            F.min("first_landed_at").alias("first_landed_at"),
-            F.max_by("raw_data", "file_last_modified").alias("raw_data"),
-            F.max("loaded_at").alias("loaded_at"),
-            F.max_by("batch_id", "loaded_at").alias("batch_id"),
-        )
-        .select(*deliveries.columns, file_date().alias("file_date"))
+def _latest_deliveries(deliveries: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per document. Only the documents that came more than once go through ``merge``."""
+    key_hash = F.xxhash64(*DOCUMENT_KEY)
+    counts = deliveries.groupBy(key_hash.alias("repeated")).count()
+    repeated = counts.where(F.col("count") > 1).drop("count")
+    how_many = repeated.count()
+    if how_many == 0:
+        return _as_stored(deliveries)
+    if how_many > MOST_REPEATED_KEYS:
+        return merge(deliveries)
+    single, several = (
+        deliveries.join(F.broadcast(repeated), key_hash == F.col("repeated"), how)
+        for how in ("left_anti", "left_semi")
     )
+    return _as_stored(single).unionByName(merge(several))
+
+
+def _merged(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each document, with the stamps of the run that is loading it."""
+    merged = deliveries.groupBy(*hash_first(*DOCUMENT_KEY)).agg(
+        F.max("file_last_modified").alias("file_last_modified"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max_by("raw_data", "file_last_modified").alias("raw_data"),
+        *(F.max_by(stamp, "is_landing").alias(stamp) for stamp in AUDIT_COLUMNS),
+    )
+    return _as_stored(merged)
+
+
+def _as_stored(documents: DataFrame) -> DataFrame:
+    """``file_date`` is stored so that filters on it reach the scan."""
+    landed = [*DOCUMENT_KEY, "file_last_modified", "raw_data", "first_landed_at"]
+    return documents.select(*landed, *AUDIT_COLUMNS, file_date().alias("file_date"))

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from inspect import getmembers, isfunction, signature
-from pkgutil import walk_packages
+from itertools import chain
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillhouse
-from tillhouse.plans.catalog import AUDIT, REPORT
+from tillhouse import analytics, ml, plans, quality
+from tillhouse.plans.catalog import AUDIT, REPORT, SCHEMAS
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.loads import restate_inventory_month
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality.gate import STAGES, run_gate
 from tillhouse.schedule import REPORTING_CALENDAR, Calendar, Run
 from tillhouse.session import build_session
-from tillhouse.sources.feeds import FEEDS
-from tillhouse.sources.raw_files import land_raw_files
+from tillhouse.sources.raw_files import land_folders
+from tillhouse.sources.raw_values import LINES, VALUES
 from tillhouse.streaming.catalog import STREAMS, await_streams, start_stream
 
 _SHOWN_ROWS = 50
@@ -39,10 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Add the new JSON files of every feed to the landing logs."""
-    for feed in FEEDS:
-        land_raw_files(
-            spark, options.raw, options.source, feed, options.whole_files, options.only_new
-        )
+    layout = LINES if options.lines else VALUES
+    land_folders(spark, options.raw, options.source, layout, options.only_new)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -52,6 +54,28 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     for name, model in warehouse.models.items():
         if model.layer == AUDIT:
             _deliver(warehouse.table(name).read([warehouse.run.id]).where("status <> 'pass'"))
+    if options.fail_on:
+        _gate(spark, options)
+
+
+def _gate(spark: SparkSession, options: Namespace) -> None:
+    """Check freshness and test the stored tables, and store and show the verdict."""
+    verdicts = run_gate(Warehouse(spark, options.source, options.target), [options.at])
+    _deliver(verdicts)
+    if options.fail_on and verdicts.where(verdicts.stage == options.fail_on).first().exit_status:
+        sys.exit(1)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Register the tables and reports in the catalog, for other sessions to query."""
+    schemas = {layer: options.prefix + schema for layer, schema in SCHEMAS.items()}
+    print(*Warehouse(spark, options.source, options.target).publish(schemas), sep="\n")
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase customers' personal data, and list the superseded folders that must now expire."""
+    warehouse = _warehouse(spark, options, options.target)
+    print(*erase_customers(warehouse, spark.read.parquet(options.customers)), sep="\n")
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
@@ -103,7 +127,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions that need no more than a session and the folder of the landing logs."""
     jobs = {}
-    for module in walk_packages(tillhouse.__path__, "tillhouse."):
+    packages = (analytics, ml, plans, quality)
+    listings = (iter_modules(package.__path__, f"{package.__name__}.") for package in packages)
+    for module in chain.from_iterable(listings):
         for name, function in getmembers(import_module(module.name), isfunction):
             parameters = signature(function).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
@@ -141,14 +167,21 @@ def _parser() -> ArgumentParser:
 
     land = command("land", _land, needs_target=False)
     land.add_argument("--raw", required=True, help="folder with one folder of files per feed")
-    land.add_argument("--whole-files", action="store_true", help="a file is one document")
-    land.add_argument("--only-new", action="store_true", help="skip files older than the log")
+    land.add_argument("--lines", action="store_true", help="a document is a line, not a JSON value")
+    land.add_argument("--only-new", action="store_true", help="don't open logged files again")
 
     build, restate = command("build", _build), command("restate", _restate)
     build.add_argument("models", nargs="+")
     restate.add_argument("month", type=_month, help="YYYY-MM")
-    for with_run in (command("refresh", _refresh), build, restate):
+    whole, gate = command("refresh", _refresh), command("gate", _gate)
+    erase = command("erase", _erase)
+    erase.add_argument("customers", help="Parquet table with the column customer_id")
+    for with_run in (whole, build, restate, erase):
         _add_run_options(with_run)
+    gate.add_argument("--at", required=True, type=datetime.fromisoformat, help="time of the check")
+    for with_verdict in (whole, gate):
+        with_verdict.add_argument("--fail-on", choices=STAGES, help="exit with this stage's status")
+    command("publish", _publish).add_argument("--prefix", default="", help="for the schema names")
 
     sql, job = command("sql", _sql), command("job", _job, needs_target=False)
     sql.add_argument("query")

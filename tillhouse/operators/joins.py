@@ -22,9 +22,8 @@ def stored_for_join(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
     """
     prepare_session(table.sparkSession)
     stored = materialize(table)
-    size = stored.count() * _ROW_OVERHEAD_BYTES
-    if 0 < size <= broadcast_bytes:
-        size += stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    size = stored.select(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= broadcast_bytes else stored.hint("merge")
 
 
@@ -52,15 +51,6 @@ def lookup(
     return rows.withColumn("_key", key).join(keyed_table, "_key", how).drop("_key")
 
 
-def with_dimensions(rows: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    """A star join. Each dimension is joined by its first column, and their columns come first."""
-    described = [column for dimension in dimensions for column in dimension.columns]
-    measures = [column for column in rows.columns if column not in described]
-    for dimension in dimensions:
-        rows = rows.join(dimension, dimension.columns[0], "left")
-    return rows.select(*described, *measures)
-
-
 def lookup_as_of(
     events: DataFrame, versions: DataFrame, key: str, event_day: str, version_day: str
 ) -> DataFrame:

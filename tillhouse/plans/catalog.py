@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.documents import bronze_documents, file_date, upsert_documents
+from tillhouse.bronze.documents import bronze_documents, file_date
 from tillhouse.functions.dates import time_literal
 from tillhouse.gold import dimensions
 from tillhouse.gold.inventory import fact_month, inventory_fact
@@ -29,12 +30,15 @@ from tillhouse.silver.products import clean_product_history, clean_products
 from tillhouse.silver.stores import clean_stores
 from tillhouse.silver.suppliers import clean_suppliers
 from tillhouse.snapshots.histories import merge_history, opening_versions, version_status
-from tillhouse.sources.feeds import FEEDS, MASTER_FEEDS
+from tillhouse.sources.feeds import FEEDS, MASTER_FEEDS, Feed
 from tillhouse.storage.tables import Table
 
 BRONZE, SNAPSHOT, SILVER, GOLD, REPORT = "bronze", "snapshot", "silver", "gold", "report"
 AUDIT = "audit"
 
+# The schema in which each layer is published, unless others are chosen.
+SCHEMAS = {BRONZE: "bronze", SNAPSHOT: "snapshots", SILVER: "silver", GOLD: "gold", REPORT: "gold"}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -42,7 +46,8 @@ class Model:
 
     ``derive`` computes its rows from those of ``inputs``, which are models or landing tables. A
     table is replaced by them as a whole, unless ``load`` is given: that takes the stored table and
-    the inputs, and merges. ``partition_by`` makes the expression that names a row's partition.
+    the inputs, and merges. ``partition_by`` makes the expression that names a row's partition, and
+    ``gather`` says whether rows are dealt by it before a write. A view has its ``query``.
     """
 
     layer: str
@@ -51,12 +56,16 @@ class Model:
     inputs: Sequence[str] = ()
     load: Callable[..., None] | None = None
     partition_by: Callable[[], Column] | None = None
+    gather: bool = True
+    query: str | None = None
 
 
-def retail_models(spark: SparkSession, run: Run, calendar: Calendar) -> dict[str, Model]:
-    """The models by name, as the given run builds them."""
-    models = [*_raw(run), *_silver(run), *_gold(spark, calendar), *_reports(), *_audits(run)]
-    return {model.name: model for model in models}
+def retail_models(
+    spark: SparkSession, run: Run, calendar: Calendar, load_feed: Callable[[Feed, Table], None]
+) -> dict[str, Model]:
+    """The models by name, as the given run builds them. ``load_feed`` fills a bronze table."""
+    tables = [*_raw(run, load_feed), *_silver(run), *_gold(spark, calendar)]
+    return {model.name: model for model in [*tables, *_reports(spark), *_audits(run)]}
 
 
 def run_partition() -> Column:
@@ -68,15 +77,19 @@ def with_run(rows: DataFrame, run: Run) -> DataFrame:
     return rows.select(F.lit(run.id).alias("run_id"), time_literal(run.at).alias("run_at"), "*")
 
 
-def _raw(run: Run) -> Iterator[Model]:
+def _raw(run: Run, load_feed: Callable[[Feed, Table], None]) -> Iterator[Model]:
+    def load(feed: Feed, table: Table, _landing: DataFrame) -> None:
+        load_feed(feed, table)
+
     for feed in FEEDS:
         yield Model(
             BRONZE,
             f"bronze_{feed.name}",
             partial(bronze_documents, run=run),
             [feed.table],
-            load=partial(upsert_documents, run=run),
+            load=partial(load, feed),
             partition_by=file_date,
+            gather=False,
         )
     for feed in MASTER_FEEDS:
         yield Model(
@@ -126,6 +139,7 @@ def _gold(spark: SparkSession, calendar: Calendar) -> list[Model]:
             inventory_fact,
             ["silver_inventory", "dim_products", "dim_stores", "dim_suppliers", "dim_date"],
             partition_by=fact_month,
+            gather=False,
         ),
         gold(
             "fact_marketing_performance",
@@ -135,43 +149,25 @@ def _gold(spark: SparkSession, calendar: Calendar) -> list[Model]:
     ]
 
 
-def _reports() -> list[Model]:
-    report = partial(Model, REPORT)
-    campaign_days = ["fact_marketing_performance", "dim_campaigns"]
+def _reports(spark: SparkSession) -> list[Model]:
+    def report(name: str, query: str) -> Model:
+        inputs = list(dict.fromkeys(re.findall(r"\{(\w+)\}", query)))
+
+        def derive(*frames: DataFrame) -> DataFrame:
+            return spark.sql(query, **dict(zip(inputs, frames)))
+
+        return Model(REPORT, name, derive, inputs, query=query)
+
     return [
-        report("rpt_customer_engagement", marketing.customer_engagement, campaign_days),
-        report("rpt_sales_impact", marketing.sales_impact, campaign_days),
-        report("rpt_roi_by_campaign_type", marketing.roi_by_campaign_type, campaign_days),
-        report(
-            "rpt_inventory_valuation",
-            inventory.inventory_valuation,
-            ["fact_inventory", "dim_products", "dim_stores", "dim_suppliers", "dim_date"],
-        ),
-        report(
-            "rpt_stock_turnover",
-            inventory.stock_turnover,
-            ["fact_inventory", "dim_products", "dim_stores", "dim_date"],
-        ),
-        report(
-            "rpt_slow_fast_movers",
-            inventory.slow_and_fast_movers,
-            ["fact_inventory", "dim_products"],
-        ),
-        report(
-            "rpt_supplier_contribution",
-            suppliers.supplier_contribution,
-            ["fact_inventory", "dim_products", "dim_suppliers"],
-        ),
-        report(
-            "rpt_supplier_concentration_risk",
-            suppliers.supplier_concentration_risk,
-            ["fact_inventory", "dim_suppliers"],
-        ),
-        report(
-            "rpt_supply_timeliness",
-            suppliers.supply_timeliness,
-            ["fact_inventory", "dim_suppliers", "dim_stores", "dim_date"],
-        ),
+        report("rpt_customer_engagement", marketing.CUSTOMER_ENGAGEMENT),
+        report("rpt_sales_impact", marketing.SALES_IMPACT),
+        report("rpt_roi_by_campaign_type", marketing.ROI_BY_CAMPAIGN_TYPE),
+        report("rpt_inventory_valuation", inventory.INVENTORY_VALUATION),
+        report("rpt_stock_turnover", inventory.STOCK_TURNOVER),
+        report("rpt_slow_fast_movers", inventory.SLOW_AND_FAST_MOVERS),
+        report("rpt_supplier_contribution", suppliers.SUPPLIER_CONTRIBUTION),
+        report("rpt_supplier_concentration_risk", suppliers.SUPPLIER_CONCENTRATION_RISK),
+        report("rpt_supply_timeliness", suppliers.SUPPLY_TIMELINESS),
     ]
 
 
@@ -200,4 +196,4 @@ def _audit_log(
     def load(table: Table, *frames: DataFrame) -> None:
         table.replace_partitions(derive(*frames), [run.id])
 
-    return Model(AUDIT, name, derive, inputs, load, run_partition)
+    return Model(AUDIT, name, derive, inputs, load, run_partition, gather=False)

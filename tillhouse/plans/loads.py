@@ -18,7 +18,8 @@ from tillhouse.schedule import LATEST_RUN, PREVIOUS_RUN, SCHEDULED_RUNS, Run
 from tillhouse.silver.order_item_load import OrderItemLoad
 from tillhouse.silver.product_history_load import load_product_history
 from tillhouse.sources.feeds import FEEDS, MASTER_FEEDS, ORDERS, PRODUCTS
-from tillhouse.sources.landing import DOCUMENT_KEY, read_landing
+from tillhouse.sources.landing import DOCUMENT_KEY
+from tillhouse.sources.receipts import LandingLog
 from tillhouse.sources.records import record_count, with_document
 from tillhouse.storage.tables import Table
 
@@ -125,7 +126,7 @@ def order_items_incremental_merge(
     folder = Warehouse(spark, source_dir, target_dir).path(SILVER, "merged_order_items")
     load = OrderItemLoad(spark, folder)
     for run in runs:
-        load.merge(read_landing(spark, source_dir, ORDERS, run.landed_before), run)
+        load.merge(LandingLog(spark, source_dir, ORDERS), run)
     item = ["order_id", "item_number", "order_status", "product_id", "quantity", "source_file"]
     return load.changes.read().select("run_at", "order_item_key", "change_type", *item)
 

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.documents import load_bronze
+from tillhouse.bronze.erasure import erase_from_documents
 from tillhouse.operators.frames import materialize
-from tillhouse.plans.catalog import REPORT, Model, retail_models
+from tillhouse.plans.catalog import GOLD, SCHEMAS, Model, retail_models
 from tillhouse.schedule import LATEST_RUN, REPORTING_CALENDAR, Calendar, Run
-from tillhouse.session import scratch_folder
-from tillhouse.sources.feeds import FEEDS, Feed
+from tillhouse.session import prepare_session, scratch_folder
+from tillhouse.sources.feeds import CUSTOMERS, FEEDS, Feed
 from tillhouse.sources.landing import read_landing
-from tillhouse.storage.tables import Table
+from tillhouse.sources.receipts import LandingLog
+from tillhouse.storage import registry
+from tillhouse.storage.files import Folder
+from tillhouse.storage.tables import WHOLE, Table
 
 _LANDING_TABLES = {feed.table: feed for feed in FEEDS}
 
@@ -40,11 +47,13 @@ class Warehouse:
         run: Run = LATEST_RUN,
         calendar: Calendar = REPORTING_CALENDAR,
     ) -> None:
-        self.spark = spark
+        self.spark = prepare_session(spark)
         self.source_dir = source_dir
         self.target_dir = target_dir or scratch_folder(spark, "warehouse")
         self.run = run
-        self.models = retail_models(spark, run, calendar)
+        self.models = retail_models(spark, run, calendar, self._load_feed)
+        self.erasures = Table(spark, self.path("privacy", "erased_customers"))
+        self._journal: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.target_dir}/{layer}/{name}"
@@ -52,8 +61,15 @@ class Warehouse:
     def table(self, name: str, **notes: object) -> Table:
         """The table of a model. Commits through it record ``notes``."""
         model = self.models[name]
-        partition_by = model.partition_by() if model.partition_by else None
-        return Table(self.spark, self.path(model.layer, name), partition_by, notes)
+        return Table(
+            self.spark,
+            self.path(model.layer, name),
+            model.partition_by() if model.partition_by else WHOLE,
+            notes,
+            gather=model.gather,
+            on_commit=partial(self.announce, name),
+            journal=self._journal,
+        )
 
     def read(self, name: str) -> DataFrame:
         """The rows of a model or of a landing table."""
@@ -78,6 +94,12 @@ class Warehouse:
     def bronze(self, feed: Feed) -> DataFrame:
         return self.read(f"bronze_{feed.name}")
 
+    def screen(self, feed: Feed, landing: DataFrame) -> DataFrame:
+        """Landed rows as they may be stored: without what has been erased from this warehouse."""
+        if feed is CUSTOMERS and self.erasures.exists():
+            return erase_from_documents(landing, self.erasures.read())
+        return landing
+
     def reusable(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a model, in a form that is cheap to read more than once."""
         rows = self.read(name).select(*columns)
@@ -110,11 +132,58 @@ class Warehouse:
         for future in started.values():
             future.result()
 
+    def publish(self, schemas: Mapping[str, str] = SCHEMAS) -> list[str]:
+        """Register the models in the session's catalog, by layer in ``schemas``, and name them.
+
+        The warehouse remembers the schemas, so every later write updates its entry, whichever
+        session makes it. A reader that has already used a table needs Spark's ``REFRESH TABLE``.
+        """
+        self._publications().publish_next(json.dumps(dict(schemas)))
+        for schema in set(schemas.values()):
+            registry.create_schema(self.spark, schema, self.path("catalog", schema))
+        models = [model for model in self.models.values() if model.layer in schemas]
+        names = {model.name: f"{schemas[model.layer]}.{model.name}" for model in models}
+        for model in models:
+            if model.query:
+                registry.register_view(self.spark, names[model.name], model.query.format(**names))
+            else:
+                registry.register_table(names[model.name], self.table(model.name))
+        return list(names.values())
+
+    def announce(self, name: str) -> None:
+        """Show a table's new version to the session's reports, and in the catalog if listed."""
+        layer, table = self.models[name].layer, self.table(name)
+        if layer == GOLD and self.spark.catalog.tableExists(self._alias(name)):
+            table.read().createOrReplaceTempView(self._alias(name))
+        if last := self._publications().last_name("*.txt"):
+            schema = json.loads(self._publications().read_text(last)).get(layer)
+            if schema and registry.is_registered(f"{schema}.{name}", table):
+                registry.register_table(f"{schema}.{name}", table)
+
+    def _load_feed(self, feed: Feed, table: Table) -> None:
+        log = LandingLog(self.spark, self.source_dir, feed)
+        load_bronze(table, log, self.run, partial(self.screen, feed))
+
+    def _publications(self) -> Folder:
+        return Folder(self.spark, f"{self.target_dir}/catalog")
+
+    def _alias(self, name: str) -> str:
+        """The name under which this warehouse's reports find a table in the session."""
+        folder = Folder(self.spark, self.target_dir).uri()
+        return f"_{name}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+
+    def _define_view(self, model: Model) -> None:
+        aliases = {name: self._alias(name) for name in model.inputs}
+        for name, rows in self.read_all(model.inputs).items():
+            rows.createOrReplaceTempView(aliases[name])
+        query = model.query.format(**aliases)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {model.name} AS {query}")
+
     def _build(self, model: Model, notes: dict) -> None:
-        inputs = self.read_all(model.inputs).values()
-        if model.layer == REPORT:
-            model.derive(*inputs).createOrReplaceTempView(model.name)
+        if model.query:
+            self._define_view(model)
             return
+        inputs = self.read_all(model.inputs).values()
         table = self.table(model.name, run_id=self.run.id, **notes)
         if (last_run := table.last_commit().notes.get("run_id", "")) > self.run.id:
             raise ValueError(f"{self.run.id} cannot follow {last_run}, which wrote {model.name}")

@@ -1 +1,5 @@
-"""Reports over the gold tables. Those that sum do so by key first, and look up names afterwards."""
+"""Reports on the gold tables.
+
+Each is a Spark SQL query in which ``{name}`` stands for a gold table. A view defined by text looks
+its tables up whenever it is read, and can be put in a catalog for sessions without this package.
+"""

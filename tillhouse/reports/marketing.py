@@ -2,61 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.functions.arithmetic import ratio, sum_money
-from tillhouse.gold.dimensions import members
-from tillhouse.gold.marketing import return_on_cost
-
-
-def customer_engagement(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Each campaign's period in the calendar, new customers, repeat rate and influenced sales.
-
-    New customers are summed over days, so one who orders on two days counts twice.
-    """
-    sales = sum_money("total_sales_influenced")
-    totals = fact.groupBy("campaign_key").agg(
-        F.min("date_key").alias("campaign_start_date_key"),
-        F.max("date_key").alias("campaign_end_date_key"),
-        F.sum("new_customers_acquired").alias("new_customers_acquired"),
-        F.avg("repeat_purchase_rate").alias("repeat_purchase_rate"),
-        ratio(sales, F.count("*")).alias("average_daily_sales_influenced"),
-        sales.alias("total_sales_influenced"),
-    )
-    return members(campaigns, "campaign", "campaign_type").join(totals, "campaign_key", "right")
-
-
-def sales_impact(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Influenced sales, cost and return for every campaign and day, with the campaign's type."""
-    return _with_campaign_type(fact, campaigns).select(
-        "campaign_key",
-        "campaign_id",
-        "campaign_type",
-        "date_key",
-        "full_date",
-        "total_sales_influenced",
-        "total_campaign_cost",
-        "roi",
-    )
-
-
-def roi_by_campaign_type(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Sales, cost and return by campaign type. A budget counts once per day of its campaign."""
-    sales, cost = sum_money("total_sales_influenced"), sum_money("total_campaign_cost")
-    return (
-        _with_campaign_type(fact, campaigns)
-        .groupBy("campaign_type")
-        .agg(
-            F.count_distinct("campaign_key").alias("campaign_count"),
-            sales.alias("total_sales_influenced"),
-            cost.alias("total_campaign_cost"),
-            F.avg("roi").alias("average_roi"),
-            return_on_cost(sales, cost).alias("calculated_roi"),
-        )
-    )
-
-
-def _with_campaign_type(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
-    types = members(campaigns, "campaign", "campaign_type")
-    return fact.drop("campaign_id").join(types, "campaign_key", "left")
+from tillhouse.reports.fragments import joined, money, percentage
+
+_CAMPAIGN_TYPE = joined("campaign", "campaign_type")
+_SALES, _COST = money("total_sales_influenced"), money("total_campaign_cost")
+
+# Each campaign's period in the calendar, new customers, repeat rate and influenced sales. New
+# customers are summed over days, so one who orders on two days counts twice.
+CUSTOMER_ENGAGEMENT = f"""
+SELECT
+    campaign_key, campaign_id, campaign_type, campaign_start_date_key, campaign_end_date_key,
+    new_customers_acquired, repeat_purchase_rate,
+    double(sales) / days AS average_daily_sales_influenced, sales AS total_sales_influenced
+FROM (
+    SELECT
+        campaign_key,
+        min(date_key) AS campaign_start_date_key,
+        max(date_key) AS campaign_end_date_key,
+        sum(new_customers_acquired) AS new_customers_acquired,
+        avg(repeat_purchase_rate) AS repeat_purchase_rate,
+        {_SALES} AS sales,
+        count(*) AS days
+    FROM {{fact_marketing_performance}}
+    GROUP BY campaign_key
+)
+{_CAMPAIGN_TYPE}
+"""
+
+# Influenced sales, cost and return for every campaign and day, with the campaign's type.
+SALES_IMPACT = f"""
+SELECT
+    campaign_key, campaign.campaign_id, campaign_type, date_key, full_date,
+    total_sales_influenced, total_campaign_cost, roi
+FROM {{fact_marketing_performance}}
+{_CAMPAIGN_TYPE}
+"""
+
+# Sales, cost and return by campaign type. A budget counts once per day of its campaign.
+ROI_BY_CAMPAIGN_TYPE = f"""
+SELECT
+    campaign_type,
+    count(DISTINCT campaign_key) AS campaign_count,
+    {_SALES} AS total_sales_influenced,
+    {_COST} AS total_campaign_cost,
+    avg(roi) AS average_roi,
+    {percentage(f"{_SALES} - {_COST}", _COST)} AS calculated_roi
+FROM {{fact_marketing_performance}}
+{_CAMPAIGN_TYPE}
+GROUP BY campaign_type
+"""

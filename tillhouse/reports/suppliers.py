@@ -2,77 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from tillhouse.reports.fragments import dated, joined, money, percentage
 
-from tillhouse.functions.arithmetic import percentage, sum_money
-from tillhouse.gold.dimensions import members
-from tillhouse.operators.joins import lookup, with_dimensions
+_SUPPLIER_NAME = joined("supplier", "supplier_name")
 
-# The least percentage of all purchases for each risk band. Anything below is "Low".
-_RISK_BANDS = {"Very High": 50, "High": 30, "Medium": 15}
-
-
-def supplier_contribution(fact: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each supplier's share of a category's purchases, with one row per product supplied."""
-    supplied = (
-        fact.groupBy("supplier_key", "product_key")
-        .agg(F.try_sum("purchased_quantity").alias("quantity"))
-        .join(members(products, "product", "category"), "product_key", "left")
-    )
-    categories = supplied.groupBy("category").agg(F.try_sum("quantity").alias("total"))
-    quantity, total = F.col("quantity"), F.when(F.col("category").isNotNull(), F.col("total"))
-    # Matching nulls keeps both branches' scans alike, so Spark reads and sums the fact only once.
-    shares = lookup(supplied, categories, ["category"], match_nulls=True).select(
-        "supplier_key",
-        "category",
-        quantity.alias("supplier_purchased_quantity"),
-        total.alias("total_category_purchased_quantity"),
-        percentage(quantity, total).alias("supplier_contribution_percentage"),
+# Each supplier's share of a category's purchases, with one row per product supplied. Joining on a
+# struct matches nulls too, which keeps both branches alike so that the fact is summed only once.
+# The rebalance lets a category with most of the products be split across tasks.
+SUPPLIER_CONTRIBUTION = f"""
+WITH supplied AS (
+    SELECT supplier_key, category, quantity
+    FROM (
+        SELECT supplier_key, product_key, try_sum(purchased_quantity) AS quantity
+        FROM {{fact_inventory}}
+        GROUP BY supplier_key, product_key
     )
-    return with_dimensions(shares, members(suppliers, "supplier", "supplier_name"))
+    {joined("product", "category")}
+), categories AS (
+    SELECT /*+ REBALANCE */ struct(category) AS name,
+        if(category IS NULL, NULL, try_sum(quantity)) AS total
+    FROM supplied
+    GROUP BY category
+)
+SELECT
+    supplier_key, supplier_id, supplier_name, category,
+    quantity AS supplier_purchased_quantity,
+    total AS total_category_purchased_quantity,
+    {percentage("quantity", "total")} AS supplier_contribution_percentage
+FROM supplied
+LEFT JOIN categories ON name = struct(category)
+{_SUPPLIER_NAME}
+"""
 
+# Each supplier's share of all purchases, and the risk of depending on them.
+SUPPLIER_CONCENTRATION_RISK = f"""
+WITH supplied AS (
+    SELECT supplier_key, try_sum(purchased_quantity) AS quantity
+    FROM {{fact_inventory}}
+    GROUP BY supplier_key
+), shares AS (
+    SELECT *, {percentage("quantity", "everything")} AS share
+    FROM (SELECT *, (SELECT try_sum(quantity) FROM supplied) AS everything FROM supplied)
+)
+SELECT
+    supplier_key, supplier_id, supplier_name,
+    quantity AS total_purchased_quantity,
+    everything AS all_supplier_purchased_quantity,
+    share AS supplier_purchase_share_percentage,
+    CASE
+        WHEN share >= 50 THEN 'Very High'
+        WHEN share >= 30 THEN 'High'
+        WHEN share >= 15 THEN 'Medium'
+        ELSE 'Low'
+    END AS supplier_concentration_risk
+FROM shares
+{_SUPPLIER_NAME}
+"""
 
-def supplier_concentration_risk(fact: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each supplier's share of all purchases, and the risk of depending on them."""
-    supplied = fact.groupBy("supplier_key").agg(
-        F.try_sum("purchased_quantity").alias("total_purchased_quantity")
-    )
-    everything = supplied.agg(F.try_sum("total_purchased_quantity")).scalar()
-    share = percentage(F.col("total_purchased_quantity"), F.col("all_supplier_purchased_quantity"))
-    bands = [F.when(share >= least, band) for band, least in _RISK_BANDS.items()]
-    shares = supplied.withColumn("all_supplier_purchased_quantity", everything).withColumns(
-        {
-            "supplier_purchase_share_percentage": share,
-            "supplier_concentration_risk": F.coalesce(*bands, F.lit("Low")),
-        }
-    )
-    return with_dimensions(shares, members(suppliers, "supplier", "supplier_name"))
-
-
-def supply_timeliness(
-    fact: DataFrame, suppliers: DataFrame, stores: DataFrame, dates: DataFrame
-) -> DataFrame:
-    """Stock snapshots per supplier, store and day. One that follows a gap counts as delayed."""
-    delayed = F.col("snapshot_gap_flag")
-    status = F.when(delayed, "Delayed").otherwise("On Time").alias("supply_status")
-    # The fact has one row per inventory key, so counting rows spares a shuffle of all the keys.
-    snapshots, on_time, late = F.count("*"), F.count_if(~delayed), F.count_if(delayed)
-    totals = fact.groupBy("supplier_key", "store_key", "date_key", status).agg(
-        snapshots.alias("inventory_snapshot_count"),
-        F.try_sum("purchased_quantity").alias("total_purchased_quantity"),
-        F.try_sum("sold_quantity").alias("total_sold_quantity"),
-        F.try_sum("ending_stock").alias("total_ending_inventory"),
-        sum_money("inventory_value").alias("total_inventory_value"),
-        F.avg("snapshot_gap_days").alias("average_snapshot_gap_days"),
-        on_time.alias("on_time_snapshot_count"),
-        late.alias("delayed_snapshot_count"),
-        percentage(on_time, snapshots).cast("decimal(5,2)").alias("on_time_percentage"),
-        percentage(late, snapshots).cast("decimal(5,2)").alias("delayed_percentage"),
-    )
-    return with_dimensions(
-        totals,
-        members(suppliers, "supplier", "supplier_name", "supplier_type"),
-        members(stores, "store", "store_name", "region", "store_type"),
-        dates.select("date_key", "full_date", "year", "month", "quarter"),
-    )
+# Stock snapshots per supplier, store and day. One that follows a gap counts as delayed. The fact
+# has one row per inventory key, so counting rows spares a shuffle of all the keys.
+SUPPLY_TIMELINESS = f"""
+SELECT
+    supplier_key, supplier_id, supplier_name, supplier_type,
+    store_key, store_id, store_name, region, store_type, date_key, full_date, year, month, quarter,
+    supply_status, snapshots AS inventory_snapshot_count, total_purchased_quantity,
+    total_sold_quantity, total_ending_inventory, total_inventory_value, average_snapshot_gap_days,
+    on_time AS on_time_snapshot_count,
+    late AS delayed_snapshot_count,
+    CAST({percentage("on_time", "snapshots")} AS decimal(5,2)) AS on_time_percentage,
+    CAST({percentage("late", "snapshots")} AS decimal(5,2)) AS delayed_percentage
+FROM (
+    SELECT
+        supplier_key, store_key, date_key,
+        if(snapshot_gap_flag, 'Delayed', 'On Time') AS supply_status,
+        count(*) AS snapshots,
+        try_sum(purchased_quantity) AS total_purchased_quantity,
+        try_sum(sold_quantity) AS total_sold_quantity,
+        try_sum(ending_stock) AS total_ending_inventory,
+        {money("inventory_value")} AS total_inventory_value,
+        avg(snapshot_gap_days) AS average_snapshot_gap_days,
+        count_if(NOT snapshot_gap_flag) AS on_time,
+        count_if(snapshot_gap_flag) AS late
+    FROM {{fact_inventory}}
+    GROUP BY ALL
+)
+{joined("supplier", "supplier_name", "supplier_type")}
+{joined("store", "store_name", "region", "store_type")}
+{dated("full_date", "year", "month", "quarter")}
+"""

@@ -2,118 +2,102 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.bronze.documents import AUDIT_COLUMNS, bronze_documents, file_date
+from tillhouse.bronze.documents import AUDIT_COLUMNS, bronze_documents
+from tillhouse.functions.arithmetic import is_true
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.frames import materialize
-from tillhouse.operators.joins import lookup
 from tillhouse.schedule import Run
 from tillhouse.silver.order_items import item_versions, winning_items
-from tillhouse.sources.landing import DOCUMENT_KEY, newest_landing
+from tillhouse.sources.landing import DOCUMENT_KEY
+from tillhouse.sources.receipts import LandingLog, Receipt, file_receipt, read_receipt
+from tillhouse.sources.records import FILE_ORDER
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.tables import Table
 
 _KEY = "order_item_key"
-_LOG_COLUMNS = ["entry", "run_at", "change_type", "previous_file"]
+_LOG_COLUMNS = ["entry", "run_at", "change_type"]
 
 
 class OrderItemLoad:
-    """Three tables in one folder.
+    """Four tables in one folder, of which a merge touches only its own documents and orders.
 
     ``items`` is the order-item table. ``changes`` logs its inserts, updates and deletes.
     ``versions`` has the items of all current documents, the losing ones too: when a new delivery
     withdraws a record, its items fall back to an older one without any JSON being read again.
+    ``documents`` knows when each current document landed, and which orders it holds.
 
-    A merge first commits its changes to the log, together with the landing time that they reach.
-    The other two tables then follow the log. So a merge that stops is either not logged at all, or
-    is completed by the next one, and no change is lost or logged twice.
+    A merge first commits its changes to the log, together with the receipt for what it read. The
+    other tables then follow the log. So a merge that stops is either not logged at all, or is
+    completed by the next one, and no change is lost or logged twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.items = Table(spark, f"{folder}/items", file_date())
-        self.changes = Table(spark, f"{folder}/changes", F.col("entry"))
-        self.versions = Table(spark, f"{folder}/versions", file_date())
-
-    def merge(self, landing: DataFrame, run: Run) -> None:
-        """Take in the rows of the order log that landed since the last merge."""
-        logged, stored = _mark(self.changes), _mark(self.versions)
-        if stored < logged:
-            unfinished = _landed_between(landing, stored, logged)
-            self._follow_log(unfinished, item_versions(bronze_documents(unfinished, run)))
-        newest = newest_landing(_landed_between(landing, logged))
-        if newest is None:
-            return
-        delivered = _landed_between(landing, logged, newest)
-        arrived = materialize(item_versions(bronze_documents(delivered, run)))
-        entry = self.changes.last_commit().version + 1
-        changes = self._find_changes(delivered, arrived).withColumns(
-            {"entry": F.lit(entry), "run_at": time_literal(run.at)}
+        item = ["order_id", "item_number"]
+        self.items = KeyedTable(spark, f"{folder}/items", item)
+        self.changes = Table(spark, f"{folder}/changes", F.col("entry"), gather=False)
+        self.versions = KeyedTable(spark, f"{folder}/versions", [*item, *FILE_ORDER])
+        self.documents = KeyedTable(spark, f"{folder}/documents", DOCUMENT_KEY)
+
+    def merge(self, log: LandingLog, run: Run) -> None:
+        """Take in the rows of the order log that the run sees and no earlier merge has taken."""
+        if _entry(self.documents) < _entry(self.changes):
+            self._take(log, read_receipt(self.changes), run)
+        earlier = read_receipt(self.documents)
+        receipt = log.receipt(run.landed_before, earlier)
+        if receipt != earlier or not self.changes.exists():
+            self._take(log, receipt, run)
+
+    def _take(self, log: LandingLog, receipt: Receipt, run: Run) -> None:
+        """Write the next entry to each table that lacks it."""
+        entry = _entry(self.documents) + 1
+        delivered = log.rows_between(read_receipt(self.documents), receipt)
+        fresh = materialize(self._fresh_documents(delivered))
+        parsed = item_versions(bronze_documents(delivered, run))
+        arrived = materialize(parsed.join(fresh, DOCUMENT_KEY, "left_semi"))
+        if _entry(self.versions) < entry:
+            self._merge_items(fresh, arrived, entry, receipt, run)
+        held = arrived.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("order_id")).alias("held"))
+        documents = fresh.drop("held").join(held, DOCUMENT_KEY, "left")
+        self.documents.put(documents, entry=entry, **file_receipt(self.documents, receipt))
+
+    def _fresh_documents(self, delivered: DataFrame) -> DataFrame:
+        """The documents that are newer than their stored delivery, and the orders that one held."""
+        landed_at = F.max("file_last_modified").alias("landed_at")
+        latest = delivered.groupBy(*DOCUMENT_KEY).agg(landed_at)
+        no_orders = F.lit(None).cast("array<struct<order_id:string>>")
+        schema = latest.withColumn("held", no_orders).schema
+        stored = self.documents.find(latest.select(*DOCUMENT_KEY), schema)
+        return (
+            latest.join(stored.withColumnRenamed("landed_at", "stored_at"), DOCUMENT_KEY, "left")
+            .where(~is_true(F.col("landed_at") <= F.col("stored_at")))
+            .drop("stored_at")
         )
-        self.changes.append(changes, landed_through=newest.isoformat())
-        self._follow_log(delivered, arrived)
-
-    def _find_changes(self, delivered: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Pick the winners anew for the orders that the delivered documents hold or held."""
-        nearby = self.versions.read_or_empty(arrived.schema, self.versions.partitions_of(delivered))
-        withdrawn = nearby.join(_documents(delivered), DOCUMENT_KEY, "left_semi")
-        orders = materialize(arrived.unionByName(withdrawn).select("order_id").distinct())
-        rivals = _without(_of_orders(self.versions, orders, arrived.schema), delivered)
-        after = winning_items(arrived.unionByName(rivals))
-        return _differences(_of_orders(self.items, orders, after.schema), after)
-
-    def _follow_log(self, delivered: DataFrame, arrived: DataFrame) -> None:
-        self._update_items()
-        touched = self.versions.partitions_of(delivered)
-        kept = _without(self.versions.read_or_empty(arrived.schema, touched), delivered)
-        mark = _mark(self.changes).isoformat()
-        self.versions.replace_partitions(arrived.unionByName(kept), touched, landed_through=mark)
-
-    def _update_items(self) -> None:
-        """Bring the items up to the last log entry, rewriting only what it touches."""
-        entry = self.changes.last_commit().version
-        if entry == self.items.last_commit().notes.get("entry", 0):
-            return
-        changes = self.changes.read([str(entry)])
-        written = changes.where(F.col("change_type") != "delete").drop(*_LOG_COLUMNS)
-        files = F.explode(F.array_compact(F.array("source_file", "previous_file")))
-        touched = self.items.partitions_of(changes.select(files.alias("source_file")))
-        stored = self.items.read_or_empty(written.schema, touched)
-        unchanged = stored.join(changes.select(_KEY), _KEY, "left_anti")
-        self.items.replace_partitions(written.unionByName(unchanged), touched, entry=entry)
-
-
-def _mark(table: Table) -> datetime:
-    """The landing time up to which a table has taken in the order log."""
-    mark = table.last_commit().notes.get("landed_through")
-    return datetime.fromisoformat(mark) if mark else datetime.min
-
-
-def _landed_between(log: DataFrame, after: datetime, through: datetime = datetime.max) -> DataFrame:
-    landed_at = F.col("file_last_modified")
-    return log.where((landed_at > time_literal(after)) & (landed_at <= time_literal(through)))
-
-
-def _documents(delivered: DataFrame) -> DataFrame:
-    return delivered.select(*DOCUMENT_KEY).distinct()
-
-
-def _without(versions: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The versions whose document was not delivered again."""
-    return versions.join(_documents(delivered), DOCUMENT_KEY, "left_anti")
-
-
-def _of_orders(table: Table, orders: DataFrame, schema: StructType) -> DataFrame:
-    """The stored rows of some orders. Only the ids are read in partitions that hold none."""
-
-    def matching(partitions: list[str] | None) -> DataFrame:
-        stored = table.read_or_empty(schema, partitions)
-        return lookup(stored, orders, ["order_id"], "left_semi", match_nulls=True)
 
-    return matching(table.partitions_of(matching(None)))
+    def _merge_items(
+        self, fresh: DataFrame, arrived: DataFrame, entry: int, receipt: Receipt, run: Run
+    ) -> None:
+        """Pick the winners anew for the orders that the fresh documents hold or held."""
+        orders = arrived.select("order_id").union(fresh.select(F.inline("held")))
+        known = materialize(self.versions.find(orders, arrived.schema))
+        if _entry(self.changes) < entry:
+            current = arrived.unionByName(known.join(fresh, DOCUMENT_KEY, "left_anti"))
+            changes = _differences(winning_items(known), winning_items(current)).withColumns(
+                {"entry": F.lit(entry), "run_at": time_literal(run.at)}
+            )
+            self.changes.append(changes, entry=entry, **file_receipt(self.changes, receipt))
+        if _entry(self.items) < entry:
+            logged, is_gone = self.changes.read([str(entry)]), F.col("change_type") == "delete"
+            written, gone = (logged.where(side).drop(*_LOG_COLUMNS) for side in (~is_gone, is_gone))
+            self.items.put(written, gone, entry=entry)
+        self.versions.put(arrived, known.join(fresh, DOCUMENT_KEY, "left_semi"), entry=entry)
+
+
+def _entry(table: Table | KeyedTable) -> int:
+    """The number of the last merge that a table has taken in."""
+    return table.last_commit().notes.get("entry", 0)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -126,5 +110,5 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         pairs.where(~old.dropFields(*AUDIT_COLUMNS).eqNullSafe(new.dropFields(*AUDIT_COLUMNS)))
         .withColumn("item", F.coalesce(new, old))
-        .select("item.*", change_type.alias("change_type"), old.source_file.alias("previous_file"))
+        .select("item.*", change_type.alias("change_type"))
     )

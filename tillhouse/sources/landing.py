@@ -47,11 +47,6 @@ def stream_landing(
     return reader.parquet(landing_path(source_dir, feed))
 
 
-def newest_landing(rows: DataFrame) -> datetime | None:
-    """When the last of these rows landed, if there are any."""
-    return rows.agg(F.max("file_last_modified")).first()[0]
-
-
 def current_documents(landing: DataFrame) -> DataFrame:
     """The latest delivery of every document, readable or not."""
     return latest_per_key(landing, DOCUMENT_KEY, ["file_last_modified"])

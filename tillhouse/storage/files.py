@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_storage(uri: str) -> tuple[FileSystem, str]:
+    """For tasks: the file system and path of ``Folder.uri``, which is not percent-encoded."""
+    scheme, host, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", uri).groups("")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
+
+
 class Folder:
     """A folder on the cluster's storage, reached with the session's Hadoop configuration."""
 
@@ -19,9 +28,15 @@ class Folder:
         """The path with its file system spelled out, so that it means the same on every machine."""
         return self._fs.makeQualified(self._root).toString()
 
-    def depth(self) -> int:
-        """How many folders down from the root of its file system this one is."""
-        return self._fs.makeQualified(self._root).depth()
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path_class(self._root, name))
+
+    def make(self, name: str) -> None:
+        self._fs.mkdirs(self._path_class(self._root, name))
+
+    def discard(self, name: str) -> None:
+        """Delete an entry that the caller has itself just made."""
+        self._fs.delete(self._path_class(self._root, name), True)
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""

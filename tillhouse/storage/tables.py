@@ -6,30 +6,32 @@ goes to a folder of its own and becomes visible only when a small commit file na
     <table>/data/<write id>/[_partition=<name>/]part-*.parquet
     <table>/commits/<version>.json
 
-A write that stops midway leaves the previous version in place. Nothing is ever deleted, so a job
-can read the version it is replacing. A table has one writer at a time.
+A write that stops midway leaves the previous version in place. No write deletes anything, so a
+job can read the version it is replacing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tillhouse.storage.files import Folder
 
 UNDATED = "undated"
+WHOLE = "all"
 # Whether a new table that is partitioned by a date gets a partition per "month" or per "day".
 GRAIN_SETTING = "spark.tillhouse.partitionGrain"
 
 _NAME_LENGTHS = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
 _PARTITION = "_partition"
-_WHOLE = "all"
+_INDEXED_PAGE_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -47,27 +49,52 @@ class Table:
     """A stored table.
 
     Partitions are the unit of rewriting. ``partition_by`` gives a row's partition as a short name,
-    or as a date, which the table cuts to the grain that it was created with. ``notes`` are recorded
-    with each commit made through this object.
+    or as a date, which the table cuts to the grain that it was created with. As plain text, it
+    names the one partition of all rows written through this object.
+
+    Rows are gathered by partition before a write, or every task would write a file into every
+    partition. Switch ``gather`` off for rows that come grouped or are too many to shuffle.
+    ``index_by`` sorts and indexes the files by some columns. ``notes`` are recorded with each
+    commit made through this object, and ``on_commit`` is called after it. ``journal`` gathers the
+    data folders that are written through it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: Column | None = None,
+        partition_by: Column | str = WHOLE,
         notes: Mapping[str, object] | None = None,
+        gather: bool = True,
+        index_by: Sequence[str] = (),
+        on_commit: Callable[[], None] = lambda: None,
+        journal: set[str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
         self._notes = dict(notes or {})
+        self._gather = gather
+        self._index_by = index_by
+        self._on_commit = on_commit
+        self._journal = set() if journal is None else journal
         self._folder = Folder(spark, path)
+        self._seen = Commit()
 
     def last_commit(self) -> Commit:
-        """The current version, which is 0 and empty if nothing was ever committed."""
-        name = self._folder.last_name("commits/*.json")
-        return Commit(**json.loads(self._folder.read_text(f"commits/{name}"))) if name else Commit()
+        """The current version, which is 0 and empty if nothing was ever committed.
+
+        Versions have no gaps, so the last is found in growing strides, without listing them all.
+        """
+        version, stride = self._seen.version, 1
+        while self._folder.has(_commit_name(version + stride)):
+            version, stride = version + stride, 2 * stride
+        while stride := stride // 2:
+            if self._folder.has(_commit_name(version + stride)):
+                version += stride
+        if version > self._seen.version:
+            self._seen = Commit(**json.loads(self._folder.read_text(_commit_name(version))))
+        return self._seen
 
     def exists(self) -> bool:
         return self.last_commit().version > 0
@@ -101,11 +128,32 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
-        if self._partition_by is None:
-            return [_WHOLE]
-        names = rows.select(self._partition_name(rows)).distinct()
+        if isinstance(self._partition_by, str):
+            return [self._partition_by]
+        names = rows.select(self.partition_name(rows)).distinct()
         return [name for (name,) in names.collect()]
 
+    def partition_name(self, rows: DataFrame) -> Column:
+        if isinstance(self._partition_by, str):
+            return F.lit(self._partition_by)
+        name = self._partition_by.cast("string")
+        if rows.select(self._partition_by).schema[0].dataType != DateType():
+            return name
+        return F.coalesce(F.substring(name, 1, _NAME_LENGTHS[self._grain()]), F.lit(UNDATED))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt so that a partition has as few tasks as its size allows."""
+        labelled = rows.withColumn(_PARTITION, self.partition_name(rows))
+        return labelled.hint("rebalance", F.col(_PARTITION)).drop(_PARTITION)
+
+    def location(self) -> str:
+        """One path pattern that matches the folders of the current version and no others."""
+        folders = [folder for listed in self.last_commit().folders.values() for folder in listed]
+        if not folders:
+            self._folder.make("empty")
+        root = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._folder.uri())
+        return f"{root}/{{{','.join(folders or ['empty'])}}}"
+
     def replace(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the whole table. This is the only write that may change the schema."""
         self._write(rows, None, notes)
@@ -125,15 +173,16 @@ class Table:
         used = {folder.split("/")[1] for folders in listed for folder in folders}
         return [f"{self.path}/data/{n}" for n in self._folder.names("data/*") if n not in used]
 
+    def discard_own_leftovers(self) -> None:
+        """Delete the journal's folders that the current version doesn't need, and no others."""
+        unused = self.unused_folders()
+        for folder in self._journal:
+            if f"{self.path}/{folder}" in unused:
+                self._folder.discard(folder)
+
     def _grain(self) -> str:
         return self.last_commit().grain or self.spark.conf.get(GRAIN_SETTING, "month")
 
-    def _partition_name(self, rows: DataFrame) -> Column:
-        name = self._partition_by.cast("string")
-        if rows.select(self._partition_by).schema[0].dataType != DateType():
-            return name
-        return F.coalesce(F.substring(name, 1, _NAME_LENGTHS[self._grain()]), F.lit(UNDATED))
-
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = self.spark.range(1).select(F.lit(None).cast(schema).alias("row"))
         return nulls.select("row.*").limit(0)
@@ -153,19 +202,37 @@ class Table:
             {**previous.notes, **self._notes, **notes},
             self._grain(),
         )
-        self._folder.publish_text(f"commits/{commit.version:012d}.json", json.dumps(asdict(commit)))
+        self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+        self._on_commit()
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
-        if self._partition_by is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {_WHOLE: folder}
-        labelled = rows.withColumn(_PARTITION, self._partition_name(rows))
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        self._journal.add(folder)
+        if isinstance(self._partition_by, str):
+            self._writer(rows).parquet(f"{self.path}/{folder}")
+            return {self._partition_by: folder}
+        rows = self.gathered(rows) if self._gather else rows
+        labelled = rows.withColumn(_PARTITION, self.partition_name(rows))
+        self._writer(labelled, _PARTITION).parquet(f"{self.path}/{folder}")
         written = self._folder.names(f"{folder}/{_PARTITION}=*")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
 
+    def _writer(self, rows: DataFrame, *partition: str) -> DataFrameWriter:
+        if not self._index_by:
+            return rows.write.partitionBy(*partition)
+        index = {
+            f"parquet.bloom.filter.enabled#{self._index_by[0]}": "true",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            "parquet.page.row.count.limit": _INDEXED_PAGE_ROWS,
+        }
+        ordered = rows.sortWithinPartitions(*partition, *self._index_by)
+        return ordered.write.partitionBy(*partition).options(**index)
+
+
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
 
 def column_types(schema: StructType) -> dict[str, str]:
     """The type of every column by name, whatever the columns' order and nullability."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import materialize
 from tillhouse.sources.records import FILE_ORDER
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.tables import Table
 
 # These columns identify a delivered record, and order it among all others.
@@ -29,7 +30,7 @@ def settle(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return materialize(rows.hint("rebalance"), spark)
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
+def has_batch(table: Table | KeyedTable, batch_id: int) -> bool:
     """Whether a table committed this batch before a stop. Only the last batch is ever replayed."""
     return table.last_commit().notes.get("batch") == batch_id
 

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.bronze.documents import file_date, upsert_documents
+from tillhouse.bronze.documents import upsert_documents
 from tillhouse.schedule import Run
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.batches import has_batch, start_batches
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def start_bronze_upsert(
-    landing: DataFrame, table_path: str, interval: str | None = None
+    landing: DataFrame,
+    table: Table,
+    interval: str | None = None,
+    clock: Callable[[], datetime] = utc_now,
+    screen: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Upsert a feed's documents as they land. An older delivery never replaces a newer one."""
+    """Upsert a feed's documents as they land. An older delivery never replaces a newer one.
+
+    Each batch passes through ``screen``, and is stamped with the time that ``clock`` gives.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = Table(batch.sparkSession, table_path, file_date(), {"batch": batch_id})
         if not has_batch(table, batch_id):
-            upsert_documents(table, batch, Run(datetime.now(UTC).replace(tzinfo=None)))
+            upsert_documents(table, screen(batch), Run(clock()), batch=batch_id)
 
-    return start_batches(landing, apply_batch, table_path, interval)
+    return start_batches(landing, apply_batch, table.path, interval)

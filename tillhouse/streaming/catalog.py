@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -38,9 +39,12 @@ def start_stream(
     def landing(feed: Feed) -> DataFrame:
         return stream_landing(warehouse.spark, warehouse.source_dir, feed, files_per_batch)
 
+    def load_bronze(feed: Feed) -> StreamingQuery:
+        table, screen = warehouse.table(f"bronze_{feed.name}"), partial(warehouse.screen, feed)
+        return start_bronze_upsert(landing(feed), table, interval, screen=screen)
+
     if name == BRONZE:
-        paths = {feed: warehouse.table(f"bronze_{feed.name}").path for feed in FEEDS}
-        return [start_bronze_upsert(landing(feed), paths[feed], interval) for feed in FEEDS]
+        return [load_bronze(feed) for feed in FEEDS]
     keeper, feeds, models = LIVE_TABLES[name]
     inputs = [*map(landing, feeds), *(warehouse.reusable(model, "*") for model in models)]
     return [keeper(warehouse.spark, warehouse.path(LIVE, name)).start(*inputs, interval)]

@@ -10,9 +10,8 @@ from tillhouse.functions.text import upper_case
 from tillhouse.silver.entities import person_names
 from tillhouse.sources.feeds import CUSTOMERS, raw
 from tillhouse.sources.records import read_records
-from tillhouse.storage.merge import upsert
-from tillhouse.storage.tables import Table
-from tillhouse.streaming.batches import arrival, settle, start_batches
+from tillhouse.storage.keyed import KeyedTable
+from tillhouse.streaming.batches import arrival, start_batches
 
 _CONTACT_FIELDS = [
     "customer_id",
@@ -29,14 +28,12 @@ _CONTACT_FIELDS = [
 class CurrentCustomers:
     """Keeps ``contacts``: per customer, the cleaned record that was modified last.
 
-    The table is hashed into ``buckets``, and a batch rewrites those that its customers fall into.
-    Choose the number by the expected size of the table, and keep it for the table's lifetime.
+    A batch appends just the customers that it changed. Doing so twice changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
-        self._spark, self._folder = spark, folder
-        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-        self.contacts = Table(spark, f"{folder}/contacts", bucket)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        self.contacts = KeyedTable(spark, f"{folder}/contacts", ["customer_id"])
 
     def start(self, customers: DataFrame, interval: str | None = None) -> StreamingQuery:
         precedence = F.struct(CUSTOMERS.value("last_modified_date"), arrival())
@@ -60,5 +57,4 @@ class CurrentCustomers:
         return start_batches(contacts, self._apply_batch, self._folder, interval)
 
     def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        changed = settle(self._spark, batch)
-        upsert(self.contacts, changed, ["customer_id"])
+        self.contacts.put(batch)

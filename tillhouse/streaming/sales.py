@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import start_of_hour
 from tillhouse.functions.keys import hash_first
-from tillhouse.operators.latest import latest_per_key
 from tillhouse.silver.order_items import is_sold
 from tillhouse.silver.orders import with_item_totals
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.records import read_records
-from tillhouse.storage.merge import append_compactly
+from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.batches import arrival, has_batch, settle, start_batches
 
@@ -24,70 +23,71 @@ _MEASURES = ["order_count", "units", "revenue"]
 class HourlyStoreSales:
     """Keeps ``totals``: orders, units and revenue per store and hour.
 
-    An order counts by the record of it that arrived last. ``ledger`` logs what each order has
-    contributed, so that a later record can move the sale or take it back. The totals are corrected
-    by the difference, and no hour is ever summed again from its orders. The stream's state knows
-    which orders were sent more than once and when, so only those days of the ledger are read.
+    An order counts by the record of it that arrived last, so a later record can move the sale or
+    take it back. The totals are corrected by the difference, and no hour is ever summed again. What
+    an order contributed at first comes out of the stream's state together with its new record. Only
+    the few orders that are sent again go into ``ledger``, which is read if they come a third time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self.ledger = Table(spark, f"{folder}/ledger", F.col("landed_on"))
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", ["order_id"])
         self.totals = Table(spark, f"{folder}/totals", F.col("hour_start").cast("date"))
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         fields = ["order_id", "store_id", "order_date", "order_status", "order_items"]
-        landed_on = F.col("file_last_modified").cast("date")
         sold_at = F.when(is_sold(ORDERS.value("order_status")), ORDERS.value("order_date"))
         entry = F.struct(
-            landed_on.alias("landed_on"),
             *ORDERS.values("store_id"),
             start_of_hour(sold_at).alias("hour_start"),
             F.lit(1).cast("bigint").alias("order_count"),
             F.col("total_quantity").alias("units"),
             F.col("total_amount").alias("revenue"),
         )
+        # In a stream this is the time of the batch, and stays the same when that is replayed.
+        batch_time = F.col("batch_time")
         latest = (
             with_item_totals(read_records(orders, ORDERS, fields))
             .withColumns({"order_id": ORDERS.value("order_id"), "entry": entry})
+            .withColumn("batch_time", F.current_timestamp())
             .dropna(subset=["order_id"])
             .groupBy(*hash_first("order_id"))
             .agg(
                 F.max_by("entry", arrival()).alias("entry"),
                 F.count("*").alias("times_sent"),
-                F.collect_set(landed_on).alias("landing_days"),
+                F.min_by("entry", batch_time).alias("first_entry"),
+                (F.min(batch_time) < F.max(batch_time)).alias("was_counted"),
             )
-            .select("order_id", "entry", "times_sent", "landing_days")
         )
         return start_batches(latest, self._apply_batch, self._folder, interval)
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The totals go first, as their correction needs the ledger from before the batch."""
-        changed = settle(self._spark, batch)
-        entries = changed.select("order_id", "entry.*", F.lit(batch_id).alias("batch"))
+        history = F.struct("order_id", "entry", "times_sent", "first_entry", "was_counted")
+        entries = batch.select("entry.*", F.when(F.col("times_sent") > 1, history).alias("resent"))
+        summed = settle(self._spark, _sum_cells(entries, "resent"))
+        resent = summed.where(F.col("resent").isNotNull()).select("resent.*")
         if not has_batch(self.totals, batch_id):
-            corrections = entries
-            if self.ledger.exists():
-                corrections = entries.unionByName(self._reversals(changed))
+            corrections = summed.drop("resent").unionByName(self._reversals(resent))
             self._add_to_totals(corrections.dropna(subset=_CELL), batch_id)
         if not has_batch(self.ledger, batch_id):
-            append_compactly(self.ledger, entries, batch=batch_id)
+            self.ledger.put(resent.select("order_id", "entry"), batch=batch_id)
 
-    def _reversals(self, changed: DataFrame) -> DataFrame:
-        """Entries that cancel what the changed orders have contributed so far."""
-        resent = changed.where(F.col("times_sent") > 1)
-        days = resent.select(F.explode("landing_days").alias("landed_on"))
-        logged = self.ledger.read_around(days).join(resent, "order_id", "left_semi")
-        current = latest_per_key(logged, ["order_id"], ["batch"])
-        return current.withColumns({name: -F.col(name) for name in _MEASURES})
+    def _reversals(self, resent: DataFrame) -> DataFrame:
+        """Entries that cancel what the resent orders have contributed so far."""
+        counted = resent.where("was_counted")
+        thrice = counted.where(F.col("times_sent") > 2).select("order_id")
+        logged = self.ledger.find(thrice, resent.select("order_id", "entry").schema)
+        previous = counted.drop("entry").join(logged, "order_id", "left")
+        entries = previous.withColumn("entry", F.coalesce("entry", "first_entry")).select("entry.*")
+        return entries.withColumns({name: -F.col(name) for name in _MEASURES})
 
     def _add_to_totals(self, corrections: DataFrame, batch_id: int) -> None:
-        changes = settle(self._spark, _sum_cells(corrections))
-        touched = self.totals.partitions_of(changes)
-        stored = self.totals.read_or_empty(changes.schema, touched)
-        totals = _sum_cells(stored.unionByName(changes)).where(F.col("order_count") > 0)
+        touched = self.totals.partitions_of(corrections)
+        stored = self.totals.read_or_empty(corrections.schema, touched)
+        totals = _sum_cells(stored.unionByName(corrections)).where(F.col("order_count") > 0)
         self.totals.replace_partitions(totals, touched, batch=batch_id)
 
 
-def _sum_cells(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_CELL).agg(*(F.try_sum(name).alias(name) for name in _MEASURES))
+def _sum_cells(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*_CELL, *keys).agg(*(F.try_sum(name).alias(name) for name in _MEASURES))

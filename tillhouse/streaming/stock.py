@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.arithmetic import is_true
 from tillhouse.functions.parsing import date_in_name
-from tillhouse.operators.latest import latest_per_key
 from tillhouse.silver.order_items import item_value
 from tillhouse.sources.feeds import ORDERS, PRODUCTS, raw
 from tillhouse.sources.records import read_records
@@ -25,13 +26,15 @@ class LowStockAlerts:
     """Keeps ``alerts``: the snapshots at which a product fell below its reorder level.
 
     A late or corrected snapshot may add, move or withdraw alerts, but only from its own date on.
-    The earlier partitions of ``readings`` contribute just each product's last one.
+    ``openings`` holds, per partition of ``readings``, each product's last reading before it, so no
+    earlier partition is ever read. Only the alerts of the batch's own products are found anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
         day = F.col("snapshot_date")
         self.readings = Table(spark, f"{folder}/readings", day)
+        self.openings = Table(spark, f"{folder}/openings", F.col("period"))
         self.alerts = Table(spark, f"{folder}/alerts", day)
 
     def start(self, products: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -48,11 +51,20 @@ class LowStockAlerts:
         changed = settle(self._spark, batch)
         touched = self.readings.partitions_of(changed)
         upsert(self.readings, changed, _READING_KEY)
-        periods = self.readings.partitions()
-        affected = {period for period in periods if touched and period >= min(touched)}
-        earlier = self.readings.read(periods - affected)
-        context = latest_per_key(earlier, ["product_id"], ["snapshot_date"])
-        self.alerts.replace_partitions(_falls(context, self.readings.read(affected)), affected)
+        opened = [name for name in self.openings.partitions() if touched and name <= min(touched)]
+        first = max(opened, default="")
+        periods = sorted(name for name in self.readings.partitions() if touched and name >= first)
+        context = self.openings.read_or_empty(changed.schema, [first]).drop("period")
+
+        def of_batch(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.join(changed.select("product_id"), "product_id", how)
+
+        alerts = _falls(of_batch(context), of_batch(self.readings.read(periods)))
+        others = of_batch(self.alerts.read_or_empty(alerts.schema, periods), "left_anti")
+        self.alerts.replace_partitions(alerts.unionByName(others), periods)
+        if later := periods[1:]:
+            earlier = context.unionByName(self.readings.read(periods[:-1]))
+            self.openings.replace_partitions(_carried_into(earlier, later), later)
 
 
 class OutOfStockOrders:
@@ -112,6 +124,18 @@ def _stock_reports(products: DataFrame) -> DataFrame:
     )
 
 
+def _carried_into(readings: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """Each reading with every ``period``, a month or a day, that it is the last one before."""
+    day = F.col("snapshot_date")
+    next_day = F.lead(day).over(Window.partitionBy("product_id").orderBy(day))
+
+    def is_opened(period: Column) -> Column:
+        return (day < period.cast("date")) & ~is_true(F.col("next_day") < period.cast("date"))
+
+    opened = F.explode(F.filter(F.lit(list(periods)), is_opened))
+    return readings.withColumn("next_day", next_day).withColumn("period", opened).drop("next_day")
+
+
 def _falls(context: DataFrame, readings: DataFrame) -> DataFrame:
     """The low ``readings`` that don't follow a low one, ``context`` being what came before them."""
     series = Window.partitionBy("product_id").orderBy("snapshot_date")
