@@ -1,21 +1,23 @@
 """How much of its influenced sales a campaign really caused.
 
-Week by week, a campaign's buyers are compared with the customers whom no campaign reached that
-week and who are like them: same loyalty tier, and about as many orders in the weeks before. This
-is coarsened exact matching. It needs only sums per stratum, never pairs of customers.
-
-The feeds show who bought through a campaign, but not who saw it and declined. So the effect can
-only be bracketed. ``incremental_sales`` compares the buyers with similar customers who bought too,
-so a campaign that merely labels purchases earns nothing. ``incremental_sales_ceiling`` compares
-them with all similar customers, and so also credits the campaign with the visit itself.
+Each order that came through a campaign is compared with the orders that came through none, in the
+same week and from customers like its own: same loyalty tier, and about as many orders in the weeks
+before. This is coarsened exact matching. It needs only sums per stratum, never pairs. Orders are
+compared, not weeks of spending, because a week with more orders is more likely to hold a tagged
+one, and would make mere labelling look like an effect.
+
+``incremental_sales`` is thus what a campaign added to the size of orders. Whether it brought the
+visit itself, the orders cannot tell. ``incremental_sales_ceiling`` credits it with that too.
+Where customers were held out from a campaign by chance, ``holdout`` measures its whole effect.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import customer_orders
+from tillhouse.analytics.holdout import holdout_lift, read_audience
 from tillhouse.functions.arithmetic import MONEY_TOTAL, or_zero, percentage, ratio, sum_money
 from tillhouse.gold.marketing import in_campaign_window
 from tillhouse.operators.frames import materialize
@@ -29,25 +31,36 @@ _STRATUM = ["week", "tier", "activity"]
 def campaign_incremental_lift(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Per campaign with known buyers: its influenced sales, and how much of them it caused."""
+    """Per campaign with known buyers: its influenced sales, and how much of them it caused.
+
+    The ``holdout_`` columns are null unless the campaign's audience has a held-out group.
+    """
     warehouse = Warehouse(spark, source_dir, target_dir)
-    campaigns, customers = warehouse.read("silver_campaigns"), warehouse.read("silver_customers")
-    return estimate_lift(customer_orders(warehouse), campaigns, customers)
+    campaigns = warehouse.reusable("silver_campaigns", "campaign_id", "start_date", "end_date")
+    sale = ["customer_id", "campaign_id", "order_date", "total_amount"]
+    orders = materialize(customer_orders(warehouse).select(*sale))
+    matched = estimate_lift(orders, campaigns, warehouse.read("silver_customers"))
+    held_out = holdout_lift(orders, campaigns, read_audience(spark, source_dir))
+    return matched.join(held_out, "campaign_id", "left")
 
 
 def estimate_lift(orders: DataFrame, campaigns: DataFrame, customers: DataFrame) -> DataFrame:
     """Estimate each campaign's effect from orders that have a customer and a date.
 
-    ``matched_sales`` are the influenced sales of the buyers for whom there were similar customers
-    to compare with. The estimates cover those, and are null if there are none. ``standard_error``
-    is a rough one for ``incremental_sales``, from how much those similar customers differ.
+    ``matched_sales`` are the influenced sales of the orders for which there were others to compare
+    with. The estimates cover those, and are null if there are none. ``standard_error`` is that of
+    ``incremental_sales``, and allows for a customer's orders being alike from week to week.
     """
-    windows = campaigns.select("campaign_id", "start_date", "end_date")
+    windows, amount = campaigns.select("campaign_id", "start_date", "end_date"), "total_amount"
     purchases = materialize(
         lookup(orders, windows, ["campaign_id"])
         .withColumn("campaign_id", F.when(in_campaign_window(), F.col("campaign_id")))
         .groupBy("customer_id", F.trunc("order_date", "week").alias("week"), "campaign_id")
-        .agg(F.count("*").alias("orders"), sum_money("total_amount").alias("sales"))
+        .agg(
+            F.count("*").alias("orders"),
+            sum_money(amount).alias("sales"),
+            F.sum(F.pow(amount, 2)).alias("squares"),
+        )
     )
     tiers = materialize(
         customers.select("customer_id", "loyalty_tier")
@@ -56,28 +69,70 @@ def estimate_lift(orders: DataFrame, campaigns: DataFrame, customers: DataFrame)
         .groupBy("customer_id")
         .agg(F.coalesce(F.max("loyalty_tier"), F.lit("")).alias("tier"))
     )
-    weeks = _customer_weeks(purchases).join(tiers, "customer_id")
-    buyers = lookup(purchases.dropna(subset=["campaign_id"]), weeks, ["customer_id", "week"])
-    matched = lookup(buyers, _baselines(weeks, tiers), _STRATUM)
-    has_peers = F.col("buyer_baseline").isNotNull()
-    # Campaigns that reached a buyer in the same week share the credit by their orders.
-    share = F.col("orders") / F.col("campaign_orders")
-
-    def excess_over(baseline: str) -> Column:
-        # A buyer's whole spend counts, so purchases that only moved into the campaign cancel out.
-        excess = (F.col("spend") - F.col(baseline)) * share
-        return F.sum(F.when(has_peers, excess)).try_cast(MONEY_TOTAL)
-
-    variance = F.sum(share * share * F.col("buyer_variance"))
-    matched_sales = or_zero(sum_money(F.when(has_peers, F.col("sales"))))
-    return matched.groupBy("campaign_id").agg(
-        F.count_distinct("customer_id").alias("buyers"),
-        sum_money("sales").alias("influenced_sales"),
-        matched_sales.alias("matched_sales"),
-        excess_over("buyer_baseline").alias("incremental_sales"),
-        F.sqrt(variance).alias("standard_error"),
-        percentage(excess_over("buyer_baseline"), matched_sales).alias("incremental_percentage"),
-        excess_over("customer_baseline").alias("incremental_sales_ceiling"),
+    weeks = materialize(_customer_weeks(purchases).join(tiers, "customer_id"))
+    placed = lookup(purchases, weeks, ["customer_id", "week"])
+    is_tagged = F.col("campaign_id").isNotNull()
+    usual_orders = _order_baselines(placed.where(~is_tagged))
+    peers = usual_orders.join(_spend_baselines(weeks, tiers), _STRATUM)
+    matched = materialize(lookup(placed.where(is_tagged), peers, _STRATUM))
+    totals, errors = _totals(matched), _independent_variances(matched)
+
+    # The buyers show by how much repeat customers inflate the variance, their peers' included.
+    variance = F.col("own_variance") + F.col("peer_variance")
+    share = percentage(F.col("incremental_sales"), F.col("matched_sales"))
+    inflation = F.greatest(ratio(F.col("buyer_variance"), F.col("own_variance")), F.lit(1))
+    return totals.join(errors, "campaign_id").select(
+        "campaign_id",
+        "buyers",
+        "influenced_sales",
+        "matched_sales",
+        "incremental_sales",
+        F.sqrt(inflation * variance).alias("standard_error"),
+        share.alias("incremental_percentage"),
+        "incremental_sales_ceiling",
+    )
+
+
+def _totals(matched: DataFrame) -> DataFrame:
+    """Sums per buyer first, as buyers are what varies independently."""
+    has_peers, orders, excess = F.col("order_mean").isNotNull(), F.col("orders"), F.col("excess")
+    # Campaigns that reached a buyer in the same week share its spend by their orders.
+    visits = (F.col("spend") - F.col("spend_mean")) * orders / F.col("campaign_orders")
+    per_order = F.sum(excess) / F.sum(orders)
+    explained = per_order * (2 * F.sum(excess * orders) - per_order * F.sum(orders**2))
+    scatter = F.sum(excess**2) - explained
+    return (
+        matched.groupBy("campaign_id", "customer_id")
+        .agg(
+            sum_money("sales").alias("sales"),
+            sum_money(F.when(has_peers, F.col("sales"))).alias("matched"),
+            F.sum(F.when(has_peers, orders)).alias("orders"),
+            F.sum(F.col("sales") - orders * F.col("order_mean")).alias("excess"),
+            F.sum(F.when(has_peers, visits)).alias("ceiling"),
+        )
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("buyers"),
+            sum_money("sales").alias("influenced_sales"),
+            or_zero(sum_money("matched")).alias("matched_sales"),
+            F.sum(excess).try_cast(MONEY_TOTAL).alias("incremental_sales"),
+            F.sum("ceiling").try_cast(MONEY_TOTAL).alias("incremental_sales_ceiling"),
+            scatter.alias("buyer_variance"),
+        )
+    )
+
+
+def _independent_variances(matched: DataFrame) -> DataFrame:
+    """If all orders were independent: the variance of a campaign's own, and of their baselines."""
+    own = F.col("orders") * F.col("order_variance")
+    return (
+        matched.groupBy("campaign_id", *_STRATUM, "order_variance", "peer_orders")
+        .agg(F.sum("orders").alias("orders"))
+        .groupBy("campaign_id")
+        .agg(
+            F.sum(own).alias("own_variance"),
+            F.sum(own * F.col("orders") / F.col("peer_orders")).alias("peer_variance"),
+        )
     )
 
 
@@ -100,24 +155,26 @@ def _customer_weeks(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _baselines(weeks: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Per stratum, the mean spend of its unreached customers: of all, and of those who bought."""
+def _order_baselines(untagged: DataFrame) -> DataFrame:
+    """Per stratum, the number, mean and variance of the orders that came through no campaign."""
+    count, total = F.sum("orders"), F.sum(F.col("sales").cast("double"))
+    scatter = F.greatest(F.sum("squares") - total * total / count, F.lit(0))
+    return untagged.groupBy(*_STRATUM).agg(
+        count.alias("peer_orders"),
+        (total / count).alias("order_mean"),
+        ratio(scatter, count - 1).alias("order_variance"),
+    )
+
+
+def _spend_baselines(weeks: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per stratum, the mean spend of all customers whom no campaign reached, idle ones included."""
     reached, is_dormant = F.col("campaign_orders").isNotNull(), F.col("activity") == 0
-    peer_spend = F.when(~reached, F.col("spend"))
     strata = weeks.groupBy(*_STRATUM).agg(
         F.count_if(~is_dormant).alias("active"),
         F.count_if(reached).alias("reached"),
-        F.count(peer_spend).alias("peer_buyers"),
-        sum_money(peer_spend).alias("peer_spend"),
-        F.var_samp(peer_spend).alias("peer_variance"),
+        sum_money(F.when(~reached, F.col("spend"))).alias("peer_spend"),
     )
     all_active = F.sum("active").over(Window.partitionBy("week", "tier"))
     size = F.when(is_dormant, F.col("count") - all_active).otherwise(F.col("active"))
-    # A buyer's own spend varies, and all the stratum's buyers share the error of its baseline.
-    variance = F.col("peer_variance") * (1 + ratio(F.col("reached"), F.col("peer_buyers")))
-    return strata.join(tiers.groupBy("tier").count(), "tier").select(
-        *_STRATUM,
-        ratio(F.col("peer_spend"), size - F.col("reached")).alias("customer_baseline"),
-        ratio(F.col("peer_spend"), F.col("peer_buyers")).alias("buyer_baseline"),
-        variance.alias("buyer_variance"),
-    )
+    mean = ratio(F.col("peer_spend"), size - F.col("reached")).alias("spend_mean")
+    return strata.join(tiers.groupBy("tier").count(), "tier").select(*_STRATUM, mean)
