@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, rows, run_sql
+from tests.support import delivery, frame, rows, run_sql, write_logs
 from tillhouse.analytics import sketches
 from tillhouse.analytics.baskets import mine_product_sets
+from tillhouse.analytics.customers import customer_orders
+from tillhouse.analytics.holdout import AUDIENCE_SCHEMA, holdout_lift
 from tillhouse.analytics.lift import campaign_incremental_lift, estimate_lift
 from tillhouse.crosscheck import standalone_sql
 from tillhouse.plans.warehouse import Warehouse
@@ -134,3 +137,68 @@ def test_lift_accounts_for_all_influenced_sales_of_known_buyers(spark, built):
     expected = run_sql(built.source_dir, standalone_sql("influenced", {"influenced": influenced}))
     lift = campaign_incremental_lift(spark, built.source_dir, built.target_dir)
     assert rows(lift, "campaign_id", "buyers", "influenced_sales") == rows(expected)
+
+
+def assert_lift_is_unbiased(spark, orders, draw, effect: int) -> None:
+    """Tags a third of the orders with a placebo, and a third with one that adds ``effect``."""
+    tag = F.array(F.lit(None), F.lit("PLACEBO"), F.lit("REAL"))[F.pmod(F.xxhash64(draw), F.lit(3))]
+    amount = F.col("total_amount") + F.when(tag == "REAL", effect).otherwise(0)
+    tagged = orders.withColumns({"campaign_id": tag, "total_amount": amount})
+    always = [(name, date.min, date.max) for name in ("PLACEBO", "REAL")]
+    campaigns = frame(spark, always, "campaign_id string, start_date date, end_date date")
+    customers = frame(spark, [], "customer_id string, loyalty_tier string")
+    lift = estimate_lift(tagged, campaigns, customers)
+    placebo, real = rows(lift, "campaign_id", "incremental_sales", "standard_error")
+    planted = effect * tagged.where("campaign_id = 'REAL'").count()
+    assert abs(placebo[1]) < 3 * placebo[2]
+    assert abs(real[1] - planted) < 3 * real[2] < planted
+
+
+@pytest.mark.parametrize("draw", ["order_id", "customer_id"])
+def test_lift_is_unbiased_when_customers_order_often_and_differ(spark, draw):
+    chance, purchases = random.Random(5), []
+    for customer in range(900):
+        level = chance.randrange(50, 250)
+        for _ in range(chance.randrange(1, 60)):
+            day = date(2024, 5, 1) + timedelta(chance.randrange(70))
+            purchases.append((len(purchases), str(customer), day, level + chance.randrange(40)))
+    schema = "order_id int, customer_id string, order_date date, total_amount int"
+    assert_lift_is_unbiased(spark, frame(spark, purchases, schema), draw, effect=40)
+
+
+def test_lift_is_unbiased_on_the_generated_orders(spark, data_dir):
+    warehouse = Warehouse(spark, f"{data_dir}/sf0.1")
+    warehouse.build("silver_orders")
+    assert_lift_is_unbiased(spark, customer_orders(warehouse), "order_id", effect=60)
+
+
+def test_held_out_customers_are_compared_within_their_segment(spark):
+    day = date(2024, 5, 8)
+    # Per customer: segment, whether held out, and spend in the window.
+    members = {
+        "a": ("frequent", False, 130),
+        "b": ("frequent", False, 110),
+        "c": ("frequent", True, 100),
+        "d": ("rare", False, 8),
+        "e": ("rare", True, 10),
+        "f": ("rare", True, 0),
+        "g": ("nobody held out", False, 999),
+        "in both groups": ("rare", False, 999),
+    }
+    entries = [("C ", name, segment, held) for name, (segment, held, _) in members.items()]
+    entries += [entries[0], ("C", "in both groups", "rare", True), ("C", "h", "rare", None)]
+    audience = frame(spark, [(n, *entry) for n, entry in enumerate(entries)], AUDIENCE_SCHEMA)
+    spends = [(name, day, spend) for name, (_, _, spend) in members.items() if spend]
+    spends.append(("f", date(2024, 5, 9), 500))
+    orders = frame(spark, spends, "customer_id string, order_date date, total_amount int")
+    window = [("C", day, day)]
+    campaigns = frame(spark, window, "campaign_id string, start_date date, end_date date")
+    lift = holdout_lift(orders, campaigns, audience)
+    assert rows(lift, "campaign_id", "holdout_recipients", "holdout_lift") == [("C", 3, 2 * 20 + 3)]
+
+
+def test_a_huge_quantile_is_an_amount_that_occurs(spark, tmp_path):
+    item = {"quantity": 1001, "unit_price": "1234567890123456.79"}
+    log = [delivery("orders", [{"order_id": "O", "order_items": [item]}], "a", "2024-05-01")]
+    quantiles = sketches.approx_order_value_quantiles(spark, write_logs(tmp_path, orders=log))
+    assert rows(quantiles, "p50", "p99") == [(1001 * Decimal(item["unit_price"]),) * 2] * 2

@@ -3,6 +3,7 @@
 Sets are mined level by level (Agrawal and Srikant, 1994): only frequent products are paired, and
 a triple is only counted where all three of its pairs are frequent. FP-growth would not do here,
 as it cannot stop at triples and twenty like bulk orders have exponentially many frequent subsets.
+Products are counted by number, and the frequent pairs are rows that occurrences are joined with.
 
 A long basket would still have very many pairs, nearly all of them rare. So a product is taken out
 of its long baskets unless it is frequent among those alone. Any frequent set with such a product
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import sold_items
 from tillhouse.operators.frames import materialize
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stored_for_join
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import shuffle_width
 
@@ -50,6 +51,7 @@ def mine_product_sets(items: DataFrame, least_baskets: int, long_basket: int = 6
         contents.groupBy("product_id")
         .agg(F.count("*").alias("support"), F.count_if("is_long").alias("long_support"))
         .where(F.col("support") >= least_baskets)
+        .withColumn("code", F.monotonically_increasing_id())
     )
     frequent = lookup(contents, products, ["product_id"], "inner")
     rare_when_long = F.col("long_support").between(1, least_baskets - 1)
@@ -58,60 +60,61 @@ def mine_product_sets(items: DataFrame, least_baskets: int, long_basket: int = 6
         F.bool_or(rare_when_long), F.bool_or(F.col("long_support") >= least_baskets)
     ).first()
 
-    def frequent_sets(occurrences: DataFrame) -> DataFrame:
-        counts = _count_sets(occurrences)
+    def frequent_sets(occurrences: DataFrame, *members: str) -> DataFrame:
+        summed = occurrences.groupBy(*members).agg(F.sum("basket_count").alias("basket_count"))
+        counts = summed.select(F.array(*members).alias("members"), "basket_count")
         if any_taken_out:
             long_contents = frequent.where("is_long").withColumn("taken_out", is_taken_out)
             counts = _add_long_baskets(materialize(counts), long_contents, least_baskets)
         return counts.where(F.col("basket_count") >= least_baskets)
 
-    firsts = _take_next(materialize(_rarest_first(frequent.where(~is_taken_out))))
-    if any_left_long:
-        firsts = _spread_long(firsts, long_basket)
-    pairs = materialize(frequent_sets(_take_next(firsts)))
-    partners = pairs.groupBy(F.col("members")[0].alias("last")).agg(
-        F.collect_list(F.col("members")[1]).alias("partners")
+    def pairs_within(lists: DataFrame, one: str, other: str) -> DataFrame:
+        started = _take_next(lists, one)
+        if any_left_long:
+            started = _spread_long(started, long_basket)
+        return started.withColumn(other, F.explode("rest")).drop("rest")
+
+    def where_frequent(occurrences: DataFrame, *pair: str) -> DataFrame:
+        known = pairs.select(*(F.col("members")[at].alias(name) for at, name in enumerate(pair)))
+        return occurrences.join(known, list(pair), "left_semi")
+
+    in_pairs = pairs_within(materialize(_distinct_baskets(frequent.where(~is_taken_out))), "a", "b")
+    pairs = stored_for_join(frequent_sets(in_pairs, "a", "b"))
+    # What follows a product in one basket and is frequent with it; no longer than that basket.
+    followers = (
+        where_frequent(in_pairs, "a", "b")
+        .groupBy("basket", "basket_count", "a")
+        .agg(F.sort_array(F.collect_list("b")).alias("rest"))
     )
-    triples = frequent_sets(_take_partner(_take_partner(firsts, partners), partners))
+    in_triples = where_frequent(pairs_within(followers, "b", "c"), "b", "c")
+    triples = frequent_sets(in_triples, "a", "b", "c")
     return _with_lift(pairs.unionByName(triples), products, baskets)
 
 
-def _rarest_first(contents: DataFrame) -> DataFrame:
-    """Distinct baskets with their multiplicity, as sets without members and the ``rest`` to pick.
-
-    With the rarest product first, a best seller is followed by few others and has few partners.
-    """
-    ordered = F.array_sort(F.collect_list(F.struct("support", "product_id"))).product_id
+def _distinct_baskets(contents: DataFrame) -> DataFrame:
+    """Each distinct ``basket`` with its multiplicity, and its codes in order as the ``rest``."""
     return (
         contents.groupBy("order_id")
-        .agg(ordered.alias("rest"))
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
         .where(F.array_size("rest") > 1)
         .groupBy("rest")
-        .agg(F.count("*").alias("basket_count"), F.array().cast("array<string>").alias("members"))
+        .agg(F.count("*").alias("basket_count"))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
 
 
-def _spread_long(sets: DataFrame, long_basket: int) -> DataFrame:
-    """Share out the sets with a long rest, so that no single task works through a long basket."""
-    is_long = F.array_size("rest") > long_basket
-    spread = sets.where(is_long).repartition(shuffle_width(sets.sparkSession), "last")
-    return sets.where(~is_long).unionByName(spread)
-
-
-def _take_next(sets: DataFrame) -> DataFrame:
-    """Extend each set by each product of its rest; what follows that product is the new rest."""
-    return sets.select("*", F.posexplode("rest").alias("index", "next")).select(
-        "basket_count",
-        F.col("next").alias("last"),
-        F.array_append("members", F.col("next")).alias("members"),
-        F.slice("rest", F.col("index") + 2, F.array_size("rest")).alias("rest"),
-    )
+def _spread_long(lists: DataFrame, long_basket: int) -> DataFrame:
+    """Share out the lists with a long rest, so that no task gets a whole basket or product."""
+    is_long, keys = F.array_size("rest") > long_basket, lists.drop("rest").columns
+    spread = lists.where(is_long).repartition(shuffle_width(lists.sparkSession), *keys)
+    return lists.where(~is_long).unionByName(spread)
 
 
-def _take_partner(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """Like :func:`_take_next`, among the products that are frequent with the last member."""
-    extensible = lookup(sets.where(F.array_size("rest") > 0), partners, ["last"], "inner")
-    return _take_next(extensible.withColumn("rest", F.array_intersect("rest", "partners")))
+def _take_next(lists: DataFrame, name: str) -> DataFrame:
+    """A row for each product of the rest; what follows that product is the new rest."""
+    taken = lists.select("*", F.posexplode("rest").alias("index", name))
+    following = F.slice("rest", F.col("index") + 2, F.array_size("rest"))
+    return taken.withColumn("rest", following).drop("index")
 
 
 def _count_sets(occurrences: DataFrame) -> DataFrame:
@@ -122,18 +125,18 @@ def _add_long_baskets(counts: DataFrame, long_contents: DataFrame, least_baskets
     """Add the baskets that hold a set but had one of its members taken out."""
     taken_from = (
         long_contents.where("taken_out")
-        .groupBy("product_id")
+        .groupBy("code")
         .agg(F.collect_list("order_id").alias("orders"))
     )
     searches = (
-        lookup(_by_member(counts), taken_from, ["product_id"], "inner")
+        lookup(_by_member(counts), taken_from, ["code"], "inner")
         .groupBy("members", "basket_count")
         .agg(F.array_distinct(F.flatten(F.collect_list("orders"))).alias("orders"))
         .where(F.col("basket_count") + F.array_size("orders") >= least_baskets)
         .select("members", F.explode("orders").alias("order_id"))
     )
     found = (
-        lookup(_by_member(searches), long_contents, ["order_id", "product_id"], "left_semi")
+        lookup(_by_member(searches), long_contents, ["order_id", "code"], "left_semi")
         .groupBy("members", "order_id")
         .count()
         .where(F.col("count") == F.array_size("members"))
@@ -144,12 +147,15 @@ def _add_long_baskets(counts: DataFrame, long_contents: DataFrame, least_baskets
 
 def _with_lift(sets: DataFrame, products: DataFrame, baskets: DataFrame) -> DataFrame:
     total = baskets.agg(F.count("*")).scalar()
-    ids = F.array_sort("members")
+    ids = F.col("ids")
     lift = F.col("basket_count") * F.pow(total, F.array_size(ids) - 1) / F.col("supports")
     return (
-        lookup(_by_member(sets), products, ["product_id"])
+        lookup(_by_member(sets), products, ["code"])
         .groupBy("members", "basket_count")
-        .agg(F.product("support").alias("supports"))
+        .agg(
+            F.product("support").alias("supports"),
+            F.sort_array(F.collect_list("product_id")).alias("ids"),
+        )
         .select(
             *(F.get(ids, index).alias(f"product_{index + 1}") for index in range(3)),
             "basket_count",
@@ -159,4 +165,4 @@ def _with_lift(sets: DataFrame, products: DataFrame, baskets: DataFrame) -> Data
 
 
 def _by_member(sets: DataFrame) -> DataFrame:
-    return sets.withColumn("product_id", F.explode("members"))
+    return sets.withColumn("code", F.explode("members"))

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import or_zero
+from tillhouse.functions.arithmetic import MONEY_TOTAL, or_zero
 from tillhouse.functions.dates import start_of_month
 from tillhouse.gold.marketing import in_campaign_window
 from tillhouse.operators.frames import literal_rows, union_labelled
@@ -24,6 +24,7 @@ _REACH_PRECISION = 14
 # A quantile's rank is off by at most this share of the rows.
 _RANK_ERROR = 0.001
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_EXACT_AS_DOUBLE = 10**13
 
 
 def approx_campaign_reach(
@@ -71,7 +72,8 @@ def approx_order_value_quantiles(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """The median and the upper quantiles of the order value, per store and for the whole chain."""
-    orders = Warehouse(spark, source_dir, target_dir).read("silver_orders")
+    warehouse = Warehouse(spark, source_dir, target_dir)
+    orders = warehouse.reusable("silver_orders", "order_id", "store_id", "total_amount")
     scoped = (
         orders.dropna(subset=["order_id"])
         .withColumn("scope", F.explode(F.lit(["store", "all"])))
@@ -80,15 +82,24 @@ def approx_order_value_quantiles(
     )
     # This row has no order and no amount. It makes the chain appear even if it has no orders.
     chain = literal_rows(spark, [{"scope": "all"}])
-    values = F.percentile_approx("total_amount", list(_QUANTILES.values()), round(1 / _RANK_ERROR))
-    return (
+    amount, group = F.col("total_amount"), ["scope", "store_id"]
+    rounded = amount.cast("double")
+    values = F.percentile_approx(rounded, list(_QUANTILES.values()), round(1 / _RANK_ERROR))
+    estimates = (
         scoped.unionByName(chain, allowMissingColumns=True)
-        .groupBy("scope", "store_id")
-        .agg(
-            F.count("order_id").alias("order_count"),
-            *(values[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
+        .groupBy(*group)
+        .agg(F.count("order_id").alias("order_count"), values.alias("values"))
+        .select(*group, "order_count", F.posexplode_outer("values").alias("index", "estimate"))
     )
+    # The summary holds doubles, which lose the cents of huge amounts. Those are looked up again.
+    huge = scoped.where(~amount.between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE))
+    originals = huge.groupBy(*group, rounded.alias("estimate")).agg(F.min(amount).alias("original"))
+    value = F.coalesce("original", F.col("estimate").try_cast(MONEY_TOTAL))
+    quantiles = [
+        F.max(F.when(F.col("index") == at, value)).alias(name) for at, name in enumerate(_QUANTILES)
+    ]
+    exact = lookup(estimates, originals, [*group, "estimate"], match_nulls=True)
+    return exact.groupBy(*group, "order_count").agg(*quantiles)
 
 
 def approx_frequent_products(
