@@ -6,14 +6,13 @@ import json
 
 import pytest
 
-from tests.support import assert_distributed, assert_same_table, rows, run_sql
+from tests.support import assert_same_table, only_distributed_steps, rows, run_sql
 from tillhouse.analytics import baskets, campaigns, customers, operations, sales, stock
 from tillhouse.bronze.documents import AUDIT_COLUMNS
 from tillhouse.crosscheck import library_queries, standalone_sql
-from tillhouse.plans import loads, models
+from tillhouse.plans import erasure, loads, models
 from tillhouse.plans.refresh import run_log
-from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality import fields, freshness, monitors, reconciliation, records
+from tillhouse.quality import fields, freshness, gate, monitors, reconciliation, records
 
 TABLES = [name for name in library_queries() if name.startswith(("silver_", "dim_", "fact_"))]
 
@@ -29,6 +28,7 @@ JOBS_ON_STORED_TABLES = [
     models.rpt_supply_timeliness,
     models.quality_tests_silver,
     models.quality_tests_gold,
+    gate.warehouse_quality_gate,
     records.bad_input_quarantine,
     fields.text_standardization,
     fields.contact_validation,
@@ -50,6 +50,7 @@ JOBS_ON_STORED_TABLES = [
     stock.daily_stock_filled,
     stock.low_stock_episodes,
     stock.product_reorder_plan,
+    stock.inventory_aging,
     customers.order_purchase_flags,
     customers.customer_rfm_quartiles,
     customers.customer_cohort_retention,
@@ -70,6 +71,7 @@ JOBS_ON_FEEDS = [
     loads.products_history_schema_sync,
     loads.order_items_incremental_merge,
     loads.inventory_fact_backfill,
+    erasure.customer_data_erasure,
     freshness.source_freshness,
     monitors.feed_schema_drift,
     monitors.feed_volume_anomalies,
@@ -91,21 +93,17 @@ def test_stored_table(built, name):
     assert_same_table(built.table(name).read().drop(*AUDIT_COLUMNS), stated(built.source_dir, name))
 
 
-@pytest.mark.parametrize("name", TABLES)
-def test_table_is_derived_without_a_bottleneck(spark, hostile_feeds, name):
-    assert_distributed(Warehouse(spark, hostile_feeds).read(name))
-
-
 @pytest.mark.parametrize("job", JOBS_ON_STORED_TABLES)
 def test_job_on_a_built_warehouse(spark, built, job):
-    result = job(spark, built.source_dir, built.target_dir)
-    assert_distributed(result)
-    assert_same_table(result, stated(built.source_dir, job.__name__))
+    with only_distributed_steps(spark):
+        result = job(spark, built.source_dir, built.target_dir)
+        assert_same_table(result, stated(built.source_dir, job.__name__))
 
 
 @pytest.mark.parametrize("job", JOBS_ON_FEEDS)
 def test_job_straight_from_the_feeds(spark, hostile_feeds, job):
-    assert_same_table(job(spark, hostile_feeds), stated(hostile_feeds, job.__name__))
+    with only_distributed_steps(spark):
+        assert_same_table(job(spark, hostile_feeds), stated(hostile_feeds, job.__name__))
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,7 @@ from tillhouse.functions.dates import days_between
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schedule import LATEST_RUN
-from tillhouse.silver.order_items import is_sold
+from tillhouse.silver.order_items import daily_sales, is_sold
 
 
 def product_price_periods(
@@ -54,6 +54,52 @@ def daily_stock_filled(
     )
 
 
+def inventory_aging(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Value each product's last known stock first in, first out, and show how old each part is.
+
+    A reading receives its rise in stock plus what was sold since the one before, at its own cost.
+    The oldest units leave first, so the last stock consists of the newest receipts.
+    """
+    warehouse = Warehouse(spark, source_dir, target_dir)
+    day, stock, received, units = F.col("day"), F.col("stock"), F.col("received"), "decimal(20,0)"
+
+    def not_negative(number: Column) -> Column:
+        return F.greatest(number, F.lit(0))
+
+    def rise(number: Column) -> Column:
+        return number - F.lag(number).over(_series(day))
+
+    readings = _readings(warehouse).dropna(subset=["stock_quantity"])
+    stocks = readings.withColumn("stock", not_negative(F.col("stock_quantity")).cast(units))
+    sales = (
+        daily_sales(warehouse.read("silver_order_items"))
+        .groupBy("product_id", F.col("order_date").alias("day"))
+        .agg(F.sum(F.col("sold_quantity").cast(units)).alias("sold"))
+    )
+    newest_first = _series(day.desc())
+    left_for_it = F.first(stock).over(newest_first) - F.sum(received).over(newest_first) + received
+    delivered = F.coalesce(rise(stock) + not_negative(rise(F.col("sold"))), stock)
+    return (
+        stocks.unionByName(sales, allowMissingColumns=True)
+        .withColumn("sold", or_zero(F.sum("sold").over(_series(day))))
+        .where(stock.isNotNull())
+        .withColumn("received", not_negative(delivered))
+        .withColumn("remaining_quantity", F.least(received, left_for_it).try_cast("bigint"))
+        .withColumn("age_days", F.datediff(F.first(day).over(newest_first), day))
+        .where(F.col("remaining_quantity") > 0)
+        .select(
+            "product_id",
+            day.alias("received_date"),
+            F.col("cost_price").alias("unit_cost"),
+            "remaining_quantity",
+            extended_amount("remaining_quantity", "cost_price").alias("remaining_value"),
+            "age_days",
+        )
+    )
+
+
 def low_stock_episodes(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
