@@ -11,19 +11,20 @@ Only built-in functions are used.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from string import ascii_uppercase
+from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind, indices, row_key, text_or_empty, unused_name, with_findings
+from tillhouse.functions.arrays import bind
+from tillhouse.llm.columns import row_key, text_or_empty, unused_name, with_findings
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import BROADCAST_BYTES, stored_for_join
 
-# Digits, small ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks listed characters up in a table, whereas it tests
+# ranges one by one.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 # A pick is one long: a k-gram's hash above its position. The least is then the leftmost minimum.
 _POSITION_BITS = 30
@@ -60,9 +61,7 @@ def find_contamination(
             F.coalesce(_reaches(found, min_percent), F.lit(False)).alias("contaminated"),
         )
 
-    # Words are counted as they stand, since changing their case would not change their number.
-    any_case = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-    n_words = F.regexp_count(text_or_empty(text_column), F.lit(any_case)).cast("long")
+    n_words = F.size(_split(text_or_empty(text_column))).cast("long")
     key = row_key(id_column, text_column)
     return with_findings(
         docs.withColumn("n_words", n_words), key, overlaps, outputs, broadcast_bytes
@@ -89,30 +88,49 @@ def drop_contaminated(
 def winnow(words: Column, guarantee: int) -> Column:
     """The picks of an array of words. Any ``guarantee`` consecutive words decide one of them."""
     gram = (guarantee + 1) // 2
-    reach = guarantee - gram + 1
+    hashes = _sliding(
+        F.transform(words, lambda word: F.xxhash64(word)),
+        gram,
+        lambda left, right, width: F.shiftleft(left, width).bitwiseXOR(right),
+    )
+    picks = F.transform(hashes, lambda one, at: F.shiftleft(one, _POSITION_BITS).bitwiseOR(at))
+    minima = _sliding(
+        picks,
+        guarantee - gram + 1,
+        lambda left, right, _: F.call_function("if", left < right, left, right),
+    )
+    return F.array_compact(F.array_distinct(minima))
 
-    def pick(at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.slice(words, at + 1, gram)), _POSITION_BITS).bitwiseOR(at)
 
-    def minima(picks: Column) -> Column:
-        starts = indices(F.size(picks) - reach + 1)
-        return F.transform(starts, lambda at: F.array_min(F.slice(picks, at + 1, reach)))
+def _sliding(
+    values: Column, width: int, combine: Callable[[Column, Column, int], Column]
+) -> Column:
+    """Each run of ``width`` values as one, built from two halves that may overlap.
 
-    return F.array_distinct(bind(F.transform(indices(F.size(words) - gram + 1), pick), minima))
+    That takes log(width) passes over the array. Runs that would pass its end give null.
+    """
+    if width == 1:
+        return values
+    half = (width + 1) // 2
+    return bind(
+        _sliding(values, half, combine),
+        lambda runs: F.transform(
+            runs, lambda run, at: combine(run, F.get(runs, at + (width - half)), half)
+        ),
+    )
 
 
 def _reaches(overlap: Column, min_percent: int) -> Column:
     return 100 * overlap["n_hit"] >= min_percent * overlap["n_words"]
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _words(text_column: str) -> Column:
-    """Only A-Z are lower-cased. Replacing each is several times faster than ``translate``."""
-    lowered = reduce(
-        lambda text, capital: F.replace(text, F.lit(capital), F.lit(capital.lower())),
-        ascii_uppercase,
-        text_or_empty(text_column),
-    )
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """Only A-Z are lower-cased."""
+    return _split(F.translate(text_or_empty(text_column), ascii_uppercase, ascii_lowercase))
 
 
 def _overlaps(
