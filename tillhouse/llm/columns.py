@@ -14,35 +14,6 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once.
-
-    An expression that is named inside an array function is otherwise computed for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def indices(count: Column) -> Column:
-    """0 to ``count`` - 1, and nothing if ``count`` is not positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
-def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array, in log n passes that each add the value 2^pass places back."""
-
-    def add_earlier(totals: Column, step: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(
-            totals, lambda total, at: total + F.coalesce(F.get(totals, at - distance), F.lit(0))
-        )
-
-    def accumulate(values: Column) -> Column:
-        passes = F.ceil(F.log2(F.size(values) + 1)).cast("int")
-        return F.aggregate(indices(passes), values, add_earlier)
-
-    return bind(numbers, accumulate)
-
-
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import indices
+from tillhouse.functions.arrays import indices
 from tillhouse.operators.joins import lookup, stored_for_join
 from tillhouse.session import shuffle_width
 
@@ -75,7 +75,7 @@ def near_links(
     )
     # Both ends of a pair find each other, so the greater one reports it.
     neighbours = F.filter(
-        "members", lambda other: (other < own) & (F.bit_count(own.bitwiseXOR(other)) <= max_distance)
+        "members", lambda one: (one < own) & (F.bit_count(own.bitwiseXOR(one)) <= max_distance)
     )
     return (
         lookup(probes, index, ["bucket", "block"], "inner")

@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind, indices, row_key, with_findings
+from tillhouse.functions.arrays import bind, indices
+from tillhouse.llm.columns import row_key, with_findings
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import BROADCAST_BYTES, stored_for_join
 

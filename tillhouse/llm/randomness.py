@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind, indices
+from tillhouse.functions.arrays import bind, indices
 
 _BASE62 = digits + ascii_uppercase + ascii_lowercase
 

@@ -20,7 +20,7 @@ WITH texts AS (
 ), document_windows AS (
     SELECT doc_id, width, unnest(list_transform(
         range(1, len(words) - width + 2),
-        lambda first: {'first': first, 'passage': array_to_string(words[first:first + width - 1], ' ')}
+        lambda n: {'first': n, 'passage': array_to_string(words[n:n + width - 1], ' ')}
     ), recursive := true)
     FROM worded, (SELECT DISTINCT width FROM items) WHERE NOT is_item
 ), hits AS (
@@ -53,10 +53,12 @@ FROM linked
 
 DOCUMENTS_WITHOUT_BOILERPLATE = r"""
 WITH lines AS (
-    SELECT doc_id, source, number, line, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare
+    SELECT doc_id, source, number, line,
+        regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare
     FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS parts(line, number)
 ), judged AS (
-    SELECT *, bare <> '' AND count(DISTINCT source) OVER (PARTITION BY bare) >= 10 AS goes FROM lines
+    SELECT *, bare <> '' AND count(DISTINCT source) OVER (PARTITION BY bare) >= 10 AS goes
+    FROM lines
 ), cleaned AS (
     SELECT doc_id, count(*) FILTER (goes) AS removed,
         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '') AS remaining

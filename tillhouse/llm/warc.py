@@ -14,10 +14,9 @@ import uuid
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from tillhouse.llm.warc_members import (
     whole_number,
 )
 from tillhouse.operators.joins import BROADCAST_BYTES, stored_for_join
-from tillhouse.storage.files import Folder
+from tillhouse.storage.files import Folder, open_storage
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -183,15 +182,8 @@ def _record_id(uri: str | None) -> str | None:
     return unquote(bare[len(_ID_PREFIX) :]) if bare and bare.startswith(_ID_PREFIX) else bare
 
 
-def _open_storage(location: str) -> tuple[FileSystem, str]:
-    """Spark's paths are not percent-encoded, and Arrow's URIs are."""
-    scheme, host = urlsplit(location)[:2]
-    path = re.sub(r"^[^:]+:(//[^/]*)?", "", location)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
-
-
 def _publish(location: str, name: str, members: Iterator[bytes]) -> int:
-    storage, folder = _open_storage(location)
+    storage, folder = open_storage(location)
     storage.create_dir(folder)
     draft, written = f"{folder}/.{name}.{uuid.uuid4().hex}.draft", 0
     with storage.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
@@ -203,10 +195,11 @@ def _publish(location: str, name: str, members: Iterator[bytes]) -> int:
 
 
 def _read_range(path: str, length: int, start: int, end: int) -> Iterator[dict]:
-    storage, name = _open_storage(path)
+    storage, name = open_storage(path)
     with io.BufferedReader(storage.open_input_file(name), _BUFFER_BYTES) as file:
         for member in members_in_range(file, length, start, min(end, length)):
-            place = {"file": path, "offset": member.start, "stored_bytes": member.end - member.start}
+            size = member.end - member.start
+            place = {"file": path, "offset": member.start, "stored_bytes": size}
             if not member.records:
                 yield {**place, "record_type": "damaged"}
             for record in member.records:
