@@ -40,15 +40,14 @@ def extract_text(pages: DataFrame, model: TreeField, html_column: str = "html")
     def main_text(htmls: pa.Array) -> pa.Array:
         texts = []
         for some in _parsed(htmls):
-            states, _ = model.marginals(some.observe())
-            texts += some.texts(states[:, CONTENT] > 0.5)
+            texts += some.texts(model.marginals(some.observe()).states[:, CONTENT] > 0.5)
         return pa.array(texts, pa.string())
 
     return pages.withColumn("text", main_text(F.make_valid_utf8(text_or_empty(html_column))))
 
 
 def train_extractor(labelled: Sequence[tuple[str, str]]) -> TreeField:
-    """Fit the potentials to pairs of a page's html and its main text, as ``sample_labelled`` gives."""
+    """Fit the potentials to pairs of html and main text, such as ``sample_labelled`` gives."""
     if not labelled:
         raise ValueError("Training needs at least one labelled page.")
     pages = Pages([parse_page(html) for html, _ in labelled])

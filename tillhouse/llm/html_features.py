@@ -48,7 +48,8 @@ _SMALL_PRINT = re.compile(
     "©|all rights reserved|advertisement|cookies|newsletter|privacy policy|sponsored|subscribe"
 )
 _APPENDIX_TITLE = re.compile(
-    r"(\d+ |reader'?s?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)\W*\d*\W*$"
+    r"(\d+ |reader'?s?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"\W*+\d*+\W*+$"
     r"|leave a (comment|reply)|related (articles|posts|stories)|most read|you m\w+ also like"
 )
 _SENTENCE_ENDS = tuple('.!?…。"”')
@@ -106,10 +107,11 @@ class Pages:
         page_share = all_prose / np.maximum(all_prose[self.roots][self.page], 1e-9)
         body, headline = self._body_and_headline(prose, blocks)
         from_body, from_headline = self._relation(body), self._relation(headline)
+        is_apart = self.is_furniture & ~from_body[:, 0] & ~from_headline[:, 0]
         columns = [
             np.eye(len(_TAG_CODES), dtype=bool)[self.tags],
             self.parts[:, None] & np.array(list(_PART_BITS.values())) != 0,
-            self.is_furniture & (page_share < 0.5) & ~from_headline[:, 0],
+            is_apart,
             in_appendix,
             total(self.has_tag("article") | self.has_tag("main")) > 0,
             total(self._column("controls")) * per_block > 0.3,
@@ -122,12 +124,16 @@ class Pages:
             _bands(page_share, [0.02, 0.2, 0.5, 0.9]),
             from_body,
             from_headline,
+            from_body & from_body[headline, 2:3],
             self._follows_sibling(headline) & (from_body[:, 3] | from_body[:, 2]),
             self._resembles(body),
         ]
-        # A text that is all its parent holds has nothing to add to what is seen of the parent.
+        # A text that is all its parent holds adds nothing to what is seen of the parent. Nor do the
+        # insides of furniture, or a long enough thread would outvote its own name.
         is_sole_text = self.is_text & (blocks[parents] == 1)
-        features = np.column_stack(columns) & ~is_sole_text[:, None]
+        in_furniture = self.forest.within(is_apart)[parents] & (parents >= 0)
+        seen = np.column_stack(columns) & ~in_furniture[:, None]
+        features = np.column_stack([seen, in_furniture]) & ~is_sole_text[:, None]
         kinds = np.where(self.is_text, np.where(is_sole_text, 1, 2), 0)
         return Observed(self.forest, features.astype(np.float32), kinds)
 
@@ -145,7 +151,7 @@ class Pages:
         return np.lexsort((-scores, self.page))[self.roots][self.page]
 
     def _body_and_headline(self, prose: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The element whose own paragraphs hold the most prose, and the heading nearest its start."""
+        """The element whose own paragraphs hold the most prose, and the heading nearest to it."""
         parents, nodes = self.forest.parents, np.arange(len(self.nodes))
         is_paragraph = (blocks[parents] == 1) & (parents[parents] >= 0)
         holders = np.where(is_paragraph, parents[parents], parents)[self.is_text]

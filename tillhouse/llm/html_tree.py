@@ -79,7 +79,7 @@ class _Open(NamedTuple):
 
 def parse_page(html: str) -> list[Node]:
     """The nodes in document order, from the root. References are decoded and blanks collapsed."""
-    builder, position = _Builder(), int(html.startswith("﻿"))
+    builder, position = _Builder(), int(html.startswith("\ufeff"))
     for markup in _MARKUP.finditer(html):
         start, end = markup.span()
         if position < start:

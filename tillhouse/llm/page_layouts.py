@@ -25,11 +25,14 @@ class _Designer:
         self.chance = chance
         self.semantic = chance.choice([0.0, 0.0, 0.6, 1.0])
         self.descriptive = chance.choice([0.0, 0.7, 1.0])
-        self.paragraph_tag = chance.choice(["p", "p", "p", "div"])
+        self.paragraph_tag = chance.choice(["p"] * 6 + ["div", "div", "br"])
         self.full_stop = chance.choice(["."] * 7 + [""])
         self.main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        if self.often(0.03):
+            fragment = self.chance.choice([self.passage, self.loose_text])()
+            return fragment, "\n\n".join(self.main_text)
         top = self.some(self.notice, self.header, self.menu, self.menu, self.advert)
         centre = self.article() + self.some(self.tools, self.teasers, self.form, self.comments)
         columns = [self.part("article", centre) if self.often(0.5) else centre]
@@ -51,11 +54,11 @@ class _Designer:
         sections = [self.passage() for _ in range(self.chance.choice([1, 1, 1, 1, 2, 4]))]
         if self.often(0.4):
             sections = [f"<{tag}{name}>{section}</{tag}>" for section in sections]
-        ending = self.some(self.tools, self.teasers, self.footer, self.comments, share=0.15)
+        ending = self.some(self.tools, self.teasers, self.footer, self.comments, share=0.3)
         body = "".join(sections) + (ending if self.descriptive == 1 else "")
         if self.often(0.1):
             return opening + self.part("article", body)
-        return opening + body if self.often(0.04) else self.part("article", opening + body)
+        return opening + body if self.often(0.1) else self.part("article", opening + body)
 
     def passage(self) -> str:
         length = self.chance.choice([0, 1, 2, 3, 5, 8, 12, 30])
@@ -87,12 +90,18 @@ class _Designer:
         return self.paragraph()
 
     def paragraph(self) -> str:
+        if self.paragraph_tag == "br":
+            return self.loose_text()
         text, lead = self.prose(), self.words(1, 3)
         if self.often(0.85) or len(text) < 2 * len(lead):
             return self.content(self.paragraph_tag, text)
         self.main_text.append(f"{lead} {text}")
         return f'<{self.paragraph_tag}><a href="/">{lead}</a> {text}</{self.paragraph_tag}>'
 
+    def loose_text(self) -> str:
+        self.main_text.append(self.prose())
+        return f"{self.main_text[-1]}<br><br>"
+
     def header(self) -> str:
         tag = self.chance.choice(["h1", "div", "div"])
         title = self.link(1, 3) if self.often(0.5) else self.words(1, 3)
@@ -132,23 +141,27 @@ class _Designer:
 
     def form(self) -> str:
         pitch = f"<p>{self.prose(2)}</p>" * self.often(0.6)
-        return self.part("form", f"{pitch}<label>{self.words(1, 4)}</label><input><button></button>")
+        return self.part("form", f"{pitch}<label>{self.words(1, 4)}</label><input><input>")
 
     def comments(self) -> str:
         title = self.chance.choice(["", "<h3>Comments</h3>", f"<h3>{self.words(1, 2)}</h3>"])
-        tag, name = self.chance.choice(["div", "div", "li", "article"]), self.name("comments")
-        is_signed, is_linked = self.often(0.8), self.often(0.4)
+        is_announced = self.descriptive == 1 or "Comments" in title
+        tag = self.chance.choice(["div", "div", "li", "article"] + ["p", "p"] * is_announced)
+        name = self.name("comments") * self.often(0.6)
+        is_signed, is_linked = self.often(0.7), self.often(0.4)
 
         def comment() -> str:
             author = f"<div>{self.link(1, 2) if is_linked else self.words(1, 4)}</div>" * is_signed
-            return f"<{tag}{name}>{author}<p>{self.prose()}</p></{tag}>"
+            text = f"<p>{self.prose()}</p>"
+            return text if tag == "p" else f"<{tag}{name}>{author}{text}</{tag}>"
 
-        thread = "".join(comment() for _ in range(self.chance.choice([1, 2, 3, 5, 8, 25])))
+        thread = "".join(comment() for _ in range(self.chance.choice([1, 2, 3, 5, 8, 30])))
         return self.part("comments", title + (f"<ol>{thread}</ol>" if tag == "li" else thread))
 
     def footer(self) -> str:
-        text = "© " * self.often(0.6) + self.prose(2)
-        return self.part("footer", self.some(self.menu) + self.chance.choice([text, f"<p>{text}</p>"]))
+        text = "© " * self.often(0.6) + self.prose(4)
+        text = self.chance.choice([text, f"<p>{text}</p>"])
+        return self.part("footer", self.some(self.menu) + text)
 
     def part(self, part: str, inner: str, name: str | None = None) -> str:
         tags = [tag for tag, meaning in PART_TAGS.items() if meaning == part]

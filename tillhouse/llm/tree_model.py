@@ -6,8 +6,11 @@ Many trees are handled at once, a depth at a time, so there is no recursion and
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 
@@ -48,17 +51,27 @@ class Observed:
     edge_kinds: np.ndarray
 
 
+class Marginals(NamedTuple):
+    """Per node, the distribution of its state and the joint one of its parent's and its own."""
+
+    states: np.ndarray
+    edges: np.ndarray
+    log_partition: float
+
+
 @dataclass(frozen=True)
 class TreeField:
-    """Log potentials: ``node_weights[feature, state]`` and ``edge_weights[kind, parent, child]``."""
+    """Log potentials: ``node_weights[feature, state]``, ``edge_weights[kind, parent, child]``."""
 
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
-    def marginals(self, observed: Observed) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the distribution of its state and the joint one of its parent's and its own."""
+    def node_potentials(self, observed: Observed) -> np.ndarray:
+        return (observed.features @ self.node_weights.astype(np.float32)).astype(float)
+
+    def marginals(self, observed: Observed) -> Marginals:
         parents, (roots, *levels) = observed.forest.parents, observed.forest.levels
-        beliefs = (observed.features @ self.node_weights.astype(np.float32)).astype(float)
+        beliefs = self.node_potentials(observed)
         edges = np.zeros((len(parents), *self.edge_weights.shape[1:]))
         # Upward: a child tells its parent how well its whole subtree fits each parent state.
         for nodes in reversed(levels):
@@ -67,53 +80,83 @@ class TreeField:
             np.add.at(beliefs, parents[nodes], message)
         # Downward: the parent's marginal carries the evidence of the rest of the tree.
         states = np.zeros_like(beliefs)
-        states[roots] = _normalise(beliefs[roots])[1]
+        log_partitions, states[roots] = _normalise(beliefs[roots])
         for nodes in levels:
             edges[nodes] *= states[parents[nodes], :, None]
             states[nodes] = edges[nodes].sum(axis=1)
-        return states, edges
+        return Marginals(states, edges, log_partitions.sum())
 
 
 def fit_field(
     observed: Observed,
     labels: np.ndarray,
     edge_shape: tuple[int, int, int],
-    penalty: float = 0.3,
+    penalty: float = 0.5,
+    local_share: float = 0.2,
     steps: int = 150,
-    rate: float = 0.15,
 ) -> TreeField:
-    """Maximise the L2-penalised likelihood of every node's label, which is concave, with Adam.
+    """Maximise the L2-penalised likelihood of all nodes' labels, which is concave.
 
-    The gradient is what the labels count less what the marginals expect.
+    Its gradient is what the labels count less what the marginals expect. A ``local_share`` of the
+    likelihood without any edges is added, so that each node's own evidence points the right way.
+    Otherwise a slight bias, summed over more siblings than training ever saw, could flip them all.
     """
     kinds, state_count, _ = edge_shape
-    true_states = np.eye(state_count)[labels]
-    parents = observed.forest.parents
-    true_edges = true_states[parents, :, None] * true_states[:, None, :]
-    true_edges[parents < 0] = 0
-    of_kind = np.eye(kinds)[observed.edge_kinds].T
-
-    field = TreeField(np.zeros((observed.features.shape[1], state_count)), np.zeros(edge_shape))
-    weights = (field.node_weights, field.edge_weights)
-    moments = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
-    for step in range(1, steps + 1):
-        states, edges = field.marginals(observed)
-        surprises = (
-            observed.features.T @ (true_states - states).astype(np.float32),
-            np.tensordot(of_kind, true_edges - edges, axes=1),
-        )
-        pace = rate * min(1, 2 * (1 - step / steps)) * np.sqrt(1 - 0.9**step) / (1 - 0.8**step)
-        for part, surprise, (mean, square) in zip(weights, surprises, moments):
-            gradient = surprise - penalty * part
-            mean += 0.2 * (gradient - mean)
-            square += 0.1 * (gradient**2 - square)
-            part += pace * mean / (np.sqrt(square) + 1e-8)
-    return field
+    features, parents = observed.features, observed.forest.parents
+    of_kind = np.eye(kinds)[observed.edge_kinds].T * (parents >= 0)
+
+    def counts(states: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        of_nodes = features.T @ states.astype(features.dtype)
+        return np.concatenate([of_nodes, np.tensordot(of_kind, edges, axes=1)], axis=None)
+
+    def field(weights: np.ndarray) -> TreeField:
+        of_nodes, of_edges = np.split(weights, [features.shape[1] * state_count])
+        return TreeField(of_nodes.reshape(-1, state_count), of_edges.reshape(edge_shape))
+
+    truth = np.eye(state_count)[labels]
+    seen = counts(truth, truth[parents, :, None] * truth[:, None, :])
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        states, edges, log_partition = field(weights).marginals(observed)
+        potentials = field(weights).node_potentials(observed)
+        log_totals, alone = _normalise(potentials)
+        value = log_partition - seen @ weights + penalty / 2 * weights @ weights
+        value += local_share * (log_totals.sum() - (potentials * truth).sum())
+        expected = counts(states + local_share * (alone - truth), edges)
+        return value, expected - seen + penalty * weights
+
+    return field(_minimise(loss, 1 / np.sqrt(seen + 10), steps))
+
+
+def _minimise(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], scales: np.ndarray, steps: int
+) -> np.ndarray:
+    """L-BFGS from zero with a backtracking search. ``scales`` guesses the inverse curvatures."""
+    point, history = np.zeros(len(scales)), deque(maxlen=50)
+    value, gradient = loss(point)
+    for _ in range(steps):
+        direction, shares = -gradient, []
+        for move, change in reversed(history):
+            shares.append(move @ direction / (move @ change))
+            direction = direction - shares[-1] * change
+        move, change = history[-1] if history else (gradient / np.abs(gradient).sum(), gradient)
+        direction = direction * scales * (move @ change) / (change @ (scales * change))
+        for move, change in history:
+            direction = direction + move * (shares.pop() - change @ direction / (move @ change))
+        for move in (direction / 2**halvings for halvings in range(10)):
+            next_value, next_gradient = loss(point + move)
+            if next_value < value and move @ (next_gradient - gradient) > 0:
+                break
+        else:
+            return point
+        history.append((move, next_gradient - gradient))
+        point, value, gradient = point + move, next_value, next_gradient
+    return point
 
 
 def _normalise(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Along the last axis: the log of the summed exponentials, and each one's share of that."""
-    peak = scores.max(axis=-1, keepdims=True)
-    shares = np.exp(scores - peak)
-    total = shares.sum(axis=-1, keepdims=True)
-    return (np.log(total) + peak)[..., 0], shares / total
+    peak = reduce(np.maximum, np.moveaxis(scores, -1, 0))
+    shares = np.exp(scores - peak[..., None])
+    total = reduce(np.add, np.moveaxis(shares, -1, 0))
+    return np.log(total) + peak, shares / total[..., None]
