@@ -1,19 +1,20 @@
 """Byte-level BPE: texts to token ids and back.
 
 A text is split into pieces by a pattern. Within a piece, the adjacent pair whose bytes have the
-lowest rank is merged, the leftmost on ties, until no pair is a token. A segment tree over the byte
-positions holds that pair at its root, so a piece of n bytes takes O(n log n) however it is made.
-Nothing is shuffled, and the only broadcast is the vocabulary.
+lowest rank is merged, the leftmost on ties, until no pair is a token (see ``bpe_merges``). Most
+pieces recur, so each step of a few megabytes merges each distinct one once. Nothing is shuffled,
+and the only broadcast is the vocabulary.
 """
 
 from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from operator import itemgetter
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -23,15 +24,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bpe_merges import Merger
 from tillhouse.llm.columns import text_or_empty
 from tillhouse.llm.sharing import share
 
 # Splits text into contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_RANK = 1 << 31
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_LENGTH = 32
+_BYTES_PER_STEP = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,8 @@ class Tokenizer:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("Every single byte must be a token.")
+        if regex.compile(self.pattern).groups:
+            raise ValueError("The split pattern must have no capturing groups.")
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Tokenizer:
@@ -52,23 +54,25 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        pieces_of, ids_of = regex.compile(self.pattern).finditer, self._known_pieces.__getitem__
-        packed, ends = bytearray(), [0]
+        split, numbers = regex.compile(self.pattern).findall, defaultdict(count().__next__)
+        numbered, ends = array("i"), [0]
         for text in texts:
-            pieces = map(itemgetter(0), pieces_of(text.as_py()))
-            packed += b"".join(map(ids_of, pieces))
-            ends.append(len(packed) // 4)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(packed, np.int32))
+            numbered.extend(map(numbers.__getitem__, split(text.as_py(), concurrent=False)))
+            ends.append(len(numbered))
+        distinct = self._merger.merge_all(pa.array(numbers.keys(), pa.string()).cast(pa.binary()))
+        pieces = distinct.take(np.frombuffer(numbered, np.int32))
+        return pa.ListArray.from_arrays(pieces.offsets.take(ends), pieces.values)
 
     def decode_all(self, id_lists: pa.ListArray) -> pa.Array:
         ids, tokens = self._lookup_table
-        parts = tokens.take(pc.index_in(id_lists.values, ids))
-        grouped = pa.ListArray.from_arrays(id_lists.offsets, parts)
+        first, last = id_lists.offsets[0], id_lists.offsets[-1]
+        parts = tokens.take(pc.index_in(id_lists.values[first.as_py() : last.as_py()], ids))
+        grouped = pa.ListArray.from_arrays(pc.subtract(id_lists.offsets, first), parts)
         return pc.if_else(id_lists.is_valid(), pc.binary_join(grouped, b""), None)
 
     @cached_property
-    def _known_pieces(self) -> _KnownPieces:
-        return _KnownPieces(self.ranks)
+    def _merger(self) -> Merger:
+        return Merger(self.ranks)
 
     @cached_property
     def _lookup_table(self) -> tuple[pa.Array, pa.Array]:
@@ -83,10 +87,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") ->
     shared = share(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return shared.value.encode_all(texts)
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(shared.value.encode_all, _in_steps(batches))
 
-    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(text_or_empty(text_column))))
+    # Left deterministic, it is inlined into every later use of the ids, and runs once for each.
+    once = token_ids.asNondeterministic()
+    return docs.withColumn("token_ids", once(F.make_valid_utf8(text_or_empty(text_column))))
 
 
 def decode(
@@ -102,69 +108,14 @@ def decode(
     shared = share(rows.sparkSession, tokenizer)
 
     @F.arrow_udf("binary")
-    def decoded(id_lists: pa.Array) -> pa.Array:
-        return shared.value.decode_all(id_lists)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(shared.value.decode_all, _in_steps(batches))
 
     return rows.withColumn(output_column, decoded(F.col(ids_column).try_cast("array<int>")))
 
 
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The token ids of one piece.
-
-    A live part is known by its first byte. Its leaf holds rank * leaves + position for its pair
-    with the next part, so the least value in the tree is the leftmost pair of the lowest rank.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    leaves = 1 << (size - 1).bit_length()
-    no_pair = _NO_RANK * leaves
-    tree = [no_pair] * (2 * leaves)
-    for at in range(size - 1):
-        tree[leaves + at] = rank_of(piece[at : at + 2], _NO_RANK) * leaves + at
-    for node in range(leaves - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    while tree[1] < no_pair:
-        at = tree[1] % leaves
-        before, absorbed = preceding[at], following[at]
-        end = following[at] = following[absorbed]
-        preceding[end] = at
-        onward = rank_of(piece[at : following[end]], _NO_RANK) if end < size else _NO_RANK
-        _set_leaf(tree, leaves + absorbed, no_pair)
-        if before >= 0:
-            _set_leaf(tree, leaves + before, rank_of(piece[before:end], _NO_RANK) * leaves + before)
-        _set_leaf(tree, leaves + at, onward * leaves + at)
-
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at : following[at]]])
-        at = following[at]
-    return ids
-
-
-def _set_leaf(tree: list[int], node: int, value: int) -> None:
-    """A point update, which stops at the first ancestor whose minimum stays the same."""
-    while node and tree[node] != value:
-        tree[node] = value
-        sibling = tree[node ^ 1]
-        if sibling < value:
-            value = sibling
-        node >>= 1
-
-
-class _KnownPieces(dict):
-    """The packed ids of recent pieces. Most words recur, and its size is bounded."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
+def _in_steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Smaller batches, as the work on one needs several times its size."""
+    for batch in batches:
+        rows = len(batch) * _BYTES_PER_STEP // max(batch.nbytes, 1) + 1
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
