@@ -7,7 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ml.training import damped, fit_classifier, load_model, store_model, with_probability
+from tillhouse.ml.training import (
+    FEATURE_SLOTS,
+    damped,
+    fit_classifier,
+    load_model,
+    store_model,
+    with_probability,
+)
 from tillhouse.operators.frames import materialize
 from tillhouse.plans.warehouse import Warehouse
 
@@ -19,8 +26,12 @@ def delivery_delay_model(
     source_dir: str,
     target_dir: str | None = None,
     cut_off: date = date(2024, 8, 1),
+    feature_slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
-    """Learn from the delivered orders placed before ``cut_off``, and score all later orders."""
+    """Learn from the delivered orders placed before ``cut_off``, and score all later orders.
+
+    Stores and the other categories are hashed into ``feature_slots``.
+    """
     warehouse = Warehouse(spark, source_dir, target_dir)
     features, status = _known_on_ordering(), F.col("delivery_status")
     delayed = F.when(status.isin("On Time", "Delayed"), status == "Delayed")
@@ -32,7 +43,8 @@ def delivery_delay_model(
     )
     is_past = F.col("order_date") < cut_off
     examples = orders.where(is_past).dropna(subset=["delayed"])
-    store_model(warehouse, MODEL_NAME, fit_classifier(examples, list(features), "delayed"))
+    classifier = fit_classifier(examples, list(features), "delayed", feature_slots)
+    store_model(warehouse, MODEL_NAME, classifier)
     model = load_model(warehouse, MODEL_NAME)
     scored = with_probability(model, orders.where(~is_past), "delay_probability")
     return scored.select("order_id", "delayed", "delay_probability")

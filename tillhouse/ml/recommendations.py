@@ -1,18 +1,20 @@
 """Products to offer each customer.
 
-Customers are clustered into taste groups by what they bought, and each is offered what most of
-their group bought and they have not. Scoring every product for every customer, or pairing the
-purchases of a heavy buyer, would be quadratic. This is linear, and still exact for its scores:
-someone who owns n products finds their best five among the first n + 5 of their group's ranking.
+Purchases are factorised, with every product a dimension of its own however many there are.
+Customers are clustered into taste groups by their factors, and each is offered what most of their
+group bought and they have not. Scoring every product for every customer, or pairing the purchases
+of a heavy buyer, would be quadratic. This is linear, and still exact for its scores: someone who
+owns n products finds their best five among the first n + 5 of their group's ranking.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,6 @@ from tillhouse.operators.ranking import with_position
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import shuffle_width
 
-# Products are hashed into this many slots, which bounds a customer's vector and the centres.
-_PRODUCT_SLOTS = 2**16
 _POSITIONS_PER_BLOCK = 1000
 
 
@@ -40,14 +40,16 @@ def product_recommendations(
     return recommend(items.where(F.col("order_date") < cut_off))
 
 
-def recommend(purchases: DataFrame, offers: int = 5, tastes: int = 32) -> DataFrame:
+def recommend(
+    purchases: DataFrame, offers: int = 5, tastes: int = 32, factors: int = 16
+) -> DataFrame:
     """Rank offers from rows of ``customer_id`` and ``product_id``.
 
     The score is the product's number of buyers in the customer's taste group, plus a fraction that
     grows with its buyers overall. So best sellers fill in where a group has too few products.
     """
     owned = materialize(purchases.select("customer_id", "product_id").dropna().distinct())
-    customers = _taste_groups(owned, tastes)
+    customers = _taste_groups(owned, tastes, factors)
     ranking = _rank_products(lookup(owned, customers, ["customer_id"]), tastes)
     best_first = Window.partitionBy("customer_id").orderBy("position")
     return (
@@ -59,18 +61,26 @@ def recommend(purchases: DataFrame, offers: int = 5, tastes: int = 32) -> DataFr
     )
 
 
-def _taste_groups(owned: DataFrame, tastes: int) -> DataFrame:
-    slot = F.pmod(F.xxhash64("product_id"), F.lit(_PRODUCT_SLOTS)).cast("string")
-    customers = materialize(
-        owned.groupBy("customer_id").agg(
-            F.count("*").alias("products_owned"), F.collect_set(slot).alias("slots")
-        )
-    )
+def _taste_groups(owned: DataFrame, tastes: int, factors: int) -> DataFrame:
+    def numbered(key: str, number: str) -> DataFrame:
+        counts = with_position(owned.groupBy(key).count(), [key])
+        return materialize(counts.select(key, "count", F.col("position").cast("int").alias(number)))
+
+    customers = numbered("customer_id", "id").withColumnRenamed("count", "products_owned")
     if customers.isEmpty():
         return customers.withColumn("taste", F.lit(0))
-    vectors = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=_PRODUCT_SLOTS)
-    groups = KMeans(k=tastes, distanceMeasure="cosine", maxIter=10, seed=1, predictionCol="taste")
-    grouped = Pipeline(stages=[vectors, groups]).fit(customers).transform(customers)
+    products = numbered("product_id", "item")
+    ratings = lookup(lookup(owned, customers, ["customer_id"]), products, ["product_id"])
+    factorisation = ALS(rank=factors, maxIter=5, implicitPrefs=True, alpha=10, userCol="id", seed=1)
+    factorisation.setNumBlocks(shuffle_width(owned.sparkSession))
+    learned = factorisation.fit(ratings.withColumn("rating", F.lit(1))).userFactors
+    vectors = learned.select("id", array_to_vector("features").alias("factors"))
+    to_unit_length = Normalizer(inputCol="factors", outputCol="features")
+    directions = materialize(to_unit_length.transform(vectors))
+    # The block solver fails on fewer customers than groups.
+    clustering = KMeans(k=tastes, maxIter=10, seed=1, predictionCol="taste", solver="row")
+    groups = clustering.fit(directions)
+    grouped = customers.join(groups.transform(directions), "id")
     return materialize(grouped.select("customer_id", "products_owned", "taste"))
 
 

@@ -16,6 +16,8 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.storage.files import Folder
 
+FEATURE_SLOTS = 2**14
+
 # Every pass of the fit starts a task per partition, so smaller partitions than this are merged.
 _TASK_ROWS = 50_000
 
@@ -25,18 +27,22 @@ def damped(value: Column | str) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], outcome: str, feature_slots: int = FEATURE_SLOTS
+) -> PipelineModel:
     """A logistic regression of a boolean outcome on numeric and text features.
 
     The features are hashed, so nulls and unseen categories need no special care and no list of
     categories is ever gathered. One featureless example of each outcome is added as a prior, which
-    keeps the model defined when there are no examples, or only those of one outcome.
+    keeps the model defined when there are no examples, or only those of one outcome. Categories
+    that share one of the ``feature_slots`` share a weight, so choose many more slots than there are
+    categories.
     """
     prior = literal_rows(examples.sparkSession, [{"label": 0.0}, {"label": 1.0}])
     labelled = examples.select(*features, F.col(outcome).cast("double").alias("label"))
     training = labelled.unionByName(prior, allowMissingColumns=True)
     count = training.count()
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=feature_slots)
     # A fixed penalty on the summed loss: it tames rare categories, and fades as examples grow.
     regression = LogisticRegression(regParam=2 / count, standardization=False, maxIter=40, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(training.coalesce(count // _TASK_ROWS + 1))
