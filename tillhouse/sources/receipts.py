@@ -47,7 +47,7 @@ class LandingLog:
         path = landing_path(self.source_dir, self.feed)
         edition = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
         files = self.spark.read.format("binaryFile").load(path).select("path", edition)
-        # One row per file, as the driver holds for any scan.
+        # One row per file, which planning any scan of the log needs as well.
         return {
             path: Taken(edition, max(landed_before or datetime.max, _taken(earlier, path, edition)))
             for path, edition in files.collect()

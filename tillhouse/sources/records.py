@@ -49,8 +49,7 @@ def read_records(
     ``fields`` only. It is null where the element is not an object.
     """
     paths = tuple(path for path in feed.fields if fields is None or _top_key(path) in fields)
-    records = _explode_root(documents, root_array(feed, _text_struct(paths)), "record")
-    return records.withColumn("record", _restored_record(paths))
+    return _explode_root(documents, _text_records(feed, paths), "record")
 
 
 def read_payloads(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -88,8 +87,8 @@ def _parsed(text: str) -> Column:
 
 
 @cache
-def _restored_record(paths: tuple[str, ...]) -> Column:
-    return _restored(F.col("record"), paths)
+def _text_records(feed: Feed, paths: tuple[str, ...]) -> Column:
+    return F.transform(root_array(feed, _text_struct(paths)), lambda one: _restored(one, paths))
 
 
 def _restored(value: Column, paths: Sequence[str]) -> Column:
