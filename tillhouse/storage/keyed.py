@@ -45,11 +45,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The settled ones are not shuffled while the changes are few."""
-        recent = self._recent.read([_RECENT])
-        rows = self._latest(recent).where(_PRESENT)
-        if _SETTLED in self._settled.partitions():
-            settled, changed = self._settled.read([_SETTLED]), recent.select(*self._keys)
-            rows = rows.unionByName(lookup(settled, changed, self._keys, "left_anti", True))
+        commit = self.last_commit()
+        rows = self._settled.read([_SETTLED], commit)
+        if _RECENT in commit.folders:
+            recent = self._recent.read([_RECENT], commit)
+            unchanged = lookup(rows, recent.select(*self._keys), self._keys, "left_anti", True)
+            rows = unchanged.unionByName(self._latest(recent).where(_PRESENT))
         return rows.drop(_VERSION, _PRESENT)
 
     def find(self, wanted: DataFrame, schema: StructType) -> DataFrame:
@@ -66,13 +67,17 @@ class KeyedTable:
 
     def put(self, rows: DataFrame, removed: DataFrame | None = None, **notes: object) -> None:
         """Drop the keys of ``removed`` and store ``rows``, one per key, in one commit."""
-        changes = rows.withColumn(_PRESENT, F.lit(True))
-        if removed is not None:
-            changes = changes.unionByName(removed.withColumn(_PRESENT, F.lit(False)))
         if scattered_partitions(self._recent):
             self._compact()
-        version = F.lit(self.last_commit().version + 1).cast("bigint")
-        self._recent.append(changes.withColumn(_VERSION, version), **notes)
+        version = self.last_commit().version + 1
+
+        def marked(part: DataFrame, is_present: bool) -> DataFrame:
+            return part.withColumns({_PRESENT: F.lit(is_present), _VERSION: F.lit(version)})
+
+        changes = marked(rows, True)
+        if removed is not None and version > 1:
+            changes = changes.unionByName(marked(removed, False))
+        (self._recent if version > 1 else self._settled).append(changes, **notes)
 
     def _compact(self) -> None:
         """The settled rows are rewritten only when the changes are half as many."""

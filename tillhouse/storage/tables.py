@@ -102,9 +102,11 @@ class Table:
     def partitions(self) -> set[str]:
         return set(self.last_commit().folders)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions. Later commits don't affect the result."""
-        commit = self.last_commit()
+    def read(
+        self, partitions: Collection[str] | None = None, commit: Commit | None = None
+    ) -> DataFrame:
+        """All or some partitions of a version, by default the current one. It never changes."""
+        commit = commit or self.last_commit()
         if not commit.version:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
         paths = [
