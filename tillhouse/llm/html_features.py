@@ -96,18 +96,18 @@ class Pages:
         short = [text.lower() if len(text) < _SHORT_BLOCK else "" for text in texts]
         lengths = np.array([len(text) for text in texts])
         linked = lengths * self._column("link_share")
-        prose = (lengths - linked) * np.where(self.forest.within(self.is_furniture), 0.01, 1.0)
+        is_furniture = self.is_furniture & ~self._may_wrap_article(lengths - linked)
+        prose = (lengths - linked) * np.where(self.forest.within(is_furniture), 0.01, 1.0)
         in_appendix = self._after(np.array([bool(_APPENDIX_TITLE.match(text)) for text in short]))
         prose[in_appendix] *= 0.01
 
-        chars, blocks, all_prose = total(lengths), total(self.is_text), total(prose)
+        chars, blocks = total(lengths), total(self.is_text)
         per_char, per_block = 1 / np.maximum(chars, 1), 1 / np.maximum(blocks, 1)
         sentences = total(np.array([text.endswith(_SENTENCE_ENDS) for text in texts]))
         small_print = total(np.array([bool(_SMALL_PRINT.search(text)) for text in short]))
-        page_share = all_prose / np.maximum(all_prose[self.roots][self.page], 1e-9)
         body, headline = self._body_and_headline(prose, blocks)
         from_body, from_headline = self._relation(body), self._relation(headline)
-        is_apart = self.is_furniture & ~from_body[:, 0] & ~from_headline[:, 0]
+        is_apart = is_furniture & ~from_body[:, 0] & ~from_headline[:, 0]
         columns = [
             np.eye(len(_TAG_CODES), dtype=bool)[self.tags],
             self.parts[:, None] & np.array(list(_PART_BITS.values())) != 0,
@@ -121,19 +121,19 @@ class Pages:
             _bands(chars * per_block, [25, 80]),
             _bands(total(linked) * per_char, [0.1, 0.4, 0.7]),
             _bands(sentences * per_block, [0.3, 0.7]),
-            _bands(page_share, [0.02, 0.2, 0.5, 0.9]),
+            _bands(self._share(prose), [0.02, 0.2, 0.5, 0.9]),
             from_body,
             from_headline,
             from_body & from_body[headline, 2:3],
             self._follows_sibling(headline) & (from_body[:, 3] | from_body[:, 2]),
             self._resembles(body),
         ]
-        # A text that is all its parent holds adds nothing to what is seen of the parent. Nor do the
-        # insides of furniture, or a long enough thread would outvote its own name.
+        # A text that is all its parent holds adds nothing to what is seen of the parent. Inside
+        # furniture only its size is seen, or a long thread's prose would outvote the thread's name.
         is_sole_text = self.is_text & (blocks[parents] == 1)
-        in_furniture = self.forest.within(is_apart)[parents] & (parents >= 0)
-        seen = np.column_stack(columns) & ~in_furniture[:, None]
-        features = np.column_stack([seen, in_furniture]) & ~is_sole_text[:, None]
+        in_furniture = (self.forest.within(is_apart)[parents] & (parents >= 0))[:, None]
+        seen = np.column_stack(columns) & ~in_furniture & ~is_sole_text[:, None]
+        features = np.column_stack([seen, _bands(blocks[parents], [2, 10, 50]) & in_furniture])
         kinds = np.where(self.is_text, np.where(is_sole_text, 1, 2), 0)
         return Observed(self.forest, features.astype(np.float32), kinds)
 
@@ -146,6 +146,24 @@ class Pages:
         sizes = self.forest.subtree_sums(np.ones(len(self.nodes))).astype(int)
         return np.arange(len(self.nodes)) + sizes
 
+    @cached_property
+    def _is_article(self) -> np.ndarray:
+        return self.parts == _PART_BITS["article"]
+
+    def _may_wrap_article(self, lengths: np.ndarray) -> np.ndarray:
+        """Whether a node holds most of a page on which nothing else claims to be the article."""
+        within, total = self.forest.within, self.forest.subtree_sums
+        claims = within(self._is_article | self.has_tag("h1")) & ~within(self.is_furniture)
+        is_claimed = total(claims & self.is_text)[self.roots][self.page] > 0
+        is_thread = (self.parts & _PART_BITS["comments"] != 0) & (total(self.has_tag("h1")) == 0)
+        is_landmark = self.has_tag("aside") | self.has_tag("footer") | self.has_tag("nav")
+        return (self._share(lengths) > 0.5) & ~is_claimed & ~is_thread & ~is_landmark
+
+    def _share(self, amounts: np.ndarray) -> np.ndarray:
+        """How much of its page's total each subtree holds."""
+        totals = self.forest.subtree_sums(amounts)
+        return totals / np.maximum(totals[self.roots][self.page], 1e-9)
+
     def _best(self, scores: np.ndarray) -> np.ndarray:
         """For each node, the first node of its page that has the page's highest score."""
         return np.lexsort((-scores, self.page))[self.roots][self.page]
@@ -156,9 +174,11 @@ class Pages:
         is_paragraph = (blocks[parents] == 1) & (parents[parents] >= 0)
         holders = np.where(is_paragraph, parents[parents], parents)[self.is_text]
         scores = np.bincount(holders, prose[self.is_text], len(nodes)).astype(float)
-        is_h1 = self.has_tag("h1") & (blocks > 0)
+        is_minor = self.forest.within(self.is_furniture & (self._share(prose) < 0.5))
+        is_site_name = is_minor & ~self.forest.within(self._is_article)
+        is_h1 = self.has_tag("h1") & (blocks > 0) & ~is_site_name
         scores[parents[is_h1 & (self.forest.depths > 1)]] *= 8
-        scores[self.parts == _PART_BITS["article"]] *= 2
+        scores[self._is_article] *= 2
         body = self._best(scores)
         nearness = np.where(is_h1 & (nodes < self._ends[body]), -np.abs(nodes - body), -np.inf)
         headline = self._best(nearness)

@@ -37,15 +37,18 @@ class _Designer:
         centre = self.article() + self.some(self.tools, self.teasers, self.form, self.comments)
         columns = [self.part("article", centre) if self.often(0.5) else centre]
         columns.insert(self.chance.randrange(2), self.some(self.sidebar))
-        if self.often(0.12):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         bottom = self.some(self.advert, self.footer, self.footer, self.notice)
-        body = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
+        if self.often(0.12):
+            banner = self.chance.choice([top, self.words(1, 5)])
+            cells = (f"<tr><td>{'<td>'.join(row)}" for row in ([banner], columns, [bottom]))
+            body = f"<table>{''.join(cells)}</table>"
+        else:
+            body = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
         return f"<html><body>{body}</body></html>", "\n\n".join(self.main_text)
 
     def article(self) -> str:
         tag = self.chance.choice(["h1"] * 6 + ["h2"])
-        opening = self.content(tag, self.words(1, 11)) if self.often(0.9) else ""
+        opening = self.content(tag, self.words(1, 11)) if self.often(0.8) else ""
         if self.often(0.2):
             opening = self.part("header", opening + self.some(self.tools), "")
         if self.often(0.15):
@@ -87,6 +90,8 @@ class _Designer:
             return self.chance.choice(insets)()
         if kind == 10 and self.often(0.3):
             return self.part("advert", self.chance.choice(["Advertisement", self.link(3, 8)]))
+        if kind == 11:
+            return self.content("p", self.chance.choice(["© ", "On cookies: "]) + self.prose(1))
         return self.paragraph()
 
     def paragraph(self) -> str:
@@ -103,7 +108,7 @@ class _Designer:
         return f"{self.main_text[-1]}<br><br>"
 
     def header(self) -> str:
-        tag = self.chance.choice(["h1", "div", "div"])
+        tag = self.chance.choice(["h1", "div"])
         title = self.link(1, 3) if self.often(0.5) else self.words(1, 3)
         motto = f"<p>{self.words(3, 10)}</p>" * self.often(0.4)
         return self.part("header", f"<{tag}>{title}</{tag}>{motto}{self.some(self.menu)}")
@@ -155,7 +160,8 @@ class _Designer:
             text = f"<p>{self.prose()}</p>"
             return text if tag == "p" else f"<{tag}{name}>{author}{text}</{tag}>"
 
-        thread = "".join(comment() for _ in range(self.chance.choice([1, 2, 3, 5, 8, 30])))
+        length = self.chance.choice([1, 2, 3, 5, 8, 100 if tag == "p" else 20])
+        thread = "".join(comment() for _ in range(length))
         return self.part("comments", title + (f"<ol>{thread}</ol>" if tag == "li" else thread))
 
     def footer(self) -> str:
