@@ -124,7 +124,7 @@ class SearchPlan:
 def plan_search(
     fingerprints: DataFrame, max_distance: int, partitions: int | None = None
 ) -> SearchPlan:
-    """Two passes over all fingerprints. What reaches the driver has a fixed size."""
+    """Two passes over all fingerprints. Only sums of a fixed size are collected."""
 
     def agreements(bits: np.ndarray) -> np.ndarray:
         signs = 2.0 * bits - 1

@@ -135,7 +135,7 @@ def train_filters(
     An n-gram is typical of a language if it makes up ``min_frequency`` of its n-grams, which
     bounds a filter's entries, and ``min_dominance`` of the greatest share it has in any language,
     which keeps quotations and wrong labels out. Rows without a label or a text teach nothing, and
-    copies of a text count once. The driver receives at most 2^``slot_bits`` slots per 8 languages.
+    copies of a text count once. The filters take 2^``slot_bits`` bytes per eight languages.
     """
     label, language = F.col("label"), F.col("language")
     labelled = docs.select(
@@ -162,11 +162,11 @@ def train_filters(
     )
     # One row per language.
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("count").alias("total")))
-    share = F.col("count") / F.col("total")
+    frequency = F.col("count") / F.col("total")
     typical = (
         counts.join(totals, "language")
-        .withColumn("greatest", F.max(share).over(Window.partitionBy("gram")))
-        .where((share >= min_frequency) & (share >= min_dominance * F.col("greatest")))
+        .withColumn("greatest", F.max(frequency).over(Window.partitionBy("gram")))
+        .where((frequency >= min_frequency) & (frequency >= min_dominance * F.col("greatest")))
     )
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
