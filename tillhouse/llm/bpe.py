@@ -23,15 +23,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from tillhouse.llm.bpe_merges import Merger
-from tillhouse.llm.columns import text_or_empty
+from tillhouse.llm.columns import text_or_empty, with_fields
 from tillhouse.llm.sharing import share
 
 # Splits text into contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BYTES_PER_STEP = 8 << 20
+_BYTES_PER_STEP = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -114,6 +115,35 @@ def decode(
     return rows.withColumn(output_column, decoded(F.col(ids_column).try_cast("array<int>")))
 
 
+def round_trip(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    text_column: str = "text",
+    output_column: str = "decoded",
+    packed: bool = False,
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one worker, so that the ids cross to the JVM only once.
+
+    With ``packed``, ``token_ids`` are bytes: little-endian 32-bit integers, as token files hold.
+    """
+    shared = share(docs.sparkSession, tokenizer)
+    names = ["token_ids", output_column]
+    types = [BinaryType() if packed else ArrayType(IntegerType()), BinaryType()]
+
+    @F.arrow_udf(StructType(list(map(StructField, names, types))))
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(shared.value.encode_all, _in_steps(batches)):
+            results = [_packed(ids) if packed else ids, shared.value.decode_all(ids)]
+            yield pa.StructArray.from_arrays(results, names)
+
+    return with_fields(docs, there_and_back(F.make_valid_utf8(text_or_empty(text_column))))
+
+
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    words = id_lists.values.view(pa.binary(4)).cast(pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, words), b"")
+
+
 def _in_steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Smaller batches, as the work on one needs several times its size."""
     for batch in batches:

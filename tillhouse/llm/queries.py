@@ -9,8 +9,6 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,18 +126,11 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-
-    @F.arrow_udf("binary")
-    def little_endian(id_lists: pa.Array) -> pa.Array:
-        words = id_lists.values.view(pa.binary(4)).cast(pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, words), b"")
-
-    tokenizer = default_tokenizer()
-    encoded = bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    docs = read_table(spark, tables_dir, "documents")
+    return bpe.round_trip(docs, default_tokenizer(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
