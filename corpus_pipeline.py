@@ -53,7 +53,7 @@ def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     tokenizer, decoded = default_tokenizer(), unused_name(docs, "decoded")
     text = F.coalesce("text", F.lit("")).cast("binary")
     return (
-        bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output_column=decoded)
+        bpe.round_trip(docs, tokenizer, output_column=decoded)
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
         .withColumn("round_trips", F.col(decoded) == text)
         .drop("text", decoded)
