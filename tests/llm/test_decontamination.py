@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, stated
-from tests.support import assert_same_table, frame, rows
+from tests.support import assert_same_table, frame, measured_work, rows
 from tillhouse.llm.decontamination import drop_contaminated, find_contamination, winnow
 from tillhouse.llm.queries import benchmark_contamination
 from tillhouse.llm.statements import BENCHMARK_CONTAMINATION
@@ -96,6 +96,15 @@ def test_documents_that_share_an_id_are_judged_apart(spark):
     assert drop_contaminated(docs, benchmark_of(spark, [])).count() == 5
 
 
+def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_the_corpus(spark):
+    texts = [prose(seed, 2000) for seed in range(100)]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, [(1, texts[7][:700])])
+    with measured_work(spark) as work:
+        hits = column(find_contamination(docs, benchmark, broadcast_bytes=0), "n_hit")
+    assert hits == [0] * 7 + [100] + [0] * 92
+    assert work["shuffled_bytes"] < 0.05 * sum(map(len, texts))
+
+
 def test_winnowing_keeps_about_a_quarter_of_the_positions(spark):
     words = documents(spark, [prose(1, 2000)]).select(F.split("text", " ").alias("words"))
     assert 400 < words.select(F.size(winnow(F.col("words"), 13))).first()[0] < 600

@@ -30,6 +30,7 @@ _SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).i
 _POSITION_BITS = 30
 # Items below this length need unselective fingerprints, which longer ones should not share.
 _TINY_ITEM_WORDS = 4
+_SIEVE_CELLS = 1 << 20
 
 
 def find_contamination(
@@ -150,9 +151,8 @@ def _overlaps(
         row_key(id_column, text_column).alias("row"), _words(text_column).alias("words")
     )
     picks = F.concat(*(winnow(words, guarantee) for guarantee in guarantees))
-    hits = _fingerprints(texts, picks, window).join(
-        stored_for_join(index, broadcast_bytes), "fingerprint"
-    )
+    index = stored_for_join(index, broadcast_bytes)
+    hits = _sieved(_fingerprints(texts, picks, window), index).join(index, "fingerprint")
     span = F.struct(
         (F.col("at") - _agreeing(F.reverse("before"), F.reverse("item_before"))).alias("start"),
         (F.col("at") + _agreeing(F.col("onward"), F.col("item_onward"))).alias("end"),
@@ -220,6 +220,24 @@ def _fingerprints(texts: DataFrame, picks: Column, window: int) -> DataFrame:
     )
 
 
+def _sieved(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
+    """The fingerprints that pass a Bloom filter of the index, with two bits in one 64-bit cell.
+
+    The filter has a bounded size whatever the benchmark's. So where the index is too large to be
+    broadcast, little more than the true hits is shuffled.
+    """
+    fingerprint = F.col("fingerprint")
+    cell = F.pmod(F.shiftright(fingerprint, 12), F.lit(_SIEVE_CELLS))
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), part.bitwiseAND(63).cast("int"))
+        for part in (fingerprint, F.shiftright(fingerprint, 6))
+    )
+    bits = one.bitwiseOR(other)
+    sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("mask"))
+    passes = (cell == F.col("cell")) & (F.col("mask").bitwiseAND(bits) == bits)
+    return fingerprints.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _agreeing(ours: Column, theirs: Column) -> Column:
     """How many leading words two arrays share."""
     equal = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
