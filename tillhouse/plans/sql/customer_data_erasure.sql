@@ -16,7 +16,7 @@ FROM (
         FROM (
             SELECT 'bronze_customers' AS model, rec FROM current_records WHERE feed = 'customers'
             UNION ALL
-            SELECT 'snapshot_customers', payload::JSON FROM latest_raw_records
+            SELECT 'snapshot_customers', rec FROM latest_raw_records
             WHERE feed = 'customers' AND entity_id IS NOT NULL
         )
         UNION ALL
