@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -55,10 +55,9 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        split, numbers = regex.compile(self.pattern).findall, defaultdict(count().__next__)
-        numbered, ends = array("i"), [0]
+        numbers, numbered, ends = defaultdict(count().__next__), array("i"), [0]
         for text in texts:
-            numbered.extend(map(numbers.__getitem__, split(text.as_py(), concurrent=False)))
+            numbered.extend(map(numbers.__getitem__, self._pieces(text.as_py())))
             ends.append(len(numbered))
         distinct = self._merger.merge_all(pa.array(numbers.keys(), pa.string()).cast(pa.binary()))
         pieces = distinct.take(np.frombuffer(numbered, np.int32))
@@ -71,6 +70,16 @@ class Tokenizer:
         grouped = pa.ListArray.from_arrays(pc.subtract(id_lists.offsets, first), parts)
         return pc.if_else(id_lists.is_valid(), pc.binary_join(grouped, b""), None)
 
+    def _pieces(self, text: str) -> Iterable[str]:
+        """A list is quicker, but that of a very long text would take ten times its memory."""
+        if len(text) <= _BYTES_PER_STEP:
+            return self._splitter.findall(text, concurrent=False)
+        return (match[0] for match in self._splitter.finditer(text))
+
+    @cached_property
+    def _splitter(self) -> regex.Pattern:
+        return regex.compile(self.pattern)
+
     @cached_property
     def _merger(self) -> Merger:
         return Merger(self.ranks)
@@ -84,6 +93,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") ->
     """Add ``token_ids``. A null or empty text has none, and there are no special tokens.
 
     Bytes that are not UTF-8 are read as U+FFFD. Rows are encoded alone, so repeated rows agree.
+    Texts are read whole, no rows give no rows, and an input column ``token_ids`` is replaced.
     """
     shared = share(docs.sparkSession, tokenizer)
 

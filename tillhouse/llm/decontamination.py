@@ -51,6 +51,8 @@ def find_contamination(
 
     A null or empty text has no words, on either side. Repeated documents each get their result.
     Repeated items count once, and an item without an id hits words but is not listed.
+    Texts are read whole, no rows give no rows, and an empty benchmark hits nothing. Input columns
+    named like the added ones are replaced.
     """
     overlaps = _overlaps(docs, benchmark, id_column, text_column, window, broadcast_bytes)
 

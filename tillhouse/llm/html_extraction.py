@@ -33,7 +33,7 @@ def extract_text(pages: DataFrame, model: TreeField, html_column: str = "html")
 
     The whole page is read, whatever its length, depth or errors. References are decoded, and white
     space within a block becomes one space. A null page, or one without content, gives an empty
-    text. Repeated rows agree.
+    text. Repeated rows agree, no rows give no rows, and an input column ``text`` is replaced.
     """
 
     @F.arrow_udf("string")

@@ -55,6 +55,12 @@ _APPENDIX_TITLE = re.compile(
 _SENTENCE_ENDS = tuple('.!?…。"”')
 _SHORT_BLOCK = 300
 
+# For the first guess at where the article is: what prose counts in furniture, beside a headline,
+# and in an element that calls itself the article.
+_IN_FURNITURE, _BESIDE_HEADLINE, _IN_ARTICLE = 0.01, 8, 2
+# How a node lies to another.
+_HOLDS, _IS, _INSIDE, _BEFORE, _AFTER = range(5)
+
 
 class Pages:
     """Parsed pages as one forest, with a value per node in each array."""
@@ -97,9 +103,9 @@ class Pages:
         lengths = np.array([len(text) for text in texts])
         linked = lengths * self._column("link_share")
         is_furniture = self.is_furniture & ~self._may_wrap_article(lengths - linked)
-        prose = (lengths - linked) * np.where(self.forest.within(is_furniture), 0.01, 1.0)
+        prose = (lengths - linked) * np.where(self.forest.within(is_furniture), _IN_FURNITURE, 1.0)
         in_appendix = self._after(np.array([bool(_APPENDIX_TITLE.match(text)) for text in short]))
-        prose[in_appendix] *= 0.01
+        prose[in_appendix] *= _IN_FURNITURE
 
         chars, blocks = total(lengths), total(self.is_text)
         per_char, per_block = 1 / np.maximum(chars, 1), 1 / np.maximum(blocks, 1)
@@ -107,7 +113,7 @@ class Pages:
         small_print = total(np.array([bool(_SMALL_PRINT.search(text)) for text in short]))
         body, headline = self._body_and_headline(prose, blocks)
         from_body, from_headline = self._relation(body), self._relation(headline)
-        is_apart = is_furniture & ~from_body[:, 0] & ~from_headline[:, 0]
+        is_apart = is_furniture & ~from_body[:, _HOLDS] & ~from_headline[:, _HOLDS]
         columns = [
             np.eye(len(_TAG_CODES), dtype=bool)[self.tags],
             self.parts[:, None] & np.array(list(_PART_BITS.values())) != 0,
@@ -124,8 +130,8 @@ class Pages:
             _bands(self._share(prose), [0.02, 0.2, 0.5, 0.9]),
             from_body,
             from_headline,
-            from_body & from_body[headline, 2:3],
-            self._follows_sibling(headline) & (from_body[:, 3] | from_body[:, 2]),
+            from_body & from_body[headline, _INSIDE, None],
+            self._follows_sibling(headline) & (from_body[:, _BEFORE] | from_body[:, _INSIDE]),
             self._resembles(body),
         ]
         # A text that is all its parent holds adds nothing to what is seen of the parent. Inside
@@ -177,8 +183,8 @@ class Pages:
         is_minor = self.forest.within(self.is_furniture & (self._share(prose) < 0.5))
         is_site_name = is_minor & ~self.forest.within(self._is_article)
         is_h1 = self.has_tag("h1") & (blocks > 0) & ~is_site_name
-        scores[parents[is_h1 & (self.forest.depths > 1)]] *= 8
-        scores[self._is_article] *= 2
+        scores[parents[is_h1 & (self.forest.depths > 1)]] *= _BESIDE_HEADLINE
+        scores[self._is_article] *= _IN_ARTICLE
         body = self._best(scores)
         nearness = np.where(is_h1 & (nodes < self._ends[body]), -np.abs(nodes - body), -np.inf)
         headline = self._best(nearness)
@@ -187,10 +193,13 @@ class Pages:
     def _relation(self, anchor: np.ndarray) -> np.ndarray:
         """Whether each node holds its page's anchor, is it, lies in it, before it or after it."""
         nodes = np.arange(len(self.nodes))
-        holds = (nodes <= anchor) & (anchor < self._ends)
-        after = nodes >= self._ends[anchor]
-        inside = (nodes > anchor) & ~after
-        return np.column_stack([holds, nodes == anchor, inside, (nodes < anchor) & ~holds, after])
+        relation = np.empty((len(nodes), 5), bool)
+        relation[:, _HOLDS] = (nodes <= anchor) & (anchor < self._ends)
+        relation[:, _IS] = nodes == anchor
+        relation[:, _INSIDE] = (anchor < nodes) & (nodes < self._ends[anchor])
+        relation[:, _BEFORE] = self._ends <= anchor
+        relation[:, _AFTER] = self._ends[anchor] <= nodes
+        return relation
 
     def _follows_sibling(self, anchor: np.ndarray) -> np.ndarray:
         parents = self.forest.parents

@@ -193,6 +193,7 @@ def identify_language(
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. Ties go to the language with more training documents. Repeated rows agree.
+    No rows give no rows, and input columns named like the added ones are replaced.
     """
     shared = share(docs.sparkSession, filters)
     result = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])

@@ -39,6 +39,7 @@ def remove_boilerplate(
     were, in order, and ``count_column`` says how many went. Blank lines are never boilerplate. A
     null text stays null, and a text of nothing but boilerplate becomes empty. A row without a site
     loses its boilerplate but adds to no line's spread. Repeated rows are all cleaned alike.
+    Texts are read whole, no rows give no rows, and an input column ``count_column`` is replaced.
     """
     lines = materialize(hashed_lines(docs, id_column, text_column, site_column))
     spread = widespread_lines(lines, min_sites, sketch_bits, broadcast_bytes)

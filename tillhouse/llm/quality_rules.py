@@ -146,6 +146,7 @@ def apply_rules(
     ``rejected_by`` is the first rule of the cascade that fired. It may differ between runs where
     several would; ``kept`` never does. A null text counts as empty, which the default rules
     reject as too short. Every row is judged alone, so repeated rows get the same verdict.
+    Texts are read whole, no rows give no rows, and columns named like the added ones are replaced.
     """
     cascade = order_rules(rules, profile_rules(docs, rules, text_column, sample_size))
     fields = [(name, pa.int64()) for name in measures]

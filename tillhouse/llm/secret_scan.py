@@ -62,6 +62,7 @@ def scan_secrets(
     by start, then as in ``shapes``, with the kind ``random`` last. Different kinds may overlap,
     and the battery never removes a known shape. A null or empty text has no findings. Repeated
     rows each get theirs, but a token counts once towards the thresholds however often it occurs.
+    Texts are read whole, no rows give no rows, and an input column ``secrets`` is replaced.
     """
     text = text_or_empty(text_column)
     # At most one row per encoding and power of two.

@@ -117,6 +117,7 @@ def assign_shards(
     Slots follow a hash of the key, which shuffles a shard reproducibly. Rows with equal keys,
     null included, share a shard and take different slots. Where a key is shared by many rows, as
     a site is, name the columns that tell them apart in ``row_id``: they then spread over tasks.
+    No rows give no rows, and input columns named like the added ones are replaced.
 
     No task numbers a whole shard. Its slots are cut into runs by the leading bits of the hash,
     and the runs are chained by their counts. How many runs there are does not change the slots.

@@ -49,7 +49,8 @@ def near_duplicate_groups(
 
     That is the least id reachable through fingerprints at most ``max_distance`` bits apart. Null
     and blank texts link like any others. Repeated rows each appear. A null id is never the least
-    one, unless its group has no other.
+    one, unless its group has no other. Texts are read whole, other columns are ignored, and no
+    rows give no rows.
     """
     members = _members(docs, id_column, text_column, shingle_words, max_distance)
     return members.select(

@@ -71,6 +71,7 @@ def write_warc(
     Of equal payloads of ``min_revisit_bytes`` or more, the row with the greatest id is stored as a
     response, and the others as revisits of it. A null payload is empty, and a null url is left
     out. A row without an id gets a random one. Repeated rows give repeated records.
+    Payloads are stored whole, other columns are ignored, and no rows give no archive.
 
     Each task writes one file under a hidden name and renames it when complete, so a retried or
     duplicated task leaves the same file once. Payloads are shuffled only if the list of repeated
