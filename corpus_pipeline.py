@@ -3,7 +3,9 @@
 Cheap per-document rules run first, so that the stages which compare documents see fewer of them.
 Boilerplate goes before fingerprints are taken, so that copies under different site chrome match.
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns they were given, whatever their names.
+but the last return the columns they were given, whatever their names. Every stage reads texts
+whole, accepts nulls in any column, and gives no rows for none. Repeated rows are treated alike,
+until ``near_dedup`` keeps one of them.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources share, and the documents that this leaves blank."""
+    """Remove lines that many sources share, and the documents that this leaves blank.
+
+    A document that itself lies on that many sources is left blank, so none of its copies stays.
+    """
     removed = unused_name(docs, "removed")
     is_changed = F.col(removed) > 0
     return (
