@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from tests.support import delivery, frame, rows, write_logs
 from tillhouse.analytics.sales import product_abc_classes
+from tillhouse.analytics.stock import inventory_aging
 from tillhouse.gold.dimensions import date_dimension
 from tillhouse.plans import models
 from tillhouse.plans.warehouse import Warehouse
@@ -122,3 +123,33 @@ def test_every_kind_of_check_can_fail(spark):
         ("shop", "not_null", 1, "fail"),
         ("shop", "relationships", 3, "fail"),
     ]
+
+
+def test_a_profit_near_the_limit_of_its_type_is_exact(spark, tmp_path):
+    huge = order("O", "2024-05-01", 10**15, 9 * 10**14, discount_amount=0.5, tax_amount=0.01)
+    source = write_logs(tmp_path, orders=one_file("orders", huge))
+    profit = Decimal(f"{45 * 10**28 - 4 * 10**15 - 1}.99")
+    assert rows(models.silver_orders(spark, source), "profit_amount") == [(profit,)]
+
+
+def test_the_last_stock_consists_of_the_newest_receipts(spark, tmp_path):
+    """Receipts are 10, then none, then 5 - 0 + 4 sold, then 12 - 5. Of those, 12 units are left."""
+    readings = {1: (10, 1), 3: (-2, 2), 5: (5, 3), 9: (12, None)}
+    products = [
+        delivery(
+            "products",
+            [{"product_id": "P", "stock_quantity": stock, "cost_price": cost}],
+            f"2024-05-0{day}.json",
+            "2024-06-01",
+        )
+        for day, (stock, cost) in readings.items()
+    ]
+    sales = [
+        order(str(day), f"2024-05-{day:02}", units, store_id="S", order_status="Completed")
+        for day, units in {1: 50, 4: 1, 5: 3, 7: -6, 10: 50}.items()
+    ]
+    source = write_logs(tmp_path, products=products, orders=one_file("orders", *sales))
+    assert rows(inventory_aging(spark, source)) == [
+        ("P", date(2024, 5, 5), 3, 5, 15, 4),
+        ("P", date(2024, 5, 9), None, 7, None, 0),
+    ]

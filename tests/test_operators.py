@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, frame, rows, settings
+from tests.support import executed_plan, frame, only_distributed_steps, rows, settings
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup, lookup_as_of, stored_for_join
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import tile, with_position, with_rank
@@ -56,6 +57,13 @@ def test_positions_equal_window_functions(spark, scores, groups):
     assert rows(numbered.withColumn("tile", tile(4)), *expected.columns) == rows(expected)
 
 
+def test_the_plan_check_sees_a_single_task_step_before_a_write(spark, scores):
+    with only_distributed_steps(spark):
+        with_position(scores, ["id"]).collect()
+    with pytest.raises(AssertionError), only_distributed_steps(spark):
+        materialize(scores.withColumn("n", F.row_number().over(Window.orderBy("id")))).collect()
+
+
 def test_ties_share_a_rank_across_ranges(spark, scores):
     rank = F.rank().over(Window.partitionBy("team").orderBy(F.desc("score")))
     with settings(spark, MANY_RANGES):
