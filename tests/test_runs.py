@@ -21,15 +21,16 @@ from tests.support import (
     settings,
     write_logs,
 )
-from tillhouse.bronze import documents
 from tillhouse.bronze.documents import AUDIT_COLUMNS
 from tillhouse.crosscheck import standalone_sql
+from tillhouse.operators import repeats
 from tillhouse.plans.loads import replay_runs, restate_inventory_month
 from tillhouse.plans.refresh import run_log, warehouse_refresh_runs
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schedule import FIRST_RUN, LATEST_RUN, PREVIOUS_RUN, SCHEDULED_RUNS, Run
 from tillhouse.silver.order_item_load import OrderItemLoad
 from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.landing import delivered_documents
 from tillhouse.sources.receipts import LandingLog
 
 
@@ -222,6 +223,17 @@ def test_a_small_item_merge_costs_the_same_after_ten_times_the_history(spark, tm
     assert costs[1]["rows_written"] == costs[0]["rows_written"] < 50
 
 
+def test_a_log_of_many_splits_gives_the_same_documents(spark, hostile_feeds):
+    def documents() -> list[list[tuple]]:
+        warehouse = Warehouse(spark, hostile_feeds)
+        delivered = delivered_documents(warehouse.read(ORDERS.table))
+        return [rows(warehouse.bronze(ORDERS)), rows(delivered)]
+
+    from_one_split = documents()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        assert documents() == from_one_split
+
+
 def test_bronze_shuffles_only_repeated_documents_and_writes_few_files(spark, tmp_path, monkeypatch):
     chance, text_bytes = random.Random(1), 4000
     log = [
@@ -243,7 +255,7 @@ def test_bronze_shuffles_only_repeated_documents_and_writes_few_files(spark, tmp
     with measured_work(spark) as work:
         split = loaded_twice()
     assert work["shuffled_bytes"] < 0.2 * len(log) * text_bytes
-    monkeypatch.setattr(documents, "MOST_REPEATED_KEYS", 5)
+    monkeypatch.setattr(repeats, "MOST_REPEATED_KEYS", 5)
     merged_whole = loaded_twice()
     assert rows(split) == rows(merged_whole) and split.count() == 1000
     assert len(split.inputFiles()) <= 14 and len(merged_whole.inputFiles()) == 7

@@ -16,6 +16,7 @@ from tillhouse.functions.arithmetic import is_true
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.keys import hash_first
 from tillhouse.functions.parsing import date_in_name
+from tillhouse.operators.repeats import merge_for_parsing, merge_repeats
 from tillhouse.schedule import Run
 from tillhouse.sources.landing import DOCUMENT_KEY
 from tillhouse.sources.receipts import LandingLog, file_receipt, read_receipt
@@ -24,9 +25,6 @@ from tillhouse.storage.tables import Table
 
 AUDIT_COLUMNS = ["loaded_at", "batch_id"]
 
-# The hashes of up to this many repeated keys are broadcast. With more, all documents are merged.
-MOST_REPEATED_KEYS = 4_000_000
-
 
 def file_date() -> Column:
     """The date in the name of the file that a row came from."""
@@ -34,15 +32,8 @@ def file_date() -> Column:
 
 
 def bronze_documents(landing: DataFrame, run: Run) -> DataFrame:
-    """What an empty bronze table holds after ``run`` has loaded these rows.
-
-    A log with fewer splits than there are cores is merged whole, as that shuffle is also what
-    shares out the parsing.
-    """
-    deliveries = _stamped(landing, run)
-    cores = landing.sparkSession.sparkContext.defaultParallelism
-    is_narrow = landing.rdd.getNumPartitions() < cores
-    return _merged(deliveries) if is_narrow else _latest_deliveries(deliveries, _merged)
+    """What an empty bronze table holds after ``run`` has loaded these rows."""
+    return _as_stored(merge_for_parsing(_stamped(landing, run), DOCUMENT_KEY, _merged))
 
 
 def load_bronze(
@@ -69,8 +60,8 @@ def upsert_documents(table: Table, landing: DataFrame, run: Run, **notes: object
         rewritten, needed = _overlap(table, landing)
         stored = table.read(needed).drop("file_date").withColumn("is_landing", F.lit(False))
         deliveries = deliveries.unionByName(stored)
-    documents = _latest_deliveries(deliveries, lambda rows: table.gathered(_merged(rows)))
-    table.replace_partitions(documents, rewritten, **notes)
+    documents = merge_repeats(deliveries, DOCUMENT_KEY, lambda rows: table.gathered(_merged(rows)))
+    table.replace_partitions(_as_stored(documents), rewritten, **notes)
 
 
 def _overlap(table: Table, landing: DataFrame) -> tuple[list[str], list[str]]:
@@ -103,23 +94,6 @@ def _stamped(landing: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def _latest_deliveries(deliveries: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row per document. Only the documents that came more than once go through ``merge``."""
-    key_hash = F.xxhash64(*DOCUMENT_KEY)
-    counts = deliveries.groupBy(key_hash.alias("repeated")).count()
-    repeated = counts.where(F.col("count") > 1).drop("count")
-    how_many = repeated.count()
-    if how_many == 0:
-        return _as_stored(deliveries)
-    if how_many > MOST_REPEATED_KEYS:
-        return merge(deliveries)
-    single, several = (
-        deliveries.join(F.broadcast(repeated), key_hash == F.col("repeated"), how)
-        for how in ("left_anti", "left_semi")
-    )
-    return _as_stored(single).unionByName(merge(several))
-
-
 def _merged(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each document, with the stamps of the run that is loading it."""
     merged = deliveries.groupBy(*hash_first(*DOCUMENT_KEY)).agg(
@@ -127,8 +101,9 @@ def _merged(deliveries: DataFrame) -> DataFrame:
         F.min("first_landed_at").alias("first_landed_at"),
         F.max_by("raw_data", "file_last_modified").alias("raw_data"),
         *(F.max_by(stamp, "is_landing").alias(stamp) for stamp in AUDIT_COLUMNS),
+        F.max("is_landing").alias("is_landing"),
     )
-    return _as_stored(merged)
+    return merged.select(*deliveries.columns)
 
 
 def _as_stored(documents: DataFrame) -> DataFrame:

@@ -54,17 +54,20 @@ class OrderItemLoad:
         """Write the next entry to each table that lacks it."""
         entry = _entry(self.documents) + 1
         delivered = log.rows_between(read_receipt(self.documents), receipt)
-        fresh = materialize(self._fresh_documents(delivered))
-        parsed = item_versions(bronze_documents(delivered, run))
-        arrived = materialize(parsed.join(fresh, DOCUMENT_KEY, "left_semi"))
+        compared = materialize(self._compare_documents(delivered))
+        fresh, stale = compared.where("NOT is_stale").drop("is_stale"), compared.where("is_stale")
+        arrived = item_versions(bronze_documents(delivered, run))
+        if not stale.isEmpty():
+            arrived = arrived.join(stale, DOCUMENT_KEY, "left_anti")
+        arrived = materialize(arrived)
         if _entry(self.versions) < entry:
             self._merge_items(fresh, arrived, entry, receipt, run)
         held = arrived.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("order_id")).alias("held"))
         documents = fresh.drop("held").join(held, DOCUMENT_KEY, "left")
         self.documents.put(documents, entry=entry, **file_receipt(self.documents, receipt))
 
-    def _fresh_documents(self, delivered: DataFrame) -> DataFrame:
-        """The documents that are newer than their stored delivery, and the orders that one held."""
+    def _compare_documents(self, delivered: DataFrame) -> DataFrame:
+        """Per document: the orders of its stored delivery, and whether that is at least as new."""
         landed_at = F.max("file_last_modified").alias("landed_at")
         latest = delivered.groupBy(*DOCUMENT_KEY).agg(landed_at)
         no_orders = F.lit(None).cast("array<struct<order_id:string>>")
@@ -72,7 +75,7 @@ class OrderItemLoad:
         stored = self.documents.find(latest.select(*DOCUMENT_KEY), schema)
         return (
             latest.join(stored.withColumnRenamed("landed_at", "stored_at"), DOCUMENT_KEY, "left")
-            .where(~is_true(F.col("landed_at") <= F.col("stored_at")))
+            .withColumn("is_stale", is_true(F.col("landed_at") <= F.col("stored_at")))
             .drop("stored_at")
         )
 

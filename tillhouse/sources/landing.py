@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.keys import hash_first
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.repeats import merge_for_parsing
 from tillhouse.sources.feeds import Feed
 
 LANDING_SCHEMA = (
@@ -54,5 +55,9 @@ def current_documents(landing: DataFrame) -> DataFrame:
 
 def delivered_documents(landing: DataFrame) -> DataFrame:
     """Every delivery of every document, superseded ones too, each counted once."""
-    copies = landing.groupBy(*hash_first(*DELIVERY_KEY))
-    return copies.agg(F.first("raw_data").alias("raw_data")).select(*DELIVERY_KEY, "raw_data")
+
+    def once(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy(*hash_first(*DELIVERY_KEY))
+        return copies.agg(F.first("raw_data").alias("raw_data")).select(*DELIVERY_KEY, "raw_data")
+
+    return merge_for_parsing(landing, DELIVERY_KEY, once)
