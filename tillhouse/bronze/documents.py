@@ -61,7 +61,9 @@ def upsert_documents(table: Table, landing: DataFrame, run: Run, **notes: object
         stored = table.read(needed).drop("file_date").withColumn("is_landing", F.lit(False))
         deliveries = deliveries.unionByName(stored)
     documents = merge_repeats(deliveries, DOCUMENT_KEY, lambda rows: table.gathered(_merged(rows)))
-    table.replace_partitions(_as_stored(documents), rewritten, **notes)
+    # The few merged documents join the tasks of the others, instead of getting files of their own.
+    tasks = max(deliveries.rdd.getNumPartitions(), 1)
+    table.replace_partitions(_as_stored(documents).coalesce(tasks), rewritten, **notes)
 
 
 def _overlap(table: Table, landing: DataFrame) -> tuple[list[str], list[str]]:

@@ -99,6 +99,7 @@ def _raw(run: Run, load_feed: Callable[[Feed, Table], None]) -> Iterator[Model]:
             [f"bronze_{feed.name}"],
             load=partial(merge_history, feed=feed, run=run),
             partition_by=version_status,
+            gather=False,
         )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import start_of_hour
 from tillhouse.functions.keys import hash_first
+from tillhouse.operators.frames import materialize
 from tillhouse.silver.order_items import is_sold
 from tillhouse.silver.orders import with_item_totals
 from tillhouse.sources.feeds import ORDERS
@@ -83,9 +84,10 @@ class HourlyStoreSales:
         return entries.withColumns({name: -F.col(name) for name in _MEASURES})
 
     def _add_to_totals(self, corrections: DataFrame, batch_id: int) -> None:
-        touched = self.totals.partitions_of(corrections)
-        stored = self.totals.read_or_empty(corrections.schema, touched)
-        totals = _sum_cells(stored.unionByName(corrections)).where(F.col("order_count") > 0)
+        changes = materialize(_sum_cells(corrections))
+        touched = self.totals.partitions_of(changes)
+        stored = self.totals.read_or_empty(changes.schema, touched)
+        totals = _sum_cells(stored.unionByName(changes)).where(F.col("order_count") > 0)
         self.totals.replace_partitions(totals, touched, batch=batch_id)
 
 
