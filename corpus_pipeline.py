@@ -31,7 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that many sources share, and the documents that this leaves blank.
 
-    A document that itself lies on that many sources is left blank, so none of its copies stays.
+    A document that is itself copied to many sources keeps its body, for ``near_dedup`` to judge.
     """
     removed = unused_name(docs, "removed")
     is_changed = F.col(removed) > 0

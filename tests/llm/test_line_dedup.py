@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import column, stated
+from tests.llm.corpus import column, prose, stated
 from tests.support import assert_same_table, frame, rows
 from tillhouse.llm.line_dedup import remove_boilerplate, widespread_lines
 from tillhouse.llm.queries import documents_without_boilerplate
@@ -43,6 +43,32 @@ def test_a_text_of_very_many_lines_is_cleaned_to_its_end(spark):
     assert column(result, "text") == ["\n".join(own), ""]
 
 
+def cleaned_on_own_sites(spark, texts: list[str]) -> list[str]:
+    docs = frame(spark, [(at, f"site{at}", text) for at, text in enumerate(texts)], SCHEMA)
+    return column(remove_boilerplate(docs), "text")
+
+
+def test_equal_texts_add_one_site_and_lose_only_their_boilerplate(spark):
+    texts = [f"{prose(100, 8)}\n{prose(101, 8)}"] * 20 + [prose(seed, 30) for seed in range(9)]
+    assert cleaned_on_own_sites(spark, [f"Share this\n{text}" for text in texts]) == texts
+
+
+@pytest.mark.parametrize("words", [12, 80])
+def test_the_first_of_near_copies_with_nothing_of_their_own_keeps_the_body(spark, words):
+    body, others = prose(100, words), [prose(seed, 30) for seed in range(10)]
+    texts = [f"Share this\n{text}" for text in [body + " " * n for n in range(20)] + others]
+    assert cleaned_on_own_sites(spark, texts) == [body] + [""] * 19 + others
+
+
+def test_edited_copies_take_no_lines_from_their_original(spark):
+    def edited(copy: int) -> str:
+        middles = ["and" if copy == 0 or at == copy % 3 else f"edit{copy}" for at in range(3)]
+        return "\n".join(f"{prose(n, 20)} {middles[n]} {prose(n + 3, 20)}" for n in range(3))
+
+    texts = [edited(copy) for copy in range(40)]
+    assert cleaned_on_own_sites(spark, texts) == texts
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_gets_wrong(spark):
     """Line n lies on n sites, and a sketch of 256 registers errs by several percent."""
     lines = spark.range(1, 400).select(

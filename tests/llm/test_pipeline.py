@@ -47,6 +47,14 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, folder, tok
     ]
 
 
+def test_a_clean_document_copied_to_twenty_sources_stays_once(spark, folder, tokenizer):
+    text = f"{prose(1, 40)}\n{prose(2, 40)}"
+    copies = frame(spark, [(n, text, "en", f"site{n}", len(text)) for n in range(20)], SCHEMA)
+    copies.write.parquet(f"{folder}/documents.parquet")
+    restored = bpe.decode(corpus_pipeline.run(spark, folder), tokenizer, output_column="bytes")
+    assert rows(restored, "doc_id", "bytes") == [(0, text.encode())]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     frame(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, folder), "token_ids") == []

@@ -4,6 +4,9 @@ How often a line occurs says little, since one large site repeats its own lines
 counts is the number of distinct sites. Each line's hash gets a HyperLogLog sketch of them, built
 in the map tasks and merged by the aggregation, so even the commonest line sends one small sketch
 per task. Only lines whose estimate is too close to the threshold to call are counted exactly.
+
+A copied document spreads its lines too, but they are its body. So equal texts count once, and a
+line that owes its spread to one family of near copies is not boilerplate.
 """
 
 from __future__ import annotations
@@ -14,13 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arrays import bind, indices
-from tillhouse.llm.columns import row_key, with_findings
+from tillhouse.llm.columns import with_findings
 from tillhouse.operators.frames import materialize
-from tillhouse.operators.joins import BROADCAST_BYTES, stored_for_join
+from tillhouse.operators.joins import BROADCAST_BYTES, lookup, stored_for_join
 
 _BLANKS = " \t\r\x0b\x0c"
 # An estimate decides alone only this many standard errors away from the threshold.
 _SAFE_ERRORS = 6
+# An edited line is still recognised by this many characters at either end.
+_END_CHARS = 32
+# Short texts are not copies of each other just because a banner outweighs their own words.
+_LEAST_COPIED_CHARS = 200
 
 
 def remove_boilerplate(
@@ -35,19 +42,20 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Take every line found on ``min_sites`` or more sites out of the texts.
 
+    Equal texts add one site between them: that of the least id that has one. The body of a family
+    of near copies stays. Of the copies that have no line of their own, only the text with the least
+    id keeps it, and the others become empty.
+
     Lines end at a line feed and are compared without their outer blanks. The others stay as they
     were, in order, and ``count_column`` says how many went. Blank lines are never boilerplate. A
     null text stays null, and a text of nothing but boilerplate becomes empty. A row without a site
-    loses its boilerplate but adds to no line's spread. Repeated rows are all cleaned alike.
+    loses its boilerplate but adds to no line's spread. Equal texts are all cleaned alike.
     Texts are read whole, no rows give no rows, and an input column ``count_column`` is replaced.
     """
     lines = materialize(hashed_lines(docs, id_column, text_column, site_column))
+    lines = materialize(_of_distinct_texts(lines))
     spread = widespread_lines(lines, min_sites, sketch_bits, broadcast_bytes)
-    removals = (
-        lines.join(stored_for_join(spread.select("line"), broadcast_bytes), "line", "left_semi")
-        .groupBy("row")
-        .agg(F.collect_set("number").alias("numbers"))
-    )
+    removals = _removals(lines, spread, min_sites, broadcast_bytes)
 
     def outputs(found: Column) -> Column:
         def remaining(parts: Column) -> Column:
@@ -60,22 +68,25 @@ def remove_boilerplate(
             F.coalesce(F.array_size(found["numbers"]), F.lit(0)).alias(count_column),
         )
 
-    return with_findings(docs, row_key(id_column, text_column), removals, outputs, broadcast_bytes)
+    return with_findings(docs, _digest(F.col(text_column)), removals, outputs, broadcast_bytes)
 
 
 def hashed_lines(docs: DataFrame, id_column: str, text_column: str, site_column: str) -> DataFrame:
-    """Per line that is not blank: its document's ``row`` and ``site``, its ``number`` and hash."""
-    site = F.when(F.col(site_column).isNotNull(), F.xxhash64(site_column))
-    content = F.btrim(F.col("content"), F.lit(_BLANKS))
+    """Per line that is not blank: its document, ``number`` and ``size``, and hashes of it."""
+    content = F.col("content")
+    ends = [F.xxhash64(end(content, F.lit(_END_CHARS))) for end in (F.left, F.right)]
     return (
         docs.select(
-            row_key(id_column, text_column).alias("row"),
-            site.alias("site"),
+            F.col(id_column).alias("id"),
+            _digest(F.col(text_column)).alias("digest"),
+            F.col(site_column).alias("site"),
             F.col(text_column).alias("text"),
         )
-        .select("row", "site", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .select("*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+        .withColumn("content", F.btrim(content, F.lit(_BLANKS)))
         .where(content != "")
-        .select("row", "site", "number", F.unhex(F.md5(content)).alias("line"))
+        .withColumns({"line": _digest(content), "size": F.length(content), "ends": F.array(*ends)})
+        .drop("text", "content")
     )
 
 
@@ -102,3 +113,102 @@ def widespread_lines(
         .withColumn("is_exact", F.lit(True))
     )
     return estimated.where(is_clear).withColumn("is_exact", F.lit(False)).unionByName(counted)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _of_distinct_texts(lines: DataFrame) -> DataFrame:
+    """The lines of each ``text`` once, with one hashed ``site``. Texts sort by their least id."""
+    seniority, site = [F.col("id").isNull().alias("is_nameless"), "id"], F.col("site")
+    return (
+        lines.groupBy("digest", "number", "line", "size", "ends")
+        .agg(
+            F.min(F.struct(*seniority, "digest")).alias("text"),
+            F.min(F.when(site.isNotNull(), F.struct(*seniority, site)))["site"].alias("site"),
+        )
+        .withColumn("site", F.when(site.isNotNull(), F.xxhash64(site)))
+        .drop("digest")
+    )
+
+
+def _removals(
+    lines: DataFrame, spread: DataFrame, min_sites: int, broadcast_bytes: int
+) -> DataFrame:
+    """The ``numbers`` of the lines that go from the text whose digest is ``row``.
+
+    A text is hollow if all its lines are widespread.
+    """
+    wide = stored_for_join(spread.select("line", F.lit(True).alias("is_wide")), broadcast_bytes)
+    carried = materialize(
+        lines.join(wide, "line", "left")
+        .groupBy("text")
+        .agg(
+            F.collect_list(F.when(F.col("is_wide"), F.struct("number", "line"))).alias("wide"),
+            (F.count("is_wide") == F.count("*")).alias("is_hollow"),
+        )
+        .join(_families(lines), "text")
+        .select("text", "family", "is_hollow", F.inline("wide"))
+    )
+    bodies = stored_for_join(_body_lines(carried, min_sites), broadcast_bytes)
+    is_redundant = F.bool_and(F.col("is_hollow") & ~F.col("text").eqNullSafe(F.col("keeper")))
+    boilerplate = F.collect_list(F.when(F.col("is_body").isNull(), F.col("number")))
+    return (
+        carried.join(bodies, "line", "left")
+        .groupBy(F.col("text.digest").alias("row"))
+        .agg(F.when(is_redundant, F.collect_list("number")).otherwise(boilerplate).alias("numbers"))
+    )
+
+
+def _families(lines: DataFrame) -> DataFrame:
+    """Each ``text`` and its ``family``: the text that first had over two thirds of it, or itself.
+
+    A line comes from the first text that had either of its ends.
+    """
+    ends = lines.select("text", "number", "size", F.explode("ends").alias("end"))
+    repeated = ends.groupBy("end").count().where(F.col("count") > 1).select("end")
+    shared = materialize(lookup(ends, repeated, ["end"], "left_semi"))
+    origins = shared.groupBy("end").agg(F.min("text").alias("origin"))
+    closest = (
+        lookup(shared, origins, ["end"])
+        .groupBy("text", "number", "size")
+        .agg(F.min("origin").alias("origin"))
+        .groupBy("text", "origin")
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") >= _LEAST_COPIED_CHARS)
+        .groupBy("text")
+        .agg(F.max(F.struct("size", "origin")).alias("most"))
+    )
+    origin = F.when(3 * F.col("most.size") > 2 * F.col("size"), F.col("most.origin"))
+    return (
+        lines.groupBy("text")
+        .agg(F.sum("size").alias("size"))
+        .join(closest, "text", "left")
+        .select("text", F.coalesce(origin, "text").alias("family"))
+    )
+
+
+def _body_lines(carried: DataFrame, min_sites: int) -> DataFrame:
+    """The widespread lines that copying explains, each with its first hollow text as ``keeper``.
+
+    Either only hollow texts have the line, or one family has most of the texts that do. The rest
+    must then be too few to make it widespread, or under a third, since some copies of a much copied
+    text are edited beyond recognition.
+    """
+    members = carried.select("line", "family", "text", "is_hollow").distinct()
+    families = members.groupBy("line", "family").agg(
+        F.count("*").alias("n_texts"),
+        F.bool_and("is_hollow").alias("is_hollow"),
+        F.min(F.when(F.col("is_hollow"), F.col("text"))).alias("keeper"),
+    )
+    copies = F.max("n_texts")
+    others = F.sum("n_texts") - copies
+    is_copied = (copies > others) & ((others < min_sites - 1) | (copies > 2 * others))
+    return (
+        families.groupBy("line")
+        .agg(
+            (is_copied | F.bool_and("is_hollow")).alias("is_body"), F.min("keeper").alias("keeper")
+        )
+        .where("is_body")
+    )

@@ -52,19 +52,53 @@ FROM linked
 """
 
 DOCUMENTS_WITHOUT_BOILERPLATE = r"""
-WITH lines AS (
-    SELECT doc_id, source, number, line,
+WITH texts AS (
+    SELECT text, row_number() OVER (ORDER BY min(doc_id) NULLS LAST, md5(text)) AS place,
+        first(source ORDER BY doc_id NULLS LAST, source) FILTER (source IS NOT NULL) AS site
+    FROM documents WHERE text IS NOT NULL GROUP BY text
+), lines AS (
+    SELECT place, site, number, line,
         regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare
-    FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS parts(line, number)
+    FROM texts, unnest(string_split(text, chr(10))) WITH ORDINALITY AS parts(line, number)
+), filled AS (
+    SELECT place, number, bare, count(DISTINCT site) OVER (PARTITION BY bare) >= 10 AS is_wide
+    FROM lines WHERE bare <> ''
+), ends AS (
+    SELECT place, number, length(bare) AS size, unnest([left(bare, 32), right(bare, 32)]) AS piece
+    FROM filled
+), traced AS (
+    SELECT place, number, size, min(origin) AS origin
+    FROM (SELECT *, min(place) OVER (PARTITION BY piece) AS origin FROM ends) GROUP BY ALL
+), borrowed AS (
+    SELECT place, origin, sum(size) AS shared FROM traced GROUP BY ALL
+), sized AS (
+    SELECT place, sum(length(bare)) AS size, bool_and(is_wide) AS is_hollow FROM filled GROUP BY ALL
+), related AS (
+    SELECT place, is_hollow,
+        coalesce(min(origin) FILTER (shared >= 200 AND 3 * shared > 2 * size), place) AS family
+    FROM sized JOIN borrowed USING (place) GROUP BY place, is_hollow
+), carried AS (
+    SELECT * FROM filled JOIN related USING (place) WHERE is_wide
+), families AS (
+    SELECT bare, count(DISTINCT place) AS n, bool_and(is_hollow) AS all_hollow,
+        min(place) FILTER (is_hollow) AS first_hollow
+    FROM carried GROUP BY bare, family
+), kinds AS (
+    SELECT bare, min(first_hollow) AS keeper, max(n) AS copies, sum(n) - max(n) AS rest,
+        bool_and(all_hollow) OR copies > rest AND (rest + 1 < 10 OR copies > 2 * rest) AS is_body
+    FROM families GROUP BY bare
+), removals AS (
+    SELECT place, number, true AS is_removed FROM carried JOIN kinds USING (bare)
+    QUALIFY NOT is_body
+        OR bool_and(is_hollow AND place IS DISTINCT FROM keeper) OVER (PARTITION BY place)
 ), judged AS (
-    SELECT *, bare <> '' AND count(DISTINCT source) OVER (PARTITION BY bare) >= 10 AS goes
-    FROM lines
+    SELECT *, is_removed IS NOT NULL AS goes FROM lines LEFT JOIN removals USING (place, number)
 ), cleaned AS (
-    SELECT doc_id, count(*) FILTER (goes) AS removed,
+    SELECT place, count(*) FILTER (goes) AS removed,
         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '') AS remaining
-    FROM judged GROUP BY doc_id
+    FROM judged GROUP BY place
 )
 SELECT doc_id, remaining AS text, lang, source, length(remaining) AS n_chars,
     CAST(coalesce(removed, 0) AS INTEGER) AS n_lines_removed
-FROM documents LEFT JOIN cleaned USING (doc_id)
+FROM documents LEFT JOIN texts USING (text) LEFT JOIN cleaned USING (place)
 """
