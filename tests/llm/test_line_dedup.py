@@ -48,6 +48,11 @@ def cleaned_on_own_sites(spark, texts: list[str]) -> list[str]:
     return column(remove_boilerplate(docs), "text")
 
 
+def test_by_default_a_line_goes_from_five_sites_and_stays_on_four(spark):
+    own = [f"{prose(seed, 30)}\nThank you." for seed in range(4)] + [prose(4, 30)]
+    assert cleaned_on_own_sites(spark, [f"{text}\nAll rights reserved." for text in own]) == own
+
+
 def test_equal_texts_add_one_site_and_lose_only_their_boilerplate(spark):
     texts = [f"{prose(100, 8)}\n{prose(101, 8)}"] * 20 + [prose(seed, 30) for seed in range(9)]
     assert cleaned_on_own_sites(spark, [f"Share this\n{text}" for text in texts]) == texts

@@ -32,7 +32,7 @@ _LEAST_COPIED_CHARS = 200
 
 def remove_boilerplate(
     docs: DataFrame,
-    min_sites: int = 10,
+    min_sites: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",

@@ -113,7 +113,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
+    """Every document without the lines that five or more sources share, copies aside."""
     cleaned = remove_boilerplate(read_table(spark, tables_dir, "documents"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 

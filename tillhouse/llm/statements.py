@@ -61,7 +61,7 @@ WITH texts AS (
         regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare
     FROM texts, unnest(string_split(text, chr(10))) WITH ORDINALITY AS parts(line, number)
 ), filled AS (
-    SELECT place, number, bare, count(DISTINCT site) OVER (PARTITION BY bare) >= 10 AS is_wide
+    SELECT place, number, bare, count(DISTINCT site) OVER (PARTITION BY bare) >= 5 AS is_wide
     FROM lines WHERE bare <> ''
 ), ends AS (
     SELECT place, number, length(bare) AS size, unnest([left(bare, 32), right(bare, 32)]) AS piece
@@ -85,7 +85,7 @@ WITH texts AS (
     FROM carried GROUP BY bare, family
 ), kinds AS (
     SELECT bare, min(first_hollow) AS keeper, max(n) AS copies, sum(n) - max(n) AS rest,
-        bool_and(all_hollow) OR copies > rest AND (rest + 1 < 10 OR copies > 2 * rest) AS is_body
+        bool_and(all_hollow) OR copies > rest AND (rest + 1 < 5 OR copies > 2 * rest) AS is_body
     FROM families GROUP BY bare
 ), removals AS (
     SELECT place, number, true AS is_removed FROM carried JOIN kinds USING (bare)
