@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
+from tests.support import executed_plans, frame, rows
 from tillhouse.analytics.customers import customer_orders
 from tillhouse.analytics.sales import sold_items
 from tillhouse.ml import delivery, demand, recommendations, repurchase, segments
@@ -137,6 +137,15 @@ def test_heavy_buyers_get_all_that_is_left(spark):
     ]
 
 
+def test_offers_broadcast_nothing_but_the_offsets_of_ranges(spark):
+    purchases = [(f"c{n % 40}", f"p{n % 70}") for n in range(200)]
+    bought = frame(spark, purchases, "customer_id string, product_id string")
+    with executed_plans(spark) as plans:
+        assert len(rows(recommendations.recommend(bought))) == 5 * 40
+    joins = [step for plan in plans for step in plan.splitlines() if "BroadcastHashJoin" in step]
+    assert joins and all("_range" in step and "LeftOuter, BuildRight" in step for step in joins)
+
+
 @pytest.mark.parametrize(
     ("job", "column", "highest"),
     [

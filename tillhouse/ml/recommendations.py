@@ -5,6 +5,9 @@ Customers are clustered into taste groups by their factors, and each is offered
 group bought and they have not. Scoring every product for every customer, or pairing the purchases
 of a heavy buyer, would be quadratic. This is linear, and still exact for its scores: someone who
 owns n products finds their best five among the first n + 5 of their group's ranking.
+
+Every table here grows with the customers or the products, and takes many times its stored size in
+memory. So all are joined by a shuffle, and none passes through the driver as a broadcast.
 """
 
 from __future__ import annotations
@@ -50,11 +53,12 @@ def recommend(
     """
     owned = materialize(purchases.select("customer_id", "product_id").dropna().distinct())
     customers = _taste_groups(owned, tastes, factors)
-    ranking = _rank_products(lookup(owned, customers, ["customer_id"]), tastes)
+    placed = lookup(owned, customers.hint("merge"), ["customer_id"])
+    ranking = _rank_products(placed, tastes).hint("merge")
     best_first = Window.partitionBy("customer_id").orderBy("position")
     return (
         lookup(_shortlists(customers, offers), ranking, ["taste", "position"], "inner")
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .join(owned.hint("merge"), ["customer_id", "product_id"], "left_anti")
         .withColumn("offer_rank", F.row_number().over(best_first))
         .where(F.col("offer_rank") <= offers)
         .select("customer_id", "offer_rank", "product_id", "score")
@@ -70,7 +74,9 @@ def _taste_groups(owned: DataFrame, tastes: int, factors: int) -> DataFrame:
     if customers.isEmpty():
         return customers.withColumn("taste", F.lit(0))
     products = numbered("product_id", "item")
-    ratings = lookup(lookup(owned, customers, ["customer_id"]), products, ["product_id"])
+    by_customer = lookup(owned, customers.hint("merge"), ["customer_id"])
+    by_both = lookup(by_customer, products.hint("merge"), ["product_id"])
+    ratings = materialize(by_both.select("id", "item"))
     factorisation = ALS(rank=factors, maxIter=5, implicitPrefs=True, alpha=10, userCol="id", seed=1)
     factorisation.setNumBlocks(shuffle_width(owned.sparkSession))
     learned = factorisation.fit(ratings.withColumn("rating", F.lit(1))).userFactors
@@ -80,7 +86,7 @@ def _taste_groups(owned: DataFrame, tastes: int, factors: int) -> DataFrame:
     # The block solver fails on fewer customers than groups.
     clustering = KMeans(k=tastes, maxIter=10, seed=1, predictionCol="taste", solver="row")
     groups = clustering.fit(directions)
-    grouped = customers.join(groups.transform(directions), "id")
+    grouped = customers.join(groups.transform(directions).hint("merge"), "id")
     return materialize(grouped.select("customer_id", "products_owned", "taste"))
 
 

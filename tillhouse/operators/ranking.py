@@ -53,7 +53,8 @@ def with_position(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    numbered = ranged.join(offsets, ["_group", "_range"]).withColumns(
+    # Sorted rows compress so well that an inner join may take them for the side to broadcast.
+    numbered = ranged.join(offsets, ["_group", "_range"], "left").withColumns(
         {
             "position": F.col("position") + F.row_number().over(in_range),
             "running_total": F.try_add("running_total", F.try_sum(amount).over(in_range)),
