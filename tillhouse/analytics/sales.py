@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import extended_amount, or_zero, percentage, ratio, sum_money
 from tillhouse.functions.dates import days_between, start_of_month
+from tillhouse.functions.keys import hash_first
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup, lookup_as_of
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schedule import REPORTING_CALENDAR, Calendar
+from tillhouse.session import shuffle_width
 from tillhouse.silver.order_items import daily_sales, is_sold, item_revenue
 
 # A product is in a class if the products before it hold less than this percentage of the revenue.
@@ -41,26 +43,31 @@ def sales_rollup(spark: SparkSession, source_dir: str, target_dir: str | None =
 
     ``total_level`` adds 4 where region is summed over, 2 for category and 1 for month.
 
-    A cube with a distinct count would shuffle every item eight times. Instead the few items of an
-    order are brought together once, after which its cells are found without a further shuffle.
+    A cube with a distinct count would keep eight entries per item in memory. Instead the orders are
+    taken one at a time, and each names its cells once. Only the cells' totals are then kept.
     """
     warehouse = Warehouse(spark, source_dir, target_dir)
     regions = warehouse.read("silver_stores").select("store_id", "region")
     items = lookup(sold_items(warehouse), regions, ["store_id"])
     items = lookup(items, _categories(warehouse), ["product_id"])
     margin = extended_amount("quantity", F.col("unit_price") - F.col("cost_price"))
-    level = F.col("total_level")
-    kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _LEVELS.items()}
-    sums = [F.try_sum(name).alias(name) for name in ("units", "revenue", "gross_margin")]
+    place = F.struct(*_LEVELS).alias("place")
+    amounts = [F.col("quantity").alias("units"), "revenue", margin.alias("gross_margin")]
+    items = materialize(items.select("order_id", place, *amounts))
+    measures = ["units", "revenue", "gross_margin"]
+    sales = items.select(F.inline(_cells(F.col("place"))), *measures)
+    cells_of_order = F.array_distinct(F.flatten(F.transform("places", _cells)))
+    orders = (
+        items.dropna(subset=["order_id"])
+        .repartition(shuffle_width(spark), "order_id")
+        .groupBy(*hash_first("order_id"))
+        .agg(F.collect_set("place").alias("places"))
+        .select(F.inline(cells_of_order), "order_id")
+    )
+    sums = [F.try_sum(name).alias(name) for name in measures]
     return (
-        items.repartition("order_id")
-        .groupBy("order_id", *_LEVELS)
-        .agg(*_units_and_revenue(), sum_money(margin).alias("gross_margin"))
-        .withColumn("total_level", F.explode(F.lit(list(range(2 ** len(_LEVELS))))))
-        .withColumns(kept)
-        .groupBy("order_id", level, *_LEVELS)
-        .agg(*sums)
-        .groupBy(level, *_LEVELS)
+        sales.unionByName(orders, allowMissingColumns=True)
+        .groupBy("total_level", *_LEVELS)
         .agg(*sums, F.count("order_id").alias("order_count"))
     )
 
@@ -220,6 +227,19 @@ def order_items_price_as_of(
     )
 
 
+def _cells(place: Column) -> Column:
+    """The cell of a region, category and month at every level of the rollup."""
+
+    def cell(level: int) -> Column:
+        kept = [
+            (F.lit(None) if level & bit else place[name]).alias(name)
+            for name, bit in _LEVELS.items()
+        ]
+        return F.struct(F.lit(level).alias("total_level"), *kept)
+
+    return F.array(*map(cell, range(2 ** len(_LEVELS))))
+
+
 def _categories(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("silver_products").select("product_id", "category")
 
