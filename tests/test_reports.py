@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, frame, rows, run_sql
+from tests.support import assert_same_table, executed_plan, frame, rows, run_sql
 from tillhouse.crosscheck import standalone_sql
 from tillhouse.plans.catalog import GOLD, REPORT, SCHEMAS
 from tillhouse.plans.publishing import warehouse_catalog_publish
@@ -176,3 +176,11 @@ def test_views_in_the_session_and_the_catalog_follow_every_write(spark, hostile_
     spark.sql("CREATE VIEW gold.someone_elses AS SELECT 1 AS one")
     with pytest.raises(ValueError, match="already in the catalog"):
         register_table("gold.someone_elses", stores)
+
+
+@pytest.mark.parametrize("name", ["rpt_inventory_valuation", "rpt_stock_turnover"])
+def test_a_report_joins_only_the_dimensions_that_its_reader_uses(built, name):
+    counted = built.read(name).groupBy().count()
+    assert rows(counted) == [(built.read("fact_inventory").count(),)]
+    plan = executed_plan(counted)
+    assert not any(f"{entity}_key" in plan for entity in ("product", "store", "supplier"))
