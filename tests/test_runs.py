@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_table,
@@ -28,6 +29,7 @@ from tillhouse.plans.loads import replay_runs, restate_inventory_month
 from tillhouse.plans.refresh import run_log, warehouse_refresh_runs
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schedule import FIRST_RUN, LATEST_RUN, PREVIOUS_RUN, SCHEDULED_RUNS, Run
+from tillhouse.silver import order_item_load
 from tillhouse.silver.order_item_load import OrderItemLoad
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.landing import delivered_documents
@@ -259,3 +261,24 @@ def test_bronze_shuffles_only_repeated_documents_and_writes_few_files(spark, tmp
     merged_whole = loaded_twice()
     assert rows(split) == rows(merged_whole) and split.count() == 1000
     assert len(split.inputFiles()) <= 14 and len(merged_whole.inputFiles()) == 7
+
+
+def test_new_orders_in_one_of_many_files_are_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    for n in range(2 * spark.sparkContext.defaultParallelism):
+        write_logs(tmp_path, orders=[order_file("later", "2024-09-01", f"L{n}", row=n)])
+    batch = [order_file("new", "2024-05-01", f"N{n}", row=n) for n in range(400)]
+    log = LandingLog(spark, write_logs(tmp_path, orders=batch), ORDERS)
+    per_task, item_versions = Counter(), order_item_load.item_versions
+
+    def watched(documents):
+        per_task.update(rows(documents.select(F.spark_partition_id())))
+        return item_versions(documents)
+
+    monkeypatch.setattr(order_item_load, "item_versions", watched)
+    many_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "1m",
+    }
+    with settings(spark, many_tasks):
+        OrderItemLoad(spark, str(tmp_path)).merge(log, FIRST_RUN)
+    assert per_task.total() == 400 and max(per_task.values()) < 100

@@ -56,7 +56,9 @@ class OrderItemLoad:
         delivered = log.rows_between(read_receipt(self.documents), receipt)
         compared = materialize(self._compare_documents(delivered))
         fresh, stale = compared.where("NOT is_stale").drop("is_stale"), compared.where("is_stale")
-        arrived = item_versions(bronze_documents(delivered, run))
+        # New rows lie together in a few of the log's files, so they are dealt out before parsing.
+        dealt = bronze_documents(delivered, run).hint("rebalance", *map(F.col, DOCUMENT_KEY))
+        arrived = item_versions(dealt)
         if not stale.isEmpty():
             arrived = arrived.join(stale, DOCUMENT_KEY, "left_anti")
         arrived = materialize(arrived)
