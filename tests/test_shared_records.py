@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import delivery, write_logs
+from tillhouse.plans import models
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources import records
 
@@ -42,3 +43,8 @@ def test_a_large_bronze_file_can_be_parsed_by_several_tasks(spark, tmp_path):
     files = [pq.read_metadata(file) for file in (tmp_path / "warehouse").rglob("part-*.parquet")]
     groups = [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)]
     assert sum(groups) == 3000 and max(groups) < 1500
+
+
+def test_gold_tables_share_the_feeds_of_their_unstored_inputs(spark, hostile_feeds, parses):
+    assert models.quality_tests_gold(spark, hostile_feeds).count() == 40
+    assert (parses["orders"], parses["products"]) == (1, 1)
