@@ -48,3 +48,8 @@ def test_a_large_bronze_file_can_be_parsed_by_several_tasks(spark, tmp_path):
 def test_gold_tables_share_the_feeds_of_their_unstored_inputs(spark, hostile_feeds, parses):
     assert models.quality_tests_gold(spark, hostile_feeds).count() == 40
     assert (parses["orders"], parses["products"]) == (1, 1)
+
+
+def test_silver_tests_share_the_feeds_of_unstored_models(spark, hostile_feeds, parses):
+    assert models.quality_tests_silver(spark, hostile_feeds).count() == 26
+    assert set(parses.values()) == {1}
