@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import delivery, frame, rows, write_logs
+from tests.support import delivery, executed_plans, frame, rows, write_logs
 from tillhouse.plans.erasure import MODELS, erase_customers
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.streaming.catalog import await_streams, start_stream
@@ -60,3 +60,16 @@ def test_files_of_earlier_runs_are_reported_and_not_deleted(spark, tmp_path):
     to_expire = erase_customers(later, frame(spark, [("X",)], "customer_id string"))
     leaks = files_with_secrets(later.target_dir)
     assert len(leaks) == 3 and all(str(file).startswith(tuple(to_expire)) for file in leaks)
+
+
+def test_a_later_load_rewrites_the_documents_in_one_pass(spark, tmp_path):
+    log = [delivery("customers", document(GONE), "a", day) for day in ("2024-05-01", "2024-05-02")]
+    warehouse = Warehouse(spark, write_logs(tmp_path, customers=log))
+    warehouse.erasures.replace(frame(spark, [("X",)], "customer_id string"))
+    with executed_plans(spark) as plans:
+        warehouse.build("bronze_customers")
+    as_planned = [plan.rpartition("== Initial Plan ==")[2] for plan in plans]
+    steps = [step for plan in as_planned for step in plan.splitlines()]
+    assert sum("transform_values" in step for step in steps) == 1
+    assert warehouse.read("bronze_customers").count() == 1
+    assert files_with_secrets(warehouse.target_dir) == []
