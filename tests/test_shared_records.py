@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import delivery, write_logs
-from tillhouse.plans import models
+from tillhouse.plans import loads, models
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources import records
 
@@ -53,3 +53,8 @@ def test_gold_tables_share_the_feeds_of_their_unstored_inputs(spark, hostile_fee
 def test_silver_tests_share_the_feeds_of_unstored_models(spark, hostile_feeds, parses):
     assert models.quality_tests_silver(spark, hostile_feeds).count() == 26
     assert set(parses.values()) == {1}
+
+
+def test_a_backfill_parses_once_to_build_and_once_to_restate(spark, hostile_feeds, parses):
+    assert not loads.inventory_fact_backfill(spark, hostile_feeds).isEmpty()
+    assert (parses["orders"], parses["products"]) == (2, 2)

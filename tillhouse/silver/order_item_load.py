@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.documents import AUDIT_COLUMNS, bronze_documents
+from tillhouse.bronze.documents import AUDIT_COLUMNS, bronze_documents, dealt_out
 from tillhouse.functions.arithmetic import is_true
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.frames import materialize
@@ -56,9 +56,7 @@ class OrderItemLoad:
         delivered = log.rows_between(read_receipt(self.documents), receipt)
         compared = materialize(self._compare_documents(delivered))
         fresh, stale = compared.where("NOT is_stale").drop("is_stale"), compared.where("is_stale")
-        # New rows lie together in a few of the log's files, so they are dealt out before parsing.
-        dealt = bronze_documents(delivered, run).hint("rebalance", *map(F.col, DOCUMENT_KEY))
-        arrived = item_versions(dealt)
+        arrived = item_versions(dealt_out(bronze_documents(delivered, run)))
         if not stale.isEmpty():
             arrived = arrived.join(stale, DOCUMENT_KEY, "left_anti")
         arrived = materialize(arrived)
