@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.support import executed_plans
+from tillhouse.plans.loads import inventory_fact_backfill
 from tillhouse.plans.warehouse import Warehouse
 
 
@@ -18,3 +19,9 @@ def test_the_fact_is_written_without_a_sort(spark, hostile_feeds):
         warehouse.build("fact_inventory")
     assert len(warehouse.table("fact_inventory").partitions()) > 1
     assert_written_unsorted(plans, times=1)
+
+
+def test_a_backfill_sorts_neither_the_fact_nor_the_restated_month(spark, hostile_feeds):
+    with executed_plans(spark) as plans:
+        assert not inventory_fact_backfill(spark, hostile_feeds).isEmpty()
+    assert_written_unsorted(plans, times=2)
