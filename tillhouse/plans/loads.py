@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -165,8 +166,10 @@ def restate_inventory_month(stored: Warehouse, corrected: Warehouse, month: date
 
     The month is picked before stores multiply the snapshots, and no other month's files change.
     """
-    inventory, *dimensions = corrected.read_all(corrected.models["fact_inventory"].inputs).values()
-    first_day = F.lit(month.replace(day=1))
-    in_month = inventory.where(F.col("inventory_date").between(first_day, F.last_day(first_day)))
+    period = month.replace(day=1), month.replace(day=monthrange(month.year, month.month)[1])
+    inventory, *dimensions = corrected.inputs_of(
+        "fact_inventory", silver_inventory={"period": period}
+    )
+    in_month = inventory.where(F.col("inventory_date").between(*period))
     rows = inventory_fact(in_month, *dimensions).dropna(subset=["date_key"])
     stored.table("fact_inventory").replace_partitions(rows, [f"{month:%Y-%m}"])
