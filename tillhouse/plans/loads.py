@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from calendar import monthrange
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,12 +143,15 @@ def inventory_fact_backfill(
 ) -> DataFrame:
     """Restate a month of the stored inventory fact from all files, and sum the table by day.
 
-    If no fact is stored yet, it is first built as ``first_run`` saw the feeds.
+    If no fact is stored yet, it is first built as ``first_run`` saw the feeds. The month is worked
+    out meanwhile, so that each of the two jobs uses the cores that the other leaves idle.
     """
     stored = Warehouse(spark, source_dir, target_dir, first_run)
-    if not stored.table("fact_inventory").exists():
-        stored.build("fact_inventory")
-    restate_inventory_month(stored, Warehouse(spark, source_dir), month)
+    with ThreadPoolExecutor(1) as pool:
+        build = None
+        if not stored.table("fact_inventory").exists():
+            build = pool.submit(inheritable_thread_target(spark)(stored.build), "fact_inventory")
+        restate_inventory_month(stored, Warehouse(spark, source_dir), month, after=build)
     return (
         stored.read("fact_inventory")
         .groupBy("date_key")
@@ -161,10 +166,13 @@ def inventory_fact_backfill(
     )
 
 
-def restate_inventory_month(stored: Warehouse, corrected: Warehouse, month: date) -> None:
+def restate_inventory_month(
+    stored: Warehouse, corrected: Warehouse, month: date, after: Future | None = None
+) -> None:
     """Replace one month of the fact in ``stored`` by what the inputs in ``corrected`` give.
 
     The month is picked before stores multiply the snapshots, and no other month's files change.
+    ``after`` is a build of the stored fact that has to succeed before the month is replaced.
     """
     period = month.replace(day=1), month.replace(day=monthrange(month.year, month.month)[1])
     inventory, *dimensions = corrected.inputs_of(
@@ -172,4 +180,4 @@ def restate_inventory_month(stored: Warehouse, corrected: Warehouse, month: date
     )
     in_month = inventory.where(F.col("inventory_date").between(*period))
     rows = inventory_fact(in_month, *dimensions).dropna(subset=["date_key"])
-    stored.table("fact_inventory").replace_partitions(rows, [f"{month:%Y-%m}"])
+    stored.table("fact_inventory").replace_partitions(rows, [f"{month:%Y-%m}"], after)
